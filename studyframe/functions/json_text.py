@@ -49,16 +49,20 @@ def object_or_empty(source: str) -> str:
 
 def checked_members(source: str) -> str:
     """``members`` of untrusted text; null, malformed or non-object text has none."""
-    return f"IF({is_valid_object(source)}, {members(source)}, map())"
+    return f"IF({is_valid_object(source)}, {object_members(source)}, map())"
 
 
 def members(token: str) -> str:
     """Map from an object's keys to their tokens, in written order; empty for other tokens."""
+    return f"IF({is_object(token)}, {object_members(token)}, map())"
+
+
+def object_members(token: str) -> str:
+    """``members`` of text that is known to be a well-formed object, with any white space around it."""
     sliced = f"regexp_extract_all({token}, r'{_MEMBER_VALUE}', 1)"
     respelled = f"transform_values(from_json({token}, 'map<string,variant>'), (_k, _v) -> to_json(_v))"
     exact = f"map_from_arrays(json_object_keys({token}), _values)"
-    chosen = f"transform(array({sliced}), _values -> IF(array_contains(_values, ''), {respelled}, {exact}))[0]"
-    return f"IF({is_object(token)}, {chosen}, map())"
+    return f"transform(array({sliced}), _values -> IF(array_contains(_values, ''), {respelled}, {exact}))[0]"
 
 
 def elements(token: str) -> str:

@@ -53,7 +53,7 @@ def field_changes(versions: DataFrame) -> DataFrame:
         slices=[timestamps.time_slot("date_modified", 3600)],
     ).where("previous <> record_data")
     both_sides = (
-        f"map_zip_with({json_text.members('previous')}, {json_text.members('record_data')},"
+        f"map_zip_with({json_text.object_members('previous')}, {json_text.object_members('record_data')},"
         " (name, old, new) -> struct(old, new))"
     )
     respelled = f"{json_text.canonical('side.old')} <=> {json_text.canonical('side.new')}"

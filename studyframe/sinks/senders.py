@@ -21,7 +21,7 @@ from studyframe.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MESSAGE = "study_key STRING, batch_id STRING, part BIGINT, request_count BIGINT, email_notify STRING"
-RECEIPT_SCHEMA = f"{_MESSAGE}, job_id STRING"
+RECEIPT_SCHEMA = f"{_MESSAGE}, service_batch_id STRING"
 
 Post = Callable[[dict[str, Any]], str | None]
 
@@ -41,7 +41,7 @@ class Outbox:
 
     def send(self, messages: DataFrame) -> DataFrame:
         """Store ``messages``, all or none."""
-        return self._table.upsert(messages).selectExpr("*", "string(NULL) AS job_id", "string(NULL) AS error")
+        return self._table.upsert(messages).selectExpr("*", "string(NULL) AS service_batch_id", "string(NULL) AS error")
 
     def messages(self) -> DataFrame:
         """Everything delivered so far."""
@@ -51,21 +51,21 @@ class Outbox:
 def _post_in_order(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     failed_batch = None
     for arrow_batch in batches:
-        job_ids, errors = [], []
+        given_ids, errors = [], []
         for message in arrow_batch.to_pylist():
-            batch, job_id, error = (message["study_key"], message["batch_id"]), None, None
+            batch, given_id, error = (message["study_key"], message["batch_id"]), None, None
             if batch == failed_batch:
                 error = "an earlier part was not delivered"
             else:
                 try:
-                    job_id = post(message)
+                    given_id = post(message)
                 except OSError as failure:
                     failed_batch, error = batch, repr(failure)
-            job_ids.append(job_id)
+            given_ids.append(given_id)
             errors.append(error)
         yield (
             arrow_batch.drop_columns("body")
-            .append_column("job_id", pa.array(job_ids, pa.string()))
+            .append_column("service_batch_id", pa.array(given_ids, pa.string()))
             .append_column("error", pa.array(errors, pa.string()))
         )
 
@@ -74,9 +74,9 @@ def _post_in_order(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 class DirectSender:
     """Calls ``post(message)`` on the executors, over at most ``connections`` at a time.
 
-    ``post`` returns the service's job id, or raises ``OSError`` to leave the batch for a later
-    run. The parts of a batch are posted one after another, because the service applies them as
-    they arrive. A lost task is run again, so delivery is at least once.
+    ``post`` returns the id that the service gave the batch, or raises ``OSError`` to leave the batch
+    for a later run. The parts of a batch are posted one after another, because the service
+    applies them as they arrive. A lost task is run again, so delivery is at least once.
     """
 
     post: Post

@@ -19,6 +19,7 @@ from studyframe.workspace import materialize
 
 PULL_COLUMNS = ["pull_id", "study_key", "endpoint", "form_id"]
 
+_PAGE_COPY = ["pull_id", "page_no", "page_id"]
 _PAGE_ORDER = {"keys": ["pull_id"], "order": ["page_no"], "slices": [id_slice("page_no")]}
 
 
@@ -59,7 +60,7 @@ class Listings:
 
     def _received(self) -> DataFrame:
         """The last readable copy of each page, without its items."""
-        index = self.readable.select("pull_id", "page_no", "page_id", "page_count", "item_count")
+        index = self.readable.select(*_PAGE_COPY, "page_count", "item_count")
         return first_per_key(index, ["pull_id", "page_no"], "page_id DESC")
 
     def _progress(self) -> DataFrame:
@@ -87,13 +88,13 @@ class Listings:
 
     def pages(self) -> DataFrame:
         """The pages of complete pulls, one copy of each, with their ``items``."""
-        return self.readable.join(self._complete(self._received()).select("page_id"), "page_id", "left_semi")
+        return self.readable.join(self._complete(self._received()), _PAGE_COPY, "left_semi")
 
     def items(self) -> DataFrame:
         """The elements of complete pulls; ``item_no`` counts through each pull from 0."""
         placed = with_offset(self._received(), "first_item", weight="item_count", **_PAGE_ORDER)
         return (
-            self.readable.join(self._complete(placed).select("page_id", "first_item"), "page_id")
+            self.readable.join(self._complete(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
             .selectExpr(*PULL_COLUMNS, "page_id", "first_item", "posexplode(items) AS (item_pos, item)")
             .selectExpr(*PULL_COLUMNS, "page_id", "first_item + item_pos AS item_no", "item")
         )

@@ -25,7 +25,8 @@ _PAGINATION = members(member("envelope", "pagination"))
 
 
 def _with_envelope(pages: DataFrame) -> DataFrame:
-    return derive_once(pages, "envelope", f"IF({json_text.is_valid_object('body')}, {members('body')}, NULL)")
+    envelope = f"IF({json_text.is_valid_object('body')}, {json_text.object_members('body')}, NULL)"
+    return derive_once(pages, "envelope", envelope)
 
 
 def pages_of(pages: DataFrame, entity: Entity) -> DataFrame:
