@@ -43,6 +43,11 @@ def integer(token: str) -> str:
     )
 
 
+def optional_integer(token: str) -> str:
+    """Like ``integer``, but null or absent stays null."""
+    return f"IF({token} <> 'null', {integer(token)}, NULL)"
+
+
 def flag(token: str) -> str:
     """True for ``true``, non-zero numbers and the ``TRUE_WORDS`` in any case and padding."""
     words = "|".join(TRUE_WORDS)
@@ -77,6 +82,11 @@ def timestamp(token: str, if_absent: str) -> str:
     )
 
 
+def payload(token: str) -> str:
+    """An object as it was written; anything else gives the empty object."""
+    return f"IF({json_text.is_object(token)}, {token}, '{{}}')"
+
+
 def list_tokens(token: str) -> str:
     """The element tokens of a list field. A lone object is a list of one; null is empty."""
     return f"IF({json_text.is_object(token)}, array({token}), {json_text.elements(token)})"

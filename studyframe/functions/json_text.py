@@ -6,11 +6,13 @@ absent key are five different answers, and a lab result of ``0.00050`` must not
 its keys and strings, while values are sliced out as *tokens*: the JSON text of one value, exactly
 as written. A token's first character tells its type, and SQL null means "absent".
 
-Arguments can appear several times in the built expression, so pass columns or cheap lookups.
+An argument can appear several times in the built expression: pass a column, or use ``read_once``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from studyframe.functions.quoting import literal
 
 # Containers nested deeper than this are still read whole, but re-spelled by Spark's own parser.
@@ -29,6 +31,15 @@ _MEMBER_VALUE = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE}|)"
 _ELEMENT = rf"\G\s*[\[,](?!\s*\])\s*({_VALUE}|)"
 
 
+def read_once(token: str, read: Callable[[str], str]) -> str:
+    """Apply the builder ``read`` to a token expression that is evaluated only once.
+
+    This also keeps a projection of many conversions out of one generated method, which would grow
+    past the size that the JVM compiles.
+    """
+    return f"transform(array({token}), _token -> {read('_token')})[0]"
+
+
 def is_valid_object(source: str) -> str:
     """Whether untrusted text is exactly one well-formed JSON object. Never null.
 
@@ -132,6 +143,12 @@ def number(token: str) -> str:
     return f"IF({is_number(token)}, try_cast({token} AS DOUBLE), NULL)"
 
 
+def whole_number(token: str) -> str:
+    """A number token with a whole value, such as ``72`` or ``72.0``, as an integer; otherwise null."""
+    exact = f"try_cast({token} AS DECIMAL(38, 19))"
+    return f"IF({is_number(token)} AND {exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL)"
+
+
 def boolean(token: str) -> str:
     """A boolean token as a boolean; null for other types."""
     return f"CASE {token} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"

@@ -13,6 +13,15 @@ BOOLEAN_TYPES = ("bool", "boolean")
 STRING_TYPES = ("string", "text")
 WIDGET_TYPES = ("memo", "date", "radio", "dropdown", "checkbox")
 
+# How a token is read for each ``storage_kind``. A token that does not fit gives null.
+STORAGE_READERS = {
+    "integer": json_text.whole_number,
+    "number": json_text.number,
+    "boolean": json_text.boolean,
+    "date": json_text.calendar_date,
+    "text": json_text.text,
+}
+
 
 def canonical_type(type_name: str) -> str:
     """Fold synonyms into ``string``, ``number`` or a widget type; other names give null."""

@@ -27,7 +27,7 @@ _STAGING_SCHEMA = """
     raw_records ARRAY<STRING>, record_count BIGINT, extraction_timestamp TIMESTAMP_NTZ"""
 
 _DELETED_TOKEN = json_text.member(json_text.members("item"), "deleted")
-_IS_LIVE = f"{json_text.is_object('item')} AND NOT exists(array({_DELETED_TOKEN}), token -> {coercion.flag('token')})"
+_IS_LIVE = f"{json_text.is_object('item')} AND NOT {json_text.read_once(_DELETED_TOKEN, coercion.flag)}"
 
 
 def _form_pages(pages: DataFrame) -> DataFrame:

@@ -30,14 +30,17 @@ def export_wide(
     selection: Selection = EVERYTHING,
     *,
     labels: bool = False,
+    typed: bool = False,
 ) -> DataFrame:
     """Write the wide table as Parquet, CSV or JSON lines, headed by variable names or ``labels``.
 
-    ``selection`` can narrow it to one study or visit, or to some forms and variables.
+    ``selection`` can narrow it to one study or visit, or to some forms and variables. With
+    ``typed``, columns have their dictionary types instead of text.
     """
     if file_format not in WIDE_FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(WIDE_FORMATS)}")
-    return WIDE_FORMATS[file_format](wide_table(records, variables, selection, labels=labels), destination)
+    table = wide_table(records, variables, selection, labels=labels, typed=typed)
+    return WIDE_FORMATS[file_format](table, destination)
 
 
 def export_flat_csv(records: DataFrame, destination: str) -> DataFrame:

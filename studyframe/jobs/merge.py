@@ -23,6 +23,10 @@ class CurrentRecords:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, _SCHEMA, ["record_id"])
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         """All records, deleted ones too."""
         return self._table.read()

@@ -42,26 +42,13 @@ class Landing:
         return read_if_any(self._spark, self._path, self._schema)
 
     def numbered(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """``rows`` with ids above all landed ones, stored so that the ids never change."""
+        """``rows`` with unique ids above all landed ones. Store the result before using it twice."""
         first_free = aggregate(self.read(), [], free=f"coalesce(max({id_column}) + 1, 0)").first().free
-        return materialize(derive(rows, **{id_column: f"{first_free} + monotonically_increasing_id()"}), "numbered")
+        return derive(rows, **{id_column: f"{first_free} + monotonically_increasing_id()"})
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Land ``rows`` under new ids and return them."""
-        landed = self.numbered(rows, self._schema.names[0]).select(*self._schema.names)
-        landed.write.parquet(self._path, "append")
-        return landed
-
-
-class _LandingSource:
-    """Passes page requests on to ``source`` and lands every reply, good or bad."""
-
-    def __init__(self, source: PageSource, landing: Landing) -> None:
-        self._source = source
-        self._landing = landing
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        return self._landing.append(self._source.fetch(requests))
+    def append(self, rows: DataFrame) -> None:
+        """Land ``rows`` under new ids."""
+        self.numbered(rows, self._schema.names[0]).select(*self._schema.names).write.parquet(self._path, "append")
 
 
 def entity_listings(studies: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
@@ -92,7 +79,10 @@ def land_listings(source: PageSource, listings: DataFrame, folder: str) -> Listi
     which pulls are complete and which pages are missing.
     """
     landing = Landing(listings.sparkSession, folder, "api_pages")
-    return read_listings(_LandingSource(source, landing), landing.numbered(listings, "pull_id"))
+    pulls = materialize(landing.numbered(listings, "pull_id"), "pulls")
+    responses = source.fetch(pulls)
+    landing.append(responses)
+    return Listings.of(pulls, responses)
 
 
 def sync_service(spark: SparkSession, source: PageSource, folder: str, studies: DataFrame | None = None) -> Listings:
@@ -101,7 +91,7 @@ def sync_service(spark: SparkSession, source: PageSource, folder: str, studies:
     return land_listings(source, entity_listings(chosen), folder)
 
 
-def poll_jobs(caller: Caller, receipts: DataFrame, folder: str) -> DataFrame:
+def poll_jobs(caller: Caller, receipts: DataFrame, folder: str) -> None:
     """Ask once for the status of each receipt's job and append the replies to the folder's polls.
 
     A batch that was sent in parts is followed through its last part. A job that the service does
@@ -116,4 +106,4 @@ def poll_jobs(caller: Caller, receipts: DataFrame, folder: str) -> DataFrame:
                  THEN substring(body, instr(body, '{{')) END AS item""",
     )
     polls = normalize(replies.where("item IS NOT NULL"), _JOB_FIELDS).withColumnRenamed("fetched_at", "observed_at")
-    return Landing(receipts.sparkSession, folder, "job_polls").append(polls)
+    Landing(receipts.sparkSession, folder, "job_polls").append(polls)

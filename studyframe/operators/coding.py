@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from studyframe import entities
 from studyframe.functions import coercion, json_text
-from studyframe.functions.naming import camel_case
 from studyframe.functions.quoting import is_one_of, literal, literals
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
 from studyframe.operators.payloads import with_payload
 from studyframe.operators.versions import RECORD_KEY, SUBJECT_KEY
-from studyframe.sources.pages import listed_objects
+from studyframe.sources.pages import listed_values
 
 CODING_KEY = [*RECORD_KEY, "variable"]
 
@@ -30,16 +29,10 @@ def plain_term(value: str) -> str:
 def current_codings(pages: DataFrame) -> DataFrame:
     """The coding in force for each variable of a record. Incomplete codings are ignored."""
     readers = {
-        "coding_id": coercion.integer,
-        "record_id": coercion.integer,
+        **dict.fromkeys(["coding_id", "record_id"], coercion.optional_integer),
         **dict.fromkeys(["variable", "value", "code", "dictionary_name"], json_text.text),
     }
-    tokens = {name: json_text.member("fields", camel_case(name)) for name in readers}
-    codings = (
-        listed_objects(pages, entities.CODINGS)
-        .where(" AND ".join(f"{token} <> 'null'" for token in tokens.values()))
-        .selectExpr("study_key", "page_id", "item_pos", *(f"{readers[n](tokens[n])} AS {n}" for n in readers))
-    )
+    codings = listed_values(pages, entities.CODINGS, readers).dropna()
     return first_per_key(codings, CODING_KEY, "coding_id DESC, page_id DESC, item_pos DESC").drop("page_id", "item_pos")
 
 

@@ -11,7 +11,7 @@ from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal
 from studyframe.operators.frames import aggregate, derive, first_per_key
 from studyframe.operators.sequences import id_slice, with_offset
-from studyframe.sources.pages import fetched_on, listed_objects
+from studyframe.sources.pages import fetched_on, listed_values
 
 FORM_ID = ["study_key", "form_id"]
 FORM_DAY = [*FORM_ID, "load_date"]
@@ -25,24 +25,17 @@ _BY_DAY = "OVER (PARTITION BY study_key, form_id ORDER BY load_date)"
 
 def listed_forms(pages: DataFrame, day: date) -> DataFrame:
     """The forms that the service listed on ``day``, each as it was last delivered."""
-
-    def token(key: str) -> str:
-        return json_text.member("fields", key)
-
-    items = listed_objects(fetched_on(pages, day), entities.FORMS).where(json_text.is_integer(token("formId")))
-    forms = items.selectExpr(
-        "study_key",
-        "page_id",
-        "item_pos",
-        f"try_cast({token('formId')} AS BIGINT) AS form_id",
-        f"{json_text.text(token('formKey'))} AS form_key",
-        f"IF({token('formName')} IS NULL, '', {json_text.text(token('formName'))}) AS form_name",
-        f"{json_text.text(token('formType'))} AS form_type",
-        f"IF({token('revision')} <> 'null', {coercion.integer(token('revision'))}, NULL) AS revision",
-        f"IF({token('disabled')} = 'null', NULL, {coercion.flag(token('disabled'))}) AS disabled",
-        f"{coercion.optional_timestamp(token('dateCreated'))} AS date_created",
-        f"{coercion.optional_timestamp(token('dateModified'))} AS date_modified",
-    ).where("form_id IS NOT NULL")
+    readers = {
+        "form_id": lambda token: f"IF({json_text.is_integer(token)}, try_cast({token} AS BIGINT), NULL)",
+        "form_key": json_text.text,
+        "form_name": lambda token: f"IF({token} IS NULL, '', {json_text.text(token)})",
+        "form_type": json_text.text,
+        "revision": coercion.optional_integer,
+        "disabled": lambda token: f"IF({token} = 'null', NULL, {coercion.flag(token)})",
+        "date_created": coercion.optional_timestamp,
+        "date_modified": coercion.optional_timestamp,
+    }
+    forms = listed_values(fetched_on(pages, day), entities.FORMS, readers).where("form_id IS NOT NULL")
     return first_per_key(forms, FORM_ID, "page_id DESC, item_pos DESC").drop("page_id", "item_pos")
 
 

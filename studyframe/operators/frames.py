@@ -53,14 +53,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Lookup tables grow with the number of studies, so nothing is hinted: Spark broadcasts one only
     below its size threshold, and otherwise splits the hot partitions of ``facts``. It declines to
-    split a join that shares its shuffle with a neighbouring aggregation or join, so one key is
-    re-emitted before and after to give this join shuffles of its own.
+    split a join that shares a shuffle with the step that built ``lookup`` or with the step that
+    follows, so one key is re-emitted at both places to give the join shuffles of its own.
     """
 
     def detached(df: DataFrame) -> DataFrame:
         return derive_once(df, keys[-1], keys[-1])
 
-    return detached(detached(facts).join(detached(lookup), list(keys), how))
+    return detached(facts.join(detached(lookup), list(keys), how))
 
 
 def collect_schema_entries(entries: DataFrame, what: str) -> list[Row]:

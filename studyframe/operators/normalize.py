@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from studyframe.entities import Entity, Fields, Kind
 from studyframe.functions import coercion, json_text
+from studyframe.functions.json_text import read_once
 from studyframe.functions.naming import camel_case
 from studyframe.functions.quoting import identifier, literal
 from studyframe.operators.frames import derive, derive_once, first_per_key
@@ -28,35 +30,45 @@ TIMESTAMP_FIELDS: Fields = {
     "roles": {"date_created": Kind.TIME, "date_modified": Kind.TIME},
 }
 
-_CONVERSIONS = {
+_READERS = {
     Kind.TEXT: coercion.text,
     Kind.OPTIONAL_TEXT: coercion.optional_text,
     Kind.INTEGER: coercion.integer,
     Kind.FLAG: coercion.flag,
-    Kind.TIME: lambda token: coercion.timestamp(token, if_absent="fetched_at"),
+    Kind.TIME: partial(coercion.timestamp, if_absent="fetched_at"),
     Kind.OPTIONAL_TIME: coercion.optional_timestamp,
-    Kind.PAYLOAD: lambda token: f"IF({json_text.is_object(token)}, {token}, '{{}}')",
+    Kind.PAYLOAD: coercion.payload,
 }
 
 
-def _converted(token: str, kind: Kind | Fields) -> str:
-    if isinstance(kind, Kind):
-        return _CONVERSIONS[kind](token)
-    tokens = (f"{literal(name)}, {coercion.field_token('_fields', name)}" for name in kind)
-    values = (f"{literal(name)}, {_converted(f'_tokens.{identifier(name)}', inner)}" for name, inner in kind.items())
+def _typed_object(members: str, fields: Fields) -> str:
+    def typed(name: str, kind: Kind | Fields) -> str:
+        reader = _READERS[kind] if isinstance(kind, Kind) else partial(_typed_list, fields=kind)
+        return f"{literal(name)}, {read_once(coercion.field_token(members, name), reader)}"
+
+    return f"named_struct({', '.join(typed(name, kind) for name, kind in fields.items())})"
+
+
+def _typed_list(token: str, fields: Fields) -> str:
     opened = f"transform({coercion.list_tokens(token)}, _element -> {json_text.members('_element')})"
-    picked = f"transform({opened}, _fields -> named_struct({', '.join(tokens)}))"
-    return f"transform({picked}, _tokens -> named_struct({', '.join(values)}))"
+    return f"transform({opened}, _members -> {_typed_object('_members', fields)})"
 
 
 def _timestamp_failures(fields: Fields) -> Iterator[tuple[str, str]]:
     """Per timestamp field: its name as the service spells it, and the test that it is unreadable."""
     for name, kind in fields.items():
-        if kind in (Kind.TIME, Kind.OPTIONAL_TIME):
-            yield camel_case(name), f"{name} IS NULL AND NOT {coercion.is_empty_timestamp(f'_raw_{name}')}"
+        if kind is Kind.TIME:
+            yield camel_case(name), f"typed.{name} IS NULL"
+        elif kind is Kind.OPTIONAL_TIME:
+            is_empty = read_once(coercion.field_token("fields", name), coercion.is_empty_timestamp)
+            yield camel_case(name), f"typed.{name} IS NULL AND NOT {is_empty}"
         elif not isinstance(kind, Kind):
             for inner in (inner for inner in kind if kind[inner] is Kind.TIME):
-                yield camel_case(f"{name}.{inner}"), f"exists({name}, _row -> _row.{identifier(inner)} IS NULL)"
+                yield camel_case(f"{name}.{inner}"), f"exists(typed.{name}, _row -> _row.{identifier(inner)} IS NULL)"
+
+
+def _rejection(reason: str, field: str | None = None) -> str:
+    return f"named_struct('reason', '{reason}', 'field', string({literal(field)}))"
 
 
 def normalize(items: DataFrame, fields: Fields) -> DataFrame:
@@ -67,30 +79,20 @@ def normalize(items: DataFrame, fields: Fields) -> DataFrame:
     a ``rejection`` with the ``reason`` and the ``field``; for all others that column is null.
     """
     own = {name: kind for name, kind in fields.items() if name != "study_key"}
-    context = [*(name for name in items.columns if name not in own), "fields"]
-    tokens = with_fields(items).selectExpr(
-        *context, *(f"{coercion.field_token('fields', name)} AS _raw_{name}" for name in own)
-    )
-    typed = tokens.selectExpr(
-        "*", *(f"{_converted(f'_raw_{name}', kind)} AS {identifier(name)}" for name, kind in own.items())
-    )
-    bad_timestamps = " ".join(
-        f"WHEN {failed} THEN named_struct('reason', 'bad_timestamp', 'field', {literal(label)})"
-        for label, failed in _timestamp_failures(own)
-    )
-    rejection = (
-        f"CASE WHEN {json_text.is_object('item')} IS NOT TRUE"
-        f" THEN named_struct('reason', 'not_object', 'field', CAST(NULL AS STRING)) {bad_timestamps} END"
-    )
-    return derive_once(typed, "rejection", rejection).drop(*(f"_raw_{name}" for name in own))
+    failures = [
+        f"WHEN {json_text.is_object('item')} IS NOT TRUE THEN {_rejection('not_object')}",
+        *(f"WHEN {failed} THEN {_rejection('bad_timestamp', label)}" for label, failed in _timestamp_failures(own)),
+    ]
+    typed = derive_once(with_fields(items), "typed", _typed_object("fields", own))
+    context = [name for name in items.columns if name not in own]
+    return typed.selectExpr(*context, "fields", "typed.*", f"CASE {' '.join(failures)} END AS rejection")
 
 
 def reject_without_id(rows: DataFrame, id_field: str) -> DataFrame:
     """Also reject the normalized rows whose id is only a default, or was made from a boolean."""
-    token = coercion.field_token("fields", id_field)
-    unusable = f"string({id_field}) IN ('', '0') OR {json_text.is_boolean(token)}"
-    note = f"named_struct('reason', 'bad_id', 'field', '{camel_case(id_field)}')"
-    return derive(rows, rejection=f"coalesce(rejection, IF({unusable}, {note}, NULL))")
+    unusable = f"string({id_field}) IN ('', '0') OR {json_text.is_boolean(coercion.field_token('fields', id_field))}"
+    bad_id = _rejection("bad_id", camel_case(id_field))
+    return derive(rows, rejection=f"coalesce(rejection, IF({unusable}, {bad_id}, NULL))")
 
 
 def last_delivered(pages: DataFrame, entity: Entity) -> DataFrame:

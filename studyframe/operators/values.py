@@ -32,11 +32,11 @@ def with_typed_fields(records: DataFrame, fields: Mapping[str, PayloadField]) ->
     """Add a typed column per field. A value that is absent or of another JSON type gives null."""
 
     def token(path: Sequence[str]) -> str:
-        parent = json_text.members(token(path[:-1])) if len(path) > 1 else "payload"
+        parent = json_text.read_once(token(path[:-1]), json_text.members) if len(path) > 1 else "payload"
         return json_text.member(parent, path[-1])
 
-    tokens = derive(with_payload(records), **{name: token(field.path) for name, field in fields.items()})
-    return derive(tokens, **{name: field.read(name) for name, field in fields.items()}).drop("payload")
+    typed = {name: json_text.read_once(token(field.path), field.read) for name, field in fields.items()}
+    return derive(with_payload(records), **typed).drop("payload")
 
 
 def typed_values(records: DataFrame, catalog: Catalog) -> DataFrame:

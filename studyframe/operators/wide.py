@@ -1,7 +1,7 @@
 """Wide tables: one row per record and one column per dictionary variable.
 
-The columns are read from the dictionary at run time and filled by lookups in each record's own
-payload, so there is no pivot and the values are never shuffled apart from their record.
+The columns are read from the dictionary at run time and filled from each record's own payload,
+so there is no pivot and the values are never shuffled apart from their record.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from studyframe.functions import json_text, timestamps
-from studyframe.functions.quoting import literal, literals
+from studyframe.functions.quoting import literals
+from studyframe.functions.variable_types import STORAGE_READERS, storage_kind
 from studyframe.operators.filters import matching
 from studyframe.operators.frames import aggregate, collect_schema_entries, derive_once, lookup_join
 from studyframe.operators.versions import FORM_KEY
@@ -106,10 +109,13 @@ def columns_by_form(variables: DataFrame) -> dict[str, list[WideColumn]]:
     return {form_key: _without_repeats(listed) for form_key, listed in columns.items()}
 
 
-def _declared_cells(records: DataFrame, variables: DataFrame, scope: list[str], how: str) -> DataFrame:
+def _declared_cells(
+    records: DataFrame, variables: DataFrame, scope: list[str], how: str, cell: str = json_text.text("token")
+) -> DataFrame:
+    # A set of declared names is no longer than the table is wide.
     declared = aggregate(variables, scope, declared="collect_set(variable_name)")
     kept = f"map_filter({json_text.checked_members('record_data')}, (name, token) -> array_contains(declared, name))"
-    cells = f"transform_values({kept}, (name, token) -> {json_text.text('token')})"
+    cells = f"transform_values({kept}, (name, token) -> {cell})"
     return derive_once(lookup_join(records, declared, scope, how), "cells", cells).selectExpr(
         *(f"{sql} AS {header}" for header, sql in RECORD_COLUMNS.items()), *scope[1:], "cells"
     )
@@ -132,19 +138,69 @@ def form_cells(records: DataFrame, variables: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, columns: Sequence[WideColumn]) -> DataFrame:
-    """Replace the ``cells`` map with one text column per entry of ``columns``."""
+    """Replace the ``cells`` map with one text column per entry of ``columns``.
+
+    Spark's JSON reader puts each cell in its column with one hash lookup. A map lookup per column
+    would scan the map every time, and generate a method too long for the JVM to compile.
+    """
     leading = [name for name in rows.columns if name != "cells"]
-    lookups = (f"cells[{literal(column.name)}] AS _{at}" for at, column in enumerate(columns))
-    return rows.selectExpr(*leading, *lookups).toDF(*leading, *(column.header for column in columns))
+    if not columns:
+        return rows.drop("cells")
+    layout = StructType([StructField(column.name, StringType()) for column in columns])
+    placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout)))
+    return rows.select(*leading, placed).toDF(*leading, *(column.header for column in columns))
+
+
+def _shared_kinds(variables: DataFrame) -> dict[str, str]:
+    """Per variable name, the narrowest storage kind that suits all of its definitions."""
+    summary = aggregate(variables, ["variable_name"], kinds=f"collect_set({storage_kind('lower(variable_type)')})")
+    shared = summary.selectExpr(
+        "variable_name",
+        """CASE WHEN size(kinds) = 1 THEN kinds[0]
+                WHEN sort_array(kinds) = array('integer', 'number') THEN 'number' ELSE 'text' END AS kind""",
+    )
+    return dict(collect_schema_entries(shared, "variables"))
 
 
 def wide_table(
-    records: DataFrame, variables: DataFrame, selection: Selection = EVERYTHING, *, labels: bool = False
+    records: DataFrame,
+    variables: DataFrame,
+    selection: Selection = EVERYTHING,
+    *,
+    labels: bool = False,
+    typed: bool = False,
 ) -> DataFrame:
-    """One row per record: the ``RECORD_COLUMNS``, then one text column per variable."""
-    chosen = selection.of_variables(variables)
+    """One row per record: the ``RECORD_COLUMNS``, then one column per variable.
+
+    Columns hold each value's text, which loses nothing. With ``typed`` they have their dictionary
+    type instead, and a value that does not fit it is null.
+    """
+    chosen, rows = selection.of_variables(variables), selection.of_records(records)
     columns = dictionary_columns(chosen, labels=labels, names=selection.variable_names)
-    return spread(study_cells(selection.of_records(records), chosen), columns)
+    if not typed:
+        return spread(study_cells(rows, chosen), columns)
+    kinds = _shared_kinds(chosen)
+    slots = [WideColumn(column.name, f"_{at}") for at, column in enumerate(columns)]
+    tokens = spread(_declared_cells(rows, chosen, ["study_key"], "inner", cell="token"), slots)
+    values = (json_text.read_once(slot.header, STORAGE_READERS[kinds.get(slot.name, "text")]) for slot in slots)
+    return tokens.selectExpr(*RECORD_COLUMNS, *values).toDF(*RECORD_COLUMNS, *(column.header for column in columns))
+
+
+def column_census(table: DataFrame) -> DataFrame:
+    """One row per column of a table: its number from 1, name and type, and how many rows fill it."""
+    slots = [f"_{at}" for at in range(len(table.columns))]
+    filled = ", ".join(f"count({slot})" for slot in slots)
+    return (
+        aggregate(table.toDF(*slots), [], row_count="count(*)", filled=f"array({filled})")
+        .selectExpr("row_count", "posexplode(filled) AS (at, filled_count)")
+        .selectExpr(
+            "bigint(at + 1) AS column_no",
+            f"array({literals(table.columns)})[at] AS column_name",
+            f"array({literals(kind for _, kind in table.dtypes)})[at] AS column_type",
+            "row_count",
+            "filled_count",
+        )
+    )
 
 
 def filled_cells(table: DataFrame, leading: int, *, keep_empty_rows: bool = False) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from studyframe.entities import RECORDS, SUBJECTS, VISITS, Entity
 from studyframe.functions import json_text
 from studyframe.functions.naming import snake_case
-from studyframe.functions.quoting import literal, literals
+from studyframe.functions.quoting import literal
 from studyframe.jobs import file_exports, table_exports
-from studyframe.operators.frames import aggregate, derive, pick
-from studyframe.operators.wide import RECORD_COLUMNS, Selection, filled_cells
+from studyframe.operators.frames import derive, pick
+from studyframe.operators.wide import RECORD_COLUMNS, Selection, column_census, filled_cells
 from studyframe.session import side_by_side
 from studyframe.sinks.databases import CatalogDatabase
 from studyframe.sources.tables import StudyTables
@@ -34,10 +34,10 @@ def _new_database(spark: SparkSession) -> CatalogDatabase:
     return CatalogDatabase(spark, f"export_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "database"))
 
 
-def _export_wide(spark: SparkSession, data_dir: str, file_format: str, labels: bool = False) -> DataFrame:
+def _export_wide(spark: SparkSession, data_dir: str, file_format: str, **options: bool) -> DataFrame:
     tables = StudyTables(spark, data_dir)
     destination = scratch_folder(spark, f"wide-{file_format}")
-    return file_exports.export_wide(tables.records(), tables.variables(), destination, file_format, labels=labels)
+    return file_exports.export_wide(tables.records(), tables.variables(), destination, file_format, **options)
 
 
 def _variable_cells(wide: DataFrame, keep_empty_rows: bool = False) -> DataFrame:
@@ -51,6 +51,11 @@ def export_wide_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(cells, "study_key record_id column_name column_no value")
 
 
+def export_typed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the wide table to Parquet with dictionary types; report each column's type and fill."""
+    return column_census(_export_wide(spark, data_dir, "parquet", typed=True))
+
+
 def export_wide_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide table to CSV with labels as headers; report its non-empty cells."""
     cells = _variable_cells(_export_wide(spark, data_dir, "csv", labels=True)).where("value <> ''")
@@ -86,23 +91,11 @@ def export_split_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     slices = table_exports.export_single_table(
         tables.records(), tables.variables(), _new_database(spark), max_columns=NARROW_SINK_COLUMNS
     )
-
-    def census(name: str, table: DataFrame) -> DataFrame:
-        slots = [f"_{at}" for at in range(len(table.columns))]
-        filled = ", ".join(f"count({slot})" for slot in slots)
-        return (
-            aggregate(table.toDF(*slots), [], row_count="count(*)", filled=f"array({filled})")
-            .selectExpr("row_count", "posexplode(filled) AS (at, filled_count)")
-            .selectExpr(
-                f"{literal(name)} AS table_name",
-                "bigint(at + 1) AS column_no",
-                f"array({literals(table.columns)})[at] AS column_name",
-                "row_count",
-                "filled_count",
-            )
-        )
-
-    return reduce(DataFrame.union, (census(name, table) for name, table in slices.items()))
+    reports = (
+        column_census(table).selectExpr(f"{literal(name)} AS table_name", "* EXCEPT (column_type)")
+        for name, table in slices.items()
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def export_form_tables(spark: SparkSession, data_dir: str) -> DataFrame:

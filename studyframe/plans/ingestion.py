@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,28 @@ from studyframe.functions import json_text
 from studyframe.jobs.dictionaries import load_dictionaries
 from studyframe.jobs.ingest import load_entities, load_entity, quarantine_rejects
 from studyframe.operators.frames import pick
+from studyframe.sinks.files import write_parquet
 from studyframe.sources.dictionary_files import loose_uploads, zipped_uploads
-from studyframe.sources.listings import LandedPages, Listings, read_listings
+from studyframe.sources.listings import LandedPages, Listings
 from studyframe.sources.pages import envelopes
 from studyframe.sources.tables import StudyTables
 from studyframe.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def _landed_listings(spark: SparkSession, data_dir: str) -> Listings:
-    source = LandedPages(StudyTables(spark, data_dir).pages())
-    return read_listings(source, source.pulls())
+    return LandedPages(StudyTables(spark, data_dir).pages()).read_all()
 
 
 def read_paged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of every complete listing, numbered in listing order despite retried pages."""
+    """The elements of every complete listing, in order. The others' missing pages are written to a report."""
+    listings = _landed_listings(spark, data_dir)
+    report = scratch_folder(spark, "incomplete-listings")
+    write_parquet(listings.missing_pages(), report)
+    logger.info("Incomplete pulls and their missing pages are listed in %s", report)
     return pick(
-        _landed_listings(spark, data_dir).items(),
+        listings.items(),
         "pull_id item_no study_key endpoint page_id item",
         field_count=f"IF({json_text.is_object('item')}, {json_text.key_count('item')}, NULL)",
     )

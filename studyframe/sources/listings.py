@@ -1,8 +1,7 @@
 """Read paged listings as ordered collections, from any source of pages.
 
-One reading of a listing is a *pull*. Its page 0 says how many pages there are, so all pulls are
-read in two parallel waves: every first page, then every remaining page. A pull counts only when
-each page it needs was readable; half a listing is worse than none.
+One reading of a listing is a *pull*. Its page 0 says how many pages there are. A pull counts only
+when each of those was readable at least once; half a listing is worse than none.
 """
 
 from __future__ import annotations
@@ -24,18 +23,15 @@ _PAGE_ORDER = {"keys": ["pull_id"], "order": ["page_no"], "slices": [id_slice("p
 
 
 class PageSource(Protocol):
-    """Anything that can answer page requests: the live service, or pages landed earlier."""
+    """Anything that pages can be fetched from: the live service, or responses landed earlier."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The responses, laid out like landed pages, for ranges ``first_page`` to ``last_page``.
-
-        ``requests`` has one row per pull. A page may be answered several times or not at all.
-        """
+    def fetch(self, pulls: DataFrame) -> DataFrame:
+        """The responses for ``pulls``, laid out like landed pages. Pages may repeat or be missing."""
 
 
 @dataclass(frozen=True)
 class LandedPages:
-    """Serves page requests from the table of landed responses."""
+    """Serves pulls from the table of landed responses."""
 
     pages: DataFrame
 
@@ -44,35 +40,43 @@ class LandedPages:
         shared = {name: f"max({name})" for name in PULL_COLUMNS[1:]}
         return aggregate(self.pages, ["pull_id"], **shared, started_at="min(fetched_at)", ended_at="max(fetched_at)")
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Every landed copy of the requested pages."""
-        ranges = requests.select("pull_id", "first_page", "last_page")
-        matched = lookup_join(self.pages, ranges, ["pull_id"], "inner")
-        return matched.where("page_no BETWEEN first_page AND last_page").drop("first_page", "last_page")
+    def fetch(self, pulls: DataFrame) -> DataFrame:
+        """Every landed response of ``pulls``."""
+        return lookup_join(self.pages, pulls.select("pull_id"), ["pull_id"], "left_semi")
+
+    def read_all(self) -> Listings:
+        """``read_listings`` for every landed pull, which spares the join that picks out pages."""
+        return Listings.of(self.pulls(), self.pages)
 
 
 @dataclass(frozen=True)
 class Listings:
-    """The ``requested`` pulls and the ``readable`` pages that were received for them."""
+    """The ``requested`` pulls and the ``readable`` pages that were received for them.
+
+    Which copies count is decided on page numbers alone. The items join in only at the end.
+    """
 
     requested: DataFrame
     readable: DataFrame
 
-    def _received(self) -> DataFrame:
-        """The last readable copy of each page, without its items."""
+    @classmethod
+    def of(cls, pulls: DataFrame, responses: DataFrame) -> Listings:
+        """Open the ``responses`` to ``pulls``. Each is parsed once, however often it is used."""
+        return cls(pulls, materialize(readable_pages(responses), "listing-pages"))
+
+    def _needed(self) -> DataFrame:
+        """The last readable copy of each page that its pull needs, without the items."""
         index = self.readable.select(*_PAGE_COPY, "page_count", "item_count")
-        return first_per_key(index, ["pull_id", "page_no"], "page_id DESC")
+        lengths = aggregate(index.where("page_no = 0"), ["pull_id"], pages_needed="max_by(page_count, page_id)")
+        in_range = lookup_join(index, lengths, ["pull_id"], "inner").where("page_no >= 0 AND page_no < pages_needed")
+        return first_per_key(in_range, ["pull_id", "page_no"], "page_id DESC")
 
     def _progress(self) -> DataFrame:
         return aggregate(
-            self._received(),
-            ["pull_id"],
-            pages_needed="max(IF(page_no = 0, page_count, NULL))",
-            pages_received="count(*)",
-            items_received="sum(item_count)",
+            self._needed(), ["pull_id", "pages_needed"], pages_received="count(*)", items_received="sum(item_count)"
         )
 
-    def _complete(self, pages: DataFrame) -> DataFrame:
+    def _of_complete_pulls(self, pages: DataFrame) -> DataFrame:
         complete = self._progress().where("pages_received = pages_needed").select("pull_id")
         return lookup_join(pages, complete, ["pull_id"], "left_semi")
 
@@ -88,13 +92,13 @@ class Listings:
 
     def pages(self) -> DataFrame:
         """The pages of complete pulls, one copy of each, with their ``items``."""
-        return self.readable.join(self._complete(self._received()), _PAGE_COPY, "left_semi")
+        return self.readable.join(self._of_complete_pulls(self._needed()), _PAGE_COPY, "left_semi")
 
     def items(self) -> DataFrame:
         """The elements of complete pulls; ``item_no`` counts through each pull from 0."""
-        placed = with_offset(self._received(), "first_item", weight="item_count", **_PAGE_ORDER)
+        placed = with_offset(self._needed(), "first_item", weight="item_count", **_PAGE_ORDER)
         return (
-            self.readable.join(self._complete(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
+            self.readable.join(self._of_complete_pulls(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
             .selectExpr(*PULL_COLUMNS, "page_id", "first_item", "posexplode(items) AS (item_pos, item)")
             .selectExpr(*PULL_COLUMNS, "page_id", "first_item + item_pos AS item_no", "item")
         )
@@ -104,26 +108,17 @@ class Listings:
 
         Without page 0 the length of a listing is unknown, so only that page is reported.
         """
-        incomplete = self.pulls().where("NOT complete")
-        received = lookup_join(self._received(), incomplete.select("pull_id"), ["pull_id"], "left_semi")
-        stops = received.select("pull_id", "page_no").union(incomplete.select("pull_id", "pages_needed"))
+        ends = self.pulls().selectExpr("pull_id", "pages_needed AS page_no")
+        stops = self._needed().select("pull_id", "page_no").union(ends)
         gaps = (
             with_neighbours(stops, "page_no", **_PAGE_ORDER)
             .selectExpr("pull_id", "coalesce(previous + 1, 0) AS first_page", "page_no - 1 AS last_page")
             .where("first_page <= last_page")
         )
-        return lookup_join(gaps, self.requested.select(*PULL_COLUMNS), ["pull_id"], "inner").select(
-            *PULL_COLUMNS, "first_page", "last_page"
-        )
+        described = lookup_join(gaps, self.requested, ["pull_id"], "inner")
+        return described.select(*PULL_COLUMNS, "first_page", "last_page")
 
 
 def read_listings(source: PageSource, pulls: DataFrame) -> Listings:
-    """Fetch and open the pages of ``pulls``. Each response is requested and parsed once."""
-
-    def wave(requests: DataFrame) -> DataFrame:
-        return materialize(readable_pages(source.fetch(requests)), "listing-pages")
-
-    first = wave(pulls.selectExpr(*PULL_COLUMNS, "0L AS first_page", "0L AS last_page"))
-    longer = first_per_key(first, ["pull_id"], "page_id DESC").where("page_count > 1")
-    rest = wave(longer.selectExpr(*PULL_COLUMNS, "1L AS first_page", "page_count - 1 AS last_page"))
-    return Listings(pulls, first.unionByName(rest))
+    """Fetch ``pulls``, one row each with the ``PULL_COLUMNS``, from any source and open their pages."""
+    return Listings.of(pulls, source.fetch(pulls))

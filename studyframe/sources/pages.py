@@ -7,13 +7,15 @@ salvaged from other pages.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from studyframe.entities import Entity
 from studyframe.functions import coercion, json_text, timestamps
-from studyframe.functions.json_text import member, members
+from studyframe.functions.json_text import member, members, read_once
+from studyframe.functions.naming import camel_case
 from studyframe.functions.quoting import literal
 from studyframe.operators.frames import derive, derive_once
 
@@ -43,12 +45,12 @@ def envelopes(pages: DataFrame) -> DataFrame:
     """Each page's outcome, service status, error, paging figures and number of items."""
     opened = derive(_with_envelope(pages), metadata=members(member("envelope", "metadata")), paging=_PAGINATION)
     details = {
-        "status": coercion.text(member("metadata", "status")),
-        "error_code": coercion.text(member("error", "code")),
-        "error_message": coercion.text(member("error", "message")),
-        "current_page": coercion.integer(member("paging", "currentPage")),
-        "total_pages": coercion.integer(member("paging", "totalPages")),
-        "total_elements": coercion.integer(member("paging", "totalElements")),
+        "status": read_once(member("metadata", "status"), coercion.text),
+        "error_code": read_once(member("error", "code"), coercion.text),
+        "error_message": read_once(member("error", "message"), coercion.text),
+        "current_page": read_once(member("paging", "currentPage"), coercion.integer),
+        "total_pages": read_once(member("paging", "totalPages"), coercion.integer),
+        "total_elements": read_once(member("paging", "totalElements"), coercion.integer),
         "item_count": f"CAST(coalesce(json_array_length({member('envelope', 'data')}), 0) AS BIGINT)",
     }
     return derive(opened, error=members(member("metadata", "error"))).selectExpr(
@@ -66,7 +68,7 @@ def readable_pages(pages: DataFrame) -> DataFrame:
     opened = _with_envelope(pages.where("http_status = 200")).where("envelope IS NOT NULL")
     return derive(opened, paging=_PAGINATION, items=_ITEMS).selectExpr(
         *PAGE_COLUMNS,
-        f"greatest({coercion.integer(member('paging', 'totalPages'))}, 1) AS page_count",
+        f"greatest({read_once(member('paging', 'totalPages'), coercion.integer)}, 1) AS page_count",
         "size(items) AS item_count",
         "items",
     )
@@ -102,3 +104,11 @@ def with_fields(items: DataFrame) -> DataFrame:
 def listed_objects(pages: DataFrame, entity: Entity) -> DataFrame:
     """The objects on the readable pages of ``entity``, with their ``fields``."""
     return with_fields(page_items(pages_of(pages, entity)).where(json_text.is_object("item")))
+
+
+def listed_values(pages: DataFrame, entity: Entity, readers: Mapping[str, Callable[[str], str]]) -> DataFrame:
+    """Per listed object: where it was listed, and a column per reader from the camelCase key of its name."""
+    values = (f"'{name}', {read_once(member('fields', camel_case(name)), read)}" for name, read in readers.items())
+    return listed_objects(pages, entity).selectExpr(
+        "study_key", "page_id", "item_pos", f"inline(array(named_struct({', '.join(values)})))"
+    )

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from studyframe.entities import ENTITIES, entity_named
 from studyframe.operators.filters import Filter, overridden
-from studyframe.operators.frames import derive
+from studyframe.sources.listings import PULL_COLUMNS
+from studyframe.sources.pages import readable_pages
+from studyframe.workspace import materialize
 
 # Lets executors run the code below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes the columns of one call, returns the HTTP status and body, or raises OSError.
 Transport = Callable[[dict[str, Any]], tuple[int, str | None]]
 
+_PAGES_PER_BLOCK = 10_000
+_CALLS_PER_BATCH = 64
 _REPLY_SCHEMA = "attempt BIGINT, http_status BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"
 _REPLY_TYPES = {"attempt": pa.int64(), "http_status": pa.int64(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
 
@@ -51,10 +56,10 @@ class Caller:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for position, call in enumerate(batch.to_pylist()):
-                    replies = list(self._attempts(call))
-                    rows = batch.select(keep).take([position] * len(replies))
-                    for (name, kind), values in zip(_REPLY_TYPES.items(), zip(*replies)):
+                for group in batched(enumerate(batch.to_pylist()), _CALLS_PER_BATCH):
+                    origins, *replies = zip(*((at, *reply) for at, call in group for reply in self._attempts(call)))
+                    rows = batch.select(keep).take(list(origins))
+                    for (name, kind), values in zip(_REPLY_TYPES.items(), replies):
                         rows = rows.append_column(name, pa.array(values, kind))
                     yield rows
 
@@ -73,13 +78,6 @@ class Caller:
                 return
 
 
-def page_calls(requests: DataFrame) -> DataFrame:
-    """One call per page of the requested ranges, with the ``page_size`` of its entity."""
-    sizes = ", ".join(f"'{entity.endpoint}', {entity.page_size}" for entity in ENTITIES)
-    pages = requests.selectExpr("*", "explode(sequence(first_page, last_page)) AS page_no")
-    return derive(pages, page_size=f"map({sizes})[endpoint]").drop("first_page", "last_page")
-
-
 @dataclass(frozen=True)
 class LiveService:
     """A page source that asks the service. ``filters`` are passed on to it, by entity name."""
@@ -87,19 +85,33 @@ class LiveService:
     caller: Caller
     filters: Mapping[str, Filter] = field(default_factory=dict)
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Every attempt at every requested page."""
-        return self.answer(page_calls(requests))
+    def fetch(self, pulls: DataFrame) -> DataFrame:
+        """Every attempt at every page of ``pulls``. Until they are landed, ``page_id`` counts attempts.
 
-    def answer(self, calls: DataFrame) -> DataFrame:
-        """Make ``page_calls``. Until the replies are landed, ``page_id`` counts a page's attempts."""
+        Pages are fetched in two waves, all first pages and then all others, so that a long listing
+        is spread over every connection instead of being walked by one task.
+        """
+        first = materialize(self.fetch_pages(pulls.selectExpr(*PULL_COLUMNS, "0L AS page_no")), "first-pages")
+        # Counting in blocks keeps the arrays of page numbers short, however long the listing is.
+        block = _PAGES_PER_BLOCK
+        later = (
+            readable_pages(first)
+            .where("page_count > 1")
+            .selectExpr(*PULL_COLUMNS, "page_count", f"explode(sequence(1, page_count - 1, {block})) AS start")
+            .selectExpr(*PULL_COLUMNS, f"explode(sequence(start, least(start + {block}, page_count) - 1)) AS page_no")
+        )
+        return first.union(materialize(self.fetch_pages(later), "later-pages"))
+
+    def fetch_pages(self, calls: DataFrame) -> DataFrame:
+        """Ask for one page per row, passing on the entity's page size and filter."""
         transport = self.caller.transport
+        sizes = {entity.endpoint: entity.page_size for entity in ENTITIES}
         filters = {entity_named(name).endpoint: overridden(spec, None) for name, spec in self.filters.items()}
 
-        def filtered(call: dict[str, Any]) -> tuple[int, str | None]:
-            of_form = {} if call["form_id"] is None else {"form_id": call["form_id"]}
-            return transport({**call, "filter": filters.get(call["endpoint"], {}) | of_form})
+        def with_options(call: dict[str, Any]) -> tuple[int, str | None]:
+            endpoint, of_form = call["endpoint"], {} if call["form_id"] is None else {"form_id": call["form_id"]}
+            return transport({**call, "page_size": sizes[endpoint], "filter": filters.get(endpoint, {}) | of_form})
 
-        keep = ["pull_id", "study_key", "endpoint", "form_id", "page_no"]
-        replies = replace(self.caller, transport=filtered).call(calls, keep)
+        keep = [*PULL_COLUMNS, "page_no"]
+        replies = replace(self.caller, transport=with_options).call(calls, keep)
         return replies.selectExpr("attempt AS page_id", *keep, "http_status", "fetched_at", "body")

@@ -11,6 +11,7 @@ from studyframe.entities import Entity, ddl
 from studyframe.functions.quoting import literal
 from studyframe.operators import versions
 from studyframe.operators.normalize import last_delivered
+from studyframe.workspace import children
 
 SCHEMAS = {
     "form_records": ddl(entities.RECORDS.fields),
@@ -54,6 +55,10 @@ class StudyTables:
     def _scoped(self, df: DataFrame) -> DataFrame:
         return df if self.study_key is None else df.where(f"study_key = {literal(self.study_key)}")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return f"{name}.parquet" in children(self.spark, self.folder)
+
     def raw(self, name: str) -> DataFrame:
         """A table as it is stored, with old versions and repeated rows."""
         return self._scoped(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))

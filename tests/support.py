@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from studyframe.sources.tables import SCHEMAS
 
+START = datetime(2025, 1, 1, 8)
+DAY = START.date()
+
+_DEFAULTS = {
+    **dict.fromkeys(["date_created", "date_modified", "fetched_at", "observed_at", "received_at"], START),
+    **dict.fromkeys(["form_id", "site_id", "interval_id", "record_id", "pull_id", "upload_id", "record_revision"], 1),
+    "study_key": "S",
+    "subject_key": "01",
+    "form_key": "F",
+    "variable_type": "text",
+    "batch_id": "B",
+    "job_id": "J",
+    "kind": "new",
+    "load_date": DAY,
+    "page_no": 0,
+    "http_status": 200,
+}
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
@@ -48,4 +73,69 @@ def difference_from_sql(result: DataFrame, sql: str, data_dir: str) -> str | Non
         relation = connection.sql(sql)
         if relation.columns != result.columns:
             return f"columns {result.columns} instead of {relation.columns}"
-        return difference([tuple(row) for row in result.collect()], relation.fetchall())
+        expected = relation.fetchall()
+    if not expected:
+        return "the statement gives no rows, so the comparison would prove nothing"
+    return difference([tuple(row) for row in result.collect()], expected)
+
+
+def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """A raw table from partial rows. Ids and ``ord`` count up, and payloads may be given as objects."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+
+    def complete(number: int, row: dict) -> tuple:
+        assert set(row) <= set(schema.names), f"{name} has no column {set(row) - set(schema.names)}"
+        values = {**_DEFAULTS, schema.names[0]: number, "ord": number, **row}
+        for column in ("record_data", "body"):
+            if isinstance(values.get(column), dict):
+                values[column] = json.dumps(values[column])
+        return tuple(values.get(column) for column in schema.names)
+
+    return frame(spark, schema, *(complete(number, row) for number, row in enumerate(rows, start=1)))
+
+
+def frame(spark: SparkSession, schema: StructType | str, *rows: tuple) -> DataFrame:
+    """A DataFrame from tuples."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def page(endpoint: str, *items: object, total: int | None = None, **columns: object) -> dict:
+    """A landed page that lists ``items`` and claims ``total`` pages for its listing."""
+    paging = {} if total is None else {"pagination": {"totalPages": total}}
+    body = {"metadata": {"status": "OK"}, **paging, "data": list(items)}
+    return {"endpoint": endpoint, "form_id": None, "body": body, **columns}
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns or expressions as tuples, in their sort order."""
+    chosen = df.selectExpr(*columns) if columns else df
+    slots = [f"_{position}" for position in range(len(chosen.columns))]
+    return [tuple(row) for row in chosen.toDF(*slots).orderBy(*slots).collect()]
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    """One column or expression, sorted."""
+    return [value for (value,) in rows_of(df, column)]
+
+
+def at(**offset: float) -> datetime:
+    """A moment relative to ``START``."""
+    return START + timedelta(**offset)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
