@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from studyframe.functions.quoting import literal
 from studyframe.jobs.ingest import LoadResult
+from studyframe.operators.wide import spread_found
 from studyframe.session import side_by_side
 from studyframe.sinks.files import write_parquet
 from studyframe.sources.dictionary_files import upload_rows
@@ -24,3 +26,8 @@ def load_dictionaries(uploads: DataFrame, destination: str) -> LoadResult:
         partial(write_parquet, unusable, f"{destination}/quarantine"),
     ]
     return LoadResult(*side_by_side(uploads.sparkSession, writes))
+
+
+def dictionary_table(rows: DataFrame, table_name: str) -> DataFrame:
+    """One of the four loaded tables, with a text column for every header that any upload has."""
+    return spread_found(rows.where(f"table_name = {literal(table_name)}").drop("table_name"), "headers")

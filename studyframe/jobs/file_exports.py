@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from studyframe.entities import entity_named
 from studyframe.functions import json_text
 from studyframe.operators.filters import Filter, matching
-from studyframe.operators.frames import collect_schema_entries, derive
+from studyframe.operators.frames import derive
 from studyframe.operators.payloads import with_flat_cells
 from studyframe.operators.serialize import in_service_style, with_iso_timestamps
-from studyframe.operators.wide import EVERYTHING, Selection, WideColumn, spread, wide_table
+from studyframe.operators.wide import EVERYTHING, Selection, spread_found, wide_table
 from studyframe.sinks.files import write_csv, write_json, write_lines, write_parquet
 from studyframe.sources.tables import StudyTables
 from studyframe.workspace import materialize
@@ -47,8 +47,7 @@ def export_flat_csv(records: DataFrame, destination: str) -> DataFrame:
     """Write CSV with all record fields and a column for every payload path found in any record."""
     fields = derive(with_iso_timestamps(records), keywords="to_json(keywords, map('ignoreNullFields', 'false'))")
     flat = materialize(with_flat_cells(fields), "flat-records")
-    paths = collect_schema_entries(flat.selectExpr("explode(map_keys(cells)) AS path").distinct(), "payload paths")
-    return write_csv(spread(flat, [WideColumn(path, path) for (path,) in paths]), destination)
+    return write_csv(spread_found(flat, "payload paths"), destination)
 
 
 def export_raw_records(records: DataFrame, destination: str, file_format: str) -> DataFrame:

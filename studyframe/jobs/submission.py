@@ -11,17 +11,18 @@ from studyframe.operators.catalog import Catalog
 from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.operators.job_status import TIMEOUT_SECONDS, job_outcomes
 from studyframe.operators.requests import MESSAGE_KEY, MESSAGE_SIZE, messages, with_position
-from studyframe.operators.validation import check_registrations, check_requests
+from studyframe.operators.validation import VIOLATIONS_TYPE, check_registrations, check_requests
 from studyframe.operators.versions import BATCH_KEY
 from studyframe.session import side_by_side
-from studyframe.sinks.files import write_parquet
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.sinks.senders import RECEIPT_SCHEMA, Sender
+from studyframe.sources.tables import SCHEMAS
 from studyframe.workspace import materialize
 
 _LEDGER_SCHEMA = """
     study_key STRING, batch_id STRING, request_count BIGINT, outcome STRING,
     decided_at TIMESTAMP_NTZ, result_url STRING"""
+_REJECTED_SCHEMA = f"{SCHEMAS['write_requests']}, violations {VIOLATIONS_TYPE}"
 
 _FIRST_FAULT = "IF(violations[0].rule IN ('wrong_type', 'unknown_type'), 'bad_value', violations[0].rule)"
 
@@ -29,15 +30,14 @@ _FIRST_FAULT = "IF(violations[0].rule IN ('wrong_type', 'unknown_type'), 'bad_va
 class Submissions:
     """Sends through ``sender`` and keeps its books in ``folder``.
 
-    ``receipts`` has a row per delivered message and is what makes a rerun skip it. ``rejected``
-    holds the batches that the last run refused, request by request with their violations.
-    ``ledger`` has each batch's outcome.
+    ``receipts`` has a row per delivered message and is what makes a rerun skip it. ``ledger`` has
+    each batch's outcome.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sender: Sender, message_size: int = MESSAGE_SIZE) -> None:
         self.receipts = KeyedTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA, MESSAGE_KEY)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, BATCH_KEY)
-        self.rejected_path = f"{folder}/rejected"
+        self._refused = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, BATCH_KEY)
         self._sender = sender
         self._message_size = message_size
 
@@ -84,6 +84,11 @@ class Submissions:
         self.ledger.upsert(entries)
         return self.ledger.read()
 
+    def rejected(self) -> DataFrame:
+        """The requests of all refused batches that have not been sent since, with their ``violations``."""
+        sent = self.receipts.read().select(*BATCH_KEY).distinct()
+        return lookup_join(self._refused.read(), sent, BATCH_KEY, "left_anti")
+
     def _with_sent_count(self, batches: DataFrame) -> DataFrame:
         sent = aggregate(self.receipts.read(), BATCH_KEY, sent_count="sum(request_count)")
         return batches.join(sent, BATCH_KEY, "left").fillna(0, "sent_count")
@@ -104,7 +109,7 @@ class Submissions:
             requests.sparkSession,
             [
                 partial(self._send, lookup_join(checked, faulty, BATCH_KEY, "left_anti")),
-                partial(write_parquet, lookup_join(checked, faulty, BATCH_KEY, "left_semi"), self.rejected_path),
+                partial(self._refused.upsert, lookup_join(checked, faulty, BATCH_KEY, "left_semi")),
             ],
         )
         return derive(

@@ -78,7 +78,8 @@ class RiskModel:
         norms = write_parquet(number_norms(values, _VARIABLE), f"{folder}/norms")
         levels = [column for columns in _FACTORS.values() for column in columns]
         labelled = with_label(_features(records, norms), queries)
-        cells = materialize(aggregate(labelled, levels, size="count(*)", observed="count_if(was_queried)"), "risk-cells")
+        counts = aggregate(labelled, levels, size="count(*)", observed="count_if(was_queried)")
+        cells = materialize(counts, "risk-cells")
         overall = aggregate(cells, [], base_rate="(coalesce(sum(observed), 0) + 1) / (coalesce(sum(size), 0) + 2)")
         base_rate = write_parquet(overall, f"{folder}/overall").first().base_rate
         fitted, factors = derive(cells, expected=f"size * {base_rate}D"), {}

@@ -120,7 +120,8 @@ def status_at_cuts(revisions: DataFrame, cuts: Sequence[date]) -> DataFrame:
         record_status="coalesce(record_status, '')",
     ).where("deleted IS NOT TRUE")
     covered = f"explode(slice(array({literals(cuts)}), first_cut + 1, end_cut - first_cut)) AS cut_date"
-    return aggregate(spans.selectExpr("*", covered), ["cut_date", "study_key", "record_status"], record_count="count(*)")
+    at_cuts = spans.selectExpr(covered, "study_key", "record_status")
+    return aggregate(at_cuts, at_cuts.columns, record_count="count(*)")
 
 
 def log_defects(revisions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from studyframe.operators.frames import aggregate, derive, lookup_join
+from studyframe.operators.frames import aggregate, derive, lookup_join, pick
 from studyframe.workspace import materialize
 
 _JUMPS_PER_PASS = 3
@@ -65,8 +65,9 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 def record_hierarchy(records: DataFrame) -> DataFrame:
     """Trace each record through its parent records to the root, such as a follow-up to its event."""
-    links = records.selectExpr("study_key", "record_id AS node", "nullif(parent_record_id, 0) AS parent", "0L AS weight")
-    return follow_links(links).selectExpr("node AS record_id", "study_key", "status", "reached AS root_record_id", "depth")
+    links = pick(records, "study_key", node="record_id", parent="nullif(parent_record_id, 0)", weight="0L")
+    walks = follow_links(links)
+    return walks.selectExpr("node AS record_id", "study_key", "status", "reached AS root_record_id", "depth")
 
 
 def interval_schedule(intervals: DataFrame) -> DataFrame:

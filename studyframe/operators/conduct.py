@@ -78,7 +78,8 @@ def site_scorecard(subjects: DataFrame, records: DataFrame, queries: DataFrame)
     """Compare each study's sites on subjects, record completion and data-query load.
 
     Records and queries belong to a site through their subject, and are counted per subject before
-    any join. ``open_rank`` 1 is the site with the most open queries.
+    any join. ``open_rank`` 1 is the site with the most open queries; only a study's finished site
+    rows are ranked together.
     """
     entered = aggregate(records, SUBJECT_KEY, records="count(*)", completed=f"count_if({COMPLETE})")
     queried = aggregate(with_state(queries), SUBJECT_KEY, queries="count(*)", open="count_if(state = 'open')")

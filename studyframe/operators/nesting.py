@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
+from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.operators.versions import SUBJECT_KEY, registered_subjects
 
 BUNDLE_PART_SIZE = 5_000
+TREE_PART_SIZE = 500
 
 _FORM_ID = ["study_key", "form_id"]
 
@@ -68,11 +70,14 @@ def _nest(rows: DataFrame, parent: Sequence[str], order: Sequence[str], name: st
     return aggregate(rows, parent, **{name: f"sort_array(collect_list(struct({', '.join(fields)})))"})
 
 
-def study_trees(intervals: DataFrame, control: DataFrame, variables: DataFrame) -> DataFrame:
+def study_trees(
+    intervals: DataFrame, control: DataFrame, variables: DataFrame, part_size: int = TREE_PART_SIZE
+) -> DataFrame:
     """One row per study: its ``intervals``, their ``forms`` and those forms' ``variables``, in order.
 
     A form is known by its last control row; an interval's entries for unknown forms are dropped.
-    A tree is as large as one study's design, which does not grow with the data collected.
+    Each interval has its ``position`` in the study, from 0. A study of more than ``part_size``
+    intervals continues in further rows, numbered by ``part``.
     """
     forms = first_per_key(control, _FORM_ID, "ord DESC").select(
         *_FORM_ID, "form_key", "form_name", "form_type", "revision", "disabled"
@@ -81,5 +86,12 @@ def study_trees(intervals: DataFrame, control: DataFrame, variables: DataFrame)
     full_forms = derive(forms.join(fields, _FORM_ID, "left"), variables="coalesce(variables, array())")
     listed = intervals.selectExpr("study_key", "interval_id", "posexplode(forms.form_id) AS (listed_at, form_id)")
     entries = lookup_join(listed, full_forms, _FORM_ID, "inner").drop("study_key")
-    nested = intervals.drop("forms").join(_nest(entries, ["interval_id"], ["listed_at"], "forms"), "interval_id", "left")
-    return _nest(derive(nested, forms="coalesce(forms, array())"), ["study_key"], ["ord", "interval_id"], "intervals")
+    placed = with_offset(
+        intervals.drop("forms"), "position", keys=["study_key"], order=["ord", "interval_id"], slices=[id_slice("ord")]
+    )
+    nested = derive(
+        placed.join(_nest(entries, ["interval_id"], ["listed_at"], "forms"), "interval_id", "left"),
+        forms="coalesce(forms, array())",
+        part=f"position DIV {part_size:d}",
+    )
+    return _nest(nested, ["study_key", "part"], ["position"], "intervals")

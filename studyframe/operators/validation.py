@@ -18,6 +18,8 @@ from studyframe.operators.payloads import with_payload
 from studyframe.operators.versions import FORM_KEY, SUBJECT_KEY, VARIABLE_KEY
 from studyframe.sources.pages import listed_objects
 
+VIOLATIONS_TYPE = "ARRAY<STRUCT<rule STRING, variable_name STRING, message STRING>>"
+
 
 def _violation(rule: str, variable_name: str, template: str, *arguments: str) -> str:
     message = f"format_string({literal(template)}, {', '.join(arguments)})"

@@ -147,10 +147,17 @@ def spread(rows: DataFrame, columns: Sequence[WideColumn]) -> DataFrame:
     if not columns:
         return rows.drop("cells")
     layout = StructType([StructField(column.name, StringType()) for column in columns])
-    placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout)))
+    unused_name = max(layout.names, key=len) + "_"
+    placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout, {"columnNameOfCorruptRecord": unused_name})))
     return rows.select(*leading, placed).toDF(*leading, *(column.header for column in columns))
 
 
+def spread_found(rows: DataFrame, what: str) -> DataFrame:
+    """``spread`` with a column for every key that occurs in any row's ``cells``, in name order."""
+    names = collect_schema_entries(rows.selectExpr("explode(map_keys(cells)) AS name").distinct(), what)
+    return spread(rows, [WideColumn(name, name) for (name,) in names])
+
+
 def _shared_kinds(variables: DataFrame) -> dict[str, str]:
     """Per variable name, the narrowest storage kind that suits all of its definitions."""
     summary = aggregate(variables, ["variable_name"], kinds=f"collect_set({storage_kind('lower(variable_type)')})")

@@ -1,4 +1,4 @@
-"""Models trained on one part of the data and judged on another, and site monitoring."""
+"""Models trained on one part of the data and measured on another, and site monitoring."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from studyframe.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# One record in five is kept out of training to judge the code suggestions.
+# One record in five is kept out of training to measure the code suggestions.
 IS_HELD_OUT = "record_id % 5 = 0"
 RISK_TRAINING_END = datetime(2024, 10, 1)
 

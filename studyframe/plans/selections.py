@@ -108,15 +108,15 @@ def study_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = nesting.study_trees(tables.intervals(), tables.control(), tables.variables())
     return (
         write_parquet(trees, scratch_folder(spark, "study-trees"))
-        .selectExpr("study_key", "posexplode(intervals) AS (interval_at, planned)")
-        .selectExpr("*", "planned.interval_id", "planned.interval_name", "planned.forms")
+        .selectExpr("study_key", "explode(intervals) AS planned")
+        .selectExpr("*", "planned.position", "planned.interval_id", "planned.interval_name", "planned.forms")
         .selectExpr("*", "posexplode_outer(forms) AS (form_at, form)")
         .selectExpr("*", "form.form_id", "form.form_key", "form.variables")
         .selectExpr("*", "posexplode_outer(variables) AS (variable_at, field)")
         .selectExpr(
             "study_key",
             "interval_id",
-            "bigint(interval_at + 1) AS interval_pos",
+            "position + 1 AS interval_pos",
             "interval_name",
             "bigint(coalesce(form_at + 1, 0)) AS form_pos",
             "form_id",

@@ -65,8 +65,9 @@ class CatalogDatabase:
         return self._spark.table(name)
 
     def retire(self, table: str) -> None:
-        """Take ``table`` out of the catalog. It is external, so its files stay."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        """Take an external ``table`` out of the catalog; its files stay. Other tables are not ours."""
+        if self._spark.catalog.getTable(self._qualified(table)).tableType == "EXTERNAL":
+            self._spark.sql(f"DROP TABLE {self._qualified(table)}")
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructType
 
 from studyframe.functions.quoting import literal, literals
@@ -89,7 +89,25 @@ def csv_rows(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_split_rows, schema)
 
 
-def _judged(uploads: DataFrame) -> DataFrame:
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """The files at ``folder/<study key>/<file name>``, laid out like the table of uploads.
+
+    A study's loose files are one upload. Ids are hashes of the paths.
+    """
+    return (
+        spark.read.load(f"{folder}/*/*", "binaryFile")
+        .selectExpr("*", "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/') AS steps")
+        .selectExpr(
+            "xxhash64(path) AS file_id",
+            "xxhash64(element_at(steps, -2)) AS upload_id",
+            "element_at(steps, -2) AS study_key",
+            "element_at(steps, -1) AS file_name",
+            "content",
+        )
+    )
+
+
+def _with_problem(uploads: DataFrame) -> DataFrame:
     checked = derive(
         uploads,
         absent=f"array_except(array({literals(FILE_NAMES)}), map_keys(files))",
@@ -122,14 +140,14 @@ def loose_uploads(files: DataFrame) -> DataFrame:
         files=f"map_filter(map({', '.join(newest)}), (name, bytes) -> bytes IS NOT NULL)",
         file_id="max(file_id)",
     )
-    return _judged(uploads)
+    return _with_problem(uploads)
 
 
 def zipped_uploads(files: DataFrame) -> DataFrame:
     """One row per ZIP archive, laid out like ``loose_uploads``. Only top-level members count."""
     archives = files.where("endswith(file_name, '.zip')").select("study_key", "upload_id", "file_id", "content")
     schema = _without_content(archives).add("files", MapType(StringType(), BinaryType()))
-    return _judged(archives.mapInArrow(_unpack_archives, schema))
+    return _with_problem(archives.mapInArrow(_unpack_archives, schema))
 
 
 def upload_rows(uploads: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from studyframe.functions.naming import camel_case
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(naming)
 
+_JSON_HEADERS = {"Accept": "application/json", "Content-Type": "application/json"}
+
 
 def _term(name: str, condition: Any) -> str:
     operator, value = condition if isinstance(condition, tuple) else ("==", condition)
@@ -81,7 +83,7 @@ class HttpApi:
         request = urllib.request.Request(
             f"{url}?{urlencode(query)}" if query else url,
             data=None if body is None else body.encode(),
-            headers={"Accept": "application/json", "Content-Type": "application/json", **self.headers, **(headers or {})},
+            headers={**_JSON_HEADERS, **self.headers, **(headers or {})},
         )
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:

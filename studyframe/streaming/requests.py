@@ -13,7 +13,7 @@ from studyframe.operators.versions import BATCH_KEY
 from studyframe.sinks.files import write_parquet
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.streaming.runner import catch_up
-from studyframe.workspace import materialize, read_if_any
+from studyframe.workspace import read_if_any
 
 _POLL_SCHEMA = """
     study_key STRING, batch_id STRING, poll_id BIGINT, observed_at TIMESTAMP_NTZ, job_id STRING,
@@ -29,9 +29,12 @@ def route_requests(requests: DataFrame, catalog: Catalog, folder: str) -> LoadRe
     """
 
     def route(batch: DataFrame, number: int) -> None:
-        routed = materialize(routed_requests(batch, catalog), "routed-requests")
-        for name in _ROUTES:
-            write_parquet(routed.where(f"route = '{name}'"), f"{folder}/{name}/increment={number}")
+        routed = routed_requests(batch, catalog).persist()
+        try:
+            for name in _ROUTES:
+                write_parquet(routed.where(f"route = '{name}'"), f"{folder}/{name}/increment={number}")
+        finally:
+            routed.unpersist()
 
     catch_up(requests, f"{folder}/checkpoint", route)
     schema = routed_requests(requests, catalog).schema

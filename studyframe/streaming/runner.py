@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+BatchStep = Callable[[DataFrame, int], object]
+
 
 def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query that ends once it has caught up. ``checkpoint`` remembers how far it got."""
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def catch_up(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def catch_up(stream: DataFrame, checkpoint: str, apply: BatchStep, mode: str = "append") -> None:
     """Hand each new micro-batch and its number to ``apply``, and return when none is left.
 
     After a stop the unfinished micro-batch is handed over again, so ``apply`` must be idempotent.

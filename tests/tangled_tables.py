@@ -18,12 +18,13 @@ from studyframe.functions.naming import camel_case
 from studyframe.plans import RUN_DATE
 from tests.support import table
 
-_DAYS = [datetime(2023, 3, 31), datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2024, 7, 31), datetime(2025, 5, 31)]
+_DAYS = [datetime.fromisoformat(day) for day in ("2023-03-31", "2024-01-01", "2024-07-01", "2024-07-31", "2025-05-31")]
 _OFFSETS = [timedelta(minutes=m, microseconds=us) for m, us in [(0, 0), (0, -1), (5, 0), (30, 0), (60, 1), (1440, 0)]]
 _NAMES = ["grade", "Grade", "serious", "outcome", "event_term", "drug_name", "pulse", "bp", "bp_sys", "seen_on"]
 _NAMES += ["dateCreated", "a.b", "größe"]
 _VALUES = [None, True, False, 0, 2, 3, 2.5, 72.0, "2", "3", "", " ", "Rash", 'a,"b"\r\nc ', "2024-02-29", "2023-02-29"]
-_VALUES += [[], [1, "x"], {}, {"sys": 120, "dia": "80"}, {"sys": {"deep": None}}, {"dia": 1, "sys": 2}, {"sys": 2, "dia": 1}]
+_VALUES += [[], [1, "x"], {}, {"sys": 120, "dia": "80"}, {"sys": {"deep": None}}]
+_VALUES += [{"dia": 1, "sys": 2}, {"sys": 2, "dia": 1}]
 
 _CHOICES = {
     "study_key": ["S", "S", "T"],
@@ -89,7 +90,8 @@ class _Maker(random.Random):
             return [self.maybe(self.row(kind)) for _ in range(self.randrange(4))]
 
         cells = {name: cell(name, kind) for name, kind in fields.items()}
-        return {name: v if name in ("study_key", *filled.split()) else self.maybe(v) for name, v in cells.items()} | given
+        never_null = ("study_key", *filled.split())
+        return {name: value if name in never_null else self.maybe(value) for name, value in cells.items()} | given
 
     def item(self, fields: Fields, sloppy: float, nested: bool = False) -> dict:
         spell = str if self.random() < sloppy else camel_case
@@ -112,14 +114,15 @@ class _Maker(random.Random):
         for pull_id, entity in enumerate([*ENTITIES * 3, *[by_name["records"], by_name["codings"]] * 20]):
             form_id = self.choice([None, None, 0, 1, 2, 3, 4]) if entity.name == "records" else None
             fetched = datetime.combine(RUN_DATE, datetime.min.time()) - timedelta(days=self.random() < 0.3)
-            pull = {"pull_id": pull_id, "study_key": self.choice("STU"), "endpoint": entity.endpoint, "form_id": form_id}
+            pull = {"pull_id": pull_id, "study_key": self.choice("STU"), "endpoint": entity.endpoint}
             sloppy = 0 if entity.name in ("forms", "codings") else 0.1
             for turn, page_no in enumerate(self.sample([0, 0, 0, 1, 1, 2], 4)):
                 items = [self.maybe(self.item(entity.fields, sloppy)) for _ in range(self.randrange(4))]
                 paging = self.choice([{}, {"pagination": {"totalPages": self.randrange(4)}}])
                 body = json.dumps({**paging, "data": self.maybe(items)}, separators=",:", ensure_ascii=False)
                 reply = self.choice([{}] * 9 + [{"http_status": 500}, {"http_status": None}, {"body": body[:-1]}])
-                pages.append({**pull, "page_no": page_no, "fetched_at": fetched + timedelta(hours=turn), "body": body} | reply)
+                place = {"form_id": form_id, "page_no": page_no, "fetched_at": fetched + timedelta(hours=turn)}
+                pages.append({**pull, **place, "body": body, **reply})
         return pages
 
     def repeated(self, rows: list[dict]) -> list[dict]:
@@ -128,7 +131,7 @@ class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         fields = {entity.name: entity.fields for entity in ENTITIES}
 
-        def texts(names: str) -> Fields:
+        def texts(names: str) -> dict[str, Kind]:
             return {name: Kind.INTEGER if name.endswith(("_id", "_count")) else Kind.TEXT for name in names.split()}
 
         def listed(entity: str, id_column: str, count: int, filled: str, ordered: bool = False) -> list[dict]:
@@ -143,9 +146,12 @@ class _Maker(random.Random):
         versions += [self.row(fields["records"], always, record_id=number) for number in range(1000, 3500)]
         records = list({(row["record_id"], row["date_modified"]): row for row in versions}.values())
         twins = [{**row, "record_id": 200 + number} for number, row in enumerate(records[:30] * 2)]
-        request = texts("study_key kind form_key form_id subject_key subject_id subject_oid site_name site_id interval_name interval_id")
-        control = {**texts("study_key form_id form_type record_count extraction_status error_message"), "disabled": Kind.FLAG}
-        variables = listed("variables", "variable_id", 200, "form_id form_key variable_name variable_type", ordered=True)
+        request = texts("study_key kind form_key form_id subject_key subject_id subject_oid site_name site_id")
+        request |= texts("interval_name interval_id")
+        control = texts("study_key form_id form_type record_count extraction_status error_message")
+        control["disabled"] = Kind.FLAG
+        defined = "form_id form_key variable_name variable_type"
+        variables = listed("variables", "variable_id", 200, defined, ordered=True)
         polls = [
             self.row(
                 texts("study_key state progress result_url"),
@@ -159,7 +165,7 @@ class _Maker(random.Random):
         return {
             "form_records": self.repeated(records + twins),
             "study_subjects": listed("subjects", "subject_id", 14, "site_id subject_key", ordered=True),
-            "subject_visits": self.repeated(listed("visits", "visit_id", 18, "interval_id subject_key")),
+            "subject_visits": self.repeated(listed("visits", "visit_id", 80, "interval_id subject_key")[2:]),
             "study_intervals": listed("intervals", "interval_id", 30, "interval_name", ordered=True),
             "form_variables": [{**row, "required": self.maybe(self.random() < 0.05)} for row in variables],
             "record_revisions": self.repeated(

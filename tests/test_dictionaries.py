@@ -10,9 +10,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from studyframe.jobs.dictionaries import load_dictionaries
+from studyframe.jobs.dictionaries import dictionary_table, load_dictionaries
 from studyframe.plans import analysis, ingestion, oversight
-from studyframe.sources.dictionary_files import FILE_NAMES, loose_uploads, zipped_uploads
+from studyframe.sources.dictionary_files import FILE_NAMES, files_under, loose_uploads, zipped_uploads
 from tests.support import difference, rows_of, table
 
 HEADER_ONLY = dict.fromkeys(FILE_NAMES, b"A,B\n")
@@ -65,6 +65,21 @@ def test_bad_archives_do_not_stop_the_others(spark, tmp_path):
     ]
 
 
+def test_folders_of_loose_and_zipped_files_load_into_tables_with_columns(spark, tmp_path):
+    uploads = {
+        "A+B 1%": {**HEADER_ONLY, "FORMS.csv": b"\xef\xbb\xbfForm Key\nAE\n"},
+        "C": {"d.zip": archive({**HEADER_ONLY, "FORMS.csv": b"Help,Form Key\nread me,LAB\n"})},
+    }
+    for study, members in uploads.items():
+        (tmp_path / "in" / study).mkdir(parents=True)
+        for name, content in members.items():
+            (tmp_path / "in" / study / name).write_bytes(content)
+    files = files_under(spark, str(tmp_path / "in"))
+    loaded = load_dictionaries(loose_uploads(files).union(zipped_uploads(files)), str(tmp_path / "out"))
+    forms = dictionary_table(loaded.table, "forms")
+    assert rows_of(forms, "study_key", "`Form Key`", "Help") == [("A+B 1%", "AE", None), ("C", "LAB", "read me")]
+
+
 def stored(data_dir: str, name: str, order: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").sort_by(order).to_pylist()
 

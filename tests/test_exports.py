@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from studyframe.entities import ENTITIES
 from studyframe.jobs import file_exports, table_exports
 from studyframe.operators import frames
-from studyframe.operators.wide import RECORD_COLUMNS, Selection, wide_table
+from studyframe.operators.wide import RECORD_COLUMNS, Selection, filled_cells, wide_table
 from studyframe.sinks.databases import CatalogDatabase, JdbcDatabase
 from studyframe.sources.tables import StudyTables
 from tests.support import at, rows_of, table, values_of
@@ -38,10 +38,11 @@ def variables(spark):
 
 @pytest.fixture(scope="module")
 def records(spark):
+    crowded = {"age": 40, "AGE": "x", "dateCreated": "then", "note": AWKWARD_TEXT, "stray": 1}
     return table(
         spark,
         "form_records",
-        {"record_data": {"age": 40, "AGE": "x", "dateCreated": "then", "note": AWKWARD_TEXT, "stray": 1}, "visit_id": 7},
+        {"record_data": crowded, "visit_id": 7},
         {"record_data": '{"lab.value":0.00050,\n"age":"41"}', "form_key": "LAB-2", "form_id": 2},
         {"record_data": {"age": 42, "note": "undeclared here"}, "study_key": "T", "subject_key": None},
         {"record_data": {"age": 43}, "study_key": "NO-VARIABLES", "form_key": "BARE"},
@@ -154,6 +155,12 @@ def test_flat_csv_paths(spark, tmp_path):
     assert json.loads(first["keywords"])[0]["date_added"] == "2025-01-01T08:00:00.000010Z"
 
 
+def test_any_payload_key_can_head_a_column(spark, tmp_path):
+    payload = {key: "x" for key in ["", " ", "record_id", "cells", "_corrupt_record", "a\nb", "`", "it's ${x}", "*"]}
+    written = file_exports.export_flat_csv(table(spark, "form_records", {"record_data": payload}), str(tmp_path))
+    assert dict(rows_of(filled_cells(written, leading=18), "column_name", "value")) == payload
+
+
 def test_raw_records_keep_payload_spelling_in_both_formats(records, tmp_path):
     as_json = file_exports.export_raw_records(records, str(tmp_path / "json"), "json")
     as_csv = file_exports.export_raw_records(records, str(tmp_path / "csv"), "csv")

@@ -86,10 +86,11 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
     max_leaves=8,
 )
+JSON_OBJECTS = st.dictionaries(st.text(), JSON_VALUES, max_size=5)
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=5), min_size=10), st.booleans(), st.sampled_from([None, 1]))
+@given(st.lists(JSON_OBJECTS, min_size=10), st.booleans(), st.sampled_from([None, 1]))
 def test_members_round_trip_any_object(spark, objects, ascii_only, indent):
     texts = [json.dumps(value, ensure_ascii=ascii_only, indent=indent) for value in objects]
     sliced = evaluate(spark, json_text.checked_members, texts)

@@ -17,7 +17,7 @@ from studyframe.sources.http_api import HttpApi, filter_parameter
 from studyframe.sources.listings import LandedPages, read_listings
 from studyframe.sources.service import Caller, LiveService
 from studyframe.sources.tables import StudyTables
-from tests.support import frame, page, rows_of, table, values_of
+from tests.support import frame, page, rows_of, table
 
 
 def test_items_are_numbered_through_the_last_good_copies(spark):

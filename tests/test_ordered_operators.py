@@ -18,7 +18,8 @@ SLICINGS = [["0"], ["t DIV 7"], ["t"], ["t DIV 50", "t DIV 5"]]
 @pytest.fixture(scope="module")
 def series():
     rng = random.Random(3)
-    return sorted((rng.choice("aab"), t, rng.choice([None, None, None, 0, t])) for t in rng.sample(range(-200, 200), 150))
+    times = rng.sample(range(-200, 200), 150)
+    return sorted((rng.choice("aab"), t, rng.choice([None, None, None, 0, t])) for t in times)
 
 
 @pytest.mark.parametrize("slices", SLICINGS)
@@ -36,7 +37,8 @@ def test_neighbours_do_not_depend_on_the_slices(spark, series, slices):
 
     rows = frame(spark, "k STRING, t BIGINT, v BIGINT", *series)
     expected = [
-        (*row, nearest(row[0], reversed(series[:at])), nearest(row[0], series[at + 1 :])) for at, row in enumerate(series)
+        (*row, nearest(row[0], reversed(series[:at])), nearest(row[0], series[at + 1 :]))
+        for at, row in enumerate(series)
     ]
     assert rows_of(with_neighbours(rows, "v", keys=["k"], order=["t"], slices=slices)) == expected
 
@@ -78,3 +80,9 @@ def test_an_oversized_casebook_is_spread_over_parts_without_loss(spark):
     assert [part.part for part in parts if part.details] == [0]
     (stranger,) = [bundle for bundle in bundles if bundle.subject_key == "stranger"]
     assert (stranger.details, stranger.visits, len(stranger.records), stranger.queries) == (None, [], 1, [])
+
+
+def test_a_study_with_many_intervals_continues_in_order(spark):
+    intervals = table(spark, "study_intervals", *({"ord": -10_000 * number} for number in range(5)))
+    trees = nesting.study_trees(intervals, table(spark, "forms_control"), table(spark, "form_variables"), part_size=2)
+    assert rows_of(trees, "part", "intervals.interval_id") == [(0, [5, 4]), (1, [3, 2]), (2, [1])]

@@ -14,6 +14,7 @@ from studyframe.workspace import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.support import settings, values_of
 
 ROWS = 300_000
+PARSING_PLANS = ["filter_by_payload", "cohort_wide_dataset", "audit_stored_records", "coding_conflicts"]
 
 # Thresholds scaled down so that the small test tables are treated as large ones.
 AS_IF_LARGE = {
@@ -73,7 +74,7 @@ def test_scans_are_pruned_and_filtered(spark, small_data, plan_of):
     assert re.search(r"GreaterThanOrEqual\(date_created.*In\(role", scans("audit_trail", "PushedFilters"))
 
 
-@pytest.mark.parametrize("name", ["filter_by_payload", "cohort_wide_dataset", "audit_stored_records", "coding_conflicts"])
+@pytest.mark.parametrize("name", PARSING_PLANS)
 def test_json_is_checked_once_and_stays_in_the_jvm(spark, small_data, plan_of, name):
     plan = plan_of(all_plans()[name](spark, small_data))
     assert plan.count('"end"]') == 1

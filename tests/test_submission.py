@@ -18,7 +18,8 @@ from tests.support import at, frame, rows_of, table, values_of
 
 @pytest.fixture(scope="module")
 def catalog(spark):
-    typed = [{"variable_name": name, "variable_type": name.upper()} for name in ("number", "float", "bool", "text", "date")]
+    names = ("number", "float", "bool", "text", "date")
+    typed = [{"variable_name": name, "variable_type": name.upper()} for name in names]
     strict = {"variable_name": "consent", "required": True, "form_key": "STRICT", "form_id": 2}
     return Catalog.from_definitions(table(spark, "form_variables", *typed, strict))
 
@@ -102,7 +103,19 @@ def test_only_wholly_valid_batches_are_sent_in_order(spark, catalog, batches, tm
     sent = rows_of(outbox.messages(), "part", "email_notify", "body")
     assert [[request["data"]["number"] for request in json.loads(body)] for *_, body in sent] == [[1, 2], [3, 4], [5]]
     assert {notify for _, notify, _ in sent} == {"true"}
-    assert rows_of(spark.read.parquet(submissions.rejected_path), "request_id", "size(violations)") == [(6, 0), (7, 1)]
+    assert rows_of(submissions.rejected(), "request_id", "size(violations)") == [(6, 0), (7, 1)]
+
+
+def test_rejected_batches_are_kept_until_they_are_sent(spark, catalog, tmp_path):
+    submissions = Submissions(spark, str(tmp_path), Outbox(spark, str(tmp_path / "outbox")))
+
+    def submit(**values):
+        requests = ({"batch_id": batch, "record_data": {"number": value}} for batch, value in values.items())
+        submissions.submit_records(table(spark, "write_requests", *requests), catalog)
+        return values_of(submissions.rejected(), "batch_id")
+
+    assert submit(corrected="x", forgotten="x") == ["corrected", "forgotten"]
+    assert submit(corrected=1) == ["forgotten"]
 
 
 def test_a_restart_sends_only_what_has_no_receipt(spark, catalog, batches, tmp_path):
@@ -170,7 +183,11 @@ def test_job_outcomes_at_the_deadline(spark):
         "stopped": [(0, "CANCELLED"), (1, "FAILED")],
         "waiting": [(0, "COMPLETE"), (299.999999, " FAILED")],
     }
-    rows = [{"batch_id": job, "observed_at": at(seconds=s), "state": state} for job in histories for s, state in histories[job]]
+    rows = [
+        {"batch_id": job, "observed_at": at(seconds=second), "state": state}
+        for job, history in histories.items()
+        for second, state in history
+    ]
     polls = table(spark, "job_polls", *rows)
     columns = "batch_id", "outcome", "polls_used", "is_failure"
     assert rows_of(job_outcomes(polls.union(polls)), *columns) == [

@@ -45,10 +45,11 @@ def test_unfinished_writes_are_invisible_and_overwritten(spark, tmp_path):
 @pytest.fixture(scope="module")
 def pages(spark):
     live, gone = {"recordId": 1}, {"recordId": 2, "deleted": " Yes"}
+    enabled = [{"formId": number} for number in range(1, 6)]
     return table(
         spark,
         "api_pages",
-        page("forms", *({"formId": number} for number in range(1, 6)), {"formId": 6, "disabled": True}, {"formId": "7"}),
+        page("forms", *enabled, {"formId": 6, "disabled": True}, {"formId": "7"}),
         page("records", live, form_id=1, pull_id=11),
         page("records", live, live, live, live, form_id=2, pull_id=12),
         page("records", body='{"data":[{"w": 1.50},"junk"],"pagination":{"totalPages":2}}', form_id=2, pull_id=13),
