@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from studyframe.entities import ENTITIES, entity_named
+from studyframe.functions.timestamps import within_days
 from studyframe.jobs import file_exports, table_exports
 from studyframe.jobs.extraction import Warehouse
 from studyframe.jobs.ingest import load_entities
@@ -117,7 +118,8 @@ def _merge(tables: StudyTables, args: Namespace) -> DataFrame:
     records = CurrentRecords(tables.spark, f"{args.to}/records")
     if not records.exists() and tables.has("form_records"):
         records.start_from(tables.raw("form_records"))
-    return records.merge_change_listings(tables.pages(), f"{args.to}/changes").table.groupBy("action").count()
+    pages = tables.pages().where(within_days("fetched_at", args.since, None))
+    return records.merge_change_listings(pages, f"{args.to}/changes").table.groupBy("action").count()
 
 
 def _submit(tables: StudyTables, args: Namespace) -> DataFrame:
@@ -166,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--entity", choices=entity_names, default="records")
     snapshot.add_argument("--filter", type=_filter, help='JSON, such as {"deleted": false, "site_id": {">": 3}}')
     command("daily", _daily).add_argument("--date", type=date.fromisoformat, required=True)
-    command("merge", _merge)
+    command("merge", _merge).add_argument("--since", type=date.fromisoformat, help="skip pages landed before this day")
     command("submit", _submit)
     command("stream", _stream).add_argument("job", choices=_STREAMS)
     return parser

@@ -53,7 +53,12 @@ class CurrentRecords:
         return LoadResult(self._apply(latest), changes.quarantine)
 
     def _apply(self, latest: DataFrame) -> DataFrame:
-        """Store what is new or strictly later. Only two columns of the stored table are read."""
-        stored = self.read().selectExpr("record_id", "date_modified AS stored_at")
+        """Store what is new or strictly later.
+
+        Two columns of the stored table are read. They are narrowed to the changed ids first, so
+        that a small increment can be broadcast and the table need not be shuffled.
+        """
+        touched = self.read().join(latest.select("record_id"), "record_id", "left_semi")
+        stored = touched.selectExpr("record_id", "date_modified AS stored_at")
         newer = latest.join(stored, "record_id", "left").where("stored_at IS NULL OR date_modified > stored_at")
         return self._table.upsert(derive(newer, action="IF(stored_at IS NULL, 'inserted', 'updated')"))

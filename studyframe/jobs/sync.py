@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from studyframe.entities import ENTITIES, RECORDS, STUDIES, Entity, Kind
 from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal, literals
-from studyframe.operators.frames import aggregate, derive
+from studyframe.operators.frames import aggregate, derive, first_per_key
 from studyframe.operators.normalize import normalize
+from studyframe.operators.requests import MESSAGE_KEY
 from studyframe.operators.versions import BATCH_KEY
 from studyframe.sources.listings import Listings, PageSource, read_listings
 from studyframe.sources.pages import with_fields
@@ -23,6 +24,9 @@ _JOB_FIELDS = {
     **dict.fromkeys(["job_id", "state", "progress", "result_url"], Kind.OPTIONAL_TEXT),
     **dict.fromkeys(["date_created", "date_started", "date_finished"], Kind.OPTIONAL_TIME),
 }
+_WORST_FIRST = """
+    CASE WHEN item IS NULL THEN 5 WHEN job_id IS NULL THEN 1
+         ELSE CASE lower(state) WHEN 'failed' THEN 2 WHEN 'cancelled' THEN 3 WHEN 'completed' THEN 6 ELSE 4 END END"""
 
 
 class IncompleteListingError(RuntimeError):
@@ -92,18 +96,19 @@ def sync_service(spark: SparkSession, source: PageSource, folder: str, studies:
 
 
 def poll_jobs(caller: Caller, receipts: DataFrame, folder: str) -> None:
-    """Ask once for the status of each receipt's job and append the replies to the folder's polls.
+    """Ask once for the status of each receipt's job and append one poll per batch to the folder.
 
-    A batch that was sent in parts is followed through its last part. A job that the service does
-    not know gives an empty poll; a call that fails gives none, as it says nothing about the job.
+    A job that the service does not know gives an empty poll. A call that fails gives none, as it
+    says nothing about the job. A batch that was sent in parts is as far along as its worst part.
     """
-    jobs = aggregate(receipts, BATCH_KEY, service_batch_id="coalesce(max_by(service_batch_id, part), batch_id)")
-    replies = caller.call(jobs, BATCH_KEY).selectExpr(
-        *BATCH_KEY,
+    jobs = derive(receipts, service_batch_id="coalesce(service_batch_id, batch_id)")
+    replies = first_per_key(caller.call(jobs, MESSAGE_KEY), MESSAGE_KEY, "attempt DESC").selectExpr(
+        *MESSAGE_KEY,
         "fetched_at",
         f"""CASE WHEN http_status = 404 OR http_status = 200 AND trim(coalesce(body, '')) IN ('', 'null') THEN '{{}}'
                  WHEN http_status = 200 AND {json_text.is_valid_object('body')}
                  THEN substring(body, instr(body, '{{')) END AS item""",
     )
-    polls = normalize(replies.where("item IS NOT NULL"), _JOB_FIELDS).withColumnRenamed("fetched_at", "observed_at")
+    worst = first_per_key(normalize(replies, _JOB_FIELDS), BATCH_KEY, f"{_WORST_FIRST}, part DESC")
+    polls = worst.where("item IS NOT NULL").withColumnRenamed("fetched_at", "observed_at")
     Landing(receipts.sparkSession, folder, "job_polls").append(polls)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
 from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.operators.versions import SUBJECT_KEY, registered_subjects
+from studyframe.workspace import materialize
 
 BUNDLE_PART_SIZE = 5_000
 TREE_PART_SIZE = 500
@@ -49,7 +50,9 @@ def subject_bundles(
             for name, (table, id_column) in sources.items()
         ),
     ).where("subject_key IS NOT NULL")
-    oversized = aggregate(entries, SUBJECT_KEY, part_count=f"ceil(count(*) / {part_size:d})").where("part_count > 1")
+    sizes = aggregate(entries, SUBJECT_KEY, part_count=f"ceil(count(*) / {part_size:d})")
+    # Storing the few oversized subjects tells Spark how few they are, which spares the entries a shuffle.
+    oversized = materialize(sizes.where("part_count > 1"), "oversized-subjects")
     placed = derive(
         lookup_join(entries, oversized, SUBJECT_KEY),
         part="IF(part_count IS NULL OR details IS NOT NULL, 0, pmod(xxhash64(entry_id), part_count))",

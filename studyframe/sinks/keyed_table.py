@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from studyframe.functions.quoting import identifier
 from studyframe.operators.frames import aggregate, lookup_join
 from studyframe.sinks.files import write_parquet
-from studyframe.workspace import children, is_written, no_rows
+from studyframe.workspace import children, is_written, no_rows, size_in_bytes
 
-_FULL, _CHANGES = "full", "changes"
+
+class _Layer(NamedTuple):
+    """A folder with the combined effect of the writes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored as numbered Parquet folders: a full copy, then the changes made since.
+    """A table stored as numbered Parquet folders, in which later rows hide earlier ones of their key.
 
     A folder counts only once Spark has marked it complete, so readers see the table before a write
-    or after it, never between. An upsert writes just its own rows; after ``max_changes`` of them
-    the table is rewritten as one full copy. Older folders are left for a retention rule to clear.
-    One job at a time may write to a table.
+    or after it, never between. An upsert writes just its own rows. One job at a time may write to
+    a table, and keys must not be null.
     """
 
     spark: SparkSession
@@ -31,63 +38,80 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
-    max_changes: int = 16
-
-    def _folders(self) -> list[str]:
-        """The complete folders from the last full copy on, oldest first."""
-        current: list[str] = []
-        for name in reversed(children(self.spark, self.path)):
-            if is_written(self.spark, f"{self.path}/{name}"):
-                current.insert(0, name)
-                if name.endswith(_FULL):
-                    break
-        return current
-
-    def _struct(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
-    def _columns(self) -> list[str]:
-        return [f"`{name}`" for name in self._struct().names]
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").selectExpr(*self._columns())
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folders = self._folders()
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        folder = f"{number:010d}-{kind}"
-        write_parquet(rows.selectExpr(*self._columns()), f"{self.path}/{folder}", self.partition_by)
-        return self._scan(folder)
+    max_layers: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._folders())
+        return bool(self._layers())
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not affect the returned DataFrame."""
-        scans = [self._scan(folder) for folder in self._folders()]
-        if not scans:
-            return no_rows(self.spark, self._struct())
-        if len(scans) == 1:
-            return scans[0]
-        layers = [scan.selectExpr("*", f"{age} AS _layer") for age, scan in enumerate(scans)]
-        newest = aggregate(reduce(DataFrame.union, layers[1:]), self.keys, _newest="max(_layer)")
-        rows = lookup_join(reduce(DataFrame.union, layers[:-1]), newest, self.keys)
-        return rows.where("_newest IS NULL OR _newest = _layer").selectExpr(*self._columns()).union(scans[-1])
+        return self._combined(self._layers())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
-        return self._write(rows, _FULL)
+        return self._write(rows, _Layer(0, _next_number(self._layers())))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Let ``rows`` replace all stored rows that have one of their keys. Returns them as stored."""
-        earlier = len(self._folders())
-        stored = self._write(rows, _CHANGES if earlier else _FULL)
-        if earlier >= self.max_changes:
-            self.replace(self.read())
+        earlier = self._layers()
+        number = _next_number(earlier)
+        stored = self._write(rows, _Layer(number, number))
+        if len(earlier) >= self.max_layers:
+            self._compact()
         return stored
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer needs, for a retention rule to clear."""
-        oldest_needed = next(iter(self._folders()), "")
-        return [f"{self.path}/{name}" for name in children(self.spark, self.path) if name < oldest_needed]
+        needed = self._layers()
+        older = (layer for layer in self._listed() if layer.last < _next_number(needed))
+        return [self._folder(layer) for layer in older if layer not in needed]
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(identifier, self._struct.names))
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self.path}/{layer.first:08d}-{layer.last:08d}"
+
+    def _listed(self) -> list[_Layer]:
+        spans = (re.fullmatch(r"(\d+)-(\d+)", name) for name in children(self.spark, self.path))
+        return [_Layer(int(span[1]), int(span[2])) for span in spans if span]
+
+    def _layers(self) -> list[_Layer]:
+        """The complete folders that no later one includes, oldest first."""
+        chain: list[_Layer] = []
+        for layer in sorted(self._listed(), key=lambda listed: -listed.last):
+            if (not chain or layer.last < chain[0].first) and is_written(self.spark, self._folder(layer)):
+                chain.insert(0, layer)
+        return chain
+
+    def _scan(self, layer: _Layer) -> DataFrame:
+        return self._in_table_order(self.spark.read.schema(self.schema).parquet(self._folder(layer)))
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> DataFrame:
+        write_parquet(self._in_table_order(rows), self._folder(layer), self.partition_by)
+        return self._scan(layer)
+
+    def _combined(self, layers: Sequence[_Layer]) -> DataFrame:
+        scans = [self._scan(layer) for layer in layers]
+        if len(scans) < 2:
+            return scans[0] if scans else no_rows(self.spark, self._struct)
+        aged = [scan.selectExpr("*", f"{age} AS _layer") for age, scan in enumerate(scans)]
+        newest = aggregate(reduce(DataFrame.union, aged[1:]), self.keys, _newest="max(_layer)")
+        older = lookup_join(reduce(DataFrame.union, aged[:-1]), newest, self.keys)
+        return self._in_table_order(older.where("_newest IS NULL OR _newest = _layer")).union(scans[-1])
+
+    def _compact(self) -> None:
+        """Merge the latest folders. One is rewritten only when those after it have grown to its size."""
+        layers = self._layers()
+        sizes = [size_in_bytes(self.spark, self._folder(layer)) for layer in layers]
+        start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
+        self._write(self._combined(layers[start:]), _Layer(layers[start].first, _next_number(layers)))
+
+
+def _next_number(layers: Sequence[_Layer]) -> int:
+    return layers[-1].last + 1 if layers else 0

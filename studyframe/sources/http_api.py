@@ -45,7 +45,7 @@ def filter_parameter(spec: Mapping[str, Any]) -> str:
 
 @dataclass(frozen=True)
 class HttpApi:
-    """The service at ``base_url``. ``headers`` carry the credentials.
+    """The service at ``base_url``. ``headers`` carry the credentials and never follow a redirect.
 
     ``parameters`` adds query parameters by endpoint, such as ``{"users": {"includeInactive": "true"}}``.
     """
@@ -74,7 +74,11 @@ class HttpApi:
         status, body = self._exchange([message["study_key"], "records"], body=message["body"], headers=notify)
         if status >= 300:
             raise OSError(f"the service answered {status}: {body}")
-        return json.loads(body).get("batchId")
+        try:
+            return json.loads(body)["batchId"]
+        except (ValueError, LookupError, TypeError):
+            # The batch was accepted all the same, and failing here would send it again.
+            return None
 
     def _exchange(
         self, path: list[str], query: Mapping | None = None, body: str | None = None, headers: Mapping | None = None
@@ -83,8 +87,10 @@ class HttpApi:
         request = urllib.request.Request(
             f"{url}?{urlencode(query)}" if query else url,
             data=None if body is None else body.encode(),
-            headers={**_JSON_HEADERS, **self.headers, **(headers or {})},
+            headers={**_JSON_HEADERS, **(headers or {})},
         )
+        for name, secret in self.headers.items():
+            request.add_unredirected_header(name, secret)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
                 return reply.status, reply.read().decode(errors="replace")

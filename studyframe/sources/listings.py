@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from studyframe.functions.quoting import literal
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
 from studyframe.operators.sequences import id_slice, with_neighbours, with_offset
 from studyframe.sources.pages import readable_pages
@@ -41,8 +42,10 @@ class LandedPages:
         return aggregate(self.pages, ["pull_id"], **shared, started_at="min(fetched_at)", ended_at="max(fetched_at)")
 
     def fetch(self, pulls: DataFrame) -> DataFrame:
-        """Every landed response of ``pulls``."""
-        return lookup_join(self.pages, pulls.select("pull_id"), ["pull_id"], "left_semi")
+        """Every landed response of ``pulls``. Pull ids grow with time, so their range skips old files."""
+        lowest, highest = aggregate(pulls, [], lowest="min(pull_id)", highest="max(pull_id)").first()
+        recent = self.pages.where(f"pull_id >= {literal(lowest)} AND pull_id <= {literal(highest)}")
+        return lookup_join(recent, pulls.select("pull_id"), ["pull_id"], "left_semi")
 
     def read_all(self) -> Listings:
         """``read_listings`` for every landed pull, which spares the join that picks out pages."""

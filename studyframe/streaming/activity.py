@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from contextlib import contextmanager
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from studyframe.operators.frames import aggregate, pick
 from studyframe.sinks.keyed_table import KeyedTable
-from studyframe.streaming.runner import catch_up
+from studyframe.streaming.runner import catch_up, large_state
+
+# Lets executors run the function below without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SITE_DAY = ["study_key", "site_id", "day"]
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB instead of the executors' heap, unless the session has its own choice."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ON_DISK)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would meet in one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +38,7 @@ def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
         day="date(date_created)",
     )
     totals = aggregate(
-        entries.dropDuplicates(["record_revision_id"]),
+        entries.mapInArrow(_thin_out_copies, entries.schema).dropDuplicates(["record_revision_id"]),
         _SITE_DAY,
         revision_count="count(*)",
         new_count="count_if(record_revision = 1)",
@@ -52,6 +49,6 @@ def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
     def counts(spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{folder}/counts", totals.schema, _SITE_DAY)
 
-    with _state_on_disk(revisions.sparkSession):
+    with large_state(revisions.sparkSession):
         catch_up(totals, f"{folder}/checkpoint", lambda batch, _: counts(batch.sparkSession).upsert(batch), "update")
     return counts(revisions.sparkSession).read()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchStep = Callable[[DataFrame, int], object]
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query that ends once it has caught up. ``checkpoint`` remembers how far it got."""
@@ -21,3 +24,23 @@ def catch_up(stream: DataFrame, checkpoint: str, apply: BatchStep, mode: str = "
     After a stop the unfinished micro-batch is handed over again, so ``apply`` must be idempotent.
     """
     start(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint).awaitTermination()
+
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Within the block, streams keep their state on disk, in one store per core.
+
+    Spark's defaults are the executors' heap and 200 stores. A session's own choices are left alone.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -26,6 +26,7 @@ _VALUES = [None, True, False, 0, 2, 3, 2.5, 72.0, "2", "3", "", " ", "Rash", 'a,
 _VALUES += [[], [1, "x"], {}, {"sys": 120, "dia": "80"}, {"sys": {"deep": None}}]
 _VALUES += [{"dia": 1, "sys": 2}, {"sys": 2, "dia": 1}]
 
+_ID_RANGES = {"record_id": 150, "parent_record_id": 170, "visit_id": 20, "interval_id": 15}
 _CHOICES = {
     "study_key": ["S", "S", "T"],
     "subject_key": ["01", "02", "03", "04", ""],
@@ -76,7 +77,7 @@ class _Maker(random.Random):
 
     def value(self, name: str, kind: Kind):
         if kind is Kind.INTEGER:
-            return self.randrange({"record_id": 150, "parent_record_id": 170, "visit_id": 20}.get(name, 5))
+            return self.randrange(_ID_RANGES.get(name, 5))
         if kind is Kind.FLAG:
             return self.random() < 0.3
         if kind in (Kind.TIME, Kind.OPTIONAL_TIME):
@@ -143,7 +144,10 @@ class _Maker(random.Random):
 
         always = "record_id form_id form_key date_created date_modified"
         versions = [self.row(fields["records"], always) for _ in range(400)]
-        versions += [self.row(fields["records"], always, record_id=number) for number in range(1000, 3500)]
+        visits = listed("visits", "visit_id", 80, "interval_id subject_key")[2:]
+        for number, visit in enumerate(self.choices(visits, k=1200), start=1000):
+            at_visit = {name: visit[name] for name in ("study_key", "subject_key", "visit_id")}
+            versions.append(self.row(fields["records"], always, record_id=number, **at_visit))
         records = list({(row["record_id"], row["date_modified"]): row for row in versions}.values())
         twins = [{**row, "record_id": 200 + number} for number, row in enumerate(records[:30] * 2)]
         request = texts("study_key kind form_key form_id subject_key subject_id subject_oid site_name site_id")
@@ -165,7 +169,7 @@ class _Maker(random.Random):
         return {
             "form_records": self.repeated(records + twins),
             "study_subjects": listed("subjects", "subject_id", 14, "site_id subject_key", ordered=True),
-            "subject_visits": self.repeated(listed("visits", "visit_id", 80, "interval_id subject_key")[2:]),
+            "subject_visits": self.repeated(visits),
             "study_intervals": listed("intervals", "interval_id", 30, "interval_name", ordered=True),
             "form_variables": [{**row, "required": self.maybe(self.random() < 0.05)} for row in variables],
             "record_revisions": self.repeated(

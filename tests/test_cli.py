@@ -26,7 +26,7 @@ def test_list_describes_every_plan(capsys):
         ("export raw-json", "part-*"),
         ("export-sql long --table cells", "cells/*.parquet"),
         ("daily --date 2025-06-30", "staging/*/load_date=2025-06-30/*.parquet"),
-        ("merge", "records/*-changes/*.parquet"),
+        ("merge", "records/*1/*.parquet"),
         ("submit", "ledger/*/*.parquet"),
         ("stream requests", "quarantined/*/*.parquet"),
     ],

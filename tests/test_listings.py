@@ -19,6 +19,8 @@ from studyframe.sources.service import Caller, LiveService
 from studyframe.sources.tables import StudyTables
 from tests.support import frame, page, rows_of, table
 
+RECEIPTS = "study_key STRING, batch_id STRING, part BIGINT, service_batch_id STRING"
+
 
 def test_items_are_numbered_through_the_last_good_copies(spark):
     source = LandedPages(
@@ -97,17 +99,25 @@ def test_sync_refuses_to_guess_the_studies(spark, tmp_path):
 
 def test_job_polls_are_landed_as_typed_rows(spark, tmp_path):
     replies = {"x": (200, ' {"jobId": "J", "state": "RUNNING", "progress": 40}'), "gone": (404, ""), "bad": (401, "")}
-    receipts = frame(
-        spark,
-        "study_key STRING, batch_id STRING, part BIGINT, service_batch_id STRING",
-        *[("S", "sent", 0, "x"), ("S", "gone", 0, None), ("S", "bad", 0, None)],
-    )
+    receipts = frame(spark, RECEIPTS, ("S", "sent", 0, "x"), ("S", "gone", 0, None), ("S", "bad", 0, None))
     sync.poll_jobs(Caller(lambda call: replies[call["service_batch_id"]], connections=1), receipts, str(tmp_path))
     polls = StudyTables(spark, str(tmp_path)).polls()
     assert rows_of(polls, "batch_id", "job_id") == [("gone", None), ("sent", "J")]
     assert rows_of(latest_status(receipts, polls).where("found"), "state", "progress") == [("RUNNING", 40)]
 
 
+def test_a_batch_in_parts_completes_only_with_all_of_them(spark, tmp_path):
+    def transport(call):
+        state = call["service_batch_id"]
+        return (401, "") if state == "denied" else (200, json.dumps({"jobId": "J", "state": state}))
+
+    first_parts = {"a": "FAILED", "b": "RUNNING", "c": "denied", "d": "COMPLETED"}
+    parts = [("S", batch, *part) for batch, state in first_parts.items() for part in enumerate([state, "COMPLETED"])]
+    sync.poll_jobs(Caller(transport, connections=2), frame(spark, RECEIPTS, *parts), str(tmp_path))
+    polls = StudyTables(spark, str(tmp_path)).polls()
+    assert rows_of(polls, "batch_id", "state") == [("a", "FAILED"), ("b", "RUNNING"), ("d", "COMPLETED")]
+
+
 def test_filter_parameter():
     spec = {"site_name": ["A", 'North "B"'], "date_created": (">", date(2024, 1, 2)), "deleted": False}
     assert filter_parameter(spec) == r'siteName==A,siteName=="North \"B\"";dateCreated>2024-01-02;deleted==false'

@@ -16,7 +16,7 @@ PAIRS = "k BIGINT, v STRING"
 
 
 def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_changes=3)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_layers=3)
     assert not stored.exists() and rows_of(stored.read()) == []
     stored.upsert(frame(spark, PAIRS, (1, "a"), (1, "b"), (2, "a"), (3, "a")))
     snapshot = stored.read()
@@ -29,6 +29,17 @@ def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
     assert snapshot.count() == 4
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_layers=3)
+    base = stored.replace(spark.range(5000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    for turn in range(7):
+        stored.upsert(frame(spark, PAIRS, (turn % 3, f"turn {turn}")))
+    current = stored.read()
+    assert set(base.inputFiles()) <= set(current.inputFiles()) and current.count() == 5000
+    assert rows_of(current.where("k < 3")) == [(0, "turn 6"), (1, "turn 4"), (2, "turn 5")]
+    assert rows_of(stored.replace(frame(spark, PAIRS, (9, "only")))) == rows_of(stored.read())
+
+
 def test_unfinished_writes_are_invisible_and_overwritten(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
     stored.replace(frame(spark, PAIRS, (1, "old")))
@@ -36,7 +47,7 @@ def test_unfinished_writes_are_invisible_and_overwritten(spark, tmp_path):
         stored.upsert(spark.range(4).selectExpr("id AS k", "IF(id = 3, raise_error('lost'), 'new') AS v"))
     # A write that stopped after moving its files, before marking the folder complete.
     unmarked = frame(spark, PAIRS, (1, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "0000000001-changes"), "overwrite")
+    unmarked.parquet(str(tmp_path / "00000001-00000001"), "overwrite")
     assert rows_of(stored.read()) == [(1, "old")]
     stored.upsert(frame(spark, PAIRS, (2, "next")))
     assert rows_of(stored.read()) == [(1, "old"), (2, "next")]
