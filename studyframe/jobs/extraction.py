@@ -6,6 +6,7 @@ can stop anywhere and be started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,10 +99,17 @@ class Warehouse:
         unchanged_part = pending.drop(*outcomes.columns[len(FORM_ID) :])
         return self.control.upsert(lookup_join(unchanged_part, outcomes, FORM_ID, "inner"))
 
-    def run_day(self, pages: DataFrame, day: date) -> DataFrame:
-        """Run or resume the load of ``day``. Returns, per study, what this run did and what is left."""
+    def run_day(
+        self, pages: DataFrame, day: date, pull_forms: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Run or resume the load of ``day``. Returns, per study, what this run did and what is left.
+
+        If the forms' records have not been landed yet, ``pull_forms`` is given the pending forms
+        and returns the pages that it landed for them.
+        """
         added = self.add_listed_forms(pages, day).selectExpr("ord", "TRUE AS added")
-        attempted = self.extract_pending(pages, day).selectExpr("ord", "extraction_status AS result")
+        record_pages = pull_forms(pending_forms(self.control.read(), day)) if pull_forms else pages
+        attempted = self.extract_pending(record_pages, day).selectExpr("ord", "extraction_status AS result")
         rows = self.control_rows(day).join(added, "ord", "left").join(attempted, "ord", "left")
         per_form = aggregate(
             rows,

@@ -75,7 +75,7 @@ class Submissions:
         Returns the ledger.
         """
         batches = self.submit_records(requests, catalog)
-        open_batches = batches.join(self.ledger.read().where("decided_at IS NOT NULL"), BATCH_KEY, "left_anti")
+        open_batches = batches.join(self._decided(), BATCH_KEY, "left_anti")
         outcomes = derive(job_outcomes(polls, timeout_seconds), status="'submitted'")
         entries = derive(
             open_batches.join(outcomes, [*BATCH_KEY, "status"], "left"),
@@ -84,11 +84,18 @@ class Submissions:
         self.ledger.upsert(entries)
         return self.ledger.read()
 
+    def awaited_receipts(self) -> DataFrame:
+        """The receipts of the batches whose job is not decided yet: the ones to poll."""
+        return self.receipts.read().join(self._decided(), BATCH_KEY, "left_anti")
+
     def rejected(self) -> DataFrame:
         """The requests of all refused batches that have not been sent since, with their ``violations``."""
         sent = self.receipts.read().select(*BATCH_KEY).distinct()
         return lookup_join(self._refused.read(), sent, BATCH_KEY, "left_anti")
 
+    def _decided(self) -> DataFrame:
+        return self.ledger.read().where("decided_at IS NOT NULL")
+
     def _with_sent_count(self, batches: DataFrame) -> DataFrame:
         sent = aggregate(self.receipts.read(), BATCH_KEY, sent_count="sum(request_count)")
         return batches.join(sent, BATCH_KEY, "left").fillna(0, "sent_count")

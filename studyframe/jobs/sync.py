@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studyframe.entities import ENTITIES, RECORDS, STUDIES, Entity, Kind
+from studyframe.entities import ENTITIES, FORMS, RECORDS, STUDIES, Entity, Kind
 from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal, literals
+from studyframe.jobs.extraction import Warehouse
 from studyframe.operators.frames import aggregate, derive, first_per_key
 from studyframe.operators.normalize import normalize
 from studyframe.operators.requests import MESSAGE_KEY
@@ -17,7 +19,7 @@ from studyframe.operators.versions import BATCH_KEY
 from studyframe.sources.listings import Listings, PageSource, read_listings
 from studyframe.sources.pages import with_fields
 from studyframe.sources.service import Caller
-from studyframe.sources.tables import SCHEMAS
+from studyframe.sources.tables import SCHEMAS, StudyTables
 from studyframe.workspace import materialize, read_if_any
 
 _JOB_FIELDS = {
@@ -30,7 +32,7 @@ _WORST_FIRST = """
 
 
 class IncompleteListingError(RuntimeError):
-    """A listing that everything else depends on could not be read to its end."""
+    """A listing that was asked for by itself could not be read to its end."""
 
 
 class Landing:
@@ -66,14 +68,36 @@ def form_listings(forms: DataFrame) -> DataFrame:
     return forms.selectExpr("study_key", f"{literal(RECORDS.endpoint)} AS endpoint", "form_id").distinct()
 
 
-def discover_studies(spark: SparkSession, source: PageSource) -> DataFrame:
-    """The keys of all studies that the service lists. Raises if that listing is incomplete."""
-    everything = spark.range(1).selectExpr("'' AS study_key")
-    listing = read_listings(source, derive(entity_listings(everything, [STUDIES]), pull_id="0L"))
+def _whole_listing(spark: SparkSession, source: PageSource, entity: Entity, study_key: str) -> DataFrame:
+    study = spark.range(1).selectExpr(f"{literal(study_key)} AS study_key")
+    listing = read_listings(source, derive(entity_listings(study, [entity]), pull_id="0L"))
     if not listing.pulls().first().complete:
-        raise IncompleteListingError("the service's list of studies could not be read")
+        raise IncompleteListingError(f"the list of {entity.name} could not be read to its end")
+    return listing.items()
+
+
+def list_entity(spark: SparkSession, source: PageSource, entity: Entity, study_key: str) -> DataFrame:
+    """One study's typed rows of ``entity`` straight from the service, without landing anything.
+
+    ``item_no`` is the listing order, and ``rejection`` marks the rows that a load would set aside.
+    """
+    items = _whole_listing(spark, source, entity, study_key)
+    return normalize(items, entity.fields).select("item_no", *entity.fields, "rejection")
+
+
+def discover_studies(spark: SparkSession, source: PageSource) -> DataFrame:
+    """The keys of all studies that the service lists."""
     study_key = json_text.string(coercion.field_token("fields", "study_key"))
-    return with_fields(listing.items()).selectExpr(f"{study_key} AS study_key").where("study_key <> ''").distinct()
+    studies = with_fields(_whole_listing(spark, source, STUDIES, study_key=""))
+    return studies.selectExpr(f"{study_key} AS study_key").where("study_key <> ''").distinct()
+
+
+def _land(source: PageSource, listings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    landing = Landing(listings.sparkSession, folder, "api_pages")
+    pulls = materialize(landing.numbered(listings, "pull_id"), "pulls")
+    responses = source.fetch(pulls)
+    landing.append(responses)
+    return pulls, responses
 
 
 def land_listings(source: PageSource, listings: DataFrame, folder: str) -> Listings:
@@ -82,11 +106,7 @@ def land_listings(source: PageSource, listings: DataFrame, folder: str) -> Listi
     Each listing becomes a new pull. One that fails does not stop the others: the result tells
     which pulls are complete and which pages are missing.
     """
-    landing = Landing(listings.sparkSession, folder, "api_pages")
-    pulls = materialize(landing.numbered(listings, "pull_id"), "pulls")
-    responses = source.fetch(pulls)
-    landing.append(responses)
-    return Listings.of(pulls, responses)
+    return Listings.of(*_land(source, listings, folder))
 
 
 def sync_service(spark: SparkSession, source: PageSource, folder: str, studies: DataFrame | None = None) -> Listings:
@@ -95,6 +115,19 @@ def sync_service(spark: SparkSession, source: PageSource, folder: str, studies:
     return land_listings(source, entity_listings(chosen), folder)
 
 
+def extract_today(warehouse: Warehouse, source: PageSource, folder: str, studies: DataFrame) -> DataFrame:
+    """Run or resume today's load against the service, pulling only the forms that are still pending."""
+    today = datetime.now(timezone.utc).date()
+    tables = StudyTables(studies.sparkSession, folder)
+
+    def pull(listings: DataFrame) -> DataFrame:
+        _land(source, listings, folder)
+        return tables.pages()
+
+    form_lists = pull(entity_listings(studies, [FORMS]))
+    return warehouse.run_day(form_lists, today, pull_forms=lambda pending: pull(form_listings(pending)))
+
+
 def poll_jobs(caller: Caller, receipts: DataFrame, folder: str) -> None:
     """Ask once for the status of each receipt's job and append one poll per batch to the folder.
 

@@ -103,7 +103,7 @@ def export_form_tables(
     """Write one table per form key, shared by all studies. The result is keyed by form key.
 
     Payloads are parsed once and staged in form order, so that each table's scan can skip the row
-    groups of the other forms.
+    groups of the other forms. Each table is rebalanced, or a rare form would be many tiny files.
     """
     chosen = selection.of_variables(variables)
     cells = wide.form_cells(selection.of_records(records), chosen)
@@ -112,7 +112,7 @@ def export_form_tables(
     layouts = {form_key: [] for (form_key,) in in_use} | wide.columns_by_form(chosen)
 
     def write(form_key: str) -> DataFrame:
-        rows = staged.where(f"form_key = {literal(form_key)}").drop("form_key")
+        rows = staged.where(f"form_key = {literal(form_key)}").drop("form_key").hint("rebalance")
         return database.write(wide.spread(rows, layouts[form_key]), form_table_name(form_key), if_exists)
 
     return dict(zip(layouts, side_by_side(records.sparkSession, [partial(write, key) for key in layouts])))

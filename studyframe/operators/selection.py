@@ -64,6 +64,11 @@ def get_one(table: DataFrame, spec: Filter, order: Sequence[str] = ()) -> Row:
     return row
 
 
+def get_by_id(table: DataFrame, entity: entities.Entity, study_key: str, wanted: int | str) -> Row:
+    """The row of an entity's table with this id in this study; raises ``NotFoundError`` if there is none."""
+    return get_one(table, {"study_key": study_key, entity.id_field: wanted})
+
+
 def preview(records: DataFrame, rows_per_study: int = 5) -> DataFrame:
     """Each study's records with the lowest ids, with their ``position`` and ``total_records``.
 

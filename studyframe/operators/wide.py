@@ -6,6 +6,7 @@ so there is no pivot and the values are never shuffled apart from their record.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from studyframe.operators.filters import matching
 from studyframe.operators.frames import aggregate, collect_schema_entries, derive_once, lookup_join
 from studyframe.operators.versions import FORM_KEY
 
+logger = logging.getLogger(__name__)
+
 # The columns that every wide table starts with, and what fills them.
 RECORD_COLUMNS = {
     "study_key": "study_key",
@@ -76,7 +79,8 @@ def _without_repeats(columns: Iterable[WideColumn]) -> list[WideColumn]:
     """Drop columns whose header repeats an earlier one ignoring case, as most sinks refuse those."""
     kept: dict[str, WideColumn | None] = dict.fromkeys(header.lower() for header in RECORD_COLUMNS)
     for column in columns:
-        kept.setdefault(column.header.lower(), column)
+        if kept.setdefault(column.header.lower(), column) != column:
+            logger.warning("Variable %r gets no column: the header %r is taken, ignoring case", *column)
     return [column for column in kept.values() if column]
 
 

@@ -1,12 +1,13 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Session settings, shipping code to executors, and running independent actions side by side."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -18,8 +19,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle partition of JSON is still worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows are routed to a few folders without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently, so that small ones don't leave executors idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from studyframe.functions.quoting import identifier, literal
-from studyframe.workspace import is_written
+from studyframe.sinks.files import ensure_replaceable
+from studyframe.workspace import absolute, is_written
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -42,8 +43,8 @@ class CatalogDatabase:
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self._spark = spark
         self._name = identifier(name)
-        self._location = location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {literal(location)}")
+        self._location = absolute(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {literal(self._location)}")
 
     def _qualified(self, table: str) -> str:
         return f"{self._name}.{identifier(table)}"
@@ -61,6 +62,7 @@ class CatalogDatabase:
         if if_exists != "replace" and not self.exists(table) and is_written(self._spark, folder):
             # A catalog without a metastore forgets its tables; Spark would then overwrite their files.
             self._spark.catalog.createTable(name, folder, "parquet")
+        ensure_replaceable(self._spark, folder)
         rows.write.saveAsTable(name, "parquet", mode, path=folder)
         return self._spark.table(name)
 

@@ -1,16 +1,21 @@
-"""File outputs. Each replaces what was at its path and returns a reader of what it wrote."""
+"""File outputs. Each replaces an earlier output at its path and returns a reader of what it wrote."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from studyframe.operators.frames import MAX_SCHEMA_ENTRIES
+from studyframe.workspace import children, is_written
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Whatever the cluster's defaults, all partitions are replaced and the folder is marked complete.
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Standard CSV quoting. Quotes, line breaks and outer spaces survive a write and a read unchanged.
 _CSV_DIALECT = {
     "header": True,
@@ -22,15 +27,29 @@ _CSV_DIALECT = {
 }
 
 
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is new or an earlier output, finished or not, as Spark would clear anything."""
+    if is_written(spark, path):
+        return
+    foreign = [name for name in children(spark, path) if not re.match(r"part-|[._]|\w+=", name)]
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: {foreign[0]!r} there is not from an earlier output")
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    ensure_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, optionally in one folder per value of ``partition_by``."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    _replacing(df, path).options(**_WHOLE_FOLDER).parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header line. Columns are read back by position, so headers may be anything."""
-    df.write.options(**_CSV_DIALECT).csv(path, "overwrite")
+    _replacing(df, path).options(**_CSV_DIALECT).csv(path)
     positional = StructType([StructField(f"_{at}", field.dataType) for at, field in enumerate(df.schema)])
     reader = df.sparkSession.read.options(multiLine=True, maxColumns=2 * MAX_SCHEMA_ENTRIES, **_CSV_DIALECT)
     return reader.csv(path, positional).toDF(*df.columns)
@@ -38,11 +57,11 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, nulls included. Returns the written lines as ``value``."""
-    df.write.options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT).json(path, "overwrite")
+    _replacing(df, path).options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT).json(path)
     return df.sparkSession.read.text(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write a single text column as lines. Returns the written lines as ``value``."""
-    lines.write.mode("overwrite").text(path)
+    _replacing(lines, path).text(path)
     return lines.sparkSession.read.text(path)

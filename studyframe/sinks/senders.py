@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from studyframe.operators.requests import MESSAGE_KEY
 from studyframe.operators.versions import BATCH_KEY
+from studyframe.session import ship_with_tasks
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.workspace import materialize
 
-# Lets executors run the functions below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MESSAGE = "study_key STRING, batch_id STRING, part BIGINT, request_count BIGINT, email_notify STRING"
 RECEIPT_SCHEMA = f"{_MESSAGE}, service_batch_id STRING"

@@ -9,21 +9,19 @@ from __future__ import annotations
 import csv
 import io
 import lzma
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructType
 
 from studyframe.functions.quoting import literal, literals
 from studyframe.operators.frames import aggregate, derive, first_per_key
+from studyframe.session import ship_with_tasks
 
-# Lets executors run the functions below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The files that make up a dictionary.
 FILE_NAMES = ("BUSINESS_LOGIC.csv", "CHOICES.csv", "FORMS.csv", "QUESTIONS.csv")

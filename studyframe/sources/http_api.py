@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 import urllib.error
 import urllib.request
 from collections.abc import Mapping
@@ -14,14 +13,11 @@ from http.client import HTTPException
 from typing import Any
 from urllib.parse import quote, urlencode
 
-from pyspark import cloudpickle
-
-from studyframe.functions import naming
 from studyframe.functions.naming import camel_case
+from studyframe.session import ship_with_tasks
 
-# Lets executors run the code below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(naming)
+ship_with_tasks(__name__)
+ship_with_tasks(camel_case.__module__)
 
 _JSON_HEADERS = {"Accept": "application/json", "Content-Type": "application/json"}
 

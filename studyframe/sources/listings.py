@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from studyframe.functions.quoting import literal
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
 from studyframe.operators.sequences import id_slice, with_neighbours, with_offset
-from studyframe.sources.pages import readable_pages
+from studyframe.sources.pages import PAGE_COLUMNS, readable_pages
 from studyframe.workspace import materialize
 
 PULL_COLUMNS = ["pull_id", "study_key", "endpoint", "form_id"]
@@ -27,7 +27,10 @@ class PageSource(Protocol):
     """Anything that pages can be fetched from: the live service, or responses landed earlier."""
 
     def fetch(self, pulls: DataFrame) -> DataFrame:
-        """The responses for ``pulls``, laid out like landed pages. Pages may repeat or be missing."""
+        """The responses for ``pulls``, laid out like landed pages. Pages may repeat or be missing.
+
+        The result must be the same each time it is read.
+        """
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,8 @@ class Listings:
         placed = with_offset(self._needed(), "first_item", weight="item_count", **_PAGE_ORDER)
         return (
             self.readable.join(self._of_complete_pulls(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
-            .selectExpr(*PULL_COLUMNS, "page_id", "first_item", "posexplode(items) AS (item_pos, item)")
-            .selectExpr(*PULL_COLUMNS, "page_id", "first_item + item_pos AS item_no", "item")
+            .selectExpr(*PAGE_COLUMNS, "first_item", "posexplode(items) AS (item_pos, item)")
+            .selectExpr(*PAGE_COLUMNS, "first_item + item_pos AS item_no", "item")
         )
 
     def missing_pages(self) -> DataFrame:

@@ -21,14 +21,17 @@ from studyframe.operators.frames import derive, derive_once
 
 PAGE_COLUMNS = ["page_id", "pull_id", "study_key", "endpoint", "form_id", "page_no", "fetched_at"]
 
-_PROBLEM = "CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN envelope IS NULL THEN 'malformed' END"
+_WELL_FORMED = json_text.is_valid_object("body")
 _ITEMS = json_text.elements(member("envelope", "data"))
 _PAGINATION = members(member("envelope", "pagination"))
 
 
+def _problem(well_formed: str = "envelope IS NOT NULL") -> str:
+    return f"CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN NOT ({well_formed}) THEN 'malformed' END"
+
+
 def _with_envelope(pages: DataFrame) -> DataFrame:
-    envelope = f"IF({json_text.is_valid_object('body')}, {json_text.object_members('body')}, NULL)"
-    return derive_once(pages, "envelope", envelope)
+    return derive_once(pages, "envelope", f"IF({_WELL_FORMED}, {json_text.object_members('body')}, NULL)")
 
 
 def pages_of(pages: DataFrame, entity: Entity) -> DataFrame:
@@ -58,7 +61,7 @@ def envelopes(pages: DataFrame) -> DataFrame:
         "pull_id",
         "study_key",
         "endpoint",
-        f"coalesce({_PROBLEM}, 'ok') AS outcome",
+        f"coalesce({_problem()}, 'ok') AS outcome",
         *(f"IF(envelope IS NULL, NULL, {sql}) AS {name}" for name, sql in details.items()),
     )
 
@@ -76,7 +79,7 @@ def readable_pages(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The other pages, unchanged, with their ``problem``: ``http_error`` or ``malformed``."""
-    return derive(_with_envelope(pages), problem=_PROBLEM).where("problem IS NOT NULL").drop("envelope")
+    return derive_once(pages, "problem", _problem(_WELL_FORMED)).where("problem IS NOT NULL")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 def page_entries(pages: DataFrame) -> DataFrame:
     """``page_items`` plus, in the same pass, a row with ``problem`` and ``body`` per unreadable page."""
     entries = (
-        derive(_with_envelope(pages), problem=_PROBLEM, body=f"IF({_PROBLEM} IS NULL, NULL, body)")
+        derive(_with_envelope(pages), problem=_problem(), body=f"IF({_problem()} IS NULL, NULL, body)")
         .selectExpr("*", f"posexplode(IF(problem IS NULL, {_ITEMS}, array(NULL))) AS (item_pos, item)")
         .select(*PAGE_COLUMNS, "problem", "body", "item_pos", "item")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -11,18 +10,17 @@ from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from studyframe.entities import ENTITIES, entity_named
 from studyframe.operators.filters import Filter, overridden
+from studyframe.session import ship_with_tasks
 from studyframe.sources.listings import PULL_COLUMNS
 from studyframe.sources.pages import readable_pages
 from studyframe.workspace import materialize
 
-# Lets executors run the code below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Takes the columns of one call, returns the HTTP status and body, or raises OSError.
 Transport = Callable[[dict[str, Any]], tuple[int, str | None]]

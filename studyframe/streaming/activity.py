@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from studyframe.operators.frames import aggregate, pick
+from studyframe.session import ship_with_tasks
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.streaming.runner import catch_up, large_state
 
-# Lets executors run the function below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _SITE_DAY = ["study_key", "site_id", "day"]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -66,9 +67,10 @@ def json_lines(folder: Path) -> list[str]:
     return [line for part in folder.glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()]
 
 
-def test_wide_table_columns_and_cells(records, variables):
+def test_wide_table_columns_and_cells(records, variables, caplog):
     wide = wide_table(records, variables)
     assert wide.columns == [*RECORD_COLUMNS, "age", "lab.value", "note"]
+    assert [warning.args[0] for warning in caplog.records] == ["AGE", "dateCreated"]
     assert rows_of(wide, "recordId", "subjectKey", "dateCreated", "age", "`lab.value`", "note") == [
         (1, "01", "2025-01-01T08:00:00Z", "40", None, AWKWARD_TEXT),
         (2, "01", "2025-01-01T08:00:00Z", "41", "0.00050", None),
@@ -183,6 +185,22 @@ def test_nothing_of_the_previous_snapshot_remains(spark, small_data, tmp_path):
     assert json_lines(tmp_path) == []
 
 
+def test_a_folder_with_other_files_is_never_replaced(records, variables, database, tmp_path):
+    keepsake = tmp_path / "records" / "protocol.txt"
+    keepsake.parent.mkdir()
+    keepsake.touch()
+    with pytest.raises(FileExistsError, match="protocol.txt"):
+        file_exports.export_wide(records, variables, str(keepsake.parent), "csv")
+    with pytest.raises(FileExistsError, match="protocol.txt"):
+        table_exports.export_single_table(records, variables, database)
+    assert keepsake.exists()
+
+
+def test_a_relative_database_location_is_not_moved_into_the_warehouse(spark, records, tmp_path):
+    table_exports.export_long_table(records, CatalogDatabase(spark, tmp_path.name, os.path.relpath(tmp_path)))
+    assert list(tmp_path.glob("record_values/*.parquet"))
+
+
 def test_replace_append_and_fail(records, variables, database):
     def export(if_exists):
         return table_exports.export_sql(records, variables, database, "single", if_exists=if_exists)["records"].count()

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
+from studyframe.entities import SUBJECTS
 from studyframe.operators import data_queries, selection
 from studyframe.operators.audit_log import audit_trail
 from studyframe.operators.filters import matching, matching_payload
@@ -128,8 +129,9 @@ def test_extra_query_filters_only_narrow(spark, subjects):
 
 def test_single_lookups_fail_clearly(spark, subjects):
     assert selection.get_one(subjects, {"study_key": "S"}, order=["ord"]).subject_key == "01"
-    with pytest.raises(NotFoundError, match="99"):
-        selection.get_one(subjects, {"subjectId": 99})
+    assert selection.get_by_id(subjects, SUBJECTS, "T", 3).subject_key == "03"
+    with pytest.raises(NotFoundError, match="'study_key': 'S', 'subject_id': 3"):
+        selection.get_by_id(subjects, SUBJECTS, "S", 3)
 
     pages = table(spark, "api_pages", page("sites", {"siteName": "East", "siteEnrollmentStatus": "closed"}))
     points = selection.starting_points(pages, subjects, table(spark, "study_intervals"))

@@ -12,12 +12,13 @@ import pytest
 
 from studyframe.entities import ENTITIES, SITES
 from studyframe.jobs import sync
+from studyframe.jobs.extraction import Warehouse
 from studyframe.operators.job_status import latest_status
 from studyframe.sources.http_api import HttpApi, filter_parameter
 from studyframe.sources.listings import LandedPages, read_listings
 from studyframe.sources.service import Caller, LiveService
 from studyframe.sources.tables import StudyTables
-from tests.support import frame, page, rows_of, table
+from tests.support import frame, page, rows_of, table, values_of
 
 RECEIPTS = "study_key STRING, batch_id STRING, part BIGINT, service_batch_id STRING"
 
@@ -91,6 +92,29 @@ def test_a_later_sync_appends_under_greater_ids(spark, tmp_path):
         assert [endpoint for _, endpoint in rows_of(landed, column, "endpoint")] == ["sites"] * 5 + ["records"]
 
 
+def test_an_entity_can_be_listed_straight_from_the_service(spark):
+    sites = sync.list_entity(spark, flaky_service(), SITES, "A")
+    assert rows_of(sites, "item_no", "study_key", "site_id", "rejection") == [(n, "A", 0, None) for n in range(3)]
+
+
+def test_a_resumed_live_extraction_pulls_only_unfinished_forms(spark, tmp_path):
+    def run(broken_form):
+        def transport(call):
+            if call["endpoint"] == "forms":
+                return 200, '{"data": [{"formId": 1}, {"formId": 2}]}'
+            return (400, "") if call["form_id"] == broken_form else (200, '{"data": [{}, {"deleted": true}]}')
+
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        service = LiveService(Caller(transport, connections=1))
+        summary = sync.extract_today(warehouse, service, str(tmp_path), frame(spark, "study_key STRING", ("A",)))
+        return rows_of(summary, "added_rows", "extracted_rows", "failed_rows", "staged_records")
+
+    assert run(broken_form=2) == [(2, 1, 1, 1)]
+    assert run(broken_form=None) == [(0, 1, 0, 1)]
+    pulled = StudyTables(spark, str(tmp_path)).pages().where("endpoint = 'records'")
+    assert values_of(pulled, "form_id") == [1, 2, 2]
+
+
 def test_sync_refuses_to_guess_the_studies(spark, tmp_path):
     denied = LiveService(Caller(lambda call: (401, "no"), connections=1))
     with pytest.raises(sync.IncompleteListingError):

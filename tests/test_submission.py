@@ -150,6 +150,8 @@ def test_the_ledger_follows_up_without_resending(spark, catalog, batches, tmp_pa
     def run(*polls):
         submissions = Submissions(spark, str(tmp_path), outbox)
         ledger = submissions.submit_and_await(batches, catalog, table(spark, "job_polls", *polls))
+        awaited = values_of(submissions.awaited_receipts(), "batch_id")
+        assert awaited == values_of(ledger.where("outcome = 'pending'"), "batch_id")
         return rows_of(ledger, "batch_id", "outcome", "result_url")
 
     rejected = ("BAD", "rejected", None)
