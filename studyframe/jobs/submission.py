@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyframe.operators.catalog import Catalog
 from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.operators.job_status import TIMEOUT_SECONDS, job_outcomes
-from studyframe.operators.requests import MESSAGE_KEY, MESSAGE_SIZE, messages, with_position
+from studyframe.operators.requests import MESSAGE_KEY, messages, with_position
 from studyframe.operators.validation import VIOLATIONS_TYPE, check_registrations, check_requests
 from studyframe.operators.versions import BATCH_KEY
 from studyframe.session import side_by_side
@@ -19,6 +19,9 @@ from studyframe.sinks.senders import RECEIPT_SCHEMA, Sender
 from studyframe.sources.tables import SCHEMAS
 from studyframe.workspace import materialize
 
+# A batch is one message, unless it has more requests than this and continues in further parts.
+MESSAGE_SIZE = 5_000
+
 _LEDGER_SCHEMA = """
     study_key STRING, batch_id STRING, request_count BIGINT, outcome STRING,
     decided_at TIMESTAMP_NTZ, result_url STRING"""
@@ -31,7 +34,7 @@ class Submissions:
     """Sends through ``sender`` and keeps its books in ``folder``.
 
     ``receipts`` has a row per delivered message and is what makes a rerun skip it. ``ledger`` has
-    each batch's outcome.
+    each batch's outcome. A batch is ``submitted``, ``rejected``, or ``unsent`` with a ``send_error``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sender: Sender, message_size: int = MESSAGE_SIZE) -> None:
@@ -74,8 +77,10 @@ class Submissions:
         Run it again with newer polls to follow up pending batches; decided ones stay as they are.
         Returns the ledger.
         """
-        batches = self.submit_records(requests, catalog)
-        open_batches = batches.join(self._decided(), BATCH_KEY, "left_anti")
+        batches = self.submit_records(requests, catalog).select(*BATCH_KEY, "request_count", "status")
+        earlier = self.ledger.read().where("outcome = 'pending'").join(batches, BATCH_KEY, "left_anti")
+        still_awaited = earlier.selectExpr(*BATCH_KEY, "request_count", "'submitted' AS status")
+        open_batches = batches.join(self._decided(), BATCH_KEY, "left_anti").union(still_awaited)
         outcomes = derive(job_outcomes(polls, timeout_seconds), status="'submitted'")
         entries = derive(
             open_batches.join(outcomes, [*BATCH_KEY, "status"], "left"),
@@ -96,23 +101,29 @@ class Submissions:
     def _decided(self) -> DataFrame:
         return self.ledger.read().where("decided_at IS NOT NULL")
 
-    def _with_sent_count(self, batches: DataFrame) -> DataFrame:
-        sent = aggregate(self.receipts.read(), BATCH_KEY, sent_count="sum(request_count)")
-        return batches.join(sent, BATCH_KEY, "left").fillna(0, "sent_count")
+    def _with_progress(self, batches: DataFrame) -> DataFrame:
+        """Add how many requests and parts of each batch have a receipt. They are always its first."""
+        sent = aggregate(self.receipts.read(), BATCH_KEY, sent_count="sum(request_count)", sent_parts="count(*)")
+        return batches.join(sent, BATCH_KEY, "left").fillna(0, ["sent_count", "sent_parts"])
 
-    def _send(self, requests: DataFrame) -> None:
-        unsent = messages(requests, self._message_size).join(self.receipts.read(), MESSAGE_KEY, "left_anti")
-        self.receipts.upsert(self._sender.send(unsent).where("error IS NULL"))
+    def _send(self, requests: DataFrame) -> DataFrame:
+        """Send what has no receipt yet, and return the error of each batch that did not get through."""
+        next_part = f"sent_parts + (position - sent_count) DIV {self._message_size:d}"
+        answers = self._sender.send(messages(derive(requests, part=f"IF(position < sent_count, NULL, {next_part})")))
+        self.receipts.upsert(answers.where("error IS NULL"))
+        return aggregate(answers.where("error IS NOT NULL"), BATCH_KEY, send_error="min_by(error, part)")
 
     def _submit(self, requests: DataFrame, check: Callable[[DataFrame], DataFrame], **findings: str) -> DataFrame:
         """Check, send and report. ``findings`` are aggregates over each batch's faulty requests."""
         batches = aggregate(requests, BATCH_KEY, request_count="count(*)")
         if self.receipts.exists():
-            unfinished = self._with_sent_count(batches).where("sent_count < request_count")
-            requests = lookup_join(requests, unfinished, BATCH_KEY, "left_semi")
-        checked = materialize(check(with_position(requests)), "checked-requests")
+            unfinished = self._with_progress(batches).where("sent_count < request_count")
+            waiting = lookup_join(requests, unfinished.drop("request_count"), BATCH_KEY, "inner")
+        else:
+            waiting = derive(requests, sent_count="0L", sent_parts="0L")
+        checked = materialize(check(with_position(waiting)), "checked-requests")
         faulty = aggregate(checked.where("size(violations) > 0"), BATCH_KEY, bad_requests="count(*)", **findings)
-        side_by_side(
+        undelivered, _ = side_by_side(
             requests.sparkSession,
             [
                 partial(self._send, lookup_join(checked, faulty, BATCH_KEY, "left_anti")),
@@ -120,7 +131,7 @@ class Submissions:
             ],
         )
         return derive(
-            self._with_sent_count(batches).join(faulty, BATCH_KEY, "left"),
+            self._with_progress(batches).join(faulty, BATCH_KEY, "left").join(undelivered, BATCH_KEY, "left"),
             status="""CASE WHEN bad_requests > 0 THEN 'rejected'
                            WHEN sent_count < request_count THEN 'unsent' ELSE 'submitted' END""",
         ).drop("bad_requests")

@@ -15,7 +15,6 @@ from studyframe.operators.versions import BATCH_KEY, SUBJECT_KEY
 
 KINDS = ("register", "scheduled", "new")
 MESSAGE_KEY = [*BATCH_KEY, "part"]
-MESSAGE_SIZE = 5_000
 
 # The ways to identify each thing, in order of preference.
 _FORM = ("form_key", "form_id")
@@ -56,17 +55,16 @@ def with_position(requests: DataFrame) -> DataFrame:
     return with_offset(requests, "position", keys=BATCH_KEY, order=["request_id"], slices=[id_slice("request_id")])
 
 
-def messages(requests: DataFrame, message_size: int = MESSAGE_SIZE) -> DataFrame:
-    """Pack requests that have a ``position`` into messages: a JSON array of bodies, in order.
+def messages(requests: DataFrame) -> DataFrame:
+    """Pack each ``part`` of a batch into a message: a JSON array of its bodies by ``position``.
 
-    A batch is one message, unless it exceeds ``message_size`` and continues in further parts.
-    Every part carries the batch's first notification setting.
+    Requests without a part are left out. Every message carries the batch's first notification setting.
     """
     settings = aggregate(
         requests.where(_is_given("email_notify")), BATCH_KEY, email_notify="min_by(email_notify, position)"
     )
     parts = aggregate(
-        derive(with_body(requests), part=f"position DIV {message_size:d}"),
+        with_body(requests.where("part IS NOT NULL")),
         MESSAGE_KEY,
         request_count="count(*)",
         body="concat('[', array_join(sort_array(collect_list(struct(position, body))).body, ','), ']')",

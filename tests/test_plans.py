@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from studyframe.plans import all_plans
@@ -13,40 +17,60 @@ from tests.tangled_tables import write_tangled_tables
 PLANS = all_plans()
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_plan_agrees_with_its_statement(spark, data_dir, name):
-    assert difference_from_sql(PLANS[name](spark, data_dir), statement(name), data_dir) is None
+def compare(spark, data_dir: str, name: str) -> str | None:
+    return difference_from_sql(PLANS[name](spark, data_dir), statement(name), data_dir)
 
 
-@pytest.fixture(scope="module")
-def tangled_data(spark, tmp_path_factory):
-    return write_tangled_tables(spark, tmp_path_factory.mktemp("tangled"), seed=1)
+def run_ahead(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``check`` for the plans of all selected tests that use the fixture, a few at a time.
 
+    On tables this small a plan mostly waits for Spark to plan and schedule, so this saves minutes.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
-@pytest.mark.parametrize("name", statement_names())
-def test_plan_agrees_with_its_statement_on_tangled_tables(spark, tangled_data, name):
-    result = PLANS[name](spark, tangled_data)
-    assert difference_from_sql(result, statement(name), tangled_data) is None
 
+@pytest.fixture(scope="module")
+def differences(request, spark, data_dir):
+    return run_ahead(request, partial(compare, spark, data_dir))
 
-@pytest.mark.parametrize(
-    "name", ["ingest_records", "export_wide_json", "export_raw_records", "user_edit_sessions", "enrollment_curve"]
-)
-def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, small_data, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
-        assert difference_from_sql(PLANS[name](spark, small_data), statement(name), small_data) is None
+
+@pytest.fixture(scope="module")
+def tangled_differences(request, spark, tmp_path_factory):
+    folder = write_tangled_tables(spark, tmp_path_factory.mktemp("tangled"), seed=1)
+    return run_ahead(request, partial(compare, spark, folder))
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
+def results_without_input(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         table(spark, name).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
+    return run_ahead(request, lambda name: PLANS[name](spark, str(folder)).collect())
+
+
+@pytest.mark.parametrize("name", statement_names())
+def test_plan_agrees_with_its_statement(differences, name):
+    assert differences[name].result() is None
+
+
+@pytest.mark.parametrize("name", statement_names())
+def test_plan_agrees_with_its_statement_on_tangled_tables(tangled_differences, name):
+    assert tangled_differences[name].result() is None
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_data, name):
-    rows = PLANS[name](spark, empty_data).collect()
+def test_plan_runs_on_empty_tables(results_without_input, name):
     # Reports on a table's columns still list the record columns.
-    assert len(rows) == (7 if name in ("export_split_tables", "export_typed_parquet") else 0)
+    expected = 7 if name in ("export_split_tables", "export_typed_parquet") else 0
+    assert len(results_without_input[name].result()) == expected
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_records", "export_wide_json", "export_raw_records", "user_edit_sessions", "enrollment_curve"]
+)
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, small_data, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
+        assert compare(spark, small_data, name) is None

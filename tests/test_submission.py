@@ -130,13 +130,29 @@ def test_a_restart_sends_only_what_has_no_receipt(spark, catalog, batches, tmp_p
             return f"id-{message['part']}"
 
         submissions = Submissions(spark, str(tmp_path), DirectSender(post, connections=2), message_size=2)
-        return rows_of(submissions.submit_records(batches, catalog).where("batch_id = 'B'"), "status", "sent_count")
+        report = submissions.submit_records(batches, catalog)
+        return rows_of(report.where("batch_id = 'B'"), "status", "sent_count", "send_error")
 
-    assert run(failing_part=1) == [("unsent", 2)]
-    assert run(failing_part=None) == run(failing_part=None) == [("submitted", 5)]
+    assert run(failing_part=1) == [("unsent", 2, "ConnectionResetError()")]
+    assert run(failing_part=None) == run(failing_part=None) == [("submitted", 5, None)]
     assert log.read_text() == "012"
 
 
+def test_requests_added_to_a_sent_batch_follow_as_further_parts(spark, catalog, batches, tmp_path):
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+    Submissions(spark, str(tmp_path), outbox).submit_records(batches.where("request_id <= 20000"), catalog)
+    Submissions(spark, str(tmp_path), outbox, message_size=2).submit_records(batches, catalog)
+    sent = rows_of(outbox.messages(), "part", "body")
+    assert [[request["data"]["number"] for request in json.loads(body)] for _, body in sent] == [[1, 2], [3, 4], [5]]
+
+
+def test_a_pending_batch_is_followed_after_its_requests_are_gone(spark, catalog, batches, tmp_path):
+    submissions = Submissions(spark, str(tmp_path), Outbox(spark, str(tmp_path / "outbox")))
+    submissions.submit_and_await(batches, catalog, table(spark, "job_polls"))
+    ledger = submissions.submit_and_await(batches.limit(0), catalog, table(spark, "job_polls", {"state": "FAILED"}))
+    assert rows_of(ledger, "batch_id", "request_count", "outcome") == [("B", 5, "failed"), ("BAD", 2, "rejected")]
+
+
 def test_the_ledger_follows_up_without_resending(spark, catalog, batches, tmp_path):
     class CountingOutbox(Outbox):
         sent = 0
