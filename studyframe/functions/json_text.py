@@ -94,6 +94,13 @@ def key_count(token: str) -> str:
     return f"CAST(coalesce(array_size(json_object_keys({token})), 0) AS BIGINT)"
 
 
+def depth_bound(source: str) -> str:
+    """A number that the nesting of objects in a JSON text cannot exceed, and small for most texts."""
+    braces = f"octet_length({source}) - octet_length(replace({source}, '{{'))"
+    is_shallow = rf"{source} RLIKE r'^\s*{_container(_SLICED_DEPTH)}'"
+    return f"IF({braces} > {_SLICED_DEPTH} AND {is_shallow}, {_SLICED_DEPTH}, coalesce({braces}, 0))"
+
+
 def is_object(token: str) -> str:
     """Whether a token is an object."""
     return f"startswith({token}, '{{')"
@@ -165,6 +172,16 @@ def canonical(token: str) -> str:
     return f"to_json(try_parse_json({token}))"
 
 
+def type_example(token: str) -> str:
+    """One fixed token per JSON type, with integers apart from other numbers."""
+    return (
+        f"""CASE WHEN {is_string(token)} THEN '""'"""
+        f" WHEN {is_number(token)} THEN IF({is_integer(token)}, '0', '0.5')"
+        f" WHEN {is_boolean(token)} THEN 'true' WHEN {token} = 'null' THEN 'null'"
+        f" WHEN {is_object(token)} THEN '{{}}' ELSE '[]' END"
+    )
+
+
 def with_member(json_object: str, key: str, token: str) -> str:
     """The text of a non-empty JSON object with one more member, whose token is kept as it is."""
     opening = f"regexp_replace({json_object}, '[}}]$', '')"

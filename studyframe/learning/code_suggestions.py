@@ -16,7 +16,8 @@ from studyframe.operators.coding import plain_term
 from studyframe.operators.frames import aggregate, derive, derive_once, lookup_join
 from studyframe.sinks.files import write_parquet
 
-_TERM = ["dictionary_name", "term"]
+# A digest stands for the term on its cue rows, of which a long term has many.
+_TERM = ["dictionary_name", "term_digest"]
 _CUE = ["scope", "kind", "cue"]
 _STEM_LETTERS = 4
 _RUN_LETTERS = 6
@@ -31,7 +32,7 @@ def _cues(terms: DataFrame) -> DataFrame:
     """One row per distinct cue of each term. Their number grows linearly with the term's length."""
     words = r"array_remove(split(term, r'[^\p{L}\p{N}]+'), '')"
     stems = f"transform(filter({words}, word -> length(word) > 2), word -> left(word, {_STEM_LETTERS}))"
-    neighbours = "transform(stems, (stem, at) -> array_join(sort_array(slice(stems, at + 1, 2)), ' '))"
+    neighbours = "transform(stems, (stem, at) -> array_join(sort_array(array(stem, get(stems, at + 1))), ' '))"
     runs = f"regexp_extract_all(concat(' ', term, ' '), '(?s)(?=(.{{{_RUN_LETTERS}}}))', 1)"
     by_kind = (
         f"map('term', array(term), 'stems', {neighbours}, 'letters', {runs},"
@@ -50,7 +51,7 @@ def _cues(terms: DataFrame) -> DataFrame:
 
 
 def _with_term(reports: DataFrame) -> DataFrame:
-    return derive(reports, term=plain_term("coalesce(value, '')"))
+    return derive(derive(reports, term=plain_term("coalesce(value, '')")), term_digest="unhex(sha2(term, 256))")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class CodeModel:
     @classmethod
     def train(cls, codings: DataFrame, path: str) -> CodeModel:
         """Learn from rows of ``dictionary_name``, ``value`` and ``code``, and save the model at ``path``."""
-        examples = aggregate(_with_term(codings), [*_TERM, "code"], uses="count(*)")
+        examples = aggregate(_with_term(codings), ["dictionary_name", "term", "code"], uses="count(*)")
         outcomes = aggregate(_cues(examples), [*_CUE, "code"], uses="sum(uses)")
         rules = aggregate(
             outcomes, _CUE, code="min_by(code, struct(-uses, code))", reliability="max(uses) / (sum(uses) + 1)"
@@ -77,7 +78,7 @@ class CodeModel:
     def suggest(self, reports: DataFrame) -> DataFrame:
         """Add ``suggested_code`` and a ``confidence`` from 0 to 1. Each distinct term is scored once."""
         termed = _with_term(reports)
-        matches = lookup_join(_cues(termed.select(*_TERM).distinct()), self.rules, _CUE, "inner")
+        matches = lookup_join(_cues(termed.select(*_TERM, "term").distinct()), self.rules, _CUE, "inner")
         kind_weight = " ".join(f"WHEN '{kind}' THEN {weight}D" for kind, weight in _KIND_WEIGHTS.items())
         votes = aggregate(
             matches,
@@ -88,4 +89,4 @@ class CodeModel:
         winners = aggregate(
             votes, _TERM, winner="min(struct(-votes, code, surest))", share="try_divide(max(votes), sum(votes))"
         ).selectExpr(*_TERM, "winner.code AS suggested_code", "winner.surest * share AS confidence")
-        return lookup_join(termed, winners, _TERM).fillna(0.0, "confidence").drop("term")
+        return lookup_join(termed, winners, _TERM).fillna(0.0, "confidence").drop("term", "term_digest")

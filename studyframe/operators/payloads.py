@@ -32,28 +32,35 @@ def long_table(records: DataFrame) -> DataFrame:
     )
 
 
-def with_flat_cells(records: DataFrame) -> DataFrame:
-    """Replace ``record_data`` with ``cells``: a map from each payload path to its text.
+def _leaves() -> str:
+    """The payload's values that are no objects, each with its ``path``, ``depth`` and ``token``.
 
-    A path joins the keys of nested objects with ``_``, to any depth; arrays stay whole. If two
-    paths of a record are spelled alike, the deeper one wins. Each record is opened level by level
-    within its own row, so nothing is shuffled.
+    A fold opens one level of objects per step: ``fresh`` holds that level, ``done`` the leaves so far.
     """
     is_nested = json_text.is_object("leaf.token")
+    top_level = f"transform(map_entries({_PAYLOAD}), top -> struct(top.key AS path, 1 AS depth, top.value AS token))"
     children = (
-        f"transform(map_entries({json_text.members('leaf.token')}), child ->"
-        " struct(leaf.depth + 1 AS depth, concat(leaf.path, '_', child.key) AS path, child.value AS token))"
+        f"transform(map_entries({json_text.object_members('leaf.token')}), child ->"
+        " struct(concat(leaf.path, '_', child.key) AS path, leaf.depth + 1 AS depth, child.value AS token))"
     )
-    one_level_down = f"flatten(transform(leaves, leaf -> IF({is_nested}, {children}, array(leaf))))"
-    top_level = f"transform(map_entries({_PAYLOAD}), top -> struct(1 AS depth, top.key AS path, top.value AS token))"
-    # A payload cannot be nested deeper than it has opening braces.
-    levels = "array_repeat(0, coalesce(octet_length(record_data) - octet_length(replace(record_data, '{')) - 1, 0))"
-    leaves = (
-        f"aggregate({levels}, {top_level},"
-        f" (leaves, level) -> IF(exists(leaves, leaf -> {is_nested}), {one_level_down}, leaves))"
-    )
-    deepest = "filter(leaves, (leaf, at) -> array_position(leaves.path, leaf.path) = at + 1)"
-    unique = f"IF(size(array_distinct(leaves.path)) = size(leaves), leaves, {deepest})"
-    cells = f"map_from_entries(transform({unique}, leaf -> struct(leaf.path, {json_text.text('leaf.token')})))"
-    opened = derive_once(records, "leaves", f"sort_array({leaves}, FALSE)")
-    return derive_once(opened, "cells", cells).drop("leaves", "record_data")
+    return f"""
+        aggregate(
+            array_repeat(0, {json_text.depth_bound('record_data')} - 1),
+            struct({top_level} AS fresh, CAST(array() AS ARRAY<STRUCT<path STRING, depth INT, token STRING>>) AS done),
+            (walk, level) -> IF(size(walk.fresh) = 0, walk, struct(
+                flatten(transform(filter(walk.fresh, leaf -> {is_nested}), leaf -> {children})) AS fresh,
+                concat(walk.done, filter(walk.fresh, leaf -> NOT {is_nested})) AS done)),
+            walk -> concat(walk.done, walk.fresh))"""
+
+
+def with_flat_cells(records: DataFrame) -> DataFrame:
+    """Replace ``record_data`` with ``cells``: a map from each payload path to its text.
+
+    A path joins the keys of nested objects with ``_``, to any depth; arrays stay whole. If two
+    paths of a record are spelled alike, the deeper one wins. Each record is opened within its own
+    row, so nothing is shuffled.
+    """
+    winners = "filter(leaves, (leaf, at) -> NOT leaf.path <=> get(leaves, at + 1).path)"
+    cells = f"map_from_entries(transform({winners}, leaf -> struct(leaf.path, {json_text.text('leaf.token')})))"
+    by_path_and_depth = derive_once(records, "leaves", f"sort_array({_leaves()})")
+    return derive_once(by_path_and_depth, "cells", cells).drop("leaves", "record_data")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from studyframe.functions import json_text
 from studyframe.operators.frames import aggregate, derive, lookup_join
-from studyframe.operators.payloads import with_payload
+from studyframe.operators.payloads import payload_values
 from studyframe.operators.versions import FORM_KEY, SUBJECT_KEY, VARIABLE_KEY, VISIT_KEY, effective_variables
 from studyframe.sources.dictionary_files import latest_rows
 from studyframe.workspace import materialize
@@ -21,26 +21,23 @@ _TARGETS = {"subject_key": "subject", "visit_id": "visit", "record_id": "record"
 
 def variable_completeness(records: DataFrame, variables: DataFrame) -> DataFrame:
     """Per declared variable, how many of its form's records leave it absent, null or blank, or fill it."""
-    declared = aggregate(variables, FORM_KEY, names="collect_set(variable_name)")
-    answers = (
-        with_payload(lookup_join(records, declared, FORM_KEY, "inner"))
-        .selectExpr(*FORM_KEY, "payload", "explode(names) AS variable_name")
-        .selectExpr(*VARIABLE_KEY, "payload[variable_name] AS token")
-    )
-    counts = aggregate(
-        answers,
+    answers = aggregate(
+        payload_values(records),
         VARIABLE_KEY,
-        record_count="count(*)",
-        absent_count="count_if(token IS NULL)",
+        given="count(*)",
         null_count="count_if(token = 'null')",
         blank_count=f"count_if({json_text.is_blank('token')})",
     )
-    return (
-        declared.selectExpr(*FORM_KEY, "explode(names) AS variable_name")
-        .join(counts, VARIABLE_KEY, "left")
-        .fillna(0)
-        .selectExpr("*", "record_count - absent_count - null_count - blank_count AS filled_count")
-        .selectExpr("*", "try_divide(filled_count, record_count) AS filled_share")
+    declared = variables.select(*VARIABLE_KEY).distinct().join(answers, VARIABLE_KEY, "left")
+    counted = lookup_join(declared, aggregate(records, FORM_KEY, record_count="count(*)"), FORM_KEY).fillna(0)
+    return derive(counted, filled_count="given - null_count - blank_count").selectExpr(
+        *VARIABLE_KEY,
+        "record_count",
+        "record_count - given AS absent_count",
+        "null_count",
+        "blank_count",
+        "filled_count",
+        "try_divide(filled_count, record_count) AS filled_share",
     )
 
 

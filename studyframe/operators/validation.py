@@ -62,9 +62,18 @@ def check_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def violation_counts(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per form, variable and rule: how many stored records break it, and the first that does."""
-    broken = check_records(records, catalog).selectExpr(*FORM_KEY, "record_id", "inline(violations)")
-    return aggregate(broken, [*VARIABLE_KEY, "rule"], record_count="count(*)", first_record_id="min(record_id)")
+    """Per form, variable and rule: how many stored records break it, and the first that does.
+
+    Violations depend only on a payload's keys and value types. Records are counted by that shape
+    first, so that each shape is shuffled and checked once however many records share it.
+    """
+    shape = f"map_entries(transform_values(payload, (name, token) -> {json_text.type_example('token')}))"
+    shapes = aggregate(
+        derive(with_payload(records), shape=shape), [*FORM_KEY, "shape"], alike="count(*)", first_id="min(record_id)"
+    )
+    examples = derive(lookup_join(shapes, catalog.forms(), FORM_KEY), payload="map_from_entries(shape)")
+    broken = examples.selectExpr(*FORM_KEY, "alike", "first_id", f"inline({_dictionary_violations()})")
+    return aggregate(broken, [*VARIABLE_KEY, "rule"], record_count="sum(alike)", first_record_id="min(first_id)")
 
 
 def listed_site_names(pages: DataFrame) -> DataFrame:

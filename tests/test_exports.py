@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from studyframe.entities import ENTITIES
 from studyframe.jobs import file_exports, table_exports
 from studyframe.operators import frames
+from studyframe.operators.payloads import with_flat_cells
 from studyframe.operators.wide import RECORD_COLUMNS, Selection, filled_cells, wide_table
 from studyframe.sinks.databases import CatalogDatabase, JdbcDatabase
 from studyframe.sources.tables import StudyTables
@@ -157,6 +158,12 @@ def test_flat_csv_paths(spark, tmp_path):
     assert json.loads(first["keywords"])[0]["date_added"] == "2025-01-01T08:00:00.000010Z"
 
 
+def test_a_payload_with_many_nested_objects_is_flattened_whole(spark):
+    payload = {f"k{number}": {"a": {"b": number}} for number in range(30_000)} | {"k1_a_b": "shallow"}
+    flat = with_flat_cells(table(spark, "form_records", {"record_data": payload}))
+    assert rows_of(flat, "size(cells)", "cells['k1_a_b']") == [(30_000, "1")]
+
+
 def test_any_payload_key_can_head_a_column(spark, tmp_path):
     payload = {key: "x" for key in ["", " ", "record_id", "cells", "_corrupt_record", "a\nb", "`", "it's ${x}", "*"]}
     written = file_exports.export_flat_csv(table(spark, "form_records", {"record_data": payload}), str(tmp_path))
