@@ -48,7 +48,7 @@ def is_valid_object(source: str) -> str:
     """
     wrapped = f"""try_parse_json(concat('[', {source}, ',"end"]'))"""
     return (
-        rf"(startswith(ltrim(' \t\r\n', {source}), '{{')"
+        rf"(startswith(TRIM(LEADING ' \t\r\n' FROM {source}), '{{')"
         f" AND try_variant_get({wrapped}, '$[1]', 'string') <=> 'end')"
     )
 

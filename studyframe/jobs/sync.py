@@ -27,8 +27,12 @@ _JOB_FIELDS = {
     **dict.fromkeys(["date_created", "date_started", "date_finished"], Kind.OPTIONAL_TIME),
 }
 _WORST_FIRST = """
-    CASE WHEN item IS NULL THEN 5 WHEN job_id IS NULL THEN 1
-         ELSE CASE lower(state) WHEN 'failed' THEN 2 WHEN 'cancelled' THEN 3 WHEN 'completed' THEN 6 ELSE 4 END END"""
+    CASE WHEN item IS NOT NULL AND job_id IS NULL THEN 1
+         WHEN lower(state) = 'failed' THEN 2
+         WHEN lower(state) = 'cancelled' THEN 3
+         WHEN item IS NOT NULL AND NOT lower(state) <=> 'completed' THEN 4
+         WHEN item IS NULL THEN 5
+         ELSE 6 END"""
 
 
 class IncompleteListingError(RuntimeError):

@@ -13,6 +13,9 @@ from studyframe.workspace import children, is_written
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What an unfinished write can leave behind: part files, their checksums, work folders and partitions.
+_SPARK_OUTPUT = re.compile(r"\.?part-|_temporary$|\.spark-staging-|\w+=")
+
 # Whatever the cluster's defaults, all partitions are replaced and the folder is marked complete.
 _WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
@@ -31,7 +34,7 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is new or an earlier output, finished or not, as Spark would clear anything."""
     if is_written(spark, path):
         return
-    foreign = [name for name in children(spark, path) if not re.match(r"part-|[._]|\w+=", name)]
+    foreign = [name for name in children(spark, path) if not _SPARK_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"will not replace {path}: {foreign[0]!r} there is not from an earlier output")
 

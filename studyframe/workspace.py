@@ -47,7 +47,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
