@@ -7,6 +7,7 @@ when each of those was readable at least once; half a listing is worse than none
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -70,16 +71,17 @@ class Listings:
         """Open the ``responses`` to ``pulls``. Each is parsed once, however often it is used."""
         return cls(pulls, materialize(readable_pages(responses), "listing-pages"))
 
+    @cached_property
     def _needed(self) -> DataFrame:
         """The last readable copy of each page that its pull needs, without the items."""
         index = self.readable.select(*_PAGE_COPY, "page_count", "item_count")
         lengths = aggregate(index.where("page_no = 0"), ["pull_id"], pages_needed="max_by(page_count, page_id)")
         in_range = lookup_join(index, lengths, ["pull_id"], "inner").where("page_no >= 0 AND page_no < pages_needed")
-        return first_per_key(in_range, ["pull_id", "page_no"], "page_id DESC")
+        return materialize(first_per_key(in_range, ["pull_id", "page_no"], "page_id DESC"), "page-index")
 
     def _progress(self) -> DataFrame:
         return aggregate(
-            self._needed(), ["pull_id", "pages_needed"], pages_received="count(*)", items_received="sum(item_count)"
+            self._needed, ["pull_id", "pages_needed"], pages_received="count(*)", items_received="sum(item_count)"
         )
 
     def _of_complete_pulls(self, pages: DataFrame) -> DataFrame:
@@ -98,11 +100,11 @@ class Listings:
 
     def pages(self) -> DataFrame:
         """The pages of complete pulls, one copy of each, with their ``items``."""
-        return self.readable.join(self._of_complete_pulls(self._needed()), _PAGE_COPY, "left_semi")
+        return self.readable.join(self._of_complete_pulls(self._needed), _PAGE_COPY, "left_semi")
 
     def items(self) -> DataFrame:
         """The elements of complete pulls; ``item_no`` counts through each pull from 0."""
-        placed = with_offset(self._needed(), "first_item", weight="item_count", **_PAGE_ORDER)
+        placed = with_offset(self._needed, "first_item", weight="item_count", **_PAGE_ORDER)
         return (
             self.readable.join(self._of_complete_pulls(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
             .selectExpr(*PAGE_COLUMNS, "first_item", "posexplode(items) AS (item_pos, item)")
@@ -115,7 +117,7 @@ class Listings:
         Without page 0 the length of a listing is unknown, so only that page is reported.
         """
         ends = self.pulls().selectExpr("pull_id", "pages_needed AS page_no")
-        stops = self._needed().select("pull_id", "page_no").union(ends)
+        stops = self._needed.select("pull_id", "page_no").union(ends)
         gaps = (
             with_neighbours(stops, "page_no", **_PAGE_ORDER)
             .selectExpr("pull_id", "coalesce(previous + 1, 0) AS first_page", "page_no - 1 AS last_page")
