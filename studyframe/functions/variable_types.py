@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType, StringType
+
 from studyframe.functions import json_text
 from studyframe.functions.quoting import literals
 
@@ -13,13 +18,20 @@ BOOLEAN_TYPES = ("bool", "boolean")
 STRING_TYPES = ("string", "text")
 WIDGET_TYPES = ("memo", "date", "radio", "dropdown", "checkbox")
 
-# How a token is read for each ``storage_kind``. A token that does not fit gives null.
-STORAGE_READERS = {
-    "integer": json_text.whole_number,
-    "number": json_text.number,
-    "boolean": json_text.boolean,
-    "date": json_text.calendar_date,
-    "text": json_text.text,
+
+class Storage(NamedTuple):
+    """A column type, and how a token is read into it. A token that does not fit gives null."""
+
+    data_type: DataType
+    read: Callable[[str], str]
+
+
+STORAGE = {
+    "integer": Storage(LongType(), json_text.whole_number),
+    "number": Storage(DoubleType(), json_text.number),
+    "boolean": Storage(BooleanType(), json_text.boolean),
+    "date": Storage(DateType(), json_text.calendar_date),
+    "text": Storage(StringType(), json_text.text),
 }
 
 

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from studyframe.functions import json_text, timestamps
-from studyframe.functions.quoting import literals
-from studyframe.functions.variable_types import STORAGE_READERS, storage_kind
+from studyframe.functions.quoting import is_one_of, literals
+from studyframe.functions.variable_types import STORAGE, storage_kind
 from studyframe.operators.filters import matching
 from studyframe.operators.frames import aggregate, collect_schema_entries, derive_once, lookup_join
 from studyframe.operators.versions import FORM_KEY
@@ -38,10 +38,11 @@ RECORD_COLUMNS = {
 
 
 class WideColumn(NamedTuple):
-    """A variable's name in the payloads and its header in the table."""
+    """A variable's name in the payloads, and its header and type in the table."""
 
     name: str
     header: str
+    data_type: DataType = StringType()
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def _without_repeats(columns: Iterable[WideColumn]) -> list[WideColumn]:
     kept: dict[str, WideColumn | None] = dict.fromkeys(header.lower() for header in RECORD_COLUMNS)
     for column in columns:
         if kept.setdefault(column.header.lower(), column) != column:
-            logger.warning("Variable %r gets no column: the header %r is taken, ignoring case", *column)
+            logger.warning("Variable %r gets no column: the header %r is taken", column.name, column.header)
     return [column for column in kept.values() if column]
 
 
@@ -142,7 +143,7 @@ def form_cells(records: DataFrame, variables: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, columns: Sequence[WideColumn]) -> DataFrame:
-    """Replace the ``cells`` map with one text column per entry of ``columns``.
+    """Replace the ``cells`` map with one column per entry of ``columns``.
 
     Spark's JSON reader puts each cell in its column with one hash lookup. A map lookup per column
     would scan the map every time, and generate a method too long for the JVM to compile.
@@ -150,7 +151,7 @@ def spread(rows: DataFrame, columns: Sequence[WideColumn]) -> DataFrame:
     leading = [name for name in rows.columns if name != "cells"]
     if not columns:
         return rows.drop("cells")
-    layout = StructType([StructField(column.name, StringType()) for column in columns])
+    layout = StructType([StructField(column.name, column.data_type) for column in columns])
     unused_name = max(layout.names, key=len) + "_"
     placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout, {"columnNameOfCorruptRecord": unused_name})))
     return rows.select(*leading, placed).toDF(*leading, *(column.header for column in columns))
@@ -173,6 +174,16 @@ def _shared_kinds(variables: DataFrame) -> dict[str, str]:
     return dict(collect_schema_entries(shared, "variables"))
 
 
+def _typed_cell(kinds: Mapping[str, str]) -> str:
+    """A cell as a variant of its variable's kind, so that only the cells a record has are converted."""
+    branches = (
+        f"WHEN {is_one_of('name', (name for name in kinds if kinds[name] == kind))}"
+        f" THEN CAST({storage.read('token')} AS VARIANT)"
+        for kind, storage in STORAGE.items()
+    )
+    return f"CASE {' '.join(branches)} END"
+
+
 def wide_table(
     records: DataFrame,
     variables: DataFrame,
@@ -191,10 +202,8 @@ def wide_table(
     if not typed:
         return spread(study_cells(rows, chosen), columns)
     kinds = _shared_kinds(chosen)
-    slots = [WideColumn(column.name, f"_{at}") for at, column in enumerate(columns)]
-    tokens = spread(_declared_cells(rows, chosen, ["study_key"], "inner", cell="token"), slots)
-    values = (json_text.read_once(slot.header, STORAGE_READERS[kinds.get(slot.name, "text")]) for slot in slots)
-    return tokens.selectExpr(*RECORD_COLUMNS, *values).toDF(*RECORD_COLUMNS, *(column.header for column in columns))
+    cells = _declared_cells(rows, chosen, ["study_key"], "inner", cell=_typed_cell(kinds))
+    return spread(cells, [c._replace(data_type=STORAGE[kinds.get(c.name, "text")].data_type) for c in columns])
 
 
 def column_census(table: DataFrame) -> DataFrame:
