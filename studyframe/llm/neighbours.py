@@ -6,7 +6,6 @@ over all shards, candidates never leave their task, and nothing is broadcast.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -5,8 +5,11 @@ WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc_id, first, count(*) OVER (PARTITION BY doc_id, words[first:first + 4]) AS occurrences
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS first FROM split)
+    SELECT doc_id, first, count(*) OVER (PARTITION BY doc_id, phrase) AS occurrences
+    FROM (
+        SELECT *, string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first FROM split))
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered
     FROM (SELECT doc_id, unnest(range(first, first + 5)) AS place FROM windows WHERE occurrences > 1)

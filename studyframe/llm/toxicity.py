@@ -1,8 +1,9 @@
 """Toxicity scores from FTRL-proximal logistic regression (McMahan et al., 2013).
 
 The features of a text are the lower-cased words, word pairs and skip-grams that occur in it. They are
-not divided by its length: an insult weighs the same in a long document. Each coordinate has its own
-learning rate, and the L1 penalty leaves few weights that are not zero, so the model is cheap to broadcast.
+not divided by its length and no weight is negative, so harmless text around an insult cannot hide it,
+and a text is never toxic for the words that it lacks. Each coordinate has its own learning rate, and the
+L1 penalty leaves few weights that are not zero, so the model is cheap to broadcast.
 """
 
 from __future__ import annotations
@@ -38,27 +39,29 @@ class WordGrams:
 
     Single words hash into ``buckets`` coordinates and phrases into as many others, so that the many
     phrases cannot collide with the few words that matter. ``phrases`` gives the word offsets of each kind.
-    A word has the value 1 and a phrase ``phrase_value``. Each word also counts as its first ``stem_length``
-    characters, which lets its inflected forms share a weight.
+    A word has the value 1 and a phrase ``phrase_value``, for each of up to ``max_count`` occurrences. A longer
+    word also counts as its first ``stem_length`` characters, which lets its inflected forms share a weight.
     """
 
     buckets: int = 2**22
     phrases: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2))
     phrase_value: float = 0.25
     stem_length: int = 5
+    max_count: int = 3
 
     def features(self, texts: pa.Array) -> list[Ragged]:
         """The coordinates of each text, with repeats, for each kind of feature."""
         spelled, bounds = _words(texts)
         words = Ragged(spelled.row_hashes(), bounds)
-        stems = words.holding(spelled.heads(self.stem_length).row_hashes())
+        stems = words.holding(spelled.heads(self.stem_length).row_hashes()).where(spelled.lengths > self.stem_length)
         size = np.uint64(self.buckets)
         singles = [kind.holding(kind.values % size) for kind in (words, stems)]
         return singles + [kind.holding(size + kind.values % size) for kind in map(words.gram_hashes, self.phrases)]
 
-    def values(self, coordinates: np.ndarray) -> np.ndarray:
-        """The value that each of these coordinates has where it occurs."""
-        return np.where(coordinates < self.buckets, np.float32(1), np.float32(self.phrase_value))
+    def values(self, coordinates: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The value of each coordinate in a text where it occurs so many times."""
+        once = np.where(coordinates < self.buckets, np.float32(1), np.float32(self.phrase_value))
+        return once * np.minimum(counts, self.max_count).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,8 @@ class ToxicityModel:
         """The log-odds of label 1 for a batch of texts."""
         weighted = np.zeros(2 * self.grams.buckets, bool)
         weighted[self.coordinates] = True
-        found, _ = tally(*(kind.where(weighted[kind.values]) for kind in self.grams.features(texts)))
-        terms = self.weights[np.searchsorted(self.coordinates, found.values)] * self.grams.values(found.values)
+        found, counts = tally(*(kind.where(weighted[kind.values]) for kind in self.grams.features(texts)))
+        terms = self.weights[np.searchsorted(self.coordinates, found.values)] * self.grams.values(found.values, counts)
         return found.holding(terms).reduce(dtype=float) + self.bias
 
     def probability(self, text: Column | str) -> Column:
@@ -88,9 +91,9 @@ class ToxicityModel:
 class Ftrl:
     """A coordinate learns at ``alpha / (beta + root of its squared gradients)``, under L1 and L2 penalties."""
 
-    alpha: float = 20.0
-    beta: float = 10.0
-    l1: float = 10.0
+    alpha: float = 4.0
+    beta: float = 4.0
+    l1: float = 8.0
     l2: float = 0.1
 
 
@@ -104,13 +107,16 @@ class _FtrlLearner:
         self.squares = np.zeros(self.bias + 1, np.float32)
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """The weights of some coordinates and last of the bias, which is neither penalised nor kept from below 0."""
         ftrl = self.settings
-        return (np.clip(pull, -ftrl.l1, ftrl.l1) - pull) / ((ftrl.beta + root) / ftrl.alpha + ftrl.l2)
+        excess = np.maximum(-pull - ftrl.l1, 0)
+        excess[-1] = -pull[-1]
+        return excess / ((ftrl.beta + root) / ftrl.alpha + ftrl.l2)
 
     def learn(self, texts: pa.Array, labels: np.ndarray, progress: float) -> None:
         bias = Ragged(np.full(len(texts), self.bias), np.arange(len(texts) + 1))
-        coordinates, _ = tally(*self.grams.features(texts), bias)
-        values = coordinates.holding(self.grams.values(coordinates.values))
+        coordinates, counts = tally(*self.grams.features(texts), bias)
+        values = coordinates.holding(self.grams.values(coordinates.values, counts))
         values.values[coordinates.bounds[1:] - 1] = 1
         for document, label in enumerate(labels.tolist()):
             active, x = coordinates[document].astype(np.intp), values[document]
@@ -123,7 +129,7 @@ class _FtrlLearner:
             self.squares[active] = squares
 
     def parameters(self) -> dict[str, np.ndarray]:
-        active = np.flatnonzero((self.pull > self.settings.l1) | (self.pull < -self.settings.l1))
+        active = np.append(np.flatnonzero(self.pull[:-1] < -self.settings.l1), self.bias)
         return {"coordinates": active, "weights": self._weights(self.pull[active], np.sqrt(self.squares[active]))}
 
 
