@@ -33,13 +33,17 @@ def text(token: str) -> str:
     return f"coalesce({optional_text(token)}, '')"
 
 
-def integer(token: str) -> str:
-    """Numbers truncate, padded integer text parses, ``true`` is 1 and everything else 0."""
+def integer(token: str, default: int = 0, strict: bool = False) -> str:
+    """Numbers truncate, padded integer text parses, booleans are 1 and 0, and everything else is ``default``.
+
+    With ``strict`` only null, absent and ``""`` give the default, and what does not parse gives null.
+    """
+    fallback = f"""IF(coalesce({token}, 'null') IN ('null', '""'), {default:d}, NULL)""" if strict else f"{default:d}"
     return (
         f"coalesce(CASE WHEN {json_text.is_number(token)}"
         f" THEN try_cast(try_cast({token} AS DECIMAL(38, 19)) AS BIGINT)"
-        f" WHEN {json_text.is_string(token)} THEN try_cast(parse_json({token}) AS BIGINT)"
-        f" WHEN {token} = 'true' THEN 1 END, 0)"
+        f" WHEN {json_text.is_string(token)} THEN try_cast(try_parse_json({token}) AS BIGINT)"
+        f" ELSE int({json_text.boolean(token)}) END, {fallback})"
     )
 
 

@@ -6,18 +6,29 @@ absent key are five different answers, and a lab result of ``0.00050`` must not
 its keys and strings, while values are sliced out as *tokens*: the JSON text of one value, exactly
 as written. A token's first character tells its type, and SQL null means "absent".
 
+Spark's parser refuses very long strings and very deep nesting, and a regular expression can follow
+only so many levels. The rare texts beyond either take a slower second path with the same result.
+
 An argument can appear several times in the built expression: pass a column, or use ``read_once``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
+
+from studyframe.functions.quoting import literal, literals
 
-from studyframe.functions.quoting import literal
+# Options that lift the size limits of Spark's JSON readers.
+UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
-# Containers nested deeper than this are still read whole, but re-spelled by Spark's own parser.
+# Containers nested deeper than this take the second path.
 _SLICED_DEPTH = 12
 
+# An arbitrary integer that few texts contain.
+_END_MARK = 735731842619307
+_SPACE = r"' \t\r\n'"
+
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
 
@@ -30,6 +41,16 @@ _VALUE = f"{_STRING}|{_container(_SLICED_DEPTH)}|" + r"[-\w][-+.\w]*"
 _MEMBER_VALUE = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE}|)"
 _ELEMENT = rf"\G\s*[\[,](?!\s*\])\s*({_VALUE}|)"
 
+# The grammar of JSON. In the outline of a text, a string is S and any other finished value is 0.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_VALID_SCALAR = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null"
+_FLAT_OUTLINE = r"\[(?:[0S](?:,[0S])*+)?\]|\{(?:S:[0S](?:,S:[0S])*+)?\}"
+_ONLY_LEXEMES = rf"^(?:[\[\]{{}},: \t\r\n]++|{_VALID_STRING}|{_VALID_SCALAR})*+\z"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
 
 def read_once(token: str, read: Callable[[str], str]) -> str:
     """Apply the builder ``read`` to a token expression that is evaluated only once.
@@ -37,20 +58,35 @@ def read_once(token: str, read: Callable[[str], str]) -> str:
     This also keeps a projection of many conversions out of one generated method, which would grow
     past the size that the JVM compiles.
     """
-    return f"transform(array({token}), _token -> {read('_token')})[0]"
+    return _let("_token", token, read("_token"))
+
+
+def parsed(source: str, sql_type: str) -> str:
+    """Spark's ``from_json`` without its limits on size."""
+    return f"from_json({source}, '{sql_type}', map({literals(chain.from_iterable(UNLIMITED.items()))}))"
+
+
+def _is_one_value(source: str) -> str:
+    """Whether the outline of a text shrinks to one value when its innermost containers are folded up in turn."""
+    scalars = f"regexp_replace(regexp_replace({source}, r'{_VALID_STRING}', 'S'), r'{_VALID_SCALAR}', '0')"
+    folded = f"""aggregate(
+        regexp_extract_all(_outline, r'[\\[{{]', 0),
+        _outline,
+        (_left, _bracket) -> IF(_left = '0', _left, nullif(regexp_replace(_left, r'{_FLAT_OUTLINE}', '0'), _left)))"""
+    outline = f"translate({scalars}, {_SPACE}, '')"
+    return f"({source} RLIKE r'{_ONLY_LEXEMES}' AND {_let('_outline', outline, folded)} = '0')"
 
 
 def is_valid_object(source: str) -> str:
-    """Whether untrusted text is exactly one well-formed JSON object. Never null.
+    """Whether untrusted text is exactly one well-formed JSON object, of any size and depth. Never null.
 
-    Spark's parser stops after the first value. Wrapping the text in an array that ends with a
-    marker makes it notice anything that trails the object.
+    Spark's parser stops after the first value. It has read the whole text if the next thing it meets
+    is an integer that follows the text and that the text does not contain.
     """
-    wrapped = f"""try_parse_json(concat('[', {source}, ',"end"]'))"""
-    return (
-        rf"(startswith(TRIM(LEADING ' \t\r\n' FROM {source}), '{{')"
-        f" AND try_variant_get({wrapped}, '$[1]', 'string') <=> 'end')"
-    )
+    following = f"try_variant_get(try_parse_json(concat('[', {source}, ',{_END_MARK}]')), '$[1]')"
+    read_whole = f"to_json({following}) = '{_END_MARK}' AND NOT contains({source}, '{_END_MARK}')"
+    opens = f"startswith(TRIM(LEADING {_SPACE} FROM {source}), '{{')"
+    return f"(({opens} AND ({read_whole} OR {_is_one_value(source)})) IS TRUE)"
 
 
 def object_or_empty(source: str) -> str:
@@ -64,23 +100,46 @@ def checked_members(source: str) -> str:
 
 
 def members(token: str) -> str:
-    """Map from an object's keys to their tokens, in written order; empty for other tokens."""
+    """Map from an object's keys to their tokens, in written order; empty for other tokens.
+
+    Of a repeated key the last value counts.
+    """
     return f"IF({is_object(token)}, {object_members(token)}, map())"
 
 
+def _outer_tokens(token: str) -> str:
+    """The keys and values of a non-empty object, or the elements of an array, found by counting brackets."""
+    lexemes = rf"""regexp_extract_all({token}, r'{_STRING}|[^\[\]{{}},:"]+|.', 0)"""
+    cuts = f"""aggregate(
+        {lexemes},
+        struct(0 AS depth, 0 AS at, CAST(array() AS ARRAY<INT>) AS cuts),
+        (_scan, _next) -> struct(
+            _scan.depth + int(_next IN ('[', '{{')) - int(_next IN (']', '}}')),
+            _scan.at + length(_next),
+            IF(contains(CASE _scan.depth WHEN 0 THEN '[{{' WHEN 1 THEN ',:]}}' END, _next),
+               concat(_scan.cuts, array(_scan.at + 1)), _scan.cuts))).cuts"""
+    between = f"btrim(substring({token}, _cuts[_n] + 1, _cut - _cuts[_n] - 1), {_SPACE})"
+    return _let("_cuts", cuts, f"transform(slice(_cuts, 2, size(_cuts)), (_cut, _n) -> {between})")
+
+
 def object_members(token: str) -> str:
     """``members`` of text that is known to be a well-formed object, with any white space around it."""
-    sliced = f"regexp_extract_all({token}, r'{_MEMBER_VALUE}', 1)"
-    respelled = f"transform_values(from_json({token}, 'map<string,variant>'), (_k, _v) -> to_json(_v))"
-    exact = f"map_from_arrays(json_object_keys({token}), _values)"
-    return f"transform(array({sliced}), _values -> IF(array_contains(_values, ''), {respelled}, {exact}))[0]"
+    keys = f"transform(filter(_parts, (_part, _n) -> _n % 2 = 0), _key -> {_unescaped('_key')})"
+    entries = "transform(_keys, (_key, _n) -> struct(_key, _parts[2 * _n + 1]))"
+    last = f"filter({entries}, (_entry, _n) -> NOT array_contains(slice(_keys, _n + 2, size(_keys)), _keys[_n]))"
+    counted = _let("_parts", _outer_tokens(token), _let("_keys", keys, f"map_from_entries({last})"))
+    sliced = (
+        f"struct(array_distinct(json_object_keys({token})) AS keys,"
+        f" regexp_extract_all({token}, r'{_MEMBER_VALUE}', 1) AS tokens)"
+    )
+    whole = "array_size(_sliced.keys) = size(_sliced.tokens) AND NOT array_contains(_sliced.tokens, '')"
+    return _let("_sliced", sliced, f"IF({whole}, map_from_arrays(_sliced.keys, _sliced.tokens), {counted})")
 
 
 def elements(token: str) -> str:
     """The tokens of an array's elements, in order; empty for other tokens."""
     sliced = f"regexp_extract_all({token}, r'{_ELEMENT}', 1)"
-    respelled = f"transform(from_json({token}, 'array<variant>'), _v -> to_json(_v))"
-    chosen = f"transform(array({sliced}), _values -> IF(array_contains(_values, ''), {respelled}, _values))[0]"
+    chosen = _let("_sliced", sliced, f"IF(array_contains(_sliced, ''), {_outer_tokens(token)}, _sliced)")
     return f"IF(startswith({token}, '['), {chosen}, array())"
 
 
@@ -91,7 +150,8 @@ def member(fields: str, key: str) -> str:
 
 def key_count(token: str) -> str:
     """Number of an object's keys; 0 for other tokens."""
-    return f"CAST(coalesce(array_size(json_object_keys({token})), 0) AS BIGINT)"
+    counted = rf"IF({token} RLIKE r'^\s*\{{', size({_outer_tokens(token)}) DIV 2, 0)"
+    return f"coalesce(bigint(array_size(json_object_keys({token}))), {counted})"
 
 
 def depth_bound(source: str) -> str:
@@ -131,11 +191,20 @@ def is_blank(token: str) -> str:
     return f"({is_string(token)} AND trim({text(token)}) = '')"
 
 
+def _unescaped(token: str) -> str:
+    return parsed(f"concat('[', {token}, ']')", "array<string>") + "[0]"
+
+
+def plainly_spelled(token: str) -> str:
+    """A token whose strings have no escapes but the ones that JSON demands, so that a pattern can test them."""
+    return rf"IF(contains({token}, '\\'), to_json(try_parse_json({token})), {token})"
+
+
 def text(token: str) -> str:
     """A token as a table cell: strings unquoted, JSON null as null, all else as written."""
     return (
         f"CASE WHEN NOT {is_string(token)} THEN IF({token} = 'null', NULL, {token})"
-        rf" WHEN contains({token}, '\\') THEN CAST(parse_json({token}) AS STRING)"
+        rf" WHEN contains({token}, '\\') THEN {_unescaped(token)}"
         f" ELSE substring({token}, 2, length({token}) - 2) END"
     )
 
@@ -163,13 +232,37 @@ def boolean(token: str) -> str:
 
 def calendar_date(token: str) -> str:
     """A string token that holds a real ``YYYY-MM-DD`` date, as a date; otherwise null."""
-    shaped = f"""{token} RLIKE '^"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"$'"""
-    return f"IF({shaped}, try_cast(substring({token}, 2, 10) AS DATE), NULL)"
+    plain = plainly_spelled(token)
+    shaped = f"""{plain} RLIKE '^"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"$'"""
+    return f"IF({shaped}, try_cast(substring({plain}, 2, 10) AS DATE), NULL)"
+
+
+def _without_exponent(token: str) -> str:
+    """A number as plain digits without spare zeros, or with one fixed exponent if that takes over 38 places."""
+    written = f"replace(regexp_extract({token}, '[0-9.]+', 0), '.')"
+    exponent = f"coalesce(try_cast(regexp_extract({token}, '[eE](.+)') AS INT), 0L)"
+    zeros = f"length({written}) - length(TRIM(TRAILING '0' FROM {written}))"
+    power = rf"{exponent} + {zeros} - length(regexp_extract({token}, r'\.([0-9]+)'))"
+    spelled = """CASE
+        WHEN _n.digits = '' THEN '0'
+        WHEN abs(_n.power) > 38 THEN concat(_n.digits, 'e', _n.power)
+        WHEN _n.power >= 0 THEN concat(_n.digits, repeat('0', _n.power))
+        WHEN -_n.power >= length(_n.digits) THEN concat('0.', lpad(_n.digits, -_n.power, '0'))
+        ELSE overlay(_n.digits, '.', length(_n.digits) + _n.power + 1, 0) END"""
+    magnitude = _let("_n", f"struct(btrim({written}, '0') AS digits, {power} AS power)", spelled)
+    return f"concat(IF(startswith({token}, '-'), '-', ''), {magnitude})"
 
 
 def canonical(token: str) -> str:
-    """One spelling per JSON value, whatever its key order, white space or escapes."""
-    return f"to_json(try_parse_json({token}))"
+    """One spelling per JSON value, whatever its key order, white space, escapes or ways to write a number.
+
+    Numbers are exact up to 38 digits and doubles beyond. A value that Spark's parser refuses stays as written.
+    """
+    lexemes = f"""regexp_extract_all({token}, r'{_STRING}|[-0-9][-+.0-9eE]*|[^-0-9"]+', 0)"""
+    each = f"IF({is_number('_lexeme')}, {_without_exponent('_lexeme')}, _lexeme)"
+    respelled = f"array_join(transform({lexemes}, _lexeme -> {each}), '')"
+    uniform = f"IF({token} RLIKE '[0-9](?:[eE][-+0-9]|[0-9.]{{38}})', {respelled}, {token})"
+    return f"coalesce(to_json(try_parse_json({uniform})), {token})"
 
 
 def type_example(token: str) -> str:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
+from studyframe.functions import json_text
 from studyframe.functions.quoting import literal
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?"
 _OFFSET = "Z|[+-](?:(?:0[0-9]|1[0-7])(?::?[0-5][0-9])?|18(?::?00)?)"
 
-# Epoch seconds of the first moment of the year 1 and the last whole second of the year 9999.
-_EPOCH_RANGE = (-62135596800, 253402300799)
+# Spark's timestamps are 64-bit microseconds, which reach this many whole days to either side of 1970.
+_REACH_SECONDS = 2**63 // 86_400_000_000 * 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -20,6 +21,10 @@ def from_iso_token(token: str) -> str:
 
     The shape is checked first because a plain cast also accepts ``2024`` and ``10:00:00``.
     """
+    return json_text.read_once(json_text.plainly_spelled(token), _from_plain_iso_token)
+
+
+def _from_plain_iso_token(token: str) -> str:
     local = f"""'^"{_DATE}(?:{_TIME})?"$'"""
     zoned = f"""'^"({_DATE}{_TIME})({_OFFSET})"$'"""
     return (
@@ -32,16 +37,15 @@ def from_iso_token(token: str) -> str:
 
 
 def from_epoch_seconds(seconds: str) -> str:
-    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
-    first, last = _EPOCH_RANGE
-    moment = f"{_EPOCH} + make_dt_interval(0, 0, 0, try_cast({seconds} AS DECIMAL(18, 6)))"
-    return f"IF({seconds} >= {first} AND {seconds} <= {last}, {moment}, NULL)"
+    """Non-null epoch seconds as a timestamp. Beyond Spark's range of 292,000 years they give its nearest end."""
+    held = f"greatest(least({seconds}, {_REACH_SECONDS}), -{_REACH_SECONDS})"
+    return f"{_EPOCH} + CAST(CAST({held} AS DECIMAL(19, 6)) AS INTERVAL SECOND)"
 
 
 def to_iso(timestamp: str) -> str:
     """ISO text such as ``2024-01-31T08:00:00Z``, with six fraction digits unless all are zero."""
     spelled = f"replace(CAST({timestamp} AS STRING), ' ', 'T')"
-    return f"concat(IF(contains({spelled}, '.'), rpad({spelled}, 26, '0'), {spelled}), 'Z')"
+    return f"concat(IF(contains({spelled}, '.'), rpad({spelled}, instr({spelled}, '.') + 6, '0'), {spelled}), 'Z')"
 
 
 def within_days(timestamp: str, first: date | None, last: date | None) -> str:

@@ -42,16 +42,34 @@ def test_keys_are_decoded_and_keep_their_case(spark):
 def test_only_one_well_formed_object_is_valid(spark):
     # Made-up corrupt payloads.
     broken = [None, "", "null", "[]", '"{}"', '{"a":', '{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}']
-    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"x\ny"}', '{"a":1,"a":2}', "<html>"]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"x\ny"}', "<html>", '{"a":S}', '{"a":1 2}']
+    broken += ['{"a":1},"end"', '{"a":1},735731842619307', '{"a":1},735731842619307] {}', '{"a":1},7.35731842619307e14']
+    broken += ['{"a":' + "[" * 1500 + "]" * 1499 + "}", '{"a":[1}]', '{1:2}', '{"a":"\\x"}', '{"a":tr ue}']
     assert evaluate(spark, json_text.is_valid_object, [*broken, "{}"]) == [False] * len(broken) + [True]
     assert evaluate(spark, json_text.checked_members, broken) == [{}] * len(broken)
 
 
-@pytest.mark.parametrize("depth", [11, 12, 13, 200])
+def test_the_last_of_repeated_keys_counts(spark):
+    assert evaluate(spark, json_text.checked_members, ['{"a":1,"b":2.0,"a":3}']) == [{"b": "2.0", "a": "3"}]
+
+
+@pytest.mark.parametrize("depth", [11, 12, 13, 200, 1500])
 def test_deep_nesting_loses_nothing(spark, depth):
-    deep = "[" * depth + "1" + "]" * depth
-    assert evaluate(spark, json_text.members, [f'{{"a":{deep},"b":null}}']) == [{"a": deep, "b": "null"}]
-    assert evaluate(spark, json_text.elements, [f'[{deep},null,"x"]']) == [[deep, "null", '"x"']]
+    deep = '[ {"z": 1.0, "a":' * (depth // 2) + "[" * (depth % 2) + '"],:é"' + "]" * (depth % 2) + "}]" * (depth // 2)
+    tokens = {"w": "72.0", "x": deep, "lab": "0.00050", "é": '{"z":1e2, "a":null}', "b": "null"}
+    text = " {" + ", ".join(f"{json.dumps(key)} : {token}" for key, token in tokens.items()) + "\n}"
+    (entries,) = evaluate(spark, lambda source: f"map_entries({json_text.checked_members(source)})", [text])
+    assert [tuple(entry) for entry in entries] == list(tokens.items())
+    assert evaluate(spark, json_text.key_count, [text]) == [5]
+    assert evaluate(spark, json_text.elements, [f"[{' ,'.join(tokens.values())} ]"]) == [list(tokens.values())]
+
+
+def test_values_beyond_the_limits_of_sparks_parser_are_read_whole(spark):
+    body = r"""concat('{"w":72.0,"n":', repeat('9', 2000), ',"story":"\\n', repeat('x', 21000000 + int(id)), '"}')"""
+    payloads = spark.range(1).selectExpr(f"{body} AS body")
+    values = payloads.selectExpr(f"explode({json_text.checked_members('body')}) AS (name, token)")
+    lengths = values.selectExpr("name", f"length({json_text.text('token')})")
+    assert [tuple(row) for row in lengths.collect()] == [("w", 4), ("n", 2000), ("story", 21_000_001)]
 
 
 def test_long_texts_and_long_lists_are_read_whole(spark):
@@ -76,6 +94,28 @@ def test_canonical_form_ignores_only_spelling(spark):
     assert first == respelled != retyped
 
 
+@pytest.mark.parametrize(
+    "alike",
+    [
+        ["100", "100.0", "1e2", "1.00E+2", "1000e-1"],
+        ["0.0005", "5e-4", "0.00050", "0.5E-3", "0.0005" + "0" * 40],
+        ["-12.5", "-125e-1", "-0.125e2"],
+        ["0", "-0.0", "0e7", "-0E-3"],
+        ["1" + "0" * 30, "1e30"],
+        ["1" + "0" * 50, "10e49"],
+    ],
+)
+def test_a_number_has_one_canonical_spelling(spark, alike):
+    others = ["9007199254740993e0", "9007199254740992", '"1e2"', '"100"']
+    spellings = evaluate(spark, json_text.canonical, [f'{{"a": [true, {token}]}}' for token in alike + others])
+    assert len(set(spellings[: len(alike)])) == 1
+    assert len(set(spellings)) == 1 + len(others)
+
+
+def test_escapes_do_not_hide_a_date(spark):
+    assert [str(day) for day in evaluate(spark, json_text.calendar_date, [r'"2024\u002d02-29"'])] == ["2024-02-29"]
+
+
 def test_literals_survive_quotes_escapes_and_substitution(spark):
     texts = ["it's", "back\\slash\\n", "${spark.app.name}", "50%_\\%", "line\nbreak", "研究"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
