@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from studyframe.operators.catalog import Catalog
 from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.operators.job_status import TIMEOUT_SECONDS, job_outcomes
-from studyframe.operators.requests import MESSAGE_KEY, messages, with_position
+from studyframe.operators.requests import MESSAGE_KEY, message_chunks, with_body, with_position
 from studyframe.operators.validation import VIOLATIONS_TYPE, check_registrations, check_requests
 from studyframe.operators.versions import BATCH_KEY
 from studyframe.session import side_by_side
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.sinks.senders import RECEIPT_SCHEMA, Sender
 from studyframe.sources.tables import SCHEMAS
-from studyframe.workspace import materialize
-
-# A batch is one message, unless it has more requests than this and continues in further parts.
-MESSAGE_SIZE = 5_000
+from studyframe.workspace import materialize, no_rows
 
+_CONTENTS_SCHEMA = "study_key STRING, batch_id STRING, part BIGINT, request_id BIGINT"
+_ANSWER_SCHEMA = f"{RECEIPT_SCHEMA}, error STRING"
 _LEDGER_SCHEMA = """
     study_key STRING, batch_id STRING, request_count BIGINT, outcome STRING,
     decided_at TIMESTAMP_NTZ, result_url STRING"""
-_REJECTED_SCHEMA = f"{SCHEMAS['write_requests']}, violations {VIOLATIONS_TYPE}"
+_REJECTED_SCHEMA = f"{SCHEMAS['write_requests']}, violations {VIOLATIONS_TYPE}, first_part BIGINT"
 
 _FIRST_FAULT = "IF(violations[0].rule IN ('wrong_type', 'unknown_type'), 'bad_value', violations[0].rule)"
 
@@ -33,13 +33,16 @@ _FIRST_FAULT = "IF(violations[0].rule IN ('wrong_type', 'unknown_type'), 'bad_va
 class Submissions:
     """Sends through ``sender`` and keeps its books in ``folder``.
 
-    ``receipts`` has a row per delivered message and is what makes a rerun skip it. ``ledger`` has
-    each batch's outcome. A batch is ``submitted``, ``rejected``, or ``unsent`` with a ``send_error``.
+    A batch is one message, unless ``message_size`` asks for parts of at most that many requests.
+    ``receipts`` has a row per delivered message, and a rerun skips exactly the request ids that those
+    held; new requests of a batch follow as a further part. ``ledger`` has each batch's outcome. A batch
+    is ``submitted``, ``rejected``, or ``unsent`` with a ``send_error``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sender: Sender, message_size: int = MESSAGE_SIZE) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sender: Sender, message_size: int | None = None) -> None:
         self.receipts = KeyedTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA, MESSAGE_KEY)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, BATCH_KEY)
+        self._contents = KeyedTable(spark, f"{folder}/contents", _CONTENTS_SCHEMA, MESSAGE_KEY)
         self._refused = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, BATCH_KEY)
         self._sender = sender
         self._message_size = message_size
@@ -57,13 +60,14 @@ class Submissions:
         )
 
     def register_subjects(self, requests: DataFrame, sites: DataFrame, subjects: DataFrame) -> DataFrame:
-        """Send the batches of registrations that name only known sites and subjects.
+        """Send the batches of registrations that name only known sites and subjects, with those subjects' keys.
 
         Returns a row per batch: its ``status``, counts, and a ``message`` with all its errors.
         """
         batches = self._submit(
             requests.where("kind = 'register'"),
             partial(check_registrations, sites=sites, subjects=subjects),
+            name_registered_subject=True,
             error_count="sum(size(violations))",
             message="array_join(flatten(sort_array(collect_list(struct(position, violations.message))).message), '; ')",
         )
@@ -95,43 +99,61 @@ class Submissions:
 
     def rejected(self) -> DataFrame:
         """The requests of all refused batches that have not been sent since, with their ``violations``."""
-        sent = self.receipts.read().select(*BATCH_KEY).distinct()
-        return lookup_join(self._refused.read(), sent, BATCH_KEY, "left_anti")
+        progress = lookup_join(self._refused.read(), self._sent_parts(), BATCH_KEY)
+        return progress.where("coalesce(sent_parts, 0) <= first_part").drop("sent_parts", "first_part")
 
     def _decided(self) -> DataFrame:
         return self.ledger.read().where("decided_at IS NOT NULL")
 
-    def _with_progress(self, batches: DataFrame) -> DataFrame:
-        """Add how many requests and parts of each batch have a receipt. They are always its first."""
-        sent = aggregate(self.receipts.read(), BATCH_KEY, sent_count="sum(request_count)", sent_parts="count(*)")
-        return batches.join(sent, BATCH_KEY, "left").fillna(0, ["sent_count", "sent_parts"])
+    def _sent_parts(self) -> DataFrame:
+        return aggregate(self.receipts.read(), BATCH_KEY, sent_parts="count(*)")
+
+    def _unsent(self, requests: DataFrame) -> DataFrame:
+        """The requests that no delivered message held, with the ``first_part`` that is free in their batch."""
+        if not self.receipts.exists():
+            return derive(requests, first_part="0L")
+        delivered = lookup_join(self._contents.read(), self.receipts.read(), MESSAGE_KEY, "left_semi")
+        waiting = requests.join(delivered, [*BATCH_KEY, "request_id"], "left_anti")
+        return derive(lookup_join(waiting, self._sent_parts(), BATCH_KEY), first_part="coalesce(sent_parts, 0)")
 
     def _send(self, requests: DataFrame) -> DataFrame:
-        """Send what has no receipt yet, and return the error of each batch that did not get through."""
-        next_part = f"sent_parts + (position - sent_count) DIV {self._message_size:d}"
-        answers = self._sender.send(messages(derive(requests, part=f"IF(position < sent_count, NULL, {next_part})")))
-        self.receipts.upsert(answers.where("error IS NULL"))
-        return aggregate(answers.where("error IS NOT NULL"), BATCH_KEY, send_error="min_by(error, part)")
+        """Send requests that have a ``body``. Returns per batch how many did not get through, and why.
 
-    def _submit(self, requests: DataFrame, check: Callable[[DataFrame], DataFrame], **findings: str) -> DataFrame:
+        What each message holds is stored before it is sent, and its receipt as soon as its wave is done.
+        """
+        further = "0" if self._message_size is None else f"position DIV {self._message_size:d}"
+        parted = derive(requests, part=f"first_part + {further}")
+        self._contents.upsert(parted)
+        waves = [no_rows(requests.sparkSession, StructType.fromDDL(_ANSWER_SCHEMA))]
+        for answers in self._sender.send(message_chunks(parted)):
+            self.receipts.upsert(answers.where("error IS NULL"))
+            waves.append(answers.where("error IS NOT NULL"))
+        failed = reduce(DataFrame.unionByName, waves)
+        return aggregate(failed, BATCH_KEY, undelivered="sum(request_count)", send_error="min_by(error, part)")
+
+    def _submit(
+        self,
+        requests: DataFrame,
+        check: Callable[[DataFrame], DataFrame],
+        name_registered_subject: bool = False,
+        **findings: str,
+    ) -> DataFrame:
         """Check, send and report. ``findings`` are aggregates over each batch's faulty requests."""
-        batches = aggregate(requests, BATCH_KEY, request_count="count(*)")
-        if self.receipts.exists():
-            unfinished = self._with_progress(batches).where("sent_count < request_count")
-            waiting = lookup_join(requests, unfinished.drop("request_count"), BATCH_KEY, "inner")
-        else:
-            waiting = derive(requests, sent_count="0L", sent_parts="0L")
-        checked = materialize(check(with_position(waiting)), "checked-requests")
-        faulty = aggregate(checked.where("size(violations) > 0"), BATCH_KEY, bad_requests="count(*)", **findings)
-        undelivered, _ = side_by_side(
+        checked = materialize(check(with_position(self._unsent(requests))), "checked-requests")
+        faults = aggregate(checked.where("size(violations) > 0"), BATCH_KEY, bad_requests="count(*)", **findings)
+        faulty = materialize(faults, "faulty-batches")
+        clean = lookup_join(checked, faulty, BATCH_KEY, "left_anti")
+        failures, refused = side_by_side(
             requests.sparkSession,
             [
-                partial(self._send, lookup_join(checked, faulty, BATCH_KEY, "left_anti")),
+                partial(self._send, with_body(clean, name_registered_subject=name_registered_subject)),
                 partial(self._refused.upsert, lookup_join(checked, faulty, BATCH_KEY, "left_semi")),
             ],
         )
+        given, held_back = (rows.selectExpr(*BATCH_KEY, f"{n} AS n") for rows, n in ((requests, 1), (refused, -1)))
+        batches = aggregate(given.union(held_back), BATCH_KEY, request_count="count_if(n > 0)", passed="sum(n)")
         return derive(
-            self._with_progress(batches).join(faulty, BATCH_KEY, "left").join(undelivered, BATCH_KEY, "left"),
-            status="""CASE WHEN bad_requests > 0 THEN 'rejected'
-                           WHEN sent_count < request_count THEN 'unsent' ELSE 'submitted' END""",
-        ).drop("bad_requests")
+            batches.join(faulty, BATCH_KEY, "left").join(failures, BATCH_KEY, "left"),
+            sent_count="passed - coalesce(undelivered, 0)",
+            status="CASE WHEN bad_requests > 0 THEN 'rejected' WHEN undelivered > 0 THEN 'unsent' ELSE 'submitted' END",
+        ).drop("passed", "bad_requests", "undelivered")

@@ -16,6 +16,9 @@ from studyframe.operators.versions import BATCH_KEY, SUBJECT_KEY
 KINDS = ("register", "scheduled", "new")
 MESSAGE_KEY = [*BATCH_KEY, "part"]
 
+# Messages travel through Spark in chunks of this many requests, so that no row has to hold a whole batch.
+_CHUNK_REQUESTS = 5_000
+
 # The ways to identify each thing, in order of preference.
 _FORM = ("form_key", "form_id")
 _SUBJECT = ("subject_key", "subject_id", "subject_oid")
@@ -33,12 +36,16 @@ def _first_member(columns: Sequence[str]) -> str:
     return f"btrim(CASE {' '.join(choices)} END, '{{}}')"
 
 
-def with_body(requests: DataFrame) -> DataFrame:
-    """Add ``body``: the JSON object that the service expects, with the payload exactly as written."""
+def with_body(requests: DataFrame, *, name_registered_subject: bool = False) -> DataFrame:
+    """Add ``body``: the JSON object that the service expects, with the payload exactly as written.
+
+    A registration names its subject only with ``name_registered_subject``.
+    """
+    naming_kinds = KINDS if name_registered_subject else ("scheduled", "new")
     members = [
         _first_member(_FORM),
         f"""concat('"data":', {json_text.object_or_empty('record_data')})""",
-        f"IF(kind IN ('scheduled', 'new'), {_first_member(_SUBJECT)}, NULL)",
+        f"IF({is_one_of('kind', naming_kinds)}, {_first_member(_SUBJECT)}, NULL)",
         f"IF(kind = 'register', {_first_member(_SITE)}, NULL)",
         f"IF(kind = 'scheduled', {_first_member(_INTERVAL)}, NULL)",
     ]
@@ -55,21 +62,22 @@ def with_position(requests: DataFrame) -> DataFrame:
     return with_offset(requests, "position", keys=BATCH_KEY, order=["request_id"], slices=[id_slice("request_id")])
 
 
-def messages(requests: DataFrame) -> DataFrame:
-    """Pack each ``part`` of a batch into a message: a JSON array of its bodies by ``position``.
+def message_chunks(requests: DataFrame) -> DataFrame:
+    """The message for each ``part`` of a batch, as rows in the order of ``chunk``.
 
-    Requests without a part are left out. Every message carries the batch's first notification setting.
+    ``requests`` have a ``position`` and a ``body``. A chunk's ``body`` is a JSON array of them, and the
+    message is the elements of all its chunks. Every chunk carries the batch's first notification setting.
     """
     settings = aggregate(
         requests.where(_is_given("email_notify")), BATCH_KEY, email_notify="min_by(email_notify, position)"
     )
-    parts = aggregate(
-        with_body(requests.where("part IS NOT NULL")),
-        MESSAGE_KEY,
+    chunks = aggregate(
+        derive(requests, chunk=f"position DIV {_CHUNK_REQUESTS}"),
+        [*MESSAGE_KEY, "chunk"],
         request_count="count(*)",
         body="concat('[', array_join(sort_array(collect_list(struct(position, body))).body, ','), ']')",
     )
-    return lookup_join(parts, settings, BATCH_KEY)
+    return lookup_join(chunks, settings, BATCH_KEY)
 
 
 def _tagged(columns: Sequence[str]) -> str:

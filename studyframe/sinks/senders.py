@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from studyframe.operators.frames import aggregate, derive
 from studyframe.operators.requests import MESSAGE_KEY
 from studyframe.operators.versions import BATCH_KEY
 from studyframe.session import ship_with_tasks
+from studyframe.sinks.files import write_parquet
 from studyframe.sinks.keyed_table import KeyedTable
-from studyframe.workspace import materialize
+from studyframe.workspace import materialize, scratch_folder
 
 ship_with_tasks(__name__)
 
@@ -25,47 +32,52 @@ Post = Callable[[dict[str, Any]], str | None]
 
 
 class Sender(Protocol):
-    """Delivers messages, as packed by ``operators.requests.messages``."""
+    """Delivers messages, each of them whole, from the rows of ``operators.requests.message_chunks``."""
 
-    def send(self, messages: DataFrame) -> DataFrame:
-        """Deliver now. Returns one stored row per message: the receipt columns and ``error``."""
+    def send(self, chunks: DataFrame) -> Iterable[DataFrame]:
+        """Deliver in waves. Each gives one stored row per message: the receipt columns and ``error``."""
 
 
 class Outbox:
     """Delivers to a folder that a gateway reads. A message sent twice is still there only once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, f"{_MESSAGE}, body STRING", MESSAGE_KEY)
+        self._table = KeyedTable(spark, folder, f"{_MESSAGE}, chunk BIGINT, body STRING", MESSAGE_KEY)
 
-    def send(self, messages: DataFrame) -> DataFrame:
-        """Store ``messages``, all or none."""
-        return self._table.upsert(messages).selectExpr("*", "string(NULL) AS service_batch_id", "string(NULL) AS error")
+    def send(self, chunks: DataFrame) -> Iterable[DataFrame]:
+        """Store ``chunks`` in one wave, all or none."""
+        stored = self._table.upsert(chunks)
+        messages = aggregate(stored, [*MESSAGE_KEY, "email_notify"], request_count="sum(request_count)")
+        return [derive(messages, service_batch_id="string(NULL)", error="string(NULL)")]
 
     def messages(self) -> DataFrame:
-        """Everything delivered so far."""
+        """The chunks of everything delivered so far."""
         return self._table.read()
 
 
-def _post_in_order(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    failed_batch = None
-    for arrow_batch in batches:
-        given_ids, errors = [], []
-        for message in arrow_batch.to_pylist():
-            batch, given_id, error = (message["study_key"], message["batch_id"]), None, None
-            if batch == failed_batch:
-                error = "an earlier part was not delivered"
-            else:
-                try:
-                    given_id = post(message)
-                except OSError as failure:
-                    failed_batch, error = batch, repr(failure)
-            given_ids.append(given_id)
-            errors.append(error)
-        yield (
-            arrow_batch.drop_columns("body")
-            .append_column("service_batch_id", pa.array(given_ids, pa.string()))
-            .append_column("error", pa.array(errors, pa.string()))
-        )
+def _whole_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    rows = (row for batch in batches for row in batch.drop_columns("chunk").to_pylist())
+    for _, group in groupby(rows, itemgetter(*MESSAGE_KEY)):
+        chunks = list(group)
+        yield chunks[0] | {
+            "request_count": sum(chunk["request_count"] for chunk in chunks),
+            "body": f"[{','.join(chunk['body'][1:-1] for chunk in chunks)}]",
+        }
+
+
+def _post_in_order(post: Post, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    answers, failed_batch = [], None
+    for message in _whole_messages(batches):
+        batch, given_id, error = (message["study_key"], message["batch_id"]), None, None
+        if batch == failed_batch:
+            error = "an earlier part was not delivered"
+        else:
+            try:
+                given_id = post(message)
+            except OSError as failure:
+                failed_batch, error = batch, repr(failure)
+        answers.append(message | {"body": None, "service_batch_id": given_id, "error": error})
+    yield pa.RecordBatch.from_pylist(answers, layout)
 
 
 @dataclass(frozen=True)
@@ -73,17 +85,25 @@ class DirectSender:
     """Calls ``post(message)`` on the executors, over at most ``connections`` at a time.
 
     ``post`` returns the id that the service gave the batch, or raises ``OSError`` to leave the batch
-    for a later run. The parts of a batch are posted one after another, because the service
-    applies them as they arrive. A lost task is run again, so delivery is at least once.
+    for a later run. A post comes from one task, and the parts of a batch are posted one after another,
+    because the service applies them as they arrive. A lost task is run again, so delivery is at least
+    once; a stopped run repeats at most one wave of about ``wave_size`` batches.
     """
 
     post: Post
     connections: int = 20
-
-    def send(self, messages: DataFrame) -> DataFrame:
-        """Post ``messages`` and store the answers, so that reading them posts nothing again."""
-        queues = messages.repartition(self.connections, *BATCH_KEY).sortWithinPartitions(*MESSAGE_KEY)
-        answers = queues.select(*MESSAGE_KEY, "request_count", "email_notify", "body").mapInArrow(
-            partial(_post_in_order, self.post), f"{RECEIPT_SCHEMA}, error STRING"
-        )
-        return materialize(answers, "send-answers")
+    wave_size: int = 2_000
+
+    def send(self, chunks: DataFrame) -> Iterable[DataFrame]:
+        """Post one wave at each step. Its answers are stored, so that reading them posts nothing again."""
+        waves = math.ceil(chunks.select(*BATCH_KEY).distinct().count() / self.wave_size)
+        if not waves:
+            return
+        dealt = derive(chunks, wave=f"pmod(xxhash64({', '.join(BATCH_KEY)}), {waves})").hint("rebalance", "wave")
+        queued = write_parquet(dealt, scratch_folder(chunks.sparkSession, "send-queue"), partition_by=["wave"])
+        layout = StructType.fromDDL(f"{RECEIPT_SCHEMA}, error STRING")
+        post_all = partial(_post_in_order, self.post, to_arrow_schema(layout))
+        for wave in range(waves):
+            queues = queued.where(f"wave = {wave}").drop("wave").repartition(self.connections, *BATCH_KEY)
+            answers = queues.sortWithinPartitions(*MESSAGE_KEY, "chunk").mapInArrow(post_all, layout)
+            yield materialize(answers, "send-answers")

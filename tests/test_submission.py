@@ -9,6 +9,7 @@ import pytest
 from studyframe.jobs.submission import Submissions
 from studyframe.jobs.validation import refresh_catalog, screen_requests, stored_catalog
 from studyframe.operators.catalog import Catalog
+from studyframe.operators.frames import derive
 from studyframe.operators.job_status import job_outcomes
 from studyframe.operators.requests import with_body
 from studyframe.operators.validation import check_requests
@@ -56,6 +57,18 @@ def test_forms_keys_and_the_order_of_violations(spark, catalog):
     ) == [["unknown_variable", "missing_required"], [], ["unknown_form"], ["unknown_variable", "wrong_type"]]
 
 
+def test_a_deep_sibling_hides_no_violation(spark, catalog):
+    payload = '{"number":72.0,"x":' + "[" * 200 + "]" * 200 + "}"
+    assert rules(spark, catalog, {"record_data": payload}) == [["unknown_variable", "wrong_type"]]
+
+
+def test_a_huge_payload_is_checked_and_sent_whole(spark, catalog):
+    payload = """concat('{"number":1.5,"text":"', repeat('x', 21000000 * int(request_id)), '"}')"""
+    request = derive(table(spark, "write_requests", {}).repartition(1), record_data=payload)
+    checked = with_body(check_requests(request, catalog)).selectExpr("violations.rule", "length(body) > 21000000")
+    assert [tuple(row) for row in checked.collect()] == [(["wrong_type"], True)]
+
+
 def test_screening_writes_clean_requests_apart_from_readable_violations(spark, catalog, tmp_path):
     requests = table(spark, "write_requests", {"record_data": {"number": 1}}, {"record_data": {"number": "1"}})
     screened = screen_requests(requests, catalog, str(tmp_path))
@@ -146,6 +159,50 @@ def test_requests_added_to_a_sent_batch_follow_as_further_parts(spark, catalog,
     assert [[request["data"]["number"] for request in json.loads(body)] for _, body in sent] == [[1, 2], [3, 4], [5]]
 
 
+def test_sending_resumes_by_request_id_once_sent_requests_are_archived(spark, catalog, batches, tmp_path):
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+    for waiting in ("10000, 40000", "20000, 30000, 50000"):
+        requests = batches.where(f"request_id IN ({waiting})")
+        report = Submissions(spark, str(tmp_path), outbox).submit_records(requests, catalog)
+    assert rows_of(report, "status", "request_count", "sent_count") == [("submitted", 3, 3)]
+    sent = rows_of(outbox.messages(), "part", "body")
+    assert [[request["data"]["number"] for request in json.loads(body)] for _, body in sent] == [[1, 4], [2, 3, 5]]
+
+
+def test_a_large_batch_is_one_message_with_one_receipt(spark, catalog, tmp_path):
+    numbered = derive(table(spark, "write_requests", {}), request_id="explode(sequence(1L, 12000L))")
+    requests = derive(numbered, record_data="to_json(named_struct('number', request_id))")
+
+    def post(message):
+        return str([request["data"]["number"] for request in json.loads(message["body"])] == list(range(1, 12_001)))
+
+    senders = {None: Outbox(spark, str(tmp_path / "outbox")), "True": DirectSender(post, connections=2)}
+    for answer, sender in senders.items():
+        submissions = Submissions(spark, str(tmp_path / str(answer)), sender)
+        assert rows_of(submissions.submit_records(requests, catalog), "status", "sent_count") == [("submitted", 12_000)]
+        assert rows_of(submissions.receipts.read(), "request_count", "service_batch_id") == [(12_000, answer)]
+
+
+def test_a_stopped_run_does_not_post_finished_waves_again(spark, catalog, tmp_path):
+    log, names = tmp_path / "posted.log", "abcdef"
+    requests = table(spark, "write_requests", *({"batch_id": name} for name in names))
+
+    def post(message):
+        with log.open("a") as posted:
+            posted.write(message["batch_id"])
+
+    class StoppingSender(DirectSender):
+        def send(self, chunks):
+            yield next(iter(super().send(chunks)))
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Submissions(spark, str(tmp_path), StoppingSender(post, 2, wave_size=3)).submit_records(requests, catalog)
+    assert 0 < len(log.read_text()) < len(names)
+    report = Submissions(spark, str(tmp_path), DirectSender(post, 2)).submit_records(requests, catalog)
+    assert "".join(sorted(log.read_text())) == names and set(values_of(report, "status")) == {"submitted"}
+
+
 def test_a_pending_batch_is_followed_after_its_requests_are_gone(spark, catalog, batches, tmp_path):
     submissions = Submissions(spark, str(tmp_path), Outbox(spark, str(tmp_path / "outbox")))
     submissions.submit_and_await(batches, catalog, table(spark, "job_polls"))
@@ -180,7 +237,8 @@ def test_registration_reports_every_error_and_sends_clean_batches(spark, tmp_pat
     named = [("B", "", None), ("B", "North", "01"), ("B", "north", "99"), ("CLEAN", "North", "01")]
     requests = [{"kind": "register", "batch_id": b, "site_name": site, "subject_key": key} for b, site, key in named]
     sites = frame(spark, "study_key STRING, site_name STRING", ("S", "North"), ("S", "North"), ("T", "north"))
-    submissions = Submissions(spark, str(tmp_path), Outbox(spark, str(tmp_path / "outbox")))
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+    submissions = Submissions(spark, str(tmp_path), outbox)
     report = submissions.register_subjects(
         table(spark, "write_requests", {"kind": "new"}, *requests), sites, table(spark, "study_subjects", {})
     )
@@ -192,6 +250,7 @@ def test_registration_reports_every_error_and_sends_clean_batches(spark, tmp_pat
     ]
     assert rows_of(report, "batch_id", "error_count", "message") == [("B", 4, "; ".join(errors)), ("CLEAN", 0, None)]
     assert values_of(submissions.receipts.read(), "batch_id") == ["CLEAN"]
+    assert values_of(outbox.messages(), "body") == ['[{"formKey":"F","data":{},"subjectKey":"01","siteName":"North"}]']
 
 
 def test_job_outcomes_at_the_deadline(spark):
