@@ -107,8 +107,8 @@ def _land(source: PageSource, listings: DataFrame, folder: str) -> tuple[DataFra
 def land_listings(source: PageSource, listings: DataFrame, folder: str) -> Listings:
     """Pull ``listings`` and append every reply to the landed pages in the data ``folder``.
 
-    Each listing becomes a new pull. One that fails does not stop the others: the result tells
-    which pulls are complete and which pages are missing.
+    Each listing becomes a new pull, and may carry filters of its own for ``LiveService``. One that
+    fails does not stop the others: the result tells which pulls are complete and which pages are missing.
     """
     return Listings.of(*_land(source, listings, folder))
 

@@ -29,12 +29,16 @@ def _term(name: str, condition: Any) -> str:
     return f"{name}{operator}{text if is_bare_word else json.dumps(text, ensure_ascii=False)}"
 
 
-def filter_parameter(spec: Mapping[str, Any]) -> str:
-    """A filter in the service's syntax, in which ";" means and, and "," means or."""
+def filter_parameter(spec: Mapping[str, Any], *, exact_names: bool = False) -> str:
+    """A filter in the service's syntax, in which ";" means and, and "," means or.
+
+    Field names become camelCase. Payload keys must stay as they are, which ``exact_names`` asks for.
+    """
+    spell = str if exact_names else camel_case
     if [] in spec.values():
         raise ValueError("the service has no filter that matches nothing; leave the listing out instead")
     return ";".join(
-        ",".join(_term(camel_case(name), option) for option in (wanted if isinstance(wanted, list) else [wanted]))
+        ",".join(_term(spell(name), option) for option in (wanted if isinstance(wanted, list) else [wanted]))
         for name, wanted in spec.items()
     )
 
@@ -53,12 +57,13 @@ class HttpApi:
 
     def get_page(self, call: dict[str, Any]) -> tuple[int, str]:
         """Transport for one page of a listing."""
-        endpoint, study_key, spec = call["endpoint"], call["study_key"], call["filter"]
-        path = [study_key, endpoint]
-        if endpoint == "studies":
-            path, spec = [], spec | ({"study_key": study_key} if study_key else {})
+        endpoint, study_key, item_filter = call["endpoint"], call["study_key"], call["item_filter"]
+        path = [] if endpoint == "studies" else [study_key, endpoint]
+        if endpoint == "studies" and study_key:
+            item_filter = ";".join(filter(None, (item_filter, filter_parameter({"study_key": study_key}))))
+        filters = {"filter": item_filter, "recordDataFilter": call["payload_filter"]}
         query = {"page": call["page_no"], "size": call["page_size"], **self.parameters.get(endpoint, {})}
-        return self._exchange(path, query | ({"filter": filter_parameter(spec)} if spec else {}))
+        return self._exchange(path, query | {name: text for name, text in filters.items() if text})
 
     def get_job(self, call: dict[str, Any]) -> tuple[int, str]:
         """Transport for the status of one batch's job."""

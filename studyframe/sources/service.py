@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -13,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from studyframe.entities import ENTITIES, entity_named
+from studyframe.entities import ENTITIES, RECORDS, entity_named
 from studyframe.operators.filters import Filter, overridden
+from studyframe.operators.frames import derive, lookup_join
 from studyframe.session import ship_with_tasks
+from studyframe.sources.http_api import filter_parameter
 from studyframe.sources.listings import PULL_COLUMNS
 from studyframe.sources.pages import readable_pages
 from studyframe.workspace import materialize
@@ -25,17 +28,31 @@ ship_with_tasks(__name__)
 # Takes the columns of one call, returns the HTTP status and body, or raises OSError.
 Transport = Callable[[dict[str, Any]], tuple[int, str | None]]
 
+FILTER_COLUMNS = ("item_filter", "payload_filter")
+
 _PAGES_PER_BLOCK = 10_000
 _CALLS_PER_BATCH = 64
 _REPLY_SCHEMA = "attempt BIGINT, http_status BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"
 _REPLY_TYPES = {"attempt": pa.int64(), "http_status": pa.int64(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
 
 
+def _is_cut_off(body: str | None) -> bool:
+    """Whether a body starts as a JSON object but does not parse."""
+    try:
+        if body and body.lstrip().startswith("{"):
+            json.loads(body, parse_int=str)
+    except json.JSONDecodeError:
+        return True
+    except RecursionError:
+        pass
+    return False
+
+
 @dataclass(frozen=True)
 class Caller:
     """Makes calls through ``transport``, over at most ``connections`` at a time.
 
-    Network errors and ``retry_statuses`` are tried again after a pause that doubles each time.
+    Network errors, cut-off bodies and ``retry_statuses`` are tried again after a pause that doubles each time.
     """
 
     transport: Transport
@@ -72,16 +89,21 @@ class Caller:
             except OSError:
                 status = body = None
             yield attempt, status, datetime.now(timezone.utc).replace(tzinfo=None), body
-            if status is not None and status not in self.retry_statuses:
+            if status is not None and status not in self.retry_statuses and not _is_cut_off(body):
                 return
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """A page source that asks the service. ``filters`` are passed on to it, by entity name."""
+    """A page source that asks the service.
+
+    ``filters`` are passed on to it by entity name, and ``payload_filter`` with every listing of records.
+    A pull can bring its own in the ``FILTER_COLUMNS``, as text in the service's syntax; both then apply.
+    """
 
     caller: Caller
     filters: Mapping[str, Filter] = field(default_factory=dict)
+    payload_filter: Filter = field(default_factory=dict)
 
     def fetch(self, pulls: DataFrame) -> DataFrame:
         """Every attempt at every page of ``pulls``. Until they are landed, ``page_id`` counts attempts.
@@ -89,26 +111,31 @@ class LiveService:
         Pages are fetched in two waves, all first pages and then all others, so that a long listing
         is spread over every connection instead of being walked by one task.
         """
-        first = materialize(self.fetch_pages(pulls.selectExpr(*PULL_COLUMNS, "0L AS page_no")), "first-pages")
+        pulls = derive(pulls, **{name: "''" for name in FILTER_COLUMNS if name not in pulls.columns})
+        first = materialize(self.fetch_pages(derive(pulls, page_no="0L")), "first-pages")
         # Counting in blocks keeps the arrays of page numbers short, however long the listing is.
         block = _PAGES_PER_BLOCK
         later = (
             readable_pages(first)
             .where("page_count > 1")
-            .selectExpr(*PULL_COLUMNS, "page_count", f"explode(sequence(1, page_count - 1, {block})) AS start")
-            .selectExpr(*PULL_COLUMNS, f"explode(sequence(start, least(start + {block}, page_count) - 1)) AS page_no")
+            .selectExpr("pull_id", "page_count", f"explode(sequence(1, page_count - 1, {block})) AS start")
+            .selectExpr("pull_id", f"explode(sequence(start, least(start + {block}, page_count) - 1)) AS page_no")
         )
-        return first.union(materialize(self.fetch_pages(later), "later-pages"))
+        calls = lookup_join(later, pulls, ["pull_id"], "inner")
+        return first.union(materialize(self.fetch_pages(calls), "later-pages"))
 
     def fetch_pages(self, calls: DataFrame) -> DataFrame:
-        """Ask for one page per row, passing on the entity's page size and filter."""
+        """Ask for one page per row, passing on the entity's page size and all filters as text."""
         transport = self.caller.transport
         sizes = {entity.endpoint: entity.page_size for entity in ENTITIES}
         filters = {entity_named(name).endpoint: overridden(spec, None) for name, spec in self.filters.items()}
+        payload_filters = {RECORDS.endpoint: filter_parameter(self.payload_filter, exact_names=True)}
 
         def with_options(call: dict[str, Any]) -> tuple[int, str | None]:
             endpoint, of_form = call["endpoint"], {} if call["form_id"] is None else {"form_id": call["form_id"]}
-            return transport({**call, "page_size": sizes[endpoint], "filter": filters.get(endpoint, {}) | of_form})
+            common = filter_parameter(filters.get(endpoint, {}) | of_form), payload_filters.get(endpoint)
+            texts = {name: ";".join(filter(None, (text, call[name]))) for name, text in zip(FILTER_COLUMNS, common)}
+            return transport({**call, "page_size": sizes[endpoint], **texts})
 
         keep = [*PULL_COLUMNS, "page_no"]
         replies = replace(self.caller, transport=with_options).call(calls, keep)

@@ -10,7 +10,7 @@ from datetime import date
 
 import pytest
 
-from studyframe.entities import ENTITIES, SITES
+from studyframe.entities import ENTITIES, RECORDS, SITES
 from studyframe.jobs import sync
 from studyframe.jobs.extraction import Warehouse
 from studyframe.operators.job_status import latest_status
@@ -64,7 +64,7 @@ def flaky_service(**filters):
             raise ConnectionResetError
         if (number, call["attempt"]) == (1, 1):
             return 503, "busy"
-        echo = {"page": number, "size": call["page_size"], "filter": call["filter"]}
+        echo = {"page": number, "size": call["page_size"], "filter": call["item_filter"]}
         items = [echo] if call["study_key"] else [{"studyKey": "A"}, {"studyKey": "B"}]
         return 200, json.dumps({"pagination": {"totalPages": 3 if endpoint == "sites" else 1}, "data": items})
 
@@ -79,19 +79,33 @@ def test_sync_lands_every_entity_of_every_study_with_retries(spark, tmp_path):
     landed = StudyTables(spark, str(tmp_path), "A").raw("api_pages").where("endpoint = 'sites'")
     assert [status for _, status in rows_of(landed.where("page_no = 1"), "page_id", "http_status")] == [None, 503, 200]
     items = [json.loads(item) for _, item in rows_of(LandedPages(landed).read_all().items(), "item_no", "item")]
-    assert items == [{"page": number, "size": 100, "filter": {"site_name": "X"}} for number in range(3)]
+    assert items == [{"page": number, "size": 100, "filter": "siteName==X"} for number in range(3)]
 
 
 def test_a_later_sync_appends_under_greater_ids(spark, tmp_path):
     forms = frame(spark, "study_key STRING, form_id BIGINT", ("A", 7))
     sync.land_listings(flaky_service(), sync.entity_listings(forms, [SITES]), str(tmp_path))
     later = sync.land_listings(flaky_service(), sync.form_listings(forms), str(tmp_path))
-    assert json.loads(later.items().first().item)["filter"] == {"form_id": 7}
+    assert json.loads(later.items().first().item)["filter"] == "formId==7"
     landed = StudyTables(spark, str(tmp_path)).raw("api_pages")
     for column in ("page_id", "pull_id"):
         assert [endpoint for _, endpoint in rows_of(landed, column, "endpoint")] == ["sites"] * 5 + ["records"]
 
 
+def test_filters_of_the_service_and_of_a_listing_reach_every_page(spark, tmp_path):
+    def transport(call):
+        body = json.dumps({"pagination": {"totalPages": 2}, "data": [[call["item_filter"], call["payload_filter"]]]})
+        return 200, body if call["attempt"] else body[:-3]
+
+    caller = Caller(transport, backoff_seconds=0, connections=2)
+    service = LiveService(caller, {"records": {"form_key": "AE"}}, payload_filter={"pain_score": (">", 5)})
+    listings = sync.entity_listings(frame(spark, "study_key STRING", ("A",)), [RECORDS, SITES])
+    items = sync.land_listings(service, listings.selectExpr("*", "'siteId==1' AS item_filter"), str(tmp_path)).items()
+    assert [json.loads(item) for item in values_of(items, "item")] == (
+        [["formKey==AE;siteId==1", "pain_score>5"]] * 2 + [["siteId==1", ""]] * 2
+    )
+
+
 def test_an_entity_can_be_listed_straight_from_the_service(spark):
     sites = sync.list_entity(spark, flaky_service(), SITES, "A")
     assert rows_of(sites, "item_no", "study_key", "site_id", "rejection") == [(n, "A", 0, None) for n in range(3)]
@@ -164,11 +178,14 @@ def test_http_requests(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     # The address and the key are made up for the test.
     api = HttpApi("https://edc.invalid/v1/", {"Authorization": "made-up-key"})
-    call = {"study_key": "A/1", "endpoint": "sites", "page_no": 2, "page_size": 100, "filter": {"site_id": 3}}
+    call = {"study_key": "A/1", "endpoint": "sites", "page_no": 2, "page_size": 100}
+    call |= {"item_filter": "siteId==3", "payload_filter": ""}
     message = {"study_key": "A", "body": "[]", "email_notify": "true"}
 
     assert api.get_page(call)[0] == 200
     assert sent[-1].full_url == "https://edc.invalid/v1/studies/A%2F1/sites?page=2&size=100&filter=siteId%3D%3D3"
+    api.get_page(call | {"endpoint": "records", "item_filter": "", "payload_filter": "pain_score>5"})
+    assert sent[-1].full_url.endswith("/records?page=2&size=100&recordDataFilter=pain_score%3E5")
     assert api.post_records(message) == "b-1"
     assert (sent[-1].get_method(), sent[-1].data, sent[-1].get_header("X-email-notify")) == ("POST", b"[]", "true")
     assert api.get_job({"study_key": "denied", "service_batch_id": "b-1"}) == (403, "no")
