@@ -15,7 +15,7 @@ from studyframe import entities
 from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal
 from studyframe.operators.control import FORM_DAY, FORM_ID, IS_PENDING, listed_forms, pending_forms
-from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
+from studyframe.operators.frames import aggregate, derive, derive_once, first_per_key, lookup_join
 from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.sources.listings import LandedPages, Listings, read_listings
@@ -43,8 +43,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.control = KeyedTable(spark, f"{folder}/control", SCHEMAS["forms_control"], ["ord"], ["load_date"])
-        self.staging = KeyedTable(spark, f"{folder}/staging", _STAGING_SCHEMA, FORM_DAY, ["load_date"])
+        by_day = ["load_date"]
+        self.control = KeyedTable(spark, f"{folder}/control", SCHEMAS["forms_control"], [*by_day, "ord"], by_day)
+        self.staging = KeyedTable(
+            spark, f"{folder}/staging", _STAGING_SCHEMA, [*by_day, *FORM_ID], by_day, present="raw_records IS NOT NULL"
+        )
 
     def control_rows(self, day: date) -> DataFrame:
         """The control rows of one load date."""
@@ -69,26 +72,30 @@ class Warehouse:
         return self.control.upsert(rows)
 
     def stage_all(self, pages: DataFrame) -> DataFrame:
-        """Stage the last pull of every form and day in ``pages``, replacing those staged before."""
+        """Stage the last pull of every form and day in ``pages``, replacing those staged before.
+
+        A form whose last pull is incomplete is left without rows for that day.
+        """
         source = LandedPages(_form_pages(pages))
         dated = derive(source.pulls(), load_date="date(started_at)")
-        return self._stage(read_listings(source, materialize(first_per_key(dated, FORM_DAY, "pull_id DESC"), "pulls")))
+        listings = read_listings(source, materialize(first_per_key(dated, FORM_DAY, "pull_id DESC"), "pulls"))
+        return self._stage(listings, listings.pulls()).where(self.staging.present)
 
     def extract_pending(self, pages: DataFrame, day: date) -> DataFrame:
         """Extract the pending forms that were pulled on ``day``. Returns the control rows it changed.
 
         A form whose pull is incomplete is marked ``FAILED`` and does not hold up the others.
         """
-        pending = pending_forms(self.control.read(), day)
+        pending = materialize(pending_forms(self.control.read(), day), "pending-forms")
         if pending.isEmpty():
             return pending
-        source = LandedPages(_form_pages(pages))
-        last_pulls = aggregate(fetched_on(source.pages, day), FORM_ID, pull_id="max(pull_id)")
-        wanted = last_pulls.join(pending.select(*FORM_ID).distinct(), FORM_ID, "left_semi")
-        pulls = derive(source.pulls().join(wanted, [*FORM_ID, "pull_id"]), load_date=literal(day))
-        listings = read_listings(source, materialize(pulls, "pulls"))
-        counts = aggregate(self._stage(listings), FORM_ID, record_count="sum(record_count)")
-        outcomes = listings.pulls().join(counts, FORM_ID, "left").selectExpr(
+        form_pages = _form_pages(pages)
+        wanted = fetched_on(form_pages, day).join(pending, FORM_ID, "left_semi")
+        last_pulls = materialize(aggregate(wanted, FORM_ID, pull_id="max(pull_id)"), "pulls")
+        listings = LandedPages(LandedPages(form_pages).fetch(last_pulls)).read_all()
+        pulls = materialize(derive(listings.pulls(), load_date=literal(day)), "pull-outcomes")
+        counts = aggregate(self._stage(listings, pulls), FORM_ID, record_count="sum(record_count)")
+        outcomes = pulls.join(counts, FORM_ID).selectExpr(
             *FORM_ID,
             "record_count",
             "IF(complete, 'SUCCESS', 'FAILED') AS extraction_status",
@@ -123,9 +130,10 @@ class Warehouse:
         )
         return aggregate(per_form, ["study_key"], **{name: f"sum({name})" for name in per_form.columns[len(FORM_ID) :]})
 
-    def _stage(self, listings: Listings) -> DataFrame:
-        stamps = listings.requested.selectExpr("pull_id", "load_date", "ended_at AS extraction_timestamp")
-        pages = lookup_join(listings.pages(), stamps, ["pull_id"], "inner")
-        live = derive(pages, raw_records=f"filter(items, item -> {_IS_LIVE})")
-        rows = derive(live, record_count="bigint(size(raw_records))")
+    def _stage(self, listings: Listings, pulls: DataFrame) -> DataFrame:
+        """Replace the staged rows of the forms of ``pulls``. An incomplete pull gives one row without records."""
+        stamps = pulls.selectExpr("pull_id", "load_date", "ended_at AS extraction_timestamp", "complete", *FORM_ID)
+        pages = lookup_join(listings.received_pages(), stamps.where("complete").drop(*FORM_ID), ["pull_id"], "inner")
+        live = derive_once(pages, "raw_records", f"filter(items, item -> {_IS_LIVE})")
+        rows = derive(live, record_count="bigint(size(raw_records))").unionByName(stamps.where("NOT complete"), True)
         return self.staging.upsert(rows.sortWithinPartitions("load_date", "form_id", "page_no"))

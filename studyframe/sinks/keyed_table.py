@@ -30,7 +30,7 @@ class KeyedTable:
 
     A folder counts only once Spark has marked it complete, so readers see the table before a write
     or after it, never between. An upsert writes just its own rows. One job at a time may write to
-    a table, and keys must not be null.
+    a table, and keys must not be null. A row that fails the condition ``present`` only removes its key.
     """
 
     spark: SparkSession
@@ -39,6 +39,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     max_layers: int = 16
+    present: str = "TRUE"
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -46,7 +47,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not affect the returned DataFrame."""
-        return self._combined(self._layers())
+        return self._combined(self._layers()).where(self.present)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""

@@ -98,18 +98,29 @@ class Listings:
             items_received="coalesce(items_received, 0)",
         )
 
-    def pages(self) -> DataFrame:
-        """The pages of complete pulls, one copy of each, with their ``items``."""
-        return self.readable.join(self._of_complete_pulls(self._needed), _PAGE_COPY, "left_semi")
+    def received_pages(self) -> DataFrame:
+        """One copy of each needed page that arrived, with its ``items``, also of pulls that are not complete."""
+        return self.readable.join(self._needed, _PAGE_COPY, "left_semi")
+
+    def _numbered(self, placed: DataFrame, name: str) -> DataFrame:
+        return (
+            self.readable.join(placed.select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
+            .selectExpr(*PAGE_COLUMNS, "first_item", "posexplode(items) AS (item_pos, item)")
+            .selectExpr(*PAGE_COLUMNS, "bigint(item_pos) AS item_pos", f"first_item + item_pos AS {name}", "item")
+        )
 
     def items(self) -> DataFrame:
         """The elements of complete pulls; ``item_no`` counts through each pull from 0."""
         placed = with_offset(self._needed, "first_item", weight="item_count", **_PAGE_ORDER)
-        return (
-            self.readable.join(self._of_complete_pulls(placed).select(*_PAGE_COPY, "first_item"), _PAGE_COPY)
-            .selectExpr(*PAGE_COLUMNS, "first_item", "posexplode(items) AS (item_pos, item)")
-            .selectExpr(*PAGE_COLUMNS, "first_item + item_pos AS item_no", "item")
+        return self._numbered(self._of_complete_pulls(placed), "item_no")
+
+    def items_in_order(self) -> DataFrame:
+        """The elements of complete pulls; ``ord`` grows through each pull and from one pull to the next."""
+        slices = [id_slice("pull_id"), f"struct(pull_id, {id_slice('page_no')})"]
+        placed = with_offset(
+            self._needed, "first_item", weight="item_count", keys=[], order=["pull_id", "page_no"], slices=slices
         )
+        return self._numbered(materialize(self._of_complete_pulls(placed), "page-order"), "ord")
 
     def missing_pages(self) -> DataFrame:
         """The runs of pages, ``first_page`` to ``last_page``, that incomplete pulls still need.

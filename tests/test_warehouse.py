@@ -168,3 +168,12 @@ def test_merge_applies_only_new_or_strictly_later_changes(spark, tmp_path):
 
     assert records.merge_change_listings(pages, str(tmp_path / "again")).table.isEmpty()
     assert rows_of(records.read(), "record_id", "record_status", "action") == expected
+
+
+def test_an_incomplete_newer_pull_leaves_no_stale_staging_rows(spark, tmp_path):
+    older = [page("records", {"recordId": number}, form_id=number, pull_id=number) for number in (1, 2)]
+    newer = page("records", {"recordId": 1}, total=2, form_id=1, pull_id=3)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.stage_all(table(spark, "api_pages", *older))
+    warehouse.stage_all(table(spark, "api_pages", older[0], newer))
+    assert values_of(warehouse.staging.read(), "form_id") == [2]
