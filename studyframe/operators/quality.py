@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from studyframe.functions import json_text
-from studyframe.operators.frames import aggregate, derive, lookup_join
+from studyframe.operators.frames import aggregate, derive, derive_once, lookup_join
 from studyframe.operators.payloads import payload_values
 from studyframe.operators.versions import FORM_KEY, SUBJECT_KEY, VARIABLE_KEY, VISIT_KEY, effective_variables
 from studyframe.sources.dictionary_files import latest_rows
@@ -15,6 +15,8 @@ from studyframe.workspace import materialize
 
 COMPLETE = "record_status = 'Record Complete'"
 
+_SALTS = 1024
+
 # What each referring column must find, within the same study.
 _TARGETS = {"subject_key": "subject", "visit_id": "visit", "record_id": "record", "parent_record_id": "record"}
 
@@ -75,6 +77,9 @@ def dangling_links(
     def present(table: DataFrame, column: str) -> DataFrame:
         return table.selectExpr("study_key", f"'{_TARGETS[column]}' AS target", f"string({column}) AS value")
 
+    # The records are ranked once. The links are re-emitted, or the join would be copied into each of their branches.
+    columns = ["record_id", *SUBJECT_KEY, "visit_id", "parent_record_id"]
+    records = materialize(records.select(*columns), "record-links")
     pointing = [
         links(records, "record", "record_id", "subject_key", "visit_id", "parent_record_id"),
         links(visits, "visit", "visit_id", "subject_key"),
@@ -83,7 +88,7 @@ def dangling_links(
     ]
     existing = [present(subjects, "subject_key").distinct(), present(visits, "visit_id"), present(records, "record_id")]
     broken = lookup_join(
-        reduce(DataFrame.union, pointing),
+        derive_once(reduce(DataFrame.union, pointing), "value", "value"),
         reduce(DataFrame.union, existing),
         ["study_key", "target", "value"],
         "left_anti",
@@ -95,7 +100,8 @@ def duplicate_entries(records: DataFrame) -> DataFrame:
     """The records that repeat an earlier one's payload for the same subject, form and visit.
 
     Payloads are compared by a SHA-256 digest of their canonical JSON, and each copy is matched to
-    its group's original only, so neither payloads nor pairs of copies are shuffled.
+    its group's original only, so neither payloads nor pairs of copies are shuffled. Groups are salted,
+    so that a large one is matched by many tasks.
     """
     group = [*SUBJECT_KEY, "form_id", "visit_id", "digest"]
     content = json_text.canonical(json_text.object_or_empty("record_data"))
@@ -107,11 +113,14 @@ def duplicate_entries(records: DataFrame) -> DataFrame:
     entries = materialize(digested.select(*group, "record_id", "date_created"), "payload-digests").where(
         "digest <> unhex(sha2('{}', 256))"
     )
-    repeated = aggregate(
-        entries, group, original_record_id="min(struct(date_created, record_id)).record_id", group_size="count(*)"
+    salted = derive(entries, salt=f"pmod(xxhash64(record_id), {_SALTS})")
+    shares = aggregate(salted, [*group, "salt"], first="min(struct(date_created, record_id))", size="count(*)")
+    over_salts = f"OVER (PARTITION BY {', '.join(group)})"
+    repeated = derive(
+        shares, original_record_id=f"(min(first) {over_salts}).record_id", group_size=f"sum(size) {over_salts}"
     ).where("group_size > 1")
     return (
-        lookup_join(entries, repeated, group, "inner")
+        salted.join(repeated, [*group, "salt"])
         .where("record_id <> original_record_id")
         .select("record_id", *SUBJECT_KEY, "form_id", "original_record_id", "group_size")
     )

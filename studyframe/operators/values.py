@@ -14,6 +14,7 @@ from studyframe.operators.frames import aggregate, derive, first_per_key, lookup
 from studyframe.operators.payloads import payload_values, with_payload
 from studyframe.operators.versions import FORM_KEY, SUBJECT_KEY, VARIABLE_KEY
 from studyframe.sources.dictionary_files import latest_rows
+from studyframe.workspace import materialize
 
 # A sketch of 2**15 buckets has a standard error of 0.6 percent.
 _DISTINCT_SKETCH_BITS = 15
@@ -95,10 +96,11 @@ def changes_from_baseline(records: DataFrame, visits: DataFrame, baseline_interv
     """
     visit_key, series = [*SUBJECT_KEY, "visit_id"], [*SUBJECT_KEY, "form_key", "variable_name"]
     held = visits.where("visit_date IS NOT NULL").select(*visit_key, "interval_name", "visit_date")
-    measurements = (
+    measurements = materialize(
         payload_values(lookup_join(records, held, visit_key, "inner"))
         .where(json_text.is_number("token"))
-        .selectExpr("record_id", *series, "interval_name", "visit_date", "double(token) AS value")
+        .selectExpr("record_id", *series, "interval_name", "visit_date", "double(token) AS value"),
+        "measurements",
     )
     at_baseline = measurements.where(measurements.interval_name == baseline_interval)
     baselines = first_per_key(at_baseline, series, "visit_date DESC, record_id DESC").selectExpr(

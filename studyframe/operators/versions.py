@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from studyframe.operators.frames import derive, first_per_key
+from studyframe.operators.frames import aggregate, first_per_key
 
 SUBJECT_KEY = ["study_key", "subject_key"]
 FORM_KEY = ["study_key", "form_key"]
@@ -17,19 +18,26 @@ BATCH_KEY = ["study_key", "batch_id"]
 def current_records(versions: DataFrame, where: str | None = None) -> DataFrame:
     """The latest version of each record, deleted ones too, optionally only those matching ``where``.
 
-    An older version never stands in for a record whose latest one fails ``where``, so failing
-    versions must still be ranked. They are shuffled without their payload.
+    ``where`` reaches the scan, so only matching payloads are read and shuffled. An older version still
+    never stands in for a record whose latest one fails it: a second scan, of ids and times alone, tells
+    which matches have been superseded.
     """
-    if where is None:
+    if where in (None, "TRUE"):
         return first_per_key(versions, ["record_id"], "date_modified DESC")
-    judged = derive(versions, _wanted=where)
-    slim = derive(judged, record_data="IF(_wanted, record_data, NULL)")
-    return current_records(slim).where("_wanted").drop("_wanted")
+    stamps = versions.selectExpr("record_id AS _id", "date_modified")
+    latest = aggregate(stamps, ["_id"], _latest="max(date_modified)")
+    is_latest = F.expr("record_id = _id AND date_modified >= _latest")
+    return current_records(versions.where(where)).join(latest, is_latest, "left_semi")
 
 
-def live_records(versions: DataFrame, where: str = "TRUE") -> DataFrame:
+def current_records_among(versions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``current_records`` for the ``record_id`` values of ``wanted``. Other records are dropped before the ranking."""
+    return current_records(versions.join(wanted.select("record_id").distinct(), "record_id", "left_semi"))
+
+
+def live_records(versions: DataFrame, where: str | None = None) -> DataFrame:
     """``current_records`` without those whose latest version is deleted."""
-    return current_records(versions, f"deleted IS NOT TRUE AND ({where})")
+    return current_records(versions, where).where("deleted IS NOT TRUE")
 
 
 def registered_subjects(subjects: DataFrame) -> DataFrame:
