@@ -24,10 +24,7 @@ PAGE_COLUMNS = ["page_id", "pull_id", "study_key", "endpoint", "form_id", "page_
 _WELL_FORMED = json_text.is_valid_object("body")
 _ITEMS = json_text.elements(member("envelope", "data"))
 _PAGINATION = members(member("envelope", "pagination"))
-
-
-def _problem(well_formed: str = "envelope IS NOT NULL") -> str:
-    return f"CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN NOT ({well_formed}) THEN 'malformed' END"
+_PROBLEM = "CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN envelope IS NULL THEN 'malformed' END"
 
 
 def _with_envelope(pages: DataFrame) -> DataFrame:
@@ -54,14 +51,14 @@ def envelopes(pages: DataFrame) -> DataFrame:
         "current_page": read_once(member("paging", "currentPage"), coercion.integer),
         "total_pages": read_once(member("paging", "totalPages"), coercion.integer),
         "total_elements": read_once(member("paging", "totalElements"), coercion.integer),
-        "item_count": f"CAST(coalesce(json_array_length({member('envelope', 'data')}), 0) AS BIGINT)",
+        "item_count": f"bigint(coalesce(json_array_length({member('envelope', 'data')}), size({_ITEMS})))",
     }
     return derive(opened, error=members(member("metadata", "error"))).selectExpr(
         "page_id",
         "pull_id",
         "study_key",
         "endpoint",
-        f"coalesce({_problem()}, 'ok') AS outcome",
+        f"coalesce({_PROBLEM}, 'ok') AS outcome",
         *(f"IF(envelope IS NULL, NULL, {sql}) AS {name}" for name, sql in details.items()),
     )
 
@@ -77,11 +74,6 @@ def readable_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The other pages, unchanged, with their ``problem``: ``http_error`` or ``malformed``."""
-    return derive_once(pages, "problem", _problem(_WELL_FORMED)).where("problem IS NOT NULL")
-
-
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element listed on a readable page: ``item_pos`` from 0 and the ``item`` token."""
     opened = _with_envelope(pages.where("http_status = 200"))
@@ -92,7 +84,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 def page_entries(pages: DataFrame) -> DataFrame:
     """``page_items`` plus, in the same pass, a row with ``problem`` and ``body`` per unreadable page."""
     entries = (
-        derive(_with_envelope(pages), problem=_problem(), body=f"IF({_problem()} IS NULL, NULL, body)")
+        derive(_with_envelope(pages), problem=_PROBLEM, body=f"IF({_PROBLEM} IS NULL, NULL, body)")
         .selectExpr("*", f"posexplode(IF(problem IS NULL, {_ITEMS}, array(NULL))) AS (item_pos, item)")
         .select(*PAGE_COLUMNS, "problem", "body", "item_pos", "item")
     )

@@ -23,11 +23,16 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
+def count_revisions(
+    revisions: DataFrame, folder: str, *, state_stores: int | None = None, floods_of_copies: bool = False
+) -> DataFrame:
     """Keep daily counts per site in ``folder/counts`` up to date. Returns that table.
 
     Each revision counts once however late or often it arrives, so ids are remembered without a
     watermark. Only the changed totals are written, as totals, which makes a replay harmless.
+    The ids are spread over ``state_stores`` stores; choose that number for the size that the log will
+    reach, since the first run fixes it. Set ``floods_of_copies`` if one revision can fill much of a
+    micro-batch: rows then pass through Python, which drops copies before the shuffle.
     """
     entries = pick(
         revisions,
@@ -35,8 +40,10 @@ def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
         site_id="coalesce(site_id, 0)",
         day="date(date_created)",
     )
+    if floods_of_copies:
+        entries = entries.mapInArrow(_thin_out_copies, entries.schema)
     totals = aggregate(
-        entries.mapInArrow(_thin_out_copies, entries.schema).dropDuplicates(["record_revision_id"]),
+        entries.dropDuplicates(["record_revision_id"]),
         _SITE_DAY,
         revision_count="count(*)",
         new_count="count_if(record_revision = 1)",
@@ -47,6 +54,6 @@ def count_revisions(revisions: DataFrame, folder: str) -> DataFrame:
     def counts(spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{folder}/counts", totals.schema, _SITE_DAY)
 
-    with large_state(revisions.sparkSession):
+    with large_state(revisions.sparkSession, state_stores):
         catch_up(totals, f"{folder}/checkpoint", lambda batch, _: counts(batch.sparkSession).upsert(batch), "update")
     return counts(revisions.sparkSession).read()

@@ -5,44 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyframe.entities import RECORDS
-from studyframe.functions import coercion
+from studyframe.functions import coercion, json_text
 from studyframe.jobs.ingest import LoadResult
 from studyframe.jobs.merge import CurrentRecords
-from studyframe.operators.frames import derive, pick
-from studyframe.sources.pages import listed_objects, pages_of, unreadable_pages
+from studyframe.operators.frames import pick
+from studyframe.sources.pages import page_entries, pages_of, with_fields
 from studyframe.streaming.runner import catch_up, start
 
 
 def append_raw_history(pages: DataFrame, folder: str) -> LoadResult:
-    """Append every record delivered on new pages to ``folder/history``, laid out by load date.
+    """Append every record delivered on new pages to ``folder/history/route=loaded``, laid out by load date.
 
-    Unreadable pages go to ``folder/unreadable``. Both are file sinks, whose own logs make each
-    page appear exactly once. Returns readers of the two.
+    Unreadable pages go to ``route=quarantined`` beside it. One stream parses each page once, and the log
+    of its file sink makes the page appear exactly once. Returns readers of the two.
     """
-    history = pick(
-        listed_objects(pages, RECORDS),
-        "page_id item_pos pull_id study_key fetched_at",
-        record_id=coercion.integer(coercion.field_token("fields", "record_id")),
+    entries = page_entries(pages_of(pages, RECORDS)).where(f"problem IS NOT NULL OR {json_text.is_object('item')}")
+    rows = pick(
+        with_fields(entries),
+        "page_id item_pos pull_id study_key fetched_at problem body",
+        record_id=json_text.read_once(coercion.field_token("fields", "record_id"), coercion.integer),
         field_count="bigint(size(fields))",
         raw_item="item",
+        route="IF(problem IS NULL, 'loaded', 'quarantined')",
+        load_date="date(fetched_at)",
+    )
+    writer = rows.writeStream.format("parquet").partitionBy("route", "load_date").option("path", f"{folder}/history")
+    start(writer, f"{folder}/checkpoint").awaitTermination()
+    stored = pages.sparkSession.read.schema(rows.schema).parquet(f"{folder}/history")
+    return LoadResult(
+        stored.where("route = 'loaded'").drop("route", "problem", "body"),
+        stored.where("route = 'quarantined'").drop("route", "item_pos", "record_id", "field_count", "raw_item"),
     )
-    outputs = {"history": history, "unreadable": unreadable_pages(pages_of(pages, RECORDS))}
-    dated = {name: derive(rows, load_date="date(fetched_at)") for name, rows in outputs.items()}
-    queries = [
-        start(
-            rows.writeStream.format("parquet").partitionBy("load_date").option("path", f"{folder}/{name}"),
-            f"{folder}/checkpoints/{name}",
-        )
-        for name, rows in dated.items()
-    ]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    spark = pages.sparkSession
-    return LoadResult(*(spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in dated.items()))
 
 
 def update_current_records(versions: DataFrame, folder: str) -> CurrentRecords:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchStep = Callable[[DataFrame, int], object]
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,20 +29,20 @@ def catch_up(stream: DataFrame, checkpoint: str, apply: BatchStep, mode: str = "
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Within the block, streams keep their state on disk, in one store per core.
+def large_state(spark: SparkSession, stores: int | None = None) -> Iterator[None]:
+    """Within the block, streams keep their state on disk rather than on the heap, in ``stores`` stores.
 
-    Spark's defaults are the executors' heap and 200 stores. A session's own choices are left alone.
+    A stream keeps the number of its first run for ever. Without ``stores`` it is the session's own number
+    of shuffle partitions, or else one per core.
     """
-    wanted = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    before = {name: spark.conf.get(name, None) for name in (_PROVIDER, _PARTITIONS)}
+    spark.conf.set(_PROVIDER, before[_PROVIDER] or _ROCKSDB)
+    spark.conf.set(_PARTITIONS, stores or before[_PARTITIONS] or spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

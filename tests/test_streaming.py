@@ -86,13 +86,15 @@ def test_history_is_laid_out_by_day_and_sets_unreadable_pages_aside(arrive, tmp_
     history = records.append_raw_history(pages, str(tmp_path / "out"))
     assert rows_of(history.table, "record_id", "raw_item") == [(0, '{"dateCreated": "soon"}')]
     assert rows_of(history.quarantine, "page_id", "problem", "body") == [(2, "malformed", "{")]
-    assert (tmp_path / "out" / "history" / "load_date=2025-01-01").is_dir()
+    assert (tmp_path / "out" / "history" / "route=loaded" / "load_date=2025-01-01").is_dir()
 
 
 def test_revision_state_is_kept_on_disk_without_changing_the_session(spark, arrive, tmp_path):
     before = spark.conf.getAll
-    for _ in range(2):
-        counts = activity.count_revisions(arrive("record_revisions", {"site_id": None}), str(tmp_path / "out"))
+    for floods in (False, True):
+        revisions = arrive("record_revisions", {"site_id": None})
+        counts = activity.count_revisions(revisions, str(tmp_path / "out"), state_stores=3, floods_of_copies=floods)
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 3
     assert rows_of(counts, "site_id", "revision_count") == [(0, 1)]
     assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
