@@ -12,6 +12,7 @@ from studyframe.operators.wide import spread_found
 from studyframe.session import side_by_side
 from studyframe.sinks.files import write_parquet
 from studyframe.sources.dictionary_files import upload_rows
+from studyframe.workspace import materialize
 
 
 def load_dictionaries(uploads: DataFrame, destination: str) -> LoadResult:
@@ -20,6 +21,7 @@ def load_dictionaries(uploads: DataFrame, destination: str) -> LoadResult:
     The tables are the folders ``destination/tables/table_name=<name>``. Headers differ from upload
     to upload, so a row keeps its cells as a map from header to text.
     """
+    uploads = materialize(uploads, "dictionary-uploads")
     unusable = uploads.where("problem IS NOT NULL").drop("files")
     writes = [
         partial(write_parquet, upload_rows(uploads), f"{destination}/tables", partition_by=["table_name"]),

@@ -11,7 +11,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,10 @@ ship_with_tasks(__name__)
 # The files that make up a dictionary.
 FILE_NAMES = ("BUSINESS_LOGIC.csv", "CHOICES.csv", "FORMS.csv", "QUESTIONS.csv")
 
+# Archives inflate and each cell becomes Python objects, so tasks hand their output back by size.
+_BATCH_BYTES = 2**24
+_CELL_BYTES = 128
+
 _BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -38,15 +42,26 @@ def _archive_files(content: bytes) -> list[tuple[str, bytes]] | None:
         return None
 
 
+def _in_bounded_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The columns of groups of about ``_BATCH_BYTES``, from rows that start with their size."""
+    held, size = [], 0
+    for row_size, *row in rows:
+        held.append(row)
+        size += row_size
+        if size >= _BATCH_BYTES:
+            yield tuple(zip(*held))
+            held, size = [], 0
+    if held:
+        yield tuple(zip(*held))
+
+
 def _unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Archives inflate, so they are handed back a few at a time.
-    step = 64
     for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            archives = batch.slice(start, step)
-            files = [_archive_files(content) for content in archives["content"].to_pylist()]
+        archives = enumerate(_archive_files(content.as_py()) for content in batch["content"])
+        sized = ((sum(len(content) for _, content in files or []), owner, files) for owner, files in archives)
+        for owners, files in _in_bounded_groups(sized):
             unpacked = pa.array(files, pa.map_(pa.string(), pa.binary()))
-            yield archives.drop_columns("content").append_column("files", unpacked)
+            yield batch.drop_columns("content").take(list(owners)).append_column("files", unpacked)
 
 
 def _csv_cells(content: bytes) -> Iterator[list[tuple[str, str | None]]]:
@@ -59,18 +74,18 @@ def _csv_cells(content: bytes) -> Iterator[list[tuple[str, str | None]]]:
 def _split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
-        owners, numbers, cells = [], [], []
-        for owner, content in enumerate(batch["content"]):
-            for number, row in enumerate(_csv_cells(content.as_py()), start=1):
-                owners.append(owner)
-                numbers.append(number)
-                cells.append(row)
-        yield (
-            batch.drop_columns("content")
-            .take(pa.array(owners, pa.int64()))
-            .append_column("row_no", pa.array(numbers, pa.int64()))
-            .append_column("cells", pa.array(cells, pa.map_(pa.string(), pa.string())))
+        rows = (
+            (sum(_CELL_BYTES + len(value or "") for _, value in cells), owner, number, cells)
+            for owner, content in enumerate(batch["content"])
+            for number, cells in enumerate(_csv_cells(content.as_py()), start=1)
         )
+        for owners, numbers, cells in _in_bounded_groups(rows):
+            yield (
+                batch.drop_columns("content")
+                .take(list(owners))
+                .append_column("row_no", pa.array(numbers, pa.int64()))
+                .append_column("cells", pa.array(cells, pa.map_(pa.string(), pa.string())))
+            )
 
 
 def _without_content(files: DataFrame) -> StructType:
@@ -155,12 +170,22 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
     return csv_rows(files.selectExpr("study_key", "upload_id", "file_id", table_name, "content"))
 
 
+def _named_cells(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    cells = (f"coalesce(cells[{literal(header)}], '') AS {name}" for name, header in headers.items())
+    return csv_rows(files.select("study_key", "content")).selectExpr("study_key", "row_no", *cells)
+
+
 def latest_rows(files: DataFrame, file_name: str, **headers: str) -> DataFrame:
     """The rows of each study's last loose ``file_name``, with the given headers as columns.
 
     Missing cells read as empty text. A file that is not UTF-8 has no rows.
     """
     latest = first_per_key(files.where(f"file_name = {literal(file_name)}"), ["study_key"], "file_id DESC")
-    rows = csv_rows(latest.where("is_valid_utf8(string(content))").select("study_key", "content"))
-    cells = (f"coalesce(cells[{literal(header)}], '') AS {name}" for name, header in headers.items())
-    return rows.selectExpr("study_key", "row_no", *cells)
+    return _named_cells(latest.where("is_valid_utf8(string(content))"), headers)
+
+
+def latest_upload_rows(files: DataFrame, file_name: str, **headers: str) -> DataFrame:
+    """Like ``latest_rows``, but from each study's last whole and usable upload, loose or zipped."""
+    usable = loose_uploads(files).union(zipped_uploads(files)).where("problem IS NULL")
+    contents = derive(usable, content=f"files[{literal(file_name)}]").drop("files")
+    return _named_cells(first_per_key(contents, ["study_key"], "upload_id DESC, file_id DESC"), headers)
