@@ -16,24 +16,36 @@ from pyspark.sql import DataFrame
 from studyframe.functions.quoting import identifier, literal
 from studyframe.operators import wide
 from studyframe.operators.filters import matching
-from studyframe.operators.frames import collect_schema_entries
+from studyframe.operators.frames import collect_schema_entries, derive
 from studyframe.operators.payloads import long_table
 from studyframe.operators.wide import EVERYTHING, Selection
 from studyframe.session import side_by_side
 from studyframe.sinks.databases import Database
-from studyframe.workspace import materialize
+from studyframe.sinks.files import write_parquet
+from studyframe.workspace import materialize, scratch_folder
 
 LAYOUTS = ("per_form", "single", "long")
 MAX_COLUMNS = 2000
 
-_SLICE_KEY = ["study_key", "recordId"]
+SLICE_KEY = ["study_key", "recordId"]
 
 
-def _write_all(database: Database, tables: Mapping[str, DataFrame], if_exists: str) -> dict[str, DataFrame]:
-    if not tables:
-        return {}
-    writes = [partial(database.write, rows, name, if_exists) for name, rows in tables.items()]
-    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, writes)))
+class TableExistsError(FileExistsError):
+    """An export that must not touch earlier tables has found some."""
+
+
+def _split(table: str, rows: DataFrame, max_columns: int) -> dict[str, DataFrame]:
+    """``rows`` as ``table``, or if they are too wide as ``<table>_part1`` and so on, each with the key columns."""
+    room = max_columns - len(SLICE_KEY)
+    if room < 1:
+        raise ValueError(f"max_columns must leave room beside the key columns {SLICE_KEY}")
+    if len(rows.columns) <= max_columns:
+        return {table: rows}
+    others = [identifier(name) for name in rows.columns[len(SLICE_KEY) :]]
+    return {
+        f"{table}_part{number}": rows.selectExpr(*SLICE_KEY, *others[start : start + room])
+        for number, start in enumerate(range(0, len(others), room), start=1)
+    }
 
 
 def _retire_leftovers(database: Database, table: str, written: Collection[str]) -> None:
@@ -46,6 +58,24 @@ def _retire_leftovers(database: Database, table: str, written: Collection[str])
         database.retire(leftover)
 
 
+def _write_all(
+    database: Database, tables: Mapping[str, DataFrame], if_exists: str, max_columns: int
+) -> dict[str, dict[str, DataFrame]]:
+    """Write each table or its slices. With ``fail``, nothing is written if any of them exists in either shape."""
+    sliced = {table: _split(table, rows, max_columns) for table, rows in tables.items()}
+    parts = {name: rows for slices in sliced.values() for name, rows in slices.items()}
+    if if_exists == "fail":
+        names = {*tables, *parts, *(f"{table}_part1" for table in tables)}
+        if taken := sorted(filter(database.exists, names)):
+            raise TableExistsError(f"these tables exist already: {', '.join(taken)}")
+    writes = [partial(database.write, rows, name, if_exists) for name, rows in parts.items()]
+    written = dict(zip(parts, side_by_side(next(iter(parts.values())).sparkSession, writes))) if parts else {}
+    if if_exists == "replace":
+        for table, slices in sliced.items():
+            _retire_leftovers(database, table, slices)
+    return {table: {name: written[name] for name in slices} for table, slices in sliced.items()}
+
+
 def export_single_table(
     records: DataFrame,
     variables: DataFrame,
@@ -62,30 +92,17 @@ def export_single_table(
     If it has more than ``max_columns``, it is cut into ``<table>_part1``, ``<table>_part2`` and so
     on. Each slice repeats the study key and record id, so that the slices can be joined again.
     """
-    room = max_columns - len(_SLICE_KEY)
-    if room < 1:
-        raise ValueError(f"max_columns must leave room beside the key columns {_SLICE_KEY}")
     chosen = selection.of_variables(variables)
     columns = wide.dictionary_columns(chosen, labels=labels, names=selection.variable_names)
     cells = wide.study_cells(selection.of_records(records), chosen)
-    if len(wide.RECORD_COLUMNS) + len(columns) <= max_columns:
-        tables = {table: wide.spread(cells, columns)}
-    else:
-        whole = wide.spread(materialize(cells, "wide-cells"), columns)
-        others = [identifier(name) for name in whole.columns[len(_SLICE_KEY) :]]
-        tables = {
-            f"{table}_part{number}": whole.selectExpr(*_SLICE_KEY, *others[start : start + room])
-            for number, start in enumerate(range(0, len(others), room), start=1)
-        }
-    written = _write_all(database, tables, if_exists)
-    if if_exists == "replace":
-        _retire_leftovers(database, table, written)
-    return written
+    if len(wide.RECORD_COLUMNS) + len(columns) > max_columns:
+        cells = materialize(cells, "wide-cells")
+    return _write_all(database, {table: wide.spread(cells, columns)}, if_exists, max_columns)[table]
 
 
 def form_table_name(form_key: str) -> str:
     """A portable table name for a form key. A checksum keeps apart keys that would read alike."""
-    if re.fullmatch(r"[A-Z][A-Z0-9_]*", form_key):
+    if re.fullmatch(r"[A-Z][A-Z0-9_]*", form_key) and not re.search(r"_PART\d+$", form_key):
         return form_key.lower()
     readable = re.sub(r"[^a-z0-9]+", "_", form_key.lower())
     prefix = "" if readable[:1].isalpha() else "form_"
@@ -99,23 +116,28 @@ def export_form_tables(
     selection: Selection = EVERYTHING,
     *,
     if_exists: str = "replace",
-) -> dict[str, DataFrame]:
-    """Write one table per form key, shared by all studies. The result is keyed by form key.
+    labels: bool = False,
+    max_columns: int = MAX_COLUMNS,
+) -> dict[str, dict[str, DataFrame]]:
+    """Write one table per form key, shared by all studies. The result has each form key's tables by name.
 
-    Payloads are parsed once and staged in form order, so that each table's scan can skip the row
-    groups of the other forms. Each table is rebalanced, or a rare form would be many tiny files.
+    A table of more than ``max_columns`` is cut as by ``export_single_table``. Payloads are parsed once and
+    staged in a folder per form, so that each table reads only its own.
     """
     chosen = selection.of_variables(variables)
-    cells = wide.form_cells(selection.of_records(records), chosen)
-    staged = materialize(cells.sortWithinPartitions("form_key"), "form-cells")
+    cells = derive(wide.form_cells(selection.of_records(records), chosen), form_folder="crc32(form_key)")
+    # Without the rebalance a rare form would be many tiny files; it still splits a frequent one.
+    folder = scratch_folder(records.sparkSession, "form-cells")
+    staged = write_parquet(cells.hint("rebalance", "form_folder"), folder, partition_by=["form_folder"])
     in_use = collect_schema_entries(staged.select("form_key").distinct(), "forms")
-    layouts = {form_key: [] for (form_key,) in in_use} | wide.columns_by_form(chosen)
+    layouts = {form_key: [] for (form_key,) in in_use} | wide.columns_by_form(chosen, labels=labels)
 
-    def write(form_key: str) -> DataFrame:
-        rows = staged.where(f"form_key = {literal(form_key)}").drop("form_key").hint("rebalance")
-        return database.write(wide.spread(rows, layouts[form_key]), form_table_name(form_key), if_exists)
+    def form_table(form_key: str) -> DataFrame:
+        rows = staged.where(f"form_folder = crc32({literal(form_key)}) AND form_key = {literal(form_key)}")
+        return wide.spread(rows.drop("form_folder", "form_key"), layouts[form_key])
 
-    return dict(zip(layouts, side_by_side(records.sparkSession, [partial(write, key) for key in layouts])))
+    written = _write_all(database, {form_table_name(key): form_table(key) for key in layouts}, if_exists, max_columns)
+    return dict(zip(layouts, written.values(), strict=True))
 
 
 def export_long_table(
@@ -135,13 +157,19 @@ def export_sql(
     selection: Selection = EVERYTHING,
     *,
     if_exists: str = "replace",
+    labels: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> dict[str, DataFrame]:
-    """Export in one of the ``LAYOUTS``. The result is keyed by table name."""
+    """Export in one of the ``LAYOUTS``. The result is keyed by table name.
+
+    ``labels`` and ``max_columns`` apply to the two wide layouts.
+    """
+    options = {"if_exists": if_exists, "labels": labels, "max_columns": max_columns}
     if layout == "per_form":
-        by_form = export_form_tables(records, variables, database, selection, if_exists=if_exists)
-        return {form_table_name(form_key): rows for form_key, rows in by_form.items()}
+        by_form = export_form_tables(records, variables, database, selection, **options)
+        return {name: rows for tables in by_form.values() for name, rows in tables.items()}
     if layout == "single":
-        return export_single_table(records, variables, database, table, selection, if_exists=if_exists)
+        return export_single_table(records, variables, database, table, selection, **options)
     if layout == "long":
         if if_exists != "replace":
             raise ValueError("the long layout always replaces its table")

@@ -12,14 +12,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from studyframe.functions import json_text, timestamps
 from studyframe.functions.quoting import is_one_of, literals
 from studyframe.functions.variable_types import STORAGE, storage_kind
-from studyframe.operators.filters import matching
+from studyframe.operators.filters import Filter, in_study, matching
 from studyframe.operators.frames import aggregate, collect_schema_entries, derive_once, lookup_join
 from studyframe.operators.versions import FORM_KEY
 
@@ -59,18 +59,22 @@ class Selection:
         if self.visit_id is not None and not str(self.visit_id).strip().removeprefix("-").isdecimal():
             raise ValueError(f"visit_id must be an integer, not {self.visit_id!r}")
 
-    def _narrow(self, table: DataFrame, **lists: Sequence | None) -> DataFrame:
+    def _filter(self, **lists: Sequence | None) -> Filter:
         chosen = {"form_key": self.form_keys, "form_id": self.form_ids, **lists}
-        spec = {column: list(values) for column, values in chosen.items() if values is not None}
-        return matching(table, spec, study_key=self.study_key)
+        return in_study({name: list(values) for name, values in chosen.items() if values is not None}, self.study_key)
+
+    @property
+    def record_filter(self) -> Filter:
+        """The selected records as a filter. Given to ``StudyTables.entity``, it reaches the scan."""
+        return self._filter(visit_id=None if self.visit_id is None else [int(self.visit_id)])
 
     def of_records(self, records: DataFrame) -> DataFrame:
         """The selected records."""
-        return self._narrow(records, visit_id=None if self.visit_id is None else [int(self.visit_id)])
+        return matching(records, self.record_filter)
 
     def of_variables(self, variables: DataFrame) -> DataFrame:
         """The selected variable definitions."""
-        return self._narrow(variables, variable_name=self.variable_names)
+        return matching(variables, self._filter(variable_name=self.variable_names))
 
 
 EVERYTHING = Selection()
@@ -85,6 +89,12 @@ def _without_repeats(columns: Iterable[WideColumn]) -> list[WideColumn]:
     return [column for column in kept.values() if column]
 
 
+def _listed_variables(variables: DataFrame, scope: list[str], labels: bool) -> list[Row]:
+    key, label = [*scope, "variable_name"], "max_by(label, struct(ord, variable_id))" if labels else "''"
+    summary = aggregate(variables, key, first_listed="min(ord)", label=label)
+    return collect_schema_entries(summary.select("first_listed", *key, "label"), "variables")
+
+
 def dictionary_columns(
     variables: DataFrame, *, labels: bool = False, names: Sequence[str] | None = None
 ) -> list[WideColumn]:
@@ -92,25 +102,16 @@ def dictionary_columns(
 
     With ``labels``, a header is the label of the variable's last definition, unless that is empty.
     """
-    listed = {}
-    if names is None or labels:
-        summary = aggregate(
-            variables,
-            ["variable_name"],
-            first_listed="min(ord)",
-            label="max_by(label, struct(ord, variable_id))" if labels else "''",
-        )
-        entries = collect_schema_entries(summary.select("first_listed", "variable_name", "label"), "variables")
-        listed = {entry.variable_name: entry.label for entry in entries}
+    entries = _listed_variables(variables, [], labels) if names is None or labels else []
+    listed = {entry.variable_name: entry.label for entry in entries}
     return _without_repeats(WideColumn(name, listed.get(name) or name) for name in (listed if names is None else names))
 
 
-def columns_by_form(variables: DataFrame) -> dict[str, list[WideColumn]]:
-    """Each form key's variable columns, in order of first listing."""
-    summary = aggregate(variables, ["form_key", "variable_name"], first_listed="min(ord)")
+def columns_by_form(variables: DataFrame, *, labels: bool = False) -> dict[str, list[WideColumn]]:
+    """Each form key's variable columns, in order of first listing, headed as by ``dictionary_columns``."""
     columns = defaultdict(list)
-    for entry in collect_schema_entries(summary.select("first_listed", "form_key", "variable_name"), "variables"):
-        columns[entry.form_key].append(WideColumn(entry.variable_name, entry.variable_name))
+    for entry in _listed_variables(variables, ["form_key"], labels):
+        columns[entry.form_key].append(WideColumn(entry.variable_name, entry.label or entry.variable_name))
     return {form_key: _without_repeats(listed) for form_key, listed in columns.items()}
 
 
@@ -153,7 +154,8 @@ def spread(rows: DataFrame, columns: Sequence[WideColumn]) -> DataFrame:
         return rows.drop("cells")
     layout = StructType([StructField(column.name, column.data_type) for column in columns])
     unused_name = max(layout.names, key=len) + "_"
-    placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout, {"columnNameOfCorruptRecord": unused_name})))
+    options = {"columnNameOfCorruptRecord": unused_name, **json_text.UNLIMITED}
+    placed = F.inline(F.array(F.from_json(F.to_json("cells"), layout, options)))
     return rows.select(*leading, placed).toDF(*leading, *(column.header for column in columns))
 
 

@@ -16,6 +16,9 @@ from studyframe.workspace import absolute, is_written
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# The SQLSTATE codes with which common databases report an unknown table.
+_NO_TABLE_STATES = ("42000", "42704", "42P01", "42S02", "42S03", "42S04", "42X05", "S0002")
+
 
 def save_mode(if_exists: str) -> str:
     """Spark's save mode for ``replace``, ``append`` or ``fail``."""
@@ -72,6 +75,17 @@ class CatalogDatabase:
             self._spark.sql(f"DROP TABLE {self._qualified(table)}")
 
 
+def _means_no_table(failure: AnalysisException | Py4JJavaError) -> bool:
+    if isinstance(failure, AnalysisException):
+        return failure.getSqlState() in _NO_TABLE_STATES
+    cause = failure.java_exception
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _NO_TABLE_STATES:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A database that executors reach at ``url``, over at most ``connections`` connections."""
@@ -86,10 +100,12 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
     def exists(self, table: str) -> bool:
-        """Whether the database can describe ``table``."""
+        """Whether the database has ``table``. Other failures, such as a refused login, are raised."""
         try:
             self._table(table)
-        except (AnalysisException, Py4JJavaError):
+        except (AnalysisException, Py4JJavaError) as failure:
+            if not _means_no_table(failure):
+                raise
             return False
         return True
 
