@@ -10,12 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from studyframe.entities import ENTITIES, entity_named
+from studyframe.entities import ENTITIES, RECORDS, entity_named
 from studyframe.functions.timestamps import within_days
 from studyframe.jobs import file_exports, table_exports
 from studyframe.jobs.extraction import Warehouse
 from studyframe.jobs.ingest import load_entities
 from studyframe.jobs.merge import CurrentRecords
+from studyframe.jobs.publishing import publish_tables
 from studyframe.jobs.submission import Submissions
 from studyframe.operators.catalog import Catalog
 from studyframe.operators.filters import Filter
@@ -31,11 +32,13 @@ from studyframe.streaming.records import append_raw_history, update_current_reco
 from studyframe.streaming.requests import route_requests, watch_jobs
 
 _STREAMS = {
-    "raw-history": lambda tables, to: append_raw_history(tables.page_stream(), to),
-    "current-records": lambda tables, to: update_current_records(tables.stream("form_records"), to),
-    "requests": lambda tables, to: route_requests(tables.stream("write_requests"), _catalog(tables), to),
-    "job-outcomes": lambda tables, to: watch_jobs(tables.stream("job_polls"), to),
-    "activity": lambda tables, to: count_revisions(tables.stream("record_revisions"), to),
+    "raw-history": lambda tables, args: append_raw_history(tables.stream("api_pages"), args.to),
+    "current-records": lambda tables, args: update_current_records(tables.stream("form_records"), args.to),
+    "requests": lambda tables, args: route_requests(tables.stream("write_requests"), _catalog(tables), args.to),
+    "job-outcomes": lambda tables, args: watch_jobs(tables.stream("job_polls"), args.to),
+    "activity": lambda tables, args: count_revisions(
+        tables.stream("record_revisions"), args.to, state_stores=args.state_stores
+    ),
 }
 
 
@@ -69,10 +72,16 @@ def _ingest(tables: StudyTables, args: Namespace) -> None:
     load_entities(tables.pages(), map(entity_named, args.entities), args.to)
 
 
+def _publish(tables: StudyTables, args: Namespace) -> DataFrame:
+    """Turn landed pages into a data folder of current study tables, and list the incomplete pulls."""
+    return publish_tables(tables.pages(), args.to, strict_integers=args.strict_integers).incomplete_pulls
+
+
 def _export(tables: StudyTables, args: Namespace) -> None:
     """Export the current records as files."""
     layout, file_format = args.kind.split("-")
-    records, selection = tables.records(), _selection(args)
+    selection = _selection(args)
+    records = tables.entity(RECORDS, selection.record_filter)
     if layout == "wide":
         file_exports.export_wide(
             records, tables.variables(), args.to, file_format, selection, labels=args.labels, typed=args.typed
@@ -80,9 +89,9 @@ def _export(tables: StudyTables, args: Namespace) -> None:
     elif args.variables or args.labels or args.typed:
         raise SystemExit("--variables, --labels and --typed apply to wide exports only")
     elif layout == "flat":
-        file_exports.export_flat_csv(selection.of_records(records), args.to)
+        file_exports.export_flat_csv(records, args.to)
     else:
-        file_exports.export_raw_records(selection.of_records(records), args.to, file_format)
+        file_exports.export_raw_records(records, args.to, file_format)
 
 
 def _export_sql(tables: StudyTables, args: Namespace) -> None:
@@ -90,13 +99,15 @@ def _export_sql(tables: StudyTables, args: Namespace) -> None:
     over_jdbc = args.to.startswith("jdbc:")
     database = JdbcDatabase(tables.spark, args.to) if over_jdbc else CatalogDatabase(tables.spark, args.schema, args.to)
     table_exports.export_sql(
-        tables.records(),
+        tables.entity(RECORDS, _selection(args).record_filter),
         tables.variables(),
         database,
         args.layout,
         args.table,
         _selection(args),
         if_exists=args.if_exists,
+        labels=args.labels,
+        max_columns=args.max_columns,
     )
 
 
@@ -130,7 +141,7 @@ def _submit(tables: StudyTables, args: Namespace) -> DataFrame:
 
 def _stream(tables: StudyTables, args: Namespace) -> None:
     """Let a streaming job catch up with the files that have arrived."""
-    _STREAMS[args.job](tables, args.to)
+    _STREAMS[args.job](tables, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,16 +162,19 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run).add_argument("plan", choices=all_plans(), metavar="PLAN")
     ingest = command("ingest", _ingest, per_study=True)
     ingest.add_argument("--entities", nargs="+", choices=entity_names, default=entity_names)
+    publish = command("publish", _publish, per_study=True)
+    publish.add_argument("--strict-integers", action="store_true", help="fail on an integer that does not parse")
     files = command("export", _export, per_study=True)
     files.add_argument("kind", choices=["wide-parquet", "wide-csv", "wide-json", "flat-csv", "raw-csv", "raw-json"])
-    files.add_argument("--labels", action="store_true", help="head columns with labels instead of names")
     files.add_argument("--typed", action="store_true", help="give columns their dictionary types")
     sql = command("export-sql", _export_sql, per_study=True)
     sql.add_argument("layout", choices=table_exports.LAYOUTS)
     sql.add_argument("--schema", default="studyframe", help="name of the catalog database")
     sql.add_argument("--table", default="records")
     sql.add_argument("--if-exists", choices=["replace", "append", "fail"], default="replace")
+    sql.add_argument("--max-columns", type=int, default=table_exports.MAX_COLUMNS, help="split wider tables")
     for export in (files, sql):
+        export.add_argument("--labels", action="store_true", help="head columns with labels instead of names")
         export.add_argument("--forms", nargs="+", metavar="FORM_KEY")
         export.add_argument("--variables", nargs="+", metavar="NAME")
         export.add_argument("--visit", type=int, metavar="VISIT_ID")
@@ -170,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily).add_argument("--date", type=date.fromisoformat, required=True)
     command("merge", _merge).add_argument("--since", type=date.fromisoformat, help="skip pages landed before this day")
     command("submit", _submit)
-    command("stream", _stream).add_argument("job", choices=_STREAMS)
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--state-stores", type=int, help="number of state stores of the activity stream")
     return parser
 
 

@@ -46,13 +46,22 @@ def ddl(fields: Fields) -> str:
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of thing that the service lists page by page."""
+    """One kind of thing that the service lists page by page.
+
+    ``key_field`` is what people ask for it by, where that is not its id.
+    """
 
     name: str
     endpoint: str
     id_field: str
     fields: Fields
     page_size: int = 100
+    key_field: str | None = None
+
+    @property
+    def version_field(self) -> str:
+        """The timestamp that orders the versions of one thing. What is never changed has only its creation."""
+        return "date_modified" if "date_modified" in self.fields else "date_created"
 
 
 _STAMPS = {"date_created": TIME, "date_modified": TIME}
@@ -64,6 +73,7 @@ STUDIES = Entity(
     name="studies",
     endpoint="studies",
     id_field="study_id",
+    key_field="study_key",
     fields={
         "study_id": INTEGER,
         "study_key": TEXT,
@@ -92,6 +102,7 @@ SUBJECTS = Entity(
     name="subjects",
     endpoint="subjects",
     id_field="subject_id",
+    key_field="subject_key",
     fields={
         **_SUBJECT,
         "study_key": TEXT,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from studyframe.entities import entity_named
 from studyframe.functions import json_text
-from studyframe.operators.filters import Filter, matching
+from studyframe.operators.filters import Filter
 from studyframe.operators.frames import derive
 from studyframe.operators.payloads import with_flat_cells
 from studyframe.operators.serialize import in_service_style, with_iso_timestamps
@@ -20,6 +20,7 @@ from studyframe.workspace import materialize
 
 WIDE_FORMATS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
 RAW_FORMATS = ("json", "csv")
+PAYLOAD_PREFIX = "record_data."
 
 
 def export_wide(
@@ -44,10 +45,19 @@ def export_wide(
 
 
 def export_flat_csv(records: DataFrame, destination: str) -> DataFrame:
-    """Write CSV with all record fields and a column for every payload path found in any record."""
+    """Write CSV with all record fields and a column for every payload path found in any record.
+
+    A path that is spelled like a record field gets ``PAYLOAD_PREFIX`` before its header in the files.
+    """
     fields = derive(with_iso_timestamps(records), keywords="to_json(keywords, map('ignoreNullFields', 'false'))")
     flat = materialize(with_flat_cells(fields), "flat-records")
-    return write_csv(spread_found(flat, "payload paths"), destination)
+    table = spread_found(flat, "payload paths")
+    headers, taken = table.columns, set(table.columns)
+    for at in range(len(flat.columns) - 1, len(headers)):
+        if headers[at] in flat.columns[:-1]:
+            while headers[at] in taken:
+                headers[at] = PAYLOAD_PREFIX + headers[at]
+    return write_csv(table.toDF(*headers), destination).toDF(*table.columns)
 
 
 def export_raw_records(records: DataFrame, destination: str, file_format: str) -> DataFrame:
@@ -68,11 +78,11 @@ def export_raw_records(records: DataFrame, destination: str, file_format: str) -
     others = ", ".join(name for name in rows.columns if name != "recordData")
     line = json_text.with_member(f"to_json(struct({others}), {keep_nulls})", "recordData", "recordData")
     write_lines(rows.selectExpr(f"{line} AS value"), destination)
-    return records.sparkSession.read.schema(rows.schema).json(destination)
+    return records.sparkSession.read.schema(rows.schema).options(**json_text.UNLIMITED).json(destination)
 
 
 def export_snapshot(
     tables: StudyTables, destination: str, entity: str = "records", spec: Filter | None = None
 ) -> DataFrame:
     """Publish the current rows of any entity that pass the filter, as JSON lines."""
-    return write_json(with_iso_timestamps(matching(tables.entity(entity_named(entity)), spec)), destination)
+    return write_json(with_iso_timestamps(tables.entity(entity_named(entity), spec)), destination)

@@ -37,7 +37,8 @@ class LoadResult:
     quarantine: DataFrame
 
 
-def _refuse_any(rejected: DataFrame) -> None:
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise ``RejectedItemError`` with an example if ``rejected`` has any row."""
     example = rejected.select("page_id", "item_pos", "reason", "field").first()
     if example:
         raise RejectedItemError(f"cannot load {example.asDict()}")
@@ -50,16 +51,19 @@ def load_entity(
     *,
     include_inactive_users: bool = False,
     require_id: bool = False,
+    integer_default: int = 0,
     strict: bool = False,
 ) -> LoadResult:
     """Load every delivery of ``entity`` from landed pages, replacing an earlier load.
 
     The pages are parsed in one pass without a shuffle. Its rows are routed to the folders
     ``route=loaded`` and ``route=quarantined`` of ``destination``, which are committed together.
-    With ``require_id``, items without a usable id are rejected too. With ``strict``, anything that
-    would be quarantined raises before the earlier load is touched.
+    With ``require_id``, items without a usable id are rejected too. Integers that are empty or do not
+    parse are ``integer_default``. With ``strict``, one that does not parse raises before the earlier
+    load is touched, and so does anything that would be quarantined.
     """
-    typed = normalize(page_entries(pages_of(pages, entity)), entity.fields)
+    entries = page_entries(pages_of(pages, entity))
+    typed = normalize(entries, entity.fields, integer_default=integer_default, strict_integers=strict)
     rows = derive(
         reject_without_id(typed, entity.id_field) if require_id else typed,
         rejection=_QUARANTINE_NOTE,
@@ -74,7 +78,7 @@ def load_entity(
         return routed.where("route = 'quarantined'").selectExpr(*ORIGIN, "study_key", "rejection.*")
 
     if strict:
-        _refuse_any(quarantined(rows))
+        refuse_any(quarantined(rows))
     written = write_parquet(rows, destination, partition_by=["route"])
     return LoadResult(written.where("route = 'loaded'").drop("rejection", "route"), quarantined(written))
 
@@ -96,5 +100,5 @@ def quarantine_rejects(pages: DataFrame, destination: str, *, strict: bool = Fal
         .selectExpr("page_id", "item_pos", "study_key", "endpoint", "rejection.*", "item AS raw_text")
     )
     if strict:
-        _refuse_any(rejected)
+        refuse_any(rejected)
     return write_parquet(rejected, destination)

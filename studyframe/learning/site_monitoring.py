@@ -24,12 +24,12 @@ _TEST = ["indicator", "measure"]
 _MIN_DEGREES_OF_FREEDOM = 3
 
 
-def _observations(records: DataFrame, visits: DataFrame, queries: DataFrame) -> DataFrame:
+def _observations(records: DataFrame) -> DataFrame:
     """Per record: its numbers, whether it has a gap, its entry lag and whether it was queried."""
     placed = records.where("site_id IS NOT NULL AND subject_key IS NOT NULL")
     has_gap = f"exists(map_values(payload), token -> token = 'null' OR {json_text.is_blank('token')})"
     numbers = f"map_filter(payload, (name, token) -> {json_text.is_number('token')})"
-    return with_payload(with_entry_lag(with_label(placed, queries), visits)).selectExpr(
+    return with_payload(placed).selectExpr(
         *_SUBJECT,
         "form_key",
         f"CAST({numbers} AS MAP<STRING, DOUBLE>) AS numbers",
@@ -76,7 +76,17 @@ def site_tests(records: DataFrame, visits: DataFrame, queries: DataFrame) -> Dat
 
     ``z`` is null where the study has no other site or too few subjects to know what is normal.
     """
-    observations = materialize(_observations(records, visits, queries), "site-observations")
+    return _tests(with_entry_lag(with_label(records, queries), visits))
+
+
+def delivered_site_tests(records: DataFrame) -> DataFrame:
+    """``site_tests`` for records that carry their own ``visit_date`` and come without data queries."""
+    lag = "timestampdiff(MINUTE, visit_date, date_created)"
+    return _tests(derive(records, lag_minutes=lag, was_queried="boolean(NULL)"))
+
+
+def _tests(records: DataFrame) -> DataFrame:
+    observations = materialize(_observations(records), "site-observations")
     figures = _value_figures(observations).unionByName(_conduct_figures(observations)).where("figure IS NOT NULL")
     sites = aggregate(
         figures, [*SITE_KEY, *_TEST], subjects="count(*)", site_mean="avg(figure)", scatter="var_pop(figure) * count(*)"

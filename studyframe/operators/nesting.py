@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
 from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.operators.versions import SUBJECT_KEY, registered_subjects
-from studyframe.workspace import materialize
-
-BUNDLE_PART_SIZE = 5_000
-TREE_PART_SIZE = 500
 
 _FORM_ID = ["study_key", "form_id"]
 
@@ -29,13 +25,13 @@ def subject_bundles(
     visits: DataFrame,
     records: DataFrame,
     queries: DataFrame,
-    part_size: int = BUNDLE_PART_SIZE,
+    part_size: int | None = None,
 ) -> DataFrame:
     """One row per subject key found in any table: ``details``, ``visits``, ``records``, ``queries``.
 
-    Lists are sorted by id and never null; an unregistered subject has null details. A casebook of
-    more than ``part_size`` entries would not fit a row, so it is spread over ``part_count`` rows,
-    of which part 0 carries the details. Nothing is left out.
+    Lists are sorted by id and never null; an unregistered subject has null details. Where casebooks are
+    too large for one row, ``part_size`` asks for rows of at most that many entries instead, numbered by
+    ``part``: first the details, then the visits, the records and the queries, each in id order.
     """
     sources = {
         "details": (registered_subjects(subjects), "subject_id"),
@@ -46,21 +42,19 @@ def subject_bundles(
     entries = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (
-            table.selectExpr(*SUBJECT_KEY, f"{id_column} AS entry_id", f"{_id_first(table, id_column)} AS {name}")
-            for name, (table, id_column) in sources.items()
+            table.selectExpr(
+                *SUBJECT_KEY, f"{kind} AS kind", f"{id_column} AS entry_id", f"{_id_first(table, id_column)} AS {name}"
+            )
+            for kind, (name, (table, id_column)) in enumerate(sources.items())
         ),
     ).where("subject_key IS NOT NULL")
-    sizes = aggregate(entries, SUBJECT_KEY, part_count=f"ceil(count(*) / {part_size:d})")
-    # Storing the few oversized subjects tells Spark how few they are, which spares the entries a shuffle.
-    oversized = materialize(sizes.where("part_count > 1"), "oversized-subjects")
-    placed = derive(
-        lookup_join(entries, oversized, SUBJECT_KEY),
-        part="IF(part_count IS NULL OR details IS NOT NULL, 0, pmod(xxhash64(entry_id), part_count))",
-        part_count="coalesce(part_count, 1)",
-    )
+    if part_size is not None:
+        slices = ["kind", id_slice("entry_id")]
+        placed = with_offset(entries, "place", keys=SUBJECT_KEY, order=["kind", "entry_id"], slices=slices)
+        entries = derive(placed, part=f"place DIV {part_size:d}")
     return aggregate(
-        placed,
-        [*SUBJECT_KEY, "part", "part_count"],
+        entries,
+        SUBJECT_KEY if part_size is None else [*SUBJECT_KEY, "part"],
         details="first(details, TRUE)",
         visits="sort_array(collect_list(visit))",
         records="sort_array(collect_list(record))",
@@ -74,13 +68,13 @@ def _nest(rows: DataFrame, parent: Sequence[str], order: Sequence[str], name: st
 
 
 def study_trees(
-    intervals: DataFrame, control: DataFrame, variables: DataFrame, part_size: int = TREE_PART_SIZE
+    intervals: DataFrame, control: DataFrame, variables: DataFrame, part_size: int | None = None
 ) -> DataFrame:
     """One row per study: its ``intervals``, their ``forms`` and those forms' ``variables``, in order.
 
     A form is known by its last control row; an interval's entries for unknown forms are dropped.
-    Each interval has its ``position`` in the study, from 0. A study of more than ``part_size``
-    intervals continues in further rows, numbered by ``part``.
+    Each interval has its ``position`` in the study, from 0. ``part_size`` asks for rows of at most
+    that many intervals instead, numbered by ``part``.
     """
     forms = first_per_key(control, _FORM_ID, "ord DESC").select(
         *_FORM_ID, "form_key", "form_name", "form_type", "revision", "disabled"
@@ -95,6 +89,7 @@ def study_trees(
     nested = derive(
         placed.join(_nest(entries, ["interval_id"], ["listed_at"], "forms"), "interval_id", "left"),
         forms="coalesce(forms, array())",
-        part=f"position DIV {part_size:d}",
     )
-    return _nest(nested, ["study_key", "part"], ["position"], "intervals")
+    if part_size is None:
+        return _nest(nested, ["study_key"], ["position"], "intervals")
+    return _nest(derive(nested, part=f"position DIV {part_size:d}"), ["study_key", "part"], ["position"], "intervals")

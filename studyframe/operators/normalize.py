@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from studyframe.entities import Entity, Fields, Kind
+from studyframe.entities import STUDIES, Entity, Fields, Kind
 from studyframe.functions import coercion, json_text
 from studyframe.functions.json_text import read_once
 from studyframe.functions.naming import camel_case
@@ -30,10 +30,11 @@ TIMESTAMP_FIELDS: Fields = {
     "roles": {"date_created": Kind.TIME, "date_modified": Kind.TIME},
 }
 
-_READERS = {
+Readers = dict[Kind, Callable[[str], str]]
+
+_READERS: Readers = {
     Kind.TEXT: coercion.text,
     Kind.OPTIONAL_TEXT: coercion.optional_text,
-    Kind.INTEGER: coercion.integer,
     Kind.FLAG: coercion.flag,
     Kind.TIME: partial(coercion.timestamp, if_absent="fetched_at"),
     Kind.OPTIONAL_TIME: coercion.optional_timestamp,
@@ -41,64 +42,88 @@ _READERS = {
 }
 
 
-def _typed_object(members: str, fields: Fields) -> str:
+def _typed_object(members: str, fields: Fields, readers: Readers) -> str:
     def typed(name: str, kind: Kind | Fields) -> str:
-        reader = _READERS[kind] if isinstance(kind, Kind) else partial(_typed_list, fields=kind)
+        reader = readers[kind] if isinstance(kind, Kind) else partial(_typed_list, fields=kind, readers=readers)
         return f"{literal(name)}, {read_once(coercion.field_token(members, name), reader)}"
 
     return f"named_struct({', '.join(typed(name, kind) for name, kind in fields.items())})"
 
 
-def _typed_list(token: str, fields: Fields) -> str:
+def _typed_list(token: str, fields: Fields, readers: Readers) -> str:
     opened = f"transform({coercion.list_tokens(token)}, _element -> {json_text.members('_element')})"
-    return f"transform({opened}, _members -> {_typed_object('_members', fields)})"
+    return f"transform({opened}, _members -> {_typed_object('_members', fields, readers)})"
 
 
-def _timestamp_failures(fields: Fields) -> Iterator[tuple[str, str]]:
-    """Per timestamp field: its name as the service spells it, and the test that it is unreadable."""
+def _failures(fields: Fields, *kinds: Kind) -> Iterator[tuple[str, str]]:
+    """Per field of these kinds: its name as the service spells it, and the test that it is unreadable."""
     for name, kind in fields.items():
-        if kind is Kind.TIME:
-            yield camel_case(name), f"typed.{name} IS NULL"
-        elif kind is Kind.OPTIONAL_TIME:
+        if not isinstance(kind, Kind):
+            for inner in (inner for inner in kind if kind[inner] in kinds):
+                yield camel_case(f"{name}.{inner}"), f"exists(typed.{name}, _row -> _row.{identifier(inner)} IS NULL)"
+        elif kind is Kind.OPTIONAL_TIME and kind in kinds:
             is_empty = read_once(coercion.field_token("fields", name), coercion.is_empty_timestamp)
             yield camel_case(name), f"typed.{name} IS NULL AND NOT {is_empty}"
-        elif not isinstance(kind, Kind):
-            for inner in (inner for inner in kind if kind[inner] is Kind.TIME):
-                yield camel_case(f"{name}.{inner}"), f"exists(typed.{name}, _row -> _row.{identifier(inner)} IS NULL)"
+        elif kind in kinds:
+            yield camel_case(name), f"typed.{name} IS NULL"
 
 
 def _rejection(reason: str, field: str | None = None) -> str:
     return f"named_struct('reason', '{reason}', 'field', string({literal(field)}))"
 
 
-def normalize(items: DataFrame, fields: Fields) -> DataFrame:
+def normalize(
+    items: DataFrame, fields: Fields, *, integer_default: int = 0, strict_integers: bool = False
+) -> DataFrame:
     """Add a typed column per declared field of the ``item`` token; undeclared keys are dropped.
 
     ``items`` supplies ``study_key``, which overrides the item's own, and ``fetched_at``, which
     stands in for absent timestamps. An item that is no object or has an unreadable timestamp gets
     a ``rejection`` with the ``reason`` and the ``field``; for all others that column is null.
+    An integer that is empty or does not parse is ``integer_default``; ``strict_integers`` rejects the latter.
     """
     own = {name: kind for name, kind in fields.items() if name != "study_key"}
-    failures = [
-        f"WHEN {json_text.is_object('item')} IS NOT TRUE THEN {_rejection('not_object')}",
-        *(f"WHEN {failed} THEN {_rejection('bad_timestamp', label)}" for label, failed in _timestamp_failures(own)),
+    checked = {"bad_integer": [Kind.INTEGER] * strict_integers, "bad_timestamp": [Kind.TIME, Kind.OPTIONAL_TIME]}
+    failures = [f"WHEN {json_text.is_object('item')} IS NOT TRUE THEN {_rejection('not_object')}"] + [
+        f"WHEN {failed} THEN {_rejection(reason, label)}"
+        for reason, kinds in checked.items()
+        for label, failed in _failures(own, *kinds)
     ]
-    typed = derive_once(with_fields(items), "typed", _typed_object("fields", own))
+    readers = _READERS | {Kind.INTEGER: partial(coercion.integer, default=integer_default, strict=strict_integers)}
+    typed = derive_once(with_fields(items), "typed", _typed_object("fields", own, readers))
     context = [name for name in items.columns if name not in own]
     return typed.selectExpr(*context, "fields", "typed.*", f"CASE {' '.join(failures)} END AS rejection")
 
 
-def reject_without_id(rows: DataFrame, id_field: str) -> DataFrame:
-    """Also reject the normalized rows whose id is only a default, or was made from a boolean."""
-    unusable = f"string({id_field}) IN ('', '0') OR {json_text.is_boolean(coercion.field_token('fields', id_field))}"
+def reject_without_id(rows: DataFrame, id_field: str, *, accept_true: bool = False) -> DataFrame:
+    """Also reject the normalized rows whose id is 0 or only a default, and those that made it from ``true``."""
+    token = coercion.field_token("fields", id_field)
+    is_text = dict(rows.dtypes)[id_field] == "string"
+    unusable = f"{id_field} IN ('', '0', 'False')" if is_text else f"{read_once(token, coercion.integer)} = 0"
+    if not accept_true:
+        unusable += f" OR {token} = 'true'"
     bad_id = _rejection("bad_id", camel_case(id_field))
     return derive(rows, rejection=f"coalesce(rejection, IF({unusable}, {bad_id}, NULL))")
 
 
+def _loadable(pages: DataFrame, entity: Entity) -> DataFrame:
+    return normalize(page_items(pages_of(pages, entity)), entity.fields).where("rejection IS NULL")
+
+
 def last_delivered(pages: DataFrame, entity: Entity) -> DataFrame:
     """The typed rows of ``entity`` on landed pages: the last loadable delivery of each id."""
-    rows = normalize(page_items(pages_of(pages, entity)), entity.fields).where("rejection IS NULL")
-    return first_per_key(rows, ["study_key", entity.id_field], "page_id DESC, item_pos DESC").select(*entity.fields)
+    latest = first_per_key(_loadable(pages, entity), ["study_key", entity.id_field], "page_id DESC, item_pos DESC")
+    return latest.select(*entity.fields)
+
+
+def first_listed_studies(pages: DataFrame) -> DataFrame:
+    """The first loadable delivery of each study, under the key that the item itself gives.
+
+    A service-wide listing names many studies, so the key of the page says nothing here.
+    """
+    own_key = read_once(coercion.field_token("fields", "study_key"), json_text.string)
+    studies = derive(_loadable(pages, STUDIES), study_key=own_key).where("study_key IS NOT NULL")
+    return first_per_key(studies, ["study_key"], "page_id, item_pos").select(*STUDIES.fields)
 
 
 def with_full_name(users: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from studyframe import entities
 from studyframe.functions import coercion, json_text
 from studyframe.operators.filters import Filter, matching, predicate
 from studyframe.operators.frames import aggregate, derive, lookup_join
-from studyframe.operators.versions import SUBJECT_KEY, VISIT_KEY, current_records
+from studyframe.operators.versions import SUBJECT_KEY, VISIT_KEY, current_records, registered_subjects
 from studyframe.sources.pages import listed_objects
 
 STARTING_POINTS = ("form_key", "site_name", "subject_key", "interval_name")
@@ -21,6 +21,17 @@ class NotFoundError(LookupError):
     """A single thing was asked for and there is none."""
 
 
+def in_cohort(records: DataFrame, subjects: DataFrame | None, visits: DataFrame | None) -> DataFrame:
+    """The records of these ``subjects`` at those of these ``visits`` that are theirs. None skips a test."""
+    if subjects is not None:
+        members = subjects.select(*SUBJECT_KEY).distinct()
+        records = lookup_join(records, members, SUBJECT_KEY, "left_semi")
+        visits = None if visits is None else lookup_join(visits, members, SUBJECT_KEY, "left_semi")
+    if visits is not None:
+        records = lookup_join(records, visits.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
+    return records
+
+
 def cohort_records(
     record_versions: DataFrame,
     subjects: DataFrame,
@@ -35,24 +46,31 @@ def cohort_records(
     A missing or empty filter skips its test. Visits match only if their own subject does, but a
     record's subject and visit are tested separately.
     """
-    records = current_records(record_versions, predicate(record_versions, record_filter))
-    if subject_filter:
-        members = matching(subjects, subject_filter).select(*SUBJECT_KEY).distinct()
-        records = lookup_join(records, members, SUBJECT_KEY, "left_semi")
-        visits = lookup_join(visits, members, SUBJECT_KEY, "left_semi")
-    if visit_filter:
-        attended = matching(visits, visit_filter).select(*VISIT_KEY).distinct()
-        records = lookup_join(records, attended, VISIT_KEY, "left_semi")
-    return records
+    return in_cohort(
+        current_records(record_versions, predicate(record_versions, record_filter)),
+        matching(subjects, subject_filter) if subject_filter else None,
+        matching(visits, visit_filter) if visit_filter else None,
+    )
 
 
-def look_up(wanted: DataFrame, table: DataFrame) -> DataFrame:
-    """Per distinct row of ``wanted``: whether it is ``found`` in ``table``, and that table's columns.
+def look_up(wanted: DataFrame, table: DataFrame, flag: str = "found") -> DataFrame:
+    """Per distinct row of ``wanted``: whether it is in ``table``, as the column ``flag``, and that table's columns.
 
     ``table`` must have at most one row for each value of the wanted columns.
     """
-    matched = wanted.distinct().join(derive(table, found="TRUE"), wanted.columns, "left")
-    return derive(matched, found="found IS NOT NULL")
+    matched = wanted.distinct().join(derive(table, **{flag: "TRUE"}), wanted.columns, "left")
+    return derive(matched, **{flag: f"{flag} IS NOT NULL"})
+
+
+def look_up_subjects(wanted: DataFrame, subjects: DataFrame, studies: DataFrame) -> DataFrame:
+    """Per distinct study key and subject key of ``wanted``: the subject's first registration and its study.
+
+    Keys are text and match exactly. ``subject_found`` and ``study_found`` are independent of each other.
+    """
+    keys = wanted.where("subject_key <> ''").select(*SUBJECT_KEY)
+    found = look_up(keys, registered_subjects(subjects), "subject_found")
+    described = studies.selectExpr("study_key", "study_id", "study_name", "TRUE AS study_found")
+    return derive(lookup_join(found, described, ["study_key"]), study_found="study_found IS NOT NULL")
 
 
 def get_one(table: DataFrame, spec: Filter, order: Sequence[str] = ()) -> Row:
@@ -65,8 +83,13 @@ def get_one(table: DataFrame, spec: Filter, order: Sequence[str] = ()) -> Row:
 
 
 def get_by_id(table: DataFrame, entity: entities.Entity, study_key: str, wanted: int | str) -> Row:
-    """The row of an entity's table with this id in this study; raises ``NotFoundError`` if there is none."""
-    return get_one(table, {"study_key": study_key, entity.id_field: wanted})
+    """The first listed row of an entity's table with this id in this study; raises ``NotFoundError`` if none.
+
+    Subjects and studies are asked for by their key, which is text and never read as a number.
+    """
+    spec = {entity.key_field: str(wanted)} if entity.key_field else {entity.id_field: wanted}
+    order = [name for name in ("ord", "page_id", "item_pos", "item_no", entity.id_field) if name in table.columns]
+    return get_one(table, {"study_key": study_key} | spec, order)
 
 
 def preview(records: DataFrame, rows_per_study: int = 5) -> DataFrame:

@@ -7,18 +7,19 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from studyframe.entities import RECORDS, SUBJECTS, VISITS, Entity
 from studyframe.functions import json_text
 from studyframe.functions.naming import snake_case
 from studyframe.functions.quoting import literal
-from studyframe.jobs import file_exports, table_exports
+from studyframe.jobs import file_exports, publishing, table_exports
 from studyframe.operators.frames import derive, pick
 from studyframe.operators.wide import RECORD_COLUMNS, Selection, column_census, filled_cells
 from studyframe.session import side_by_side
 from studyframe.sinks.databases import CatalogDatabase
 from studyframe.sources.tables import StudyTables
-from studyframe.workspace import scratch_folder
+from studyframe.workspace import no_rows, scratch_folder
 
 SAFETY_MEASUREMENTS = Selection(
     form_keys=["VITALS", "LAB"],
@@ -26,6 +27,7 @@ SAFETY_MEASUREMENTS = Selection(
 )
 RECENT_LIVE_ROWS = {"deleted": [False, None], "date_modified": (">=", datetime(2024, 7, 1))}
 NARROW_SINK_COLUMNS = 64
+COHORT_SINK_COLUMNS = 20
 
 _PLAIN_NAMES = {header: snake_case(header) for header in RECORD_COLUMNS}
 
@@ -64,7 +66,7 @@ def export_wide_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide table as JSON lines; report each line's record fields and cell counts."""
-    lines = derive(_export_wide(spark, data_dir, "json"), fields="from_json(value, 'map<string,string>')")
+    lines = derive(_export_wide(spark, data_dir, "json"), fields=json_text.parsed("value", "map<string,string>"))
     record_fields = (
         f"{'bigint' if header.endswith('Id') else 'string'}(fields['{header}']) AS {name}"
         for header, name in _PLAIN_NAMES.items()
@@ -79,8 +81,9 @@ def export_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the main vital signs and lab values to one SQL table."""
     tables = StudyTables(spark, data_dir)
+    records = tables.entity(RECORDS, SAFETY_MEASUREMENTS.record_filter)
     written = table_exports.export_sql(
-        tables.records(), tables.variables(), _new_database(spark), "single", "measurements", SAFETY_MEASUREMENTS
+        records, tables.variables(), _new_database(spark), "single", "measurements", SAFETY_MEASUREMENTS
     )
     return written["measurements"].withColumnsRenamed(_PLAIN_NAMES)
 
@@ -98,20 +101,43 @@ def export_split_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def _form_cells(spark: SparkSession, written: dict[str, dict[str, DataFrame]], keep_empty_rows: bool) -> DataFrame:
+    """The variable cells of each form's tables, with ``form_key`` and ``part_no`` from 1."""
+
+    def cells(form_key: str, part_no: int, table: DataFrame) -> DataFrame:
+        leading = sum(name in RECORD_COLUMNS for name in table.columns)
+        return filled_cells(table, leading, keep_empty_rows=keep_empty_rows).selectExpr(
+            literal(form_key), "study_key", "recordId", f"{part_no}L", "column_no", "column_name", "value"
+        )
+
+    layout = """form_key STRING, study_key STRING, record_id BIGINT, part_no BIGINT, column_no BIGINT,
+                column_name STRING, value STRING"""
+    reports = [
+        partial(cells, form_key, part_no, table)
+        for form_key, tables in written.items()
+        for part_no, table in enumerate(tables.values(), start=1)
+    ]
+    return reduce(DataFrame.union, side_by_side(spark, reports), no_rows(spark, StructType.fromDDL(layout)))
+
+
 def export_form_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one SQL table per form; report their filled cells, and records without any."""
     tables = StudyTables(spark, data_dir)
     written = table_exports.export_form_tables(tables.records(), tables.variables(), _new_database(spark))
-
-    def cells(form_key: str) -> DataFrame:
-        return _variable_cells(written[form_key], keep_empty_rows=True).selectExpr(
-            f"{literal(form_key)} AS form_key", "study_key", "record_id", "column_no", "column_name", "value"
-        )
-
-    if not written:
-        layout = "form_key string, study_key string, record_id long, column_no long, column_name string, value string"
-        return spark.createDataFrame([], layout)
-    return reduce(DataFrame.union, side_by_side(spark, [partial(cells, form_key) for form_key in written]))
+    return _form_cells(spark, written, keep_empty_rows=True).drop("part_no")
+
+
+def export_landed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From landed pages alone, export the active cohort's complete records as labelled tables per form."""
+    written = publishing.export_landed_cohort(
+        StudyTables(spark, data_dir).pages(),
+        _new_database(spark),
+        subject_filter={"subject_status": ["Active", "Enrolled"]},
+        record_filter={"record_status": "Record Complete"},
+        labels=True,
+        max_columns=COHORT_SINK_COLUMNS,
+    )
+    return _form_cells(spark, written, keep_empty_rows=False).withColumnRenamed("column_name", "header")
 
 
 def export_long_table(spark: SparkSession, data_dir: str) -> DataFrame:

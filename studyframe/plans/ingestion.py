@@ -11,7 +11,9 @@ from studyframe import entities
 from studyframe.functions import json_text
 from studyframe.jobs.dictionaries import load_dictionaries
 from studyframe.jobs.ingest import load_entities, load_entity, quarantine_rejects
+from studyframe.jobs.publishing import PUBLISHED, publish_tables
 from studyframe.operators.frames import pick
+from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.sinks.files import write_parquet
 from studyframe.sources.dictionary_files import loose_uploads, zipped_uploads
 from studyframe.sources.listings import LandedPages, Listings
@@ -150,6 +152,26 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejects(pages, scratch_folder(spark, "rejects")).drop("raw_text")
 
 
+def publish_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current study tables from the landed pages; report each entity's version and place."""
+    tables = publish_tables(StudyTables(spark, data_dir).pages(), scratch_folder(spark, "published")).tables
+
+    def outline(entity: entities.Entity) -> DataFrame:
+        return pick(
+            tables[entity.name],
+            "study_key ord page_id version_count",
+            endpoint=f"'{entity.endpoint}'",
+            entity_id=entity.id_field,
+            version_time=entity.version_field,
+        )
+
+    rows = reduce(DataFrame.union, map(outline, PUBLISHED))
+    placed = with_offset(rows, "ahead", keys=["endpoint", "study_key"], order=["ord"], slices=[id_slice("ord")])
+    return placed.selectExpr(
+        "endpoint", "study_key", "entity_id", "ahead + 1 AS listing_no", "version_time", "page_id", "version_count"
+    )
+
+
 def _dictionary_cells(uploads: DataFrame, *origin: str) -> DataFrame:
     rows = load_dictionaries(uploads, scratch_folder(uploads.sparkSession, "dictionaries")).table
     return rows.selectExpr(*origin, "table_name", "row_no", "explode(cells) AS (column_name, value)")

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyframe.jobs import edit_checks
 from studyframe.operators import audit_log, chains, conduct, quality
 from studyframe.operators.catalog import Catalog
 from studyframe.operators.frames import pick
 from studyframe.operators.validation import violation_counts
 from studyframe.plans import RUN_DATE
 from studyframe.sources.tables import StudyTables
+from studyframe.workspace import scratch_folder
 
 # The first day of each quarter from April 2023 to July 2025.
 QUARTERLY_CUTS = [date(2023 + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in range(1, 11)]
@@ -23,6 +25,16 @@ def audit_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return violation_counts(tables.live_records(), Catalog.from_definitions(tables.variables()))
 
 
+def run_edit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each study's uploaded rules over its live records and write the findings; report each rule's outcome."""
+    tables = StudyTables(spark, data_dir)
+    rules = edit_checks.uploaded_rules(tables.dictionary_files())
+    outcomes = edit_checks.run_edit_checks(tables.live_records(), rules, scratch_folder(spark, "findings")).outcomes
+    return pick(
+        outcomes, "study_key rule_no form_key variable_name rule usable checked_count triggered_count first_record_id"
+    )
+
+
 def variable_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each declared variable is filled in."""
     tables = StudyTables(spark, data_dir)

@@ -11,9 +11,10 @@ from studyframe.functions.quoting import literal
 from studyframe.learning import metrics
 from studyframe.learning.code_suggestions import CodeModel
 from studyframe.learning.query_risk import RiskModel, with_label
-from studyframe.learning.site_monitoring import site_tests, unusual_sites
+from studyframe.learning.site_monitoring import delivered_site_tests, site_tests, unusual_sites
 from studyframe.operators.coding import current_codings
 from studyframe.operators.frames import pick
+from studyframe.operators.versions import live_records
 from studyframe.sinks.files import write_parquet
 from studyframe.sources.tables import StudyTables
 from studyframe.workspace import materialize, scratch_folder
@@ -56,3 +57,8 @@ def detect_unusual_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site, flagged if its values, variance, gaps, entry timing or queries stand out in its study."""
     tables = StudyTables(spark, data_dir)
     return unusual_sites(site_tests(tables.live_records(), tables.visits(), tables.raw("data_queries")))
+
+
+def monitor_trial_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site of the trials delivered for central monitoring, flagged if its measurements or timing stand out."""
+    return unusual_sites(delivered_site_tests(live_records(StudyTables(spark, data_dir).raw("trial_records"))))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyframe.functions import json_text
 from studyframe.operators import filters, nesting, selection
-from studyframe.operators.frames import aggregate, pick
-from studyframe.operators.versions import RECORD_KEY, SUBJECT_KEY, current_records
+from studyframe.operators.frames import pick
+from studyframe.operators.normalize import first_listed_studies
+from studyframe.operators.versions import RECORD_KEY, current_records, current_records_among
 from studyframe.sinks.files import write_parquet
 from studyframe.sources.tables import StudyTables
 from studyframe.workspace import scratch_folder
@@ -65,10 +66,19 @@ def lookup_records_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record behind every data query, flagging the ids that are not found."""
     tables = StudyTables(spark, data_dir)
     wanted = tables.raw("data_queries").where("record_id IS NOT NULL").select(*RECORD_KEY)
-    found = selection.look_up(wanted, tables.records())
+    found = selection.look_up(wanted, current_records_among(tables.raw("form_records"), wanted))
     return pick(found, "study_key record_id found form_key record_status deleted date_modified record_data")
 
 
+def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subject and the study that each write request names by key, flagging the keys that are not found."""
+    tables = StudyTables(spark, data_dir)
+    found = selection.look_up_subjects(tables.requests(), tables.subjects(), first_listed_studies(tables.pages()))
+    return pick(
+        found, "study_key subject_key subject_found subject_id subject_status site_name study_found study_id study_name"
+    )
+
+
 def records_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's first five records and its total number of records."""
     first = selection.preview(StudyTables(spark, data_dir).records())
@@ -88,14 +98,11 @@ def subject_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_parquet(bundles, scratch_folder(spark, "subject-bundles"))
 
     def id_list(ids: str) -> str:
-        return f"array_join(CAST(sort_array(flatten(collect_list({ids}))) AS ARRAY<STRING>), ',')"
-
-    return aggregate(
-        written,
-        SUBJECT_KEY,
-        subject_id="max(details.subject_id)",
-        subject_status="max(details.subject_status)",
-        site_name="max(details.site_name)",
+        return f"array_join(CAST({ids} AS ARRAY<STRING>), ',')"
+
+    return pick(
+        written.select("*", "details.*"),
+        "study_key subject_key subject_id subject_status site_name",
         visit_ids=id_list("visits.visit_id"),
         record_ids=id_list("records.record_id"),
         annotation_ids=id_list("queries.annotation_id"),
@@ -105,7 +112,7 @@ def subject_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each study's design tree; report it flattened to one row per variable placement."""
     tables = StudyTables(spark, data_dir)
-    trees = nesting.study_trees(tables.intervals(), tables.control(), tables.variables())
+    trees = nesting.study_trees(tables.intervals(), tables.forms(), tables.variables())
     return (
         write_parquet(trees, scratch_folder(spark, "study-trees"))
         .selectExpr("study_key", "explode(intervals) AS planned")

@@ -15,7 +15,7 @@ from studyframe.workspace import scratch_folder
 
 def stream_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record ever delivered on a landed page, as raw JSON by load date."""
-    pages = StudyTables(spark, data_dir).page_stream()
+    pages = StudyTables(spark, data_dir).stream("api_pages")
     history = append_raw_history(pages, scratch_folder(spark, "raw-history")).table
     return pick(history, "page_id item_pos load_date pull_id study_key record_id field_count raw_item")
 

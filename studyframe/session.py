@@ -19,7 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small shuffle partition of JSON is still worth a task of its own.
+    # Compressed JSON is far more work than its size, so a small split or partition is still worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",

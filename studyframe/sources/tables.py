@@ -10,6 +10,7 @@ from studyframe import entities
 from studyframe.entities import Entity, ddl
 from studyframe.functions.quoting import literal
 from studyframe.operators import versions
+from studyframe.operators.filters import Filter, matching, predicate
 from studyframe.operators.normalize import last_delivered
 from studyframe.workspace import children
 
@@ -21,6 +22,9 @@ SCHEMAS = {
     "form_variables": f"{ddl(entities.VARIABLES.fields)}, required BOOLEAN, ord BIGINT",
     "record_revisions": ddl(entities.RECORD_REVISIONS.fields),
     "data_queries": ddl(entities.QUERIES.fields),
+    "studies": f"{ddl(entities.STUDIES.fields)}, ord BIGINT",
+    "study_sites": f"{ddl(entities.SITES.fields)}, ord BIGINT",
+    "study_forms": f"{ddl(entities.FORMS.fields)}, ord BIGINT",
     "write_requests": """
         request_id BIGINT, study_key STRING, batch_id STRING, kind STRING, form_key STRING,
         form_id BIGINT, subject_key STRING, subject_id BIGINT, subject_oid STRING, site_name STRING,
@@ -38,11 +42,29 @@ SCHEMAS = {
     "dictionary_files": """
         file_id BIGINT, upload_id BIGINT, study_key STRING, file_name STRING,
         uploaded_at TIMESTAMP_NTZ, content BINARY""",
+    "trial_records": """
+        record_id BIGINT, study_key STRING, form_key STRING, site_id BIGINT, subject_key STRING,
+        deleted BOOLEAN, visit_date TIMESTAMP_NTZ, date_created TIMESTAMP_NTZ,
+        date_modified TIMESTAMP_NTZ, record_data STRING""",
     "api_pages": """
         page_id BIGINT, pull_id BIGINT, study_key STRING, endpoint STRING, form_id BIGINT,
         page_no BIGINT, http_status BIGINT, fetched_at TIMESTAMP_NTZ, body STRING""",
 }
 
+# The table that holds each entity, by entity name.
+ENTITY_TABLES = {
+    entities.STUDIES.name: "studies",
+    entities.SITES.name: "study_sites",
+    entities.FORMS.name: "study_forms",
+    entities.INTERVALS.name: "study_intervals",
+    entities.VARIABLES.name: "form_variables",
+    entities.SUBJECTS.name: "study_subjects",
+    entities.VISITS.name: "subject_visits",
+    entities.RECORDS.name: "form_records",
+    entities.RECORD_REVISIONS.name: "record_revisions",
+    entities.QUERIES.name: "data_queries",
+}
+
 
 @dataclass(frozen=True)
 class StudyTables:
@@ -73,7 +95,7 @@ class StudyTables:
         """The latest version of each record, deleted ones too."""
         return versions.current_records(self.raw("form_records"), where)
 
-    def live_records(self, where: str = "TRUE") -> DataFrame:
+    def live_records(self, where: str | None = None) -> DataFrame:
         """The latest version of each record, unless that version is deleted."""
         return versions.live_records(self.raw("form_records"), where)
 
@@ -113,33 +135,26 @@ class StudyTables:
         """The daily form list with its extraction state."""
         return self.raw("forms_control")
 
+    def forms(self) -> DataFrame:
+        """Every form definition with its ``ord``: the published forms if there are any, else the control rows."""
+        return self.raw("study_forms") if self.has("study_forms") else self.control()
+
     def dictionary_files(self) -> DataFrame:
         """The uploaded data-dictionary files."""
         return self.raw("dictionary_files")
 
     def pages(self) -> DataFrame:
         """The landed responses of the service's listings."""
-        return self._over_all_cores(self.raw("api_pages"))
-
-    def page_stream(self) -> DataFrame:
-        """The landed responses as a stream."""
-        return self._over_all_cores(self.stream("api_pages"))
-
-    def _over_all_cores(self, pages: DataFrame) -> DataFrame:
-        """Deal out pages that lie in few splits: compressed JSON is far more work than its size."""
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = self.raw("api_pages").rdd.getNumPartitions()
-        return pages.repartition(cores, "page_id") if splits * 2 <= cores else pages
-
-    def entity(self, entity: Entity) -> DataFrame:
-        """The current rows of any entity: from its own table if it has one, else from landed pages."""
-        own_tables = {
-            entities.RECORDS.name: self.records,
-            entities.SUBJECTS.name: self.subjects,
-            entities.VISITS.name: self.visits,
-            entities.INTERVALS.name: self.intervals,
-            entities.VARIABLES.name: self.variables,
-            entities.RECORD_REVISIONS.name: self.revisions,
-            entities.QUERIES.name: self.queries,
-        }
-        return own_tables[entity.name]() if entity.name in own_tables else last_delivered(self.pages(), entity)
+        return self.raw("api_pages")
+
+    def entity(self, entity: Entity, spec: Filter | None = None) -> DataFrame:
+        """The current rows of any entity that pass the filter: from its own table, or else from landed pages."""
+        name = ENTITY_TABLES.get(entity.name)
+        if name is None or not self.has(name):
+            return matching(last_delivered(self.pages(), entity), spec)
+        stored = self.raw(name)
+        if entity is entities.RECORDS:
+            return self.records(predicate(stored, spec))
+        chosen = matching(stored, spec)
+        # Only the tables without a listing order repeat rows.
+        return chosen if "ord" in stored.columns else chosen.dropDuplicates([entity.id_field])

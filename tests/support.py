@@ -43,7 +43,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
     return connection
 
 

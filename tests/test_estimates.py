@@ -72,11 +72,15 @@ def test_entry_lag_is_within_its_error(spark, large_data, live_records):
 
 def test_code_suggestions_beat_looking_up_the_term(spark, large_data):
     seen = defaultdict(Counter)
-    for coding in current_codings(StudyTables(spark, large_data).pages()).where("record_id % 5 <> 0").collect():
-        seen[coding.variable, coding.value.lower().strip()][coding.code] += 1
+    terms = {}
+    for coding in current_codings(StudyTables(spark, large_data).pages()).collect():
+        term = coding.dictionary_name, coding.value.lower().strip()
+        terms[coding.study_key, coding.record_id, coding.variable] = term
+        if coding.record_id % 5:
+            seen[term][coding.code] += 1
     usual = {term: min(codes, key=lambda code: (-codes[code], code)) for term, codes in seen.items()}
     held_out = predictions.suggest_codes(spark, large_data).collect()
-    looked_up = sum(usual.get((row.variable, row.value.lower().strip())) == row.actual_code for row in held_out)
+    looked_up = sum(usual.get(terms[row[:3]]) == row.actual_code for row in held_out)
     assert sum(row.suggested_code == row.actual_code for row in held_out) > max(looked_up, 0.85 * len(held_out))
     assert all(row.record_id % 5 == 0 and 0 <= row.confidence <= 1 for row in held_out)
 

@@ -9,7 +9,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from studyframe.entities import ENTITIES
@@ -213,7 +213,7 @@ def test_replace_append_and_fail(records, variables, database):
         return table_exports.export_sql(records, variables, database, "single", if_exists=if_exists)["records"].count()
 
     assert [export("fail"), export("append"), export("replace")] == [3, 6, 3]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(table_exports.TableExistsError):
         export("fail")
     database.retire("records")
     assert export("append") == 6, "files that the catalog has forgotten must not be overwritten"
@@ -239,7 +239,8 @@ def test_thousands_of_columns_split_at_the_default_limit(spark, database):
 
 
 def test_form_tables(records, variables, database):
-    written = table_exports.export_form_tables(records, variables, database)
+    by_form = table_exports.export_form_tables(records, variables, database)
+    written = {form: rows for form, tables in by_form.items() for rows in tables.values()}
     assert {form: (rows.columns[7:], values_of(rows, "recordId")) for form, rows in written.items()} == {
         "F": (["age", "note"], [1, 3]),
         "LAB-2": (["lab.value"], [2]),
@@ -250,7 +251,38 @@ def test_form_tables(records, variables, database):
     assert {name: rows.columns[7:] for name, rows in narrowed.items()} == {"f": ["note"]}
 
 
+def test_both_wide_layouts_take_labels_and_split_at_the_limit(spark, database):
+    labelled = [{"variable_name": "a", "label": "Age (years)"}, {"variable_name": "A", "label": "Arm"}]
+    variables = table(spark, "form_variables", *labelled, {"variable_name": "b", "label": "ARM"})
+    records = table(spark, "form_records", {"record_data": {"a": 7, "A": "left", "b": "dropped"}})
+    for layout, name in (("per_form", "f"), ("single", "records")):
+        parts = table_exports.export_sql(records, variables, database, layout, labels=True, max_columns=8)
+        assert list(parts) == [f"{name}_part1", f"{name}_part2"]
+        assert parts[f"{name}_part1"].first()["Age (years)"] == "7"
+        assert parts[f"{name}_part2"].first().asDict() == {"study_key": "S", "recordId": 1, "Arm": "left"}
+
+
+def test_fail_writes_no_table_if_one_exists(records, variables, database):
+    table_exports.export_sql(records, variables, database, selection=Selection(form_keys=["F"]))
+    with pytest.raises(table_exports.TableExistsError, match="already: f$"):
+        table_exports.export_sql(records, variables, database, if_exists="fail")
+    assert not database.exists("bare")
+
+
+def test_a_payload_key_never_shares_a_header_with_a_record_field(spark, tmp_path):
+    records = table(spark, "form_records", {"deleted": False, "record_data": {"deleted": "maybe"}})
+    file_exports.export_flat_csv(records, str(tmp_path))
+    line = spark.read.csv(str(tmp_path), header=True).first()
+    assert (line["deleted"], line["record_data.deleted"]) == ("false", "maybe")
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Py4JJavaError, match="No suitable driver"):
+        JdbcDatabase(spark, "jdbc:madeup:test").exists("records")
+
+
 def test_form_table_names_never_collide():
+    assert table_exports.form_table_name("AE_PART1") != "ae_part1"
     keys = ["AE_FU", "AE-FU", "ae_fu", "AE FU", "1", "", "研究"]
     names = [table_exports.form_table_name(key) for key in keys]
     assert names[0] == "ae_fu" and len(set(names)) == len(keys) and all(map(str.isidentifier, names))

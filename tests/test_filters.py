@@ -129,9 +129,9 @@ def test_extra_query_filters_only_narrow(spark, subjects):
 
 def test_single_lookups_fail_clearly(spark, subjects):
     assert selection.get_one(subjects, {"study_key": "S"}, order=["ord"]).subject_key == "01"
-    assert selection.get_by_id(subjects, SUBJECTS, "T", 3).subject_key == "03"
-    with pytest.raises(NotFoundError, match="'study_key': 'S', 'subject_id': 3"):
-        selection.get_by_id(subjects, SUBJECTS, "S", 3)
+    assert selection.get_by_id(subjects, SUBJECTS, "T", "03").subject_id == 3
+    with pytest.raises(NotFoundError, match="'study_key': 'S', 'subject_key': '03'"):
+        selection.get_by_id(subjects, SUBJECTS, "S", "03")
 
     pages = table(spark, "api_pages", page("sites", {"siteName": "East", "siteEnrollmentStatus": "closed"}))
     points = selection.starting_points(pages, subjects, table(spark, "study_intervals"))

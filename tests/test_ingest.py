@@ -48,11 +48,42 @@ def test_timestamps(spark):
         "2024-01-01T23:30:00-0130": datetime(2024, 1, 2, 1),
         86_400.5: datetime(1970, 1, 2, 0, 0, 0, 500_000),
         **dict.fromkeys(["", None, 0], EMPTY_TIMESTAMP),
-        **dict.fromkeys(["2024", "10:00:00", "2023-02-29", "2024-01-01T25:00:00", "86400", True, 1e18], None),
+        **dict.fromkeys(["2024", "10:00:00", "2023-02-29", "2024-01-01T25:00:00", "86400", True], None),
     }
     assert converted(spark, entities.RECORDS, "dateCreated", "date_created", cases) == [*cases.values(), START]
 
 
+def test_every_number_is_a_timestamp(spark):
+    numbers = [1719705600000, -70_000_000_000, 1e18, -1e300]
+    assert converted(spark, entities.RECORDS, "dateCreated", "rejection", numbers) == [None] * 5
+    years = converted(spark, entities.RECORDS, "dateCreated", "year(date_created)", numbers)
+    assert years == [56465, -249, 294247, -290308, START.year]
+
+
+def test_escapes_in_a_timestamp_are_decoded(spark):
+    body = r'{"data":[{"dateCreated":"2024-01-01T10:00:00\u002B02:00"}]}'
+    pages = table(spark, "api_pages", page("sites", body=body))
+    assert values_of(normalize(page_items(pages), entities.SITES.fields), "date_created") == [datetime(2024, 1, 1, 8)]
+
+
+def test_a_deep_value_leaves_the_rest_of_its_page_as_written(spark, tmp_path):
+    payloads = ['{"z":72.0,"a":0.00050}', '{"w":1e2,"x":' + "[" * 200 + "1.0" + "]" * 200 + "}"]
+    body = '{"data":[' + ",".join(f'{{"recordData":{payload}}}' for payload in payloads) + "]}"
+    loaded = load_entity(table(spark, "api_pages", page("records", body=body)), entities.RECORDS, str(tmp_path))
+    assert rows_of(loaded.table, "item_pos", "record_data") == list(enumerate(payloads))
+
+
+def test_integers_take_a_chosen_default_or_fail_strictly(spark, tmp_path):
+    def load(*ids, **options):
+        pages = table(spark, "api_pages", page("sites", {}, *({"siteId": value} for value in ids)))
+        return values_of(load_entity(pages, entities.SITES, str(tmp_path), **options).table, "site_id")
+
+    assert load("abc", False, "7", integer_default=-1) == [-1, -1, 0, 7]
+    assert load(None, "", " 7", strict=True) == [0, 0, 0, 7]
+    with pytest.raises(RejectedItemError, match="bad_integer.*siteId"):
+        load("abc", strict=True)
+
+
 def test_optional_dates_stay_empty_but_junk_still_rejects(spark):
     given = ["", None, 0, "soon"]
     assert converted(spark, entities.VISITS, "dueDate", "due_date", given) == [None] * 5

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from studyframe.operators import nesting
 from studyframe.operators.chains import follow_links
@@ -69,14 +70,26 @@ def test_links_are_followed_to_any_depth(spark):
     assert rows_of(walks) == [("S", node, *walk(node)) for node in parents] + [("T", 4000, "orphaned", 4000, 0, 0)]
 
 
-def test_an_oversized_casebook_is_spread_over_parts_without_loss(spark):
+def test_a_large_casebook_and_a_large_study_are_one_row_each(spark):
+    def copies(name: str, id_column: str, count: int):
+        return table(spark, name, {}).withColumn(id_column, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count))))
+
+    subjects, visits, queries = (table(spark, name) for name in ("study_subjects", "subject_visits", "data_queries"))
+    bundles = nesting.subject_bundles(subjects, visits, copies("form_records", "record_id", 6000), queries)
+    assert rows_of(bundles, "records.record_id") == [(list(range(1, 6001)),)]
+    intervals = copies("study_intervals", "interval_id", 600)
+    trees = nesting.study_trees(intervals, table(spark, "forms_control"), table(spark, "form_variables"))
+    assert rows_of(trees, "intervals.interval_id") == [(list(range(1, 601)),)]
+
+
+def test_a_casebook_is_spread_over_parts_in_id_order_on_request(spark):
     records = table(spark, "form_records", *[{"record_data": {"n": 1}}] * 60, {"subject_key": "stranger"})
     bundles = nesting.subject_bundles(
         table(spark, "study_subjects", {}), table(spark, "subject_visits"), records, table(spark, "data_queries"), 10
     ).collect()
-    parts = [bundle for bundle in bundles if bundle.subject_key == "01"]
-    assert sorted(record.record_id for part in parts for record in part.records) == list(range(1, 61))
-    assert max(len(part.records) for part in parts) <= 20
+    parts = sorted((bundle for bundle in bundles if bundle.subject_key == "01"), key=lambda bundle: bundle.part)
+    assert [record.record_id for part in parts for record in part.records] == list(range(1, 61))
+    assert max(len(part.records) for part in parts) == 10
     assert [part.part for part in parts if part.details] == [0]
     (stranger,) = [bundle for bundle in bundles if bundle.subject_key == "stranger"]
     assert (stranger.details, stranger.visits, len(stranger.records), stranger.queries) == (None, [], 1, [])

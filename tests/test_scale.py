@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from studyframe.operators.frames import aggregate, first_per_key, lookup_join
+from studyframe.operators.frames import aggregate, derive, first_per_key, lookup_join
+from studyframe.operators.quality import duplicate_entries
 from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.plans import all_plans
 from studyframe.workspace import CHECKPOINT_SETTING, materialize, scratch_folder
-from tests.support import settings, values_of
+from tests.support import settings, table, values_of
 
 ROWS = 300_000
 PARSING_PLANS = ["filter_by_payload", "cohort_wide_dataset", "audit_stored_records", "coding_conflicts"]
@@ -74,10 +75,66 @@ def test_scans_are_pruned_and_filtered(spark, small_data, plan_of):
     assert re.search(r"GreaterThanOrEqual\(date_created.*In\(role", scans("audit_trail", "PushedFilters"))
 
 
+@pytest.fixture
+def plans_run_by(spark, small_data, plan_of, monkeypatch):
+    """The plans of everything that a ready-made query writes, and last that of its result."""
+    writer = type(spark.range(0)).write.fget
+
+    def run(name: str) -> list[str]:
+        written = []
+        monkeypatch.setattr(type(spark.range(0)), "write", property(lambda df: written.append(df) or writer(df)))
+        result = all_plans()[name](spark, small_data)
+        return [plan_of(df) for df in (*written, result)]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("export_wide_table", "In(form_key"),
+        ("export_entity_snapshot", "GreaterThanOrEqual(date_modified"),
+        ("cohort_wide_dataset", "EqualTo(form_key,VITALS)"),
+        ("cohort_records", "EqualTo(record_status,Record Complete)"),
+        ("filter_records", "In(form_key"),
+        ("coding_worklist", "In(form_key"),
+        ("coded_event_incidence", "EqualTo(form_key,AE)"),
+    ],
+)
+def test_filters_reach_every_scan_of_payloads(plans_run_by, name, pushed):
+    scans = [node for plan in plans_run_by(name) for node in plan.split("\n\n") if "form_records.parquet" in node]
+    of_payloads = [re.search("PushedFilters: (.*)", scan)[1] for scan in scans if "record_data" in scan]
+    assert of_payloads and all(pushed in filters for filters in of_payloads)
+
+
+def test_wanted_ids_narrow_the_records_before_they_are_ranked(plans_run_by):
+    tree = plans_run_by("lookup_records_by_id")[-1].split("\n\n")[0]
+    assert tree.rindex("WindowGroupLimit") < tree.index("LeftSemi")
+
+
+@pytest.mark.parametrize("name", ["orphan_references", "change_from_baseline", "subject_bundles"])
+def test_records_are_scanned_once(plans_run_by, name):
+    assert sum(plan.count("form_records.parquet") for plan in plans_run_by(name)) == 1
+
+
+def test_each_form_table_reads_one_partition(plans_run_by):
+    _, *tables, _ = plans_run_by("export_form_tables")
+    assert tables and all(re.search(r"PartitionFilters: .*form_folder#\d+L = \d+", plan) for plan in tables)
+
+
+def test_a_large_group_of_duplicates_is_matched_by_many_tasks(spark):
+    one = table(spark, "form_records", {"record_data": {"pain": 0}})
+    copies = derive(one, record_id="explode(sequence(1L, 30000L))")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = duplicate_entries(copies).where("original_record_id = 1 AND group_size = 30000")
+        tasks = values_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(tasks) == 29_999 and max(tasks) < 7_500
+
+
 @pytest.mark.parametrize("name", PARSING_PLANS)
 def test_json_is_checked_once_and_stays_in_the_jvm(spark, small_data, plan_of, name):
     plan = plan_of(all_plans()[name](spark, small_data))
-    assert plan.count('"end"]') == 1
+    assert plan.count("try_variant_get(") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
