@@ -16,7 +16,6 @@ from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal
 from studyframe.operators.control import FORM_DAY, FORM_ID, IS_PENDING, listed_forms, pending_forms
 from studyframe.operators.frames import aggregate, derive, derive_once, first_per_key, lookup_join
-from studyframe.operators.sequences import id_slice, with_offset
 from studyframe.sinks.keyed_table import KeyedTable
 from studyframe.sources.listings import LandedPages, Listings, read_listings
 from studyframe.sources.pages import fetched_on, pages_of
@@ -54,15 +53,15 @@ class Warehouse:
         return self.control.read().where(f"load_date = {literal(day)}")
 
     def add_listed_forms(self, pages: DataFrame, day: date) -> DataFrame:
-        """Append a pending control row for each form listed on ``day`` that has none. Returns them."""
+        """Append a pending control row for each form listed on ``day`` that has none. Returns them.
+
+        Their ``ord`` values lie above all earlier ones, but need not be consecutive.
+        """
         unseen = listed_forms(pages, day).join(self.control_rows(day).select(*FORM_ID).distinct(), FORM_ID, "left_anti")
         next_ord = aggregate(self.control.read(), [], next_ord="coalesce(max(ord) + 1, 0)").first().next_ord
-        numbered = with_offset(
-            materialize(unseen, "new-forms"), "ord", keys=[], order=FORM_ID[::-1], slices=[id_slice("form_id")]
-        )
         rows = derive(
-            numbered,
-            ord=f"ord + {next_ord}",
+            unseen.sortWithinPartitions(*FORM_ID),
+            ord=f"{next_ord} + monotonically_increasing_id()",
             load_date=literal(day),
             extraction_status="'PENDING'",
             record_count="bigint(NULL)",
@@ -86,7 +85,34 @@ class Warehouse:
 
         A form whose pull is incomplete is marked ``FAILED`` and does not hold up the others.
         """
-        pending = materialize(pending_forms(self.control.read(), day), "pending-forms")
+        return self._extract(pending_forms(self.control.read(), day), pages, day)
+
+    def run_day(
+        self, pages: DataFrame, day: date, pull_forms: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Run or resume the load of ``day``. Returns, per study, what this run did and what is left.
+
+        If the forms' records have not been landed yet, ``pull_forms`` is given the pending forms
+        and returns the pages that it landed for them.
+        """
+        earlier = derive(self.control_rows(day), step="'earlier'")
+        rows = earlier.unionByName(derive(self.add_listed_forms(pages, day), step="'added'"))
+        pending = pending_forms(rows, day).drop("step")
+        attempted = self._extract(pending, pull_forms(pending) if pull_forms else pages, day)
+        is_row = "step IN ('earlier', 'added')"
+        per_form = aggregate(
+            rows.unionByName(derive(attempted, step="extraction_status")),
+            FORM_ID,
+            control_rows=f"count_if({is_row})",
+            added_rows="count_if(step = 'added')",
+            extracted_rows="count_if(step = 'SUCCESS')",
+            failed_rows="count_if(step = 'FAILED')",
+            remaining_rows=f"count_if({is_row} AND {IS_PENDING}) - count_if(step = 'SUCCESS')",
+            staged_records="max(IF(step = 'SUCCESS', record_count, 0))",
+        )
+        return aggregate(per_form, ["study_key"], **{name: f"sum({name})" for name in per_form.columns[len(FORM_ID) :]})
+
+    def _extract(self, pending: DataFrame, pages: DataFrame, day: date) -> DataFrame:
         if pending.isEmpty():
             return pending
         form_pages = _form_pages(pages)
@@ -106,30 +132,6 @@ class Warehouse:
         unchanged_part = pending.drop(*outcomes.columns[len(FORM_ID) :])
         return self.control.upsert(lookup_join(unchanged_part, outcomes, FORM_ID, "inner"))
 
-    def run_day(
-        self, pages: DataFrame, day: date, pull_forms: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Run or resume the load of ``day``. Returns, per study, what this run did and what is left.
-
-        If the forms' records have not been landed yet, ``pull_forms`` is given the pending forms
-        and returns the pages that it landed for them.
-        """
-        added = self.add_listed_forms(pages, day).selectExpr("ord", "TRUE AS added")
-        record_pages = pull_forms(pending_forms(self.control.read(), day)) if pull_forms else pages
-        attempted = self.extract_pending(record_pages, day).selectExpr("ord", "extraction_status AS result")
-        rows = self.control_rows(day).join(added, "ord", "left").join(attempted, "ord", "left")
-        per_form = aggregate(
-            rows,
-            FORM_ID,
-            control_rows="count(*)",
-            added_rows="count(added)",
-            extracted_rows="count_if(result = 'SUCCESS')",
-            failed_rows="count_if(result = 'FAILED')",
-            remaining_rows=f"count_if({IS_PENDING})",
-            staged_records="max(IF(result = 'SUCCESS', record_count, 0))",
-        )
-        return aggregate(per_form, ["study_key"], **{name: f"sum({name})" for name in per_form.columns[len(FORM_ID) :]})
-
     def _stage(self, listings: Listings, pulls: DataFrame) -> DataFrame:
         """Replace the staged rows of the forms of ``pulls``. An incomplete pull gives one row without records."""
         stamps = pulls.selectExpr("pull_id", "load_date", "ended_at AS extraction_timestamp", "complete", *FORM_ID)

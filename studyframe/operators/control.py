@@ -10,7 +10,7 @@ from studyframe import entities
 from studyframe.functions import coercion, json_text
 from studyframe.functions.quoting import literal
 from studyframe.operators.frames import aggregate, derive, first_per_key
-from studyframe.operators.sequences import id_slice, with_offset
+from studyframe.operators.sequences import id_slice, id_slices, with_offset
 from studyframe.sources.pages import fetched_on, listed_values
 
 FORM_ID = ["study_key", "form_id"]
@@ -47,12 +47,13 @@ def pending_forms(control: DataFrame, day: date) -> DataFrame:
 def pending_batches(control: DataFrame, day: date, batch_size: int = 20) -> DataFrame:
     """Number the pending rows of all studies by form id and deal them into batches."""
     pending = pending_forms(control, day)
-    slices = [id_slice("form_id"), f"struct(form_id, {id_slice('ord')})"]
+    total, lowest, highest = aggregate(pending, [], n="count(*)", lowest="min(form_id)", highest="max(form_id)").first()
+    slices = [*id_slices("form_id", highest - lowest if total else 0), f"struct(form_id, {id_slice('ord')})"]
     return derive(
         with_offset(pending, "ahead", keys=[], order=["form_id", "ord"], slices=slices),
         position="ahead + 1",
         batch_num=f"ahead DIV {batch_size:d} + 1",
-        pending_total=f"bigint({pending.count()})",
+        pending_total=f"bigint({total})",
     ).drop("ahead")
 
 

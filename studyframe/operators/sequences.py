@@ -24,6 +24,14 @@ def id_slice(column: str) -> str:
     return f"{column} DIV {_IDS_PER_SLICE}"
 
 
+def id_slices(column: str, span: int) -> list[str]:
+    """Slices for integers up to ``span`` apart, in as many levels as keep each window to about 16,384 rows."""
+    slices = [id_slice(column)]
+    while span >= _IDS_PER_SLICE ** (len(slices) + 1):
+        slices.insert(0, id_slice(slices[0]))
+    return slices
+
+
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"OVER ({partition}ORDER BY {', '.join(order)} {frame})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studyframe.operators import nesting
 from studyframe.operators.chains import follow_links
 from studyframe.operators.control import pending_batches
-from studyframe.operators.sequences import with_neighbours, with_offset
+from studyframe.operators.sequences import id_slices, with_neighbours, with_offset
 from tests.support import DAY, frame, rows_of, table
 
 SLICINGS = [["0"], ["t DIV 7"], ["t"], ["t DIV 50", "t DIV 5"]]
@@ -70,6 +70,13 @@ def test_links_are_followed_to_any_depth(spark):
     assert rows_of(walks) == [("S", node, *walk(node)) for node in parents] + [("T", 4000, "orphaned", 4000, 0, 0)]
 
 
+def test_sparse_form_ids_are_numbered_through_more_levels(spark):
+    ids = [-(2**62), -5, 0, 2**20, 2**40, 2**40 + 1, 2**62]
+    control = table(spark, "forms_control", *({"form_id": form_id, "disabled": False} for form_id in reversed(ids)))
+    assert rows_of(pending_batches(control, DAY), "position", "form_id") == list(enumerate(ids, start=1))
+    assert [len(id_slices("id", span)) for span in (0, 2**27, 2**28, 2**63)] == [1, 1, 2, 4]
+
+
 def test_a_large_casebook_and_a_large_study_are_one_row_each(spark):
     def copies(name: str, id_column: str, count: int):
         return table(spark, name, {}).withColumn(id_column, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count))))
