@@ -1,7 +1,7 @@
 """Central statistical monitoring: find sites whose data differ from the rest of their study.
 
 A subject's repeated measurements are not independent, so every indicator is first reduced to one
-figure per subject. A site's subjects are then compared with the study's other subjects by a t-test.
+figure per subject. A site's subjects are then compared with those of the study's ordinary sites by a t-test.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ INDICATORS = ("level", "spread", "gaps", "entry_lag", "queries")
 _SUBJECT = [*SITE_KEY, "subject_key"]
 _TEST = ["indicator", "measure"]
 _MIN_DEGREES_OF_FREEDOM = 3
+# In standard errors of a site's mean.
+_PEER_DISTANCE = 4
 
 
 def _observations(records: DataFrame) -> DataFrame:
@@ -92,15 +94,24 @@ def _tests(records: DataFrame) -> DataFrame:
         figures, [*SITE_KEY, *_TEST], subjects="count(*)", site_mean="avg(figure)", scatter="var_pop(figure) * count(*)"
     )
     over_sites = "OVER (PARTITION BY study_key, indicator, measure)"
-    pooled = derive(
+    spread = derive(
         sites,
-        peers=f"sum(subjects) {over_sites} - subjects",
-        peer_total=f"sum(subjects * site_mean) {over_sites} - subjects * site_mean",
         freedom=f"sum(subjects - 1) {over_sites}",
-        scatter=f"sum(scatter) {over_sites}",
+        variance=f"greatest(try_divide(sum(scatter) {over_sites}, sum(subjects - 1) {over_sites}), 1e-6)",
+        offset=f"abs(site_mean - median(site_mean) {over_sites})",
+    )
+    # A site far from the median is nobody's peer, or it would make the ordinary sites look unusual too.
+    is_near = f"offset <= greatest({_PEER_DISTANCE} * sqrt(variance / subjects), 2 * median(offset) {over_sites})"
+    pooled = derive(
+        derive(spread, weight=f"IF({is_near}, subjects, 0)"),
+        peers=f"sum(weight) {over_sites} - weight",
+        peer_total=f"sum(weight * site_mean) {over_sites} - weight * site_mean",
+        # Ordinary sites differ a little too. This is how much, beyond what chance among their subjects explains.
+        site_variance=f"""greatest(0, try_divide(sum(weight * offset * offset - sign(weight) * variance) {over_sites},
+                                                 sum(weight) {over_sites}))""",
     )
     testable = f"peers > 0 AND freedom >= {_MIN_DEGREES_OF_FREEDOM}"
-    standard_error = "sqrt(greatest(scatter / freedom, 1e-6) * (1 / subjects + 1 / peers))"
+    standard_error = "sqrt(variance * (1 / subjects + 1 / peers) + site_variance)"
     tested = derive(pooled, t=f"IF({testable}, (site_mean - peer_total / peers) / {standard_error}, NULL)")
     # Wallace's (1959) approximation turns Student's t into a normal deviate.
     z = "sign(t) * (8 * freedom + 1) / (8 * freedom + 3) * sqrt(freedom * log1p(t * t / freedom))"

@@ -14,7 +14,7 @@ import pytest
 from studyframe.learning import metrics
 from studyframe.learning.code_suggestions import CodeModel
 from studyframe.learning.query_risk import RiskModel
-from studyframe.learning.site_monitoring import site_tests, unusual_sites
+from studyframe.learning.site_monitoring import delivered_site_tests, site_tests, unusual_sites
 from studyframe.operators.coding import current_codings
 from studyframe.plans import analysis, oversight, predictions
 from studyframe.sources.tables import StudyTables
@@ -156,3 +156,15 @@ def test_planted_site_anomalies_are_found_and_ordinary_sites_are_not(spark):
     assert {site_id: site.main_signal.split()[0] for site_id, site in sites.items() if site.flagged} == planted
     assert sites[2].spread_z < 0 < sites[1].level_z
     assert (sites[99].test_count, sites[99].p_value) == (0, None)
+
+
+def test_one_deviant_site_does_not_make_its_few_peers_look_unusual(spark):
+    rng = random.Random(3)
+    records = [
+        {"site_id": site, "subject_key": f"{site}-{subject}", "visit_date": START, "record_data": {"pulse": pulse}}
+        for site in range(1, 6)
+        for subject in range(25)
+        for pulse in [rng.gauss(130 if site == 1 else 70, 5)]
+    ]
+    sites = unusual_sites(delivered_site_tests(table(spark, "trial_records", *records)))
+    assert rows_of(sites.where("flagged"), "site_id") == [(1,)]
