@@ -21,10 +21,12 @@ def test_list_describes_every_plan(capsys):
     [
         ("run open_queries", "*.parquet"),
         ("ingest --entities sites users", "users/route=loaded/*.parquet"),
+        ("publish", "form_records.parquet/*.parquet"),
         ("export wide-parquet --typed --forms VITALS", "*.parquet"),
         ("export flat-csv", "*.csv"),
         ("export raw-json", "part-*"),
         ("export-sql long --table cells", "cells/*.parquet"),
+        ("export-sql per_form --labels --forms LAB --max-columns 9", "lab_part2/*.parquet"),
         ("daily --date 2025-06-30", "staging/*/load_date=2025-06-30/*.parquet"),
         ("merge", "records/*1/*.parquet"),
         ("submit", "ledger/*/*.parquet"),

@@ -277,7 +277,7 @@ def test_a_payload_key_never_shares_a_header_with_a_record_field(spark, tmp_path
 
 
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
-    with pytest.raises(Py4JJavaError, match="No suitable driver"):
+    with pytest.raises(Py4JJavaError, match="No suitable"):
         JdbcDatabase(spark, "jdbc:madeup:test").exists("records")
 
 

@@ -6,10 +6,11 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from studyframe.entities import SUBJECTS
+from studyframe.entities import STUDIES, SUBJECTS
 from studyframe.operators import data_queries, selection
 from studyframe.operators.audit_log import audit_trail
 from studyframe.operators.filters import matching, matching_payload
+from studyframe.operators.normalize import first_listed_studies
 from studyframe.operators.selection import NotFoundError
 from studyframe.operators.versions import current_records, live_records
 from tests.support import at, page, rows_of, table, values_of
@@ -127,6 +128,17 @@ def test_extra_query_filters_only_narrow(spark, subjects):
     assert values_of(data_queries.open_queries(queries, {"subjectKey": "01"}), "annotation_id") == [1]
 
 
+def test_subjects_and_studies_are_fetched_by_key_and_the_first_listed_wins(spark):
+    subjects = table(spark, "study_subjects", {"subject_key": "other"}, {"ord": 9}, {"ord": 8})
+    assert selection.get_by_id(subjects, SUBJECTS, "S", "01").subject_id == 3
+    with pytest.raises(NotFoundError):
+        selection.get_by_id(subjects, SUBJECTS, "S", 1)
+    studies = first_listed_studies(table(spark, "api_pages", page("studies", {"studyKey": "T", "studyId": 4})))
+    assert selection.get_by_id(studies, STUDIES, "T", "T").study_id == 4
+    with pytest.raises(NotFoundError, match="'study_key': '4'"):
+        selection.get_by_id(studies, STUDIES, "T", 4)
+
+
 def test_single_lookups_fail_clearly(spark, subjects):
     assert selection.get_one(subjects, {"study_key": "S"}, order=["ord"]).subject_key == "01"
     assert selection.get_by_id(subjects, SUBJECTS, "T", "03").subject_id == 3

@@ -83,6 +83,13 @@ def test_duplicates_ignore_key_order_but_not_types(spark):
     assert rows_of(quality.duplicate_entries(records), "record_id", "original_record_id", "group_size") == [(1, 2, 2)]
 
 
+def test_a_number_spelled_another_way_is_no_change_but_a_duplicate(spark):
+    payloads = ['{"a":0.0005,"b":[100]}', '{"a":5e-4,"b":[1e2]}']
+    rows = [{"date_modified": at(days=day), "record_data": text} for day, text in enumerate(payloads)]
+    assert audit_log.field_changes(table(spark, "form_records", *(row | {"record_id": 1} for row in rows))).isEmpty()
+    assert rows_of(quality.duplicate_entries(table(spark, "form_records", *rows)), "record_id") == [(2,)]
+
+
 def test_only_a_successful_day_ends_a_failure_streak(spark):
     runs = [(0, "FAILED"), (1, "PENDING"), (3, "FAILED"), (4, "SUCCESS"), (4, "FAILED"), (5, "FAILED")]
     rows = ({"load_date": DAY + timedelta(days=day), "extraction_status": status} for day, status in runs)
