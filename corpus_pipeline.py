@@ -2,7 +2,8 @@
 
 Toxic documents go first, then those that the quality rules reject, then all but one of each group of near
 duplicates. What remains is tokenized and packed. Every stage is stored as Parquet in the shared folder and
-read back by the next, so a lost executor never repeats an earlier stage.
+read back by the next, so a lost executor never repeats an earlier stage. Every stage reads whole texts,
+and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -19,22 +20,38 @@ from studyframe.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model trained on the labelled ones does not find toxic."""
+    """The documents that a model trained on the labelled ones does not find toxic.
+
+    Null and empty texts have no toxic word and stay. Null labels are ignored, and without labels every row
+    stays. Repeated rows and extra columns pass through unchanged.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and that the isolation forest finds ordinary enough."""
+    """The documents that pass the base rules and that the isolation forest finds ordinary enough.
+
+    Null, empty and very short texts go. Rows that share an id, or have none, stay if one of them passes.
+    Without labels the forest's default threshold applies. Extra columns pass through unchanged.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays. Rows without words or without an id duplicate nothing and stay. Extra
+    columns pass through unchanged.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its sequence and its offset there."""
+    """The token ids of each piece of each document, with its sequence and its offset there.
+
+    A null or empty text is one separator token, and a long one is cut every 2,048 tokens. Repeated rows are
+    packed as often as they come. Only ``doc_id`` and ``text`` are read.
+    """
     return place_pieces(token_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
 
 
