@@ -7,7 +7,7 @@ No step pairs up all members of a large bucket, and none drops a bucket:
    of any size with a linear number of comparisons.
 3. A bucket whose members still lie in several components may hide more links. In a small one, members of
    different components are compared. The members of crowded ones, which mostly share a passage and
-   nothing else, go through an exact prefix filter (Xiao et al., 2008).
+   nothing else, go through the exact ``prefix_filter``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from studyframe.llm.components import connected_components
 from studyframe.llm.minhash import CirculantMinHash, shingle_overlap, shingle_sets
+from studyframe.llm.prefix_filter import possible_links
 from studyframe.llm.tasks import over_texts, share
 from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.workspace import materialize
@@ -111,50 +112,6 @@ def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
     return low.join(high, "bucket").where("low < high AND low_component <> high_component").select("low", "high")
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that can be the rarest one that a text shares with a similar text.
-
-    If a shingle is that one, the overlap is at most the number of shingles from there on. ``reach`` is the
-    size of the largest set for which that would be enough.
-    """
-    width, percent = similarity.shingle_words, similarity.percent
-
-    def hashed(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(batch, width)
-        return sets.holding(sets.values.view(np.int64)).to_lists()
-
-    sets = texts.select("id", "component", over_texts(hashed, "ARRAY<BIGINT>", "text").alias("shingles"))
-    entries = sets.withColumn("size", F.size("shingles").cast("bigint")).selectExpr(
-        "id", "component", "size", "explode(shingles) AS shingle"
-    )
-    shared = aggregate(entries, ["shingle"], frequency="count(*)").where("frequency > 1")
-    onward = "BIGINT(row_number() OVER (PARTITION BY id ORDER BY frequency DESC, shingle))"
-    reach = f"{onward} * {100 + percent} DIV {percent} - size"
-    ranked = derive(lookup_join(entries, shared, ["shingle"], "inner"), reach=reach)
-    return ranked.where(f"100 * reach >= {percent} * size").drop("frequency")
-
-
-def _pairs_by_prefix(prefixes: DataFrame) -> DataFrame:
-    """Pairs of different components that share a prefix shingle and lie within each other's reach.
-
-    The smaller text of a pair first meets a summary of each component, and only then the members of those
-    that may hold a partner. So the texts of one large component never meet each other.
-    """
-    smaller = prefixes.where("reach >= size")
-    larger = prefixes.selectExpr(
-        "shingle", "component AS other", "id AS partner", "size AS partner_size", "reach AS partner_reach"
-    )
-    summaries = aggregate(larger, ["shingle", "other"], least_size="min(partner_size)", most_reach="max(partner_reach)")
-    leads = lookup_join(smaller, summaries, ["shingle"], "inner").where(
-        "component <> other AND least_size <= reach AND size <= most_reach"
-    )
-    return (
-        lookup_join(leads, larger, ["shingle", "other"], "inner")
-        .where("partner_size BETWEEN size AND reach AND size <= partner_reach")
-        .selectExpr("least(id, partner) AS low", "greatest(id, partner) AS high")
-    )
-
-
 def _components(texts: DataFrame, fingerprints: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that links make among the ids in ``distinct``."""
     members = materialize(_shared_buckets(fingerprints.join(distinct, "id", "left_semi")), "shared-buckets")
@@ -170,10 +127,10 @@ def _components(texts: DataFrame, fingerprints: DataFrame, distinct: DataFrame,
         return components
     is_crowded = F.col("members") > similarity.crowded_bucket
     pairs = _pairs_in_small_buckets(unsettled.where(~is_crowded))
-    crowded = unsettled.where(is_crowded).select("id", "component")
-    if not crowded.isEmpty():
-        prefixes = materialize(_prefixes(texts.join(crowded.distinct(), "id"), similarity), "shingle-prefixes")
-        pairs = pairs.union(_pairs_by_prefix(prefixes))
+    crowded = unsettled.where(is_crowded).select("id", "component").distinct()
+    if shingle_count := fingerprints.join(crowded, "id", "left_semi").agg(F.sum("size")).first()[0]:
+        members = texts.join(crowded, "id")
+        pairs = pairs.union(possible_links(members, shingle_count, similarity.shingle_words, similarity.percent))
     hidden = materialize(links(pairs), "links")
     return components if hidden.isEmpty() else connected_components(components.union(hidden))
 
