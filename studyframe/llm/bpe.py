@@ -66,6 +66,15 @@ def join_leaves(vocabulary: Vocabulary, leaves: Sequence[np.ndarray]) -> np.ndar
     return leaves[0]
 
 
+def _spell(token_bytes: Ragged, lists: pa.Array) -> pa.Array:
+    lengths, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+    for rows in slices(lengths, SLICE_BYTES // 4):
+        tokens = Ragged(lists[rows].flatten().fill_null(-1).to_numpy(), bounds_of(lengths[rows]))
+        spelled = tokens.where((tokens.values >= 0) & (tokens.values < len(token_bytes))).spelled_out(token_bytes)
+        texts += [text.decode(errors="replace") for text in spelled.to_binaries().to_pylist()]
+    return pa.array(texts, pa.string())
+
+
 def encode_documents(
     documents: DataFrame,
     tokenizer_path: str,
@@ -73,19 +82,27 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_chars: int = 2**15,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """The id and the token ``ids`` of every row, exactly as the ``tokenizers`` library encodes the whole text.
 
     No special tokens are added, and their strings in a text count as those tokens. A null text is empty
     and has no ids. Repeated rows and ids stay repeated, and other columns are not read. Only texts of more
-    than ``leaf_chars`` characters are shuffled.
+    than ``leaf_chars`` characters are shuffled. ``with_decoded`` adds ``decoded``, what ``decode`` makes of
+    the ids, in the task that has them; that spares them a second trip to Python.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
     vocabulary = share(Vocabulary.byte_level(tokenizer_path))
     texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    ids = over_texts(lambda batch: vocabulary.value.encode(batch).to_lists(), "ARRAY<INT>", "text").alias("ids")
+    layout = "ids ARRAY<INT>, decoded STRING" if with_decoded else "ids ARRAY<INT>"
+
+    def encode(batch: pa.Array) -> pa.Array:
+        return vocabulary.value.encode(batch).to_lists()
+
+    def results(ids: pa.Array) -> dict[str, pa.Array]:
+        return {"ids": ids, "decoded": _spell(vocabulary.value.token_bytes, ids)} if with_decoded else {"ids": ids}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +121,8 @@ def encode_documents(
         _, rows, copies = np.unique(leaves["leaf"].to_numpy(), return_index=True, return_counts=True)
         encoded = Ragged.of_lists(leaves["ids"].combine_chunks())
         whole = join_leaves(vocabulary.value, [encoded[row] for row in rows])
-        return pa.table({"id": leaves["id"][: copies[0]], "ids": pa.array([whole] * copies[0], pa.list_(pa.int32()))})
+        ids = pa.array([whole] * copies[0], pa.list_(pa.int32()))
+        return pa.table({"id": leaves["id"][: len(ids)], **results(ids)})
 
     # Bytes are counted at no cost, and settle the question for nearly all texts.
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
@@ -112,11 +130,12 @@ def encode_documents(
         texts.where(is_long)
         .mapInArrow(cut, f"id {id_type}, digest BINARY, leaf INT, text STRING")
         .repartition("id", "leaf")
-        .select("id", "digest", "leaf", ids)
+        .select("id", "digest", "leaf", over_texts(encode, "ARRAY<INT>", "text").alias("ids"))
         .groupBy("id", "digest")
-        .applyInArrow(join, f"id {id_type}, ids ARRAY<INT>")
+        .applyInArrow(join, f"id {id_type}, {layout}")
     )
-    return texts.where(~is_long).select("id", ids).unionByName(long).withColumnRenamed("id", id_col)
+    short = texts.where(~is_long).withColumn("found", over_texts(lambda batch: results(encode(batch)), layout, "text"))
+    return short.select("id", "found.*").unionByName(long).withColumnRenamed("id", id_col)
 
 
 def decode(ids: Column | str, tokenizer_path: str) -> Column:
@@ -126,13 +145,4 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
     skipped too, and a null array gives the empty text.
     """
     spellings = share(Vocabulary.byte_level(tokenizer_path).token_bytes)
-
-    def spell(lists: pa.Array) -> pa.Array:
-        table, lengths, texts = spellings.value, pc.list_value_length(lists).fill_null(0).to_numpy(), []
-        for rows in slices(lengths, SLICE_BYTES // 4):
-            tokens = Ragged(lists[rows].flatten().fill_null(-1).to_numpy(), bounds_of(lengths[rows]))
-            spelled = tokens.where((tokens.values >= 0) & (tokens.values < len(table))).spelled_out(table)
-            texts += [text.decode(errors="replace") for text in spelled.to_binaries().to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(spell, "STRING")(ids)
+    return F.arrow_udf(lambda lists: _spell(spellings.value, lists), "STRING")(ids)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyframe.llm.bpe import decode, encode_documents
+from studyframe.llm.bpe import encode_documents
 from studyframe.llm.language_id import identify_language, train_language_identifier
 from studyframe.llm.near_duplicates import near_duplicate_groups
 from studyframe.llm.neighbours import build_index, nearest_neighbours
@@ -94,12 +94,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the ids and of the decoded text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return encode_documents(documents, tokenizer_file(BYTE_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
