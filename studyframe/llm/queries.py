@@ -53,12 +53,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as 16 shards of nearly equal bytes, and list what the files hold."""
+    """Write the documents as 16 shards of nearly equal bytes, and list what the files hold. Null has no bytes."""
     written = write_shards(read_table(spark, data_dir, "documents"), scratch_folder(spark, "shards"))
     return written.select(
         "doc_id",
         record_size("text").alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
