@@ -110,7 +110,7 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str,
     Discounts and totals come from all counts. If the models together have more than ``max_ngrams``
     n-grams, the rarest are pruned and their probability passes to the next lower order.
     """
-    grams = materialize(_with_lower_orders(counts, order), "character-grams")
+    grams = materialize(_with_lower_orders(materialize(counts, "gram-counts"), order), "character-grams")
     spectrum = Counter({row[:3]: row[3] for row in grams.groupBy("model", "width", "level").count().collect()})
     at_level: Counter[int] = Counter()
     for (_, _, level), number in spectrum.items():
