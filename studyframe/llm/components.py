@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from studyframe.operators.frames import aggregate, lookup_join
+from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.workspace import materialize
 
 
-def _directed(links: DataFrame) -> DataFrame:
-    return links.where("one <> other").selectExpr("greatest(one, other) AS id", "least(one, other) AS parent", "moved")
+def _stored_edges(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one <> other")
+    return materialize(ends.selectExpr("greatest(one, other) AS id", "least(one, other) AS parent"), "links")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a parent has only one, and is no parent itself."""
+    roles = edges.selectExpr("stack(2, id, TRUE, parent, FALSE) AS (node, is_child)")
+    nodes = aggregate(roles, ["node"], is_child="bool_or(is_child)", edges="count(*)")
+    return nodes.where("is_child AND edges > 1").isEmpty()
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -20,20 +28,28 @@ def _contract(edges: DataFrame) -> DataFrame:
     """
     least = aggregate(edges, ["id"], least="min(parent)")
     above = least.selectExpr("id AS parent", "least AS grandparent")
-    moves = lookup_join(lookup_join(edges, least, ["id"], "inner"), above, ["parent"]).selectExpr(
-        "IF(parent = least, id, least) AS one",
-        "coalesce(grandparent, parent) AS other",
-        "parent <> least OR grandparent IS NOT NULL AS moved",
-    )
-    return aggregate(_directed(moves), ["id", "parent"], moved="bool_and(moved)")
+    moved = lookup_join(lookup_join(edges, least, ["id"], "inner"), above, ["parent"])
+    return moved.selectExpr("IF(parent = least, id, least)", "coalesce(grandparent, parent)").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the links between the ids in two columns, ``id`` and the smallest id that it reaches, ``component``.
 
-    The smallest id of a component has no row. Every round is stored in the shared folder.
+    The smallest id of a component has no row. Every step is stored in the shared folder.
     """
-    edges = materialize(_directed(links.toDF("one", "other").selectExpr("*", "TRUE AS moved")), "links")
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_contract(edges.drop("moved")), "links")
-    return edges.selectExpr("id", "parent AS component")
+    edges = _stored_edges(links)
+    while not _are_stars(edges):
+        edges = _stored_edges(_contract(edges))
+    return edges.withColumnRenamed("parent", "component")
+
+
+def _relabelled(table: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    found = lookup_join(table, components.toDF(column, "label"), [column])
+    return derive(found, **{column: f"coalesce(label, {column})"}).select(*table.columns)
+
+
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``connected_components`` after further ``links``. Only those are iterated over."""
+    between = _relabelled(_relabelled(links.toDF("one", "other"), "one", components), "other", components)
+    merged = connected_components(between)
+    return _relabelled(components, "component", merged).union(merged)

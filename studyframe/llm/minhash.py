@@ -48,10 +48,15 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return shingles.where((shingles.values != np.roll(shingles.values, -1)) | ~shingles.opens_window(2))
 
 
+def numbered_shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """Each text's distinct shingles as numbers. Within the batch, only equal shingles get the same one."""
+    words, _ = _padded_words(texts, width)
+    return tally(window_numbers(words, width))[0]
+
+
 def shingle_overlap(left: pa.Array, right: pa.Array, width: int) -> dict[str, np.ndarray]:
     """The sizes of the ``intersection`` and the ``union`` of two texts' shingle sets, compared without hashing."""
-    words, _ = _padded_words(pa.concat_arrays([left, right]), width)
-    sets, _ = tally(window_numbers(words, width))
+    sets = numbered_shingle_sets(pa.concat_arrays([left, right]), width)
     pairs, middle = len(left), sets.bounds[len(left)]
     firsts = Ragged(sets.values[:middle], sets.bounds[: pairs + 1])
     seconds = Ragged(sets.values[middle:], sets.bounds[pairs:] - middle)

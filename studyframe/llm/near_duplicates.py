@@ -7,7 +7,7 @@ No step pairs up all members of a large bucket, and none drops a bucket:
    of any size with a linear number of comparisons.
 3. A bucket whose members still lie in several components may hide more links. In a small one, members of
    different components are compared. The members of crowded ones, which mostly share a passage and
-   nothing else, go through the exact ``prefix_filter``.
+   nothing else, go through the exact ``prefix_filter``; ``tiled_links`` compares those that remain.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyframe.llm.components import connected_components
+from studyframe.llm.components import connected_components, merge_components
 from studyframe.llm.minhash import CirculantMinHash, shingle_overlap, shingle_sets
-from studyframe.llm.prefix_filter import possible_links
+from studyframe.llm.prefix_filter import possible_partners
 from studyframe.llm.tasks import over_texts, share
+from studyframe.llm.tiled_links import spanning_links
 from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.workspace import materialize
 
+_DIGEST = "unhex(sha2(text, 256))"
+_CAN_LINK = "id IS NOT NULL AND size > 0"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,34 +61,43 @@ def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     found = over_texts(fingerprint, "size BIGINT, buckets ARRAY<BIGINT>, sketch ARRAY<BIGINT>", "text")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    return texts.select("id", digest, found.alias("found")).select("id", "digest", "found.*")
+    return texts.select("id", F.expr(f"{_DIGEST} AS digest"), found.alias("found")).select("id", "digest", "found.*")
 
 
 def _shared_buckets(fingerprints: DataFrame) -> DataFrame:
-    """The members of buckets that have several, each with the bucket's ``pivot`` and its number of ``members``."""
-    entries = fingerprints.selectExpr("id", "explode(buckets) AS bucket")
+    """The members of buckets that have several, each with the bucket's ``pivot`` and its number of ``members``.
+
+    Of equal texts only the smallest id takes part.
+    """
+    distinct = aggregate(fingerprints.where(_CAN_LINK), ["digest"], id="min(id)", buckets="first(buckets)")
+    entries = distinct.selectExpr("id", "explode(buckets) AS bucket")
     buckets = aggregate(entries, ["bucket"], pivot="min(id)", members="count(*)").where("members > 1")
     return lookup_join(entries, buckets, ["bucket"], "inner")
 
 
-def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts`` for the ``high`` and the ``low`` id of each pair."""
-    for end in ("high", "low"):
-        named = facts.toDF(end, *(f"{end}_{name}" for name in facts.columns[1:]))
-        pairs = lookup_join(pairs, named, [end], "inner")
-    return pairs
+def _candidates(texts: DataFrame, fingerprints: DataFrame, members: DataFrame) -> DataFrame:
+    """The text, size and sketch of every member of a bucket, once however often its row repeats."""
+    wanted = fingerprints.drop("buckets").join(members, "id", "left_semi").distinct()
+    own = texts.join(wanted.hint("shuffle_hash"), "id").where(f"digest = {_DIGEST}")
+    return own.dropDuplicates(["id", "digest"]).drop("digest")
+
 
+def _of_end(facts: DataFrame, end: str) -> DataFrame:
+    """A table by id, named for the ``low`` or the ``high`` end of a pair. Only the low end, a pivot, can be hot."""
+    return facts.toDF(end, *(f"{end}_{name}" for name in facts.columns[1:]))
 
-def _plausible(pairs: DataFrame, fingerprints: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _plausible(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs that their sizes and signatures do not rule out, so that few texts have to travel."""
     minhash, percent = similarity.minhash, similarity.percent
     changes = [f"(low_sketch[{word}] ^ high_sketch[{word}])" for word in range(minhash.sketch_words)]
     differing = " + ".join(
         f"bit_count(({x} | ({x} >> 1) | ({x} >> 2) | ({x} >> 3)) & {0x1111_1111_1111_1111})" for x in changes
     )
+    sketches = candidates.select("id", "size", "sketch")
     return (
-        _with_both(pairs.distinct(), fingerprints.select("id", "size", "sketch"))
+        lookup_join(pairs.distinct(), _of_end(sketches, "low"), ["low"], "inner")
+        .join(_of_end(sketches, "high"), "high")
         .where(f"100 * least(low_size, high_size) >= {percent} * greatest(low_size, high_size)")
         .where(f"{differing} <= {minhash.tolerated_differences(percent / 100)}")
         .select("low", "high")
@@ -95,7 +108,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """The pairs whose full shingle sets are similar enough."""
     compare = partial(shingle_overlap, width=similarity.shingle_words)
     overlap = over_texts(compare, "intersection BIGINT, union BIGINT", "low_text", "high_text")
-    measured = _with_both(pairs, texts).select("low", "high", overlap.alias("overlap"))
+    both = lookup_join(pairs.join(_of_end(texts, "high"), "high"), _of_end(texts, "low"), ["low"], "inner")
+    measured = both.select("low", "high", overlap.alias("overlap"))
     return measured.where(f"100 * overlap.intersection >= {similarity.percent} * overlap.union").drop("overlap")
 
 
@@ -112,27 +126,34 @@ def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
     return low.join(high, "bucket").where("low < high AND low_component <> high_component").select("low", "high")
 
 
-def _components(texts: DataFrame, fingerprints: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components that links make among the ids in ``distinct``."""
-    members = materialize(_shared_buckets(fingerprints.join(distinct, "id", "left_semi")), "shared-buckets")
-    candidates = members.select("id").distinct().hint("shuffle_hash")
-    texts = materialize(texts.join(candidates, "id", "left_semi"), "candidate-texts")
+def _links_in_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """Links that join the components of ``members`` as far as any can; None if no two of them come close."""
+    if members.isEmpty():
+        return None
+    measure = similarity.shingle_words, similarity.percent
+    crowd = materialize(texts.join(aggregate(members, ["id"], component="min(component)"), "id"), "crowded-texts")
+    sides = materialize(possible_partners(crowd, *measure), "possible-partners")
+    return None if sides.isEmpty() else spanning_links(sides, crowd.drop("component"), *measure)
+
+
+def _components(texts: DataFrame, fingerprints: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components that links make among the different texts."""
+    members = materialize(_shared_buckets(fingerprints), "shared-buckets")
+    candidates = materialize(_candidates(texts, fingerprints, members), "candidate-texts")
+    texts = candidates.select("id", "text")
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _confirmed(_plausible(pairs, fingerprints, similarity), texts, similarity)
+        return _confirmed(_plausible(pairs, candidates, similarity), texts, similarity)
 
     components = connected_components(links(members.where("id <> pivot").selectExpr("pivot AS low", "id AS high")))
     unsettled = materialize(_unsettled(members, components), "unsettled-buckets")
     if unsettled.isEmpty():
         return components
     is_crowded = F.col("members") > similarity.crowded_bucket
-    pairs = _pairs_in_small_buckets(unsettled.where(~is_crowded))
-    crowded = unsettled.where(is_crowded).select("id", "component").distinct()
-    if shingle_count := fingerprints.join(crowded, "id", "left_semi").agg(F.sum("size")).first()[0]:
-        members = texts.join(crowded, "id")
-        pairs = pairs.union(possible_links(members, shingle_count, similarity.shingle_words, similarity.percent))
-    hidden = materialize(links(pairs), "links")
-    return components if hidden.isEmpty() else connected_components(components.union(hidden))
+    in_small = links(_pairs_in_small_buckets(unsettled.where(~is_crowded)))
+    in_crowded = _links_in_crowds(unsettled.where(is_crowded), texts, similarity)
+    hidden = materialize(in_small if in_crowded is None else in_small.union(in_crowded), "links")
+    return components if hidden.isEmpty() else merge_components(components, hidden)
 
 
 def near_duplicate_groups(
@@ -147,9 +168,9 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     fingerprints = materialize(_fingerprints(texts, similarity), "fingerprints")
-    rows = fingerprints.selectExpr("id AS own", "size", "IF(id IS NOT NULL AND size > 0, digest, NULL) AS digest")
+    rows = fingerprints.selectExpr("id AS own", "size", f"IF({_CAN_LINK}, digest, NULL) AS digest")
     firsts = aggregate(rows.where("digest IS NOT NULL"), ["digest"], id="min(own)")
-    components = _components(texts, fingerprints, firsts.select("id"), similarity)
+    components = _components(texts, fingerprints, similarity)
     groups = firsts.join(components, "id", "left").selectExpr("digest", "coalesce(component, id) AS component")
     component = F.coalesce("component", "own")
     return lookup_join(rows, groups, ["digest"]).select(

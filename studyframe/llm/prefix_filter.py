@@ -1,4 +1,4 @@
-"""An exact filter for pairs of similar texts in different components (Xiao, Wang, Lin and Yu, 2008).
+"""An exact filter for the texts that may be linked across components (Xiao, Wang, Lin and Yu, 2008).
 
 Order all shingles by how many texts have them. If a shingle is the rarest that two texts share, their
 overlap is at most the number of shingles from there on, so only a text's rare shingles can start a link.
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from studyframe.llm.minhash import shingle_sets
 from studyframe.llm.tasks import text_slices, whole_text
 from studyframe.llm.text_arrays import Ragged, bounds_of, ranges
-from studyframe.operators.frames import aggregate, lookup_join
+from studyframe.operators.frames import aggregate, derive, lookup_join
 from studyframe.workspace import materialize
 
-_SHINGLES_PER_TASK = 2**21
+_BLOCK_BYTES = 2**23
 _MIN_BLOCKS = 16
 
 # The owner of a shingle is the hash of its component, or this if it occurs in several.
@@ -85,8 +85,9 @@ def _block_prefixes(texts: pa.Table, totals: pa.Table, width: int, percent: int)
     return pa.table({name: texts[name].take(owners[useful]) for name in ("id", "component")} | found)
 
 
-def _prefixes(texts: DataFrame, shingle_count: int, width: int, percent: int) -> DataFrame:
-    count = max(_MIN_BLOCKS, math.ceil(shingle_count / _SHINGLES_PER_TASK))
+def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(_MIN_BLOCKS, math.ceil(total_bytes / _BLOCK_BYTES))
 
     def count_block(block: pa.Table) -> pa.Table:
         return _count_block(block, width, lanes=count)
@@ -110,24 +111,45 @@ def _prefixes(texts: DataFrame, shingle_count: int, width: int, percent: int) ->
     )
 
 
-def possible_links(texts: DataFrame, shingle_count: int, width: int, percent: int) -> DataFrame:
-    """Pairs ``low`` and ``high`` of ids, with repeats, among them all that reach ``percent`` across components.
+def _roles(prefixes: DataFrame) -> DataFrame:
+    """For each shingle, two meetings of texts that can be the smaller of a link, on the left, with possible partners.
 
-    ``texts`` has ``id``, ``component`` and ``text``, with about ``shingle_count`` shingles of ``width`` words.
-    The smaller text of a pair first meets a summary of each component, and only then the members of those
-    that may hold a partner. So the texts of one large component never meet each other.
+    In one the shingle's largest component meets the outsiders, and in the other the outsiders meet everyone.
+    So the texts of a large component never meet each other.
     """
-    prefixes = materialize(_prefixes(texts, shingle_count, width, percent), "shingle-prefixes")
-    smaller = prefixes.where("reach >= size")
-    larger = prefixes.selectExpr(
-        "shingle", "component AS other", "id AS partner", "size AS partner_size", "reach AS partner_reach"
-    )
-    summaries = aggregate(larger, ["shingle", "other"], least_size="min(partner_size)", most_reach="max(partner_reach)")
-    leads = lookup_join(smaller, summaries, ["shingle"], "inner").where(
-        "component <> other AND least_size <= reach AND size <= most_reach"
+    counts = aggregate(prefixes, ["shingle", "component"], texts="count(*)")
+    largest = aggregate(counts, ["shingle"], largest="max(struct(texts, component)).component", components="count(*)")
+    contested = lookup_join(prefixes, largest.where("components > 1"), ["shingle"], "inner")
+    return contested.selectExpr(
+        *prefixes.columns,
+        """stack(3, component = largest, TRUE, reach >= size,
+                    TRUE, FALSE, component <> largest,
+                    FALSE, FALSE, TRUE) AS (of_largest, is_left, attends)""",
+    ).where("attends")
+
+
+def possible_partners(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Groups with two sides, such that every link across components runs from left to right in one of them.
+
+    ``texts`` has ``id``, ``component`` and ``text``; a link needs ``percent`` on shingles of ``width`` words.
+    The result has ``group``, ``is_left``, ``id``, ``component`` and the set's ``size``. It grows in proportion to
+    the texts, since no pair is ever listed.
+    """
+    roles = _roles(materialize(_prefixes(texts, width, percent), "shingle-prefixes"))
+    meeting = ["of_largest", "shingle"]
+    meetings = aggregate(
+        roles,
+        meeting,
+        first="min(id) FILTER (WHERE is_left)",
+        **{
+            name: f"struct(min(IF({side}, size, NULL)) AS size, max(IF({side}, reach, NULL)) AS reach)"
+            for name, side in (("on_left", "is_left"), ("on_right", "NOT is_left"))
+        },
     )
+    faced = derive(lookup_join(roles, meetings, meeting, "inner"), across="IF(is_left, on_right, on_left)")
+    # The shingles of one passage bring the same texts together, so meetings with the same first text are merged.
     return (
-        lookup_join(leads, larger, ["shingle", "other"], "inner")
-        .where("partner_size BETWEEN size AND reach AND size <= partner_reach")
-        .selectExpr("least(id, partner) AS low", "greatest(id, partner) AS high")
+        faced.where("across.size <= reach AND size <= across.reach")
+        .selectExpr("xxhash64(first, of_largest) AS group", "is_left", "id", "component", "size")
+        .distinct()
     )
