@@ -27,7 +27,10 @@ _STAGING_SCHEMA = """
     raw_records ARRAY<STRING>, record_count BIGINT, extraction_timestamp TIMESTAMP_NTZ"""
 
 _DELETED_TOKEN = json_text.member(json_text.members("item"), "deleted")
-_IS_LIVE = f"{json_text.is_object('item')} AND NOT {json_text.read_once(_DELETED_TOKEN, coercion.flag)}"
+_IS_DELETED = json_text.read_once(_DELETED_TOKEN, coercion.flag)
+# Only an item that has the key with another value than false, or has an escaped letter, needs to be parsed.
+_MAY_BE_DELETED = r"""item RLIKE r'"deleted"\s*+:\s*+(?!false)' OR item RLIKE r'\\u00[67]'"""
+_IS_LIVE = f"{json_text.is_object('item')} AND NOT (({_MAY_BE_DELETED}) AND {_IS_DELETED})"
 
 
 def _form_pages(pages: DataFrame) -> DataFrame:
@@ -58,10 +61,10 @@ class Warehouse:
         Their ``ord`` values lie above all earlier ones, but need not be consecutive.
         """
         unseen = listed_forms(pages, day).join(self.control_rows(day).select(*FORM_ID).distinct(), FORM_ID, "left_anti")
-        next_ord = aggregate(self.control.read(), [], next_ord="coalesce(max(ord) + 1, 0)").first().next_ord
+        last_ord = self.control.greatest("ord") or 0
         rows = derive(
             unseen.sortWithinPartitions(*FORM_ID),
-            ord=f"{next_ord} + monotonically_increasing_id()",
+            ord=f"{last_ord + 1} + monotonically_increasing_id()",
             load_date=literal(day),
             extraction_status="'PENDING'",
             record_count="bigint(NULL)",

@@ -104,7 +104,7 @@ def duplicate_entries(records: DataFrame) -> DataFrame:
     so that a large one is matched by many tasks.
     """
     group = [*SUBJECT_KEY, "form_id", "visit_id", "digest"]
-    content = json_text.canonical(json_text.object_or_empty("record_data"))
+    content = json_text.read_once(json_text.object_or_empty("record_data"), json_text.canonical)
     digested = derive(
         records.where("subject_key IS NOT NULL"),
         visit_id="coalesce(visit_id, 0)",

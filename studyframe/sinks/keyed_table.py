@@ -49,6 +49,18 @@ class KeyedTable:
         """The table as it stands now; later writes do not affect the returned DataFrame."""
         return self._combined(self._layers()).where(self.present)
 
+    def greatest(self, key: str) -> int | None:
+        """The greatest value that an integer key has had.
+
+        The newest folder is asked first. Its answer lets Parquet's statistics skip nearly all older rows.
+        """
+        scans, found = [self._scan(layer) for layer in self._layers()], None
+        for group in filter(None, (scans[-1:], scans[:-1])):
+            rows = reduce(DataFrame.union, group).where("TRUE" if found is None else f"{identifier(key)} > {found}")
+            higher = aggregate(rows, [], higher=f"max({identifier(key)})").first().higher
+            found = found if higher is None else higher
+        return found
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
         return self._write(rows, _Layer(0, _next_number(self._layers())))

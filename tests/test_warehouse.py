@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -27,6 +28,8 @@ def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
     stored.upsert(frame(spark, PAIRS, (4, "e")))
     assert rows_of(stored.read()) == [*expected, (4, "e")] and len(stored.superseded_folders()) == 4
     assert snapshot.count() == 4
+    stored.upsert(frame(spark, PAIRS, (3, "f")))
+    assert stored.greatest("k") == 4
 
 
 def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
@@ -109,6 +112,12 @@ def test_daily_run_outcomes(finished):
     ]
 
 
+def test_reading_one_day_prunes_every_layer_of_the_control_table(finished, capsys):
+    finished.control_rows(DAY).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == len(re.findall(f"PartitionFilters: .*{DAY}", plan)) > 3
+
+
 def test_a_second_run_only_retries_what_failed(finished, pages):
     before = contents(finished)
     assert rows_of(finished.run_day(pages, DAY), "added_rows", "extracted_rows", "failed_rows") == [(0, 0, 1)]
