@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 from studyframe.entities import ENTITIES, Fields, Kind
 from studyframe.functions.naming import camel_case
 from studyframe.plans import RUN_DATE
-from tests.support import table
+from tests.support import page, table
 
 _DAYS = [datetime.fromisoformat(day) for day in ("2023-03-31", "2024-01-01", "2024-07-01", "2024-07-31", "2025-05-31")]
 _OFFSETS = [timedelta(minutes=m, microseconds=us) for m, us in [(0, 0), (0, -1), (5, 0), (30, 0), (60, 1), (1440, 0)]]
@@ -26,7 +27,7 @@ _VALUES = [None, True, False, 0, 2, 3, 2.5, 72.0, "2", "3", "", " ", "Rash", 'a,
 _VALUES += [[], [1, "x"], {}, {"sys": 120, "dia": "80"}, {"sys": {"deep": None}}]
 _VALUES += [{"dia": 1, "sys": 2}, {"sys": 2, "dia": 1}]
 
-_ID_RANGES = {"record_id": 150, "parent_record_id": 170, "visit_id": 20, "interval_id": 15}
+_ID_RANGES = {"record_id": 150, "parent_record_id": 170, "visit_id": 20, "interval_id": 15, "variable_id": 99}
 _CHOICES = {
     "study_key": ["S", "S", "T"],
     "subject_key": ["01", "02", "03", "04", ""],
@@ -126,6 +127,16 @@ class _Maker(random.Random):
                 pages.append({**pull, **place, "body": body, **reply})
         return pages
 
+    def full_listings(self) -> list[dict]:
+        """One long, readable page per study for each entity that a cohort needs, so that their ids meet."""
+        needed = (entity for entity in ENTITIES if entity.name in ("forms", "variables", "subjects", "records"))
+        pages = []
+        for pull_id, (entity, study_key) in enumerate(product(needed, "ST"), start=1000):
+            items = [self.item(entity.fields, sloppy=0) for _ in range(150)]
+            body = json.dumps({"data": items}, separators=",:", ensure_ascii=False)
+            pages.append(page(entity.endpoint, study_key=study_key, pull_id=pull_id, body=body))
+        return pages
+
     def repeated(self, rows: list[dict]) -> list[dict]:
         return rows + self.sample(rows, len(rows) // 5)
 
@@ -185,7 +196,7 @@ class _Maker(random.Random):
                 self.row(control, "form_id", load_date=RUN_DATE - timedelta(days=self.randrange(7))) for _ in range(110)
             ],
             "dictionary_files": [],
-            "api_pages": self.pages(),
+            "api_pages": self.pages() + self.full_listings(),
         }
 
 
