@@ -1,6 +1,6 @@
 """Language identification: the language whose character model finds a text least surprising.
 
-A text in a language that was never learned also has a best model, so a verdict is marked as rejected
+A text in a language that was never learned also has a best model, so a decision is marked as rejected
 when its cross-entropy is higher than nearly all unseen texts of that language have.
 """
 
@@ -20,7 +20,7 @@ from studyframe.llm.tasks import over_texts, share, text_slices, whole_text
 
 UNDETERMINED = "und"
 
-_VERDICT = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, length_class INT, rejected BOOLEAN"
+_DECISION = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, length_class INT, rejected BOOLEAN"
 
 # Prefixes of model names: estimated from all documents, or from those outside the calibration fold.
 _FINAL, _TRIAL = "final:", "trial:"
@@ -43,8 +43,8 @@ class LanguageIdentifier:
     def _limit(self, language: str, length_class: int) -> float:
         return self.thresholds.get((language, length_class), self.thresholds.get((language, None), np.inf))
 
-    def judge(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """The fields of ``verdict`` for a batch of texts."""
+    def decide(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """The fields of ``decision`` for a batch of texts."""
         languages = list(self.models) or [UNDETERMINED]
         grams, distinct = character_grams(texts, self.order)
         likelihoods = np.zeros((len(languages), len(texts)))
@@ -64,10 +64,10 @@ class LanguageIdentifier:
             "rejected": unknown | (entropy > limits[best, classes]),
         }
 
-    def verdict(self, text: Column | str) -> Column:
-        """A struct with the verdict on a whole text; see ``identify_language``."""
+    def decision(self, text: Column | str) -> Column:
+        """A struct with the decision on a whole text; see ``identify_language``."""
         identifier = share(self)
-        return over_texts(lambda texts: identifier.value.judge(texts), _VERDICT, text)
+        return over_texts(lambda texts: identifier.value.decide(texts), _DECISION, text)
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -93,9 +93,9 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, rejection_rate: float) -> dict:
-    verdicts = unseen.select("language", trial.verdict("text").alias("verdict")).select("language", "verdict.*")
+    decisions = unseen.select("language", trial.decision("text").alias("decision")).select("language", "decision.*")
     quantiles = (
-        verdicts.where("lang_pred = language AND cross_entropy IS NOT NULL")
+        decisions.where("lang_pred = language AND cross_entropy IS NOT NULL")
         .groupingSets([["language", "length_class"], ["language"]], "language", "length_class")
         .agg(F.count("*").alias("rows"), F.percentile_approx("cross_entropy", 1 - rejection_rate).alias("limit"))
     )
@@ -146,5 +146,5 @@ def identify_language(
     ``und``, with score 0, and rejected; so are all texts if nothing was learned. Repeated rows stay
     repeated, and other columns are not read.
     """
-    judged = documents.select(F.col(id_col).alias("id"), identifier.verdict(text_col).alias("verdict"))
-    return judged.select("id", "verdict.*").drop("length_class").withColumnRenamed("id", id_col)
+    decided = documents.select(F.col(id_col).alias("id"), identifier.decision(text_col).alias("decision"))
+    return decided.select("id", "decision.*").drop("length_class").withColumnRenamed("id", id_col)

@@ -151,7 +151,7 @@ def _anomaly_score(passing: DataFrame, settings: ForestSettings) -> Column:
 
 
 def calibrate_threshold(labelled: DataFrame, settings: ForestSettings) -> float:
-    """The threshold on ``anomaly_score`` that misjudges the fewest rows by their boolean ``good``.
+    """The threshold on ``anomaly_score`` that misplaces the fewest rows by their boolean ``good``.
 
     It is found on a histogram of all the rows. Of equally good thresholds the middle one is taken.
     """
@@ -166,7 +166,7 @@ def calibrate_threshold(labelled: DataFrame, settings: ForestSettings) -> float:
     return int(best[len(best) // 2]) / _SCORE_STEPS
 
 
-def judge_quality(
+def assess_quality(
     documents: DataFrame,
     labels: DataFrame,
     *,
@@ -179,7 +179,7 @@ def judge_quality(
 
     A document is kept if it passes the base rules and scores below the threshold; one that fails them has
     no score. Label 1 marks a good document and 0 a bad one, and other labels are ignored. Repeated rows
-    stay repeated and equal texts get the same verdict. No documents give no rows.
+    stay repeated and equal texts get the same decision. No documents give no rows.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     statistics = materialize(rule_statistics(texts, id_col="id"), "rule-statistics")
@@ -196,6 +196,6 @@ def judge_quality(
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows whose id ``judge_quality`` keeps, with all their columns."""
-    kept = judge_quality(documents, labels, id_col=id_col, **options).where("kept").select(id_col)
+    """The rows whose id ``assess_quality`` keeps, with all their columns."""
+    kept = assess_quality(documents, labels, id_col=id_col, **options).where("kept").select(id_col)
     return documents.join(kept.hint("shuffle_hash"), documents[id_col].eqNullSafe(kept[id_col]), "left_semi")

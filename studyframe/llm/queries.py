@@ -16,7 +16,7 @@ from studyframe.llm.near_duplicates import near_duplicate_groups
 from studyframe.llm.neighbours import build_index, nearest_neighbours
 from studyframe.llm.packing import place_pieces, token_pieces
 from studyframe.llm.quality_classifier import score_quality, train_quality_classifier
-from studyframe.llm.quality_rules import judge_quality
+from studyframe.llm.quality_rules import assess_quality
 from studyframe.llm.sharding import record_size, write_shards
 from studyframe.llm.tasks import prefer_small_batches
 from studyframe.llm.token_counts import attribute_tokens, sentence_sections
@@ -79,11 +79,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select("doc_id", held_out, "score", "predicted")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the base rules and the isolation forest keep it."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    decided = assess_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return judged.select("doc_id", *base, "kept", "anomaly_score", "threshold")
+    return decided.select("doc_id", *base, "kept", "anomaly_score", "threshold")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

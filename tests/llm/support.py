@@ -19,7 +19,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()
 
 # Names that the operators use for their results or on the way to them.
 CLASHING = """id label draw key range record row size score predicted kept shard slot length offset piece ids
-              section start n_words component_id digest lang_pred verdict language buckets vector rank""".split()
+              section start n_words component_id digest lang_pred decision language buckets vector rank""".split()
 
 
 def prose(seed: int, words: int = 60, syllables: list[str] = SYLLABLES) -> str:

@@ -1,4 +1,4 @@
-"""Kneser-Ney models against the textbook recursion, and language verdicts on unseen texts."""
+"""Kneser-Ney models against the textbook recursion, and language decisions on unseen texts."""
 
 from __future__ import annotations
 
@@ -62,10 +62,10 @@ def test_a_pruned_model_keeps_to_its_bound_and_still_sums_to_one(spark):
 def test_unseen_texts_are_identified_and_a_foreign_language_is_rejected(spark, identifier):
     foreign = "qwy xoj whe yth".split()
     texts = [prose(seed, 30, parts) for parts in (*LANGUAGES.values(), foreign) for seed in range(1000, 1100)]
-    verdicts = sorted(identify_language(corpus(spark, texts), identifier).collect())
-    assert [row.lang_pred for row in verdicts[:300]] == sorted(list(LANGUAGES) * 100)
-    assert 0 < np.mean([row.rejected for row in verdicts[:300]]) < 0.15
-    assert all(row.rejected for row in verdicts[300:])
+    decisions = sorted(identify_language(corpus(spark, texts), identifier).collect())
+    assert [row.lang_pred for row in decisions[:300]] == sorted(list(LANGUAGES) * 100)
+    assert 0 < np.mean([row.rejected for row in decisions[:300]]) < 0.15
+    assert all(row.rejected for row in decisions[300:])
 
 
 def test_the_whole_text_decides(spark, identifier):
@@ -77,11 +77,11 @@ def test_odd_rows(spark, identifier):
     documents = odd_corpus(spark)
     partly_labelled = documents.withColumn("lang", F.expr("IF(doc_id < 9, 'aa', NULL)"))
     for trained in (identifier, train_language_identifier(partly_labelled)):
-        verdicts = identify_language(documents, trained).collect()
-        assert in_order((row.doc_id, row.lang_pred == "und") for row in verdicts) == in_order(
+        decisions = identify_language(documents, trained).collect()
+        assert in_order((row.doc_id, row.lang_pred == "und") for row in decisions) == in_order(
             (number, number in (0, 1, 2, 3, 5)) for number, _ in ODD_ROWS
         )
-        assert all(0 <= row.score <= 1 and row.lang_pred in ("und", *trained.models) for row in verdicts)
+        assert all(0 <= row.score <= 1 and row.lang_pred in ("und", *trained.models) for row in decisions)
 
 
 def test_ties_and_empty_tables(spark):

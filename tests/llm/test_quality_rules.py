@@ -11,7 +11,7 @@ from studyframe.llm.quality_rules import (
     ForestSettings,
     calibrate_threshold,
     drop_low_quality,
-    judge_quality,
+    assess_quality,
     rule_statistics,
 )
 from studyframe.llm.statements import RULE_STATISTICS
@@ -50,12 +50,12 @@ def test_statistics_of_odd_texts_agree_with_sql(spark):
 
 
 def test_the_query_agrees_with_sql_and_with_the_labels(spark, data_dir):
-    verdicts = queries.quality_verdicts(spark, data_dir)
+    decisions = queries.quality_decisions(spark, data_dir)
     documents, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    assert in_order(verdicts.select(*BASE).collect()) == by_sql(RULE_STATISTICS, documents)
-    assert verdicts.where("base_failed AND kept").isEmpty()
-    judged = verdicts.join(labels, "doc_id").where("NOT base_failed AND quality IS NOT NULL").collect()
-    assert np.mean([row.kept == row.quality for row in judged]) > 0.99
+    assert in_order(decisions.select(*BASE).collect()) == by_sql(RULE_STATISTICS, documents)
+    assert decisions.where("base_failed AND kept").isEmpty()
+    decided = decisions.join(labels, "doc_id").where("NOT base_failed AND quality IS NOT NULL").collect()
+    assert np.mean([row.kept == row.quality for row in decided]) > 0.99
 
 
 def test_the_forest_isolates_an_outlier_and_is_neutral_without_evidence():
@@ -86,7 +86,7 @@ def test_unlabelled_junk_that_passes_the_base_rules_goes(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     documents, labels = odd_corpus(spark), labelled(spark, "quality", [None, 7, 0])
-    judged = judge_quality(documents, labels).select("doc_id", "kept", "anomaly_score")
-    assert in_order(judged.collect()) == in_order((n, n == 9, 0.5 if n == 9 else None) for n, _ in ODD_ROWS)
+    decided = assess_quality(documents, labels).select("doc_id", "kept", "anomaly_score")
+    assert in_order(decided.collect()) == in_order((n, n == 9, 0.5 if n == 9 else None) for n, _ in ODD_ROWS)
     assert drop_low_quality(documents, labels).collect() == documents.where("doc_id = 9").collect()
-    assert judge_quality(corpus(spark, []), labelled(spark, "quality", [])).collect() == []
+    assert assess_quality(corpus(spark, []), labelled(spark, "quality", [])).collect() == []
