@@ -108,8 +108,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """The pairs whose full shingle sets are similar enough."""
     compare = partial(shingle_overlap, width=similarity.shingle_words)
     overlap = over_texts(compare, "intersection BIGINT, union BIGINT", "low_text", "high_text")
-    both = lookup_join(pairs.join(_of_end(texts, "high"), "high"), _of_end(texts, "low"), ["low"], "inner")
-    measured = both.select("low", "high", overlap.alias("overlap"))
+    for end in ("high", "low"):
+        pairs = lookup_join(pairs, _of_end(texts, end), [end], "inner")
+    measured = pairs.select("low", "high", overlap.alias("overlap"))
     return measured.where(f"100 * overlap.intersection >= {similarity.percent} * overlap.union").drop("overlap")
 
 

@@ -111,21 +111,34 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _roles(prefixes: DataFrame) -> DataFrame:
-    """For each shingle, two meetings of texts that can be the smaller of a link, on the left, with possible partners.
+def _contests(prefixes: DataFrame) -> DataFrame:
+    """For each shingle of several components, a summary of the ``largest`` of them and one of the ``rest``.
 
-    In one the shingle's largest component meets the outsiders, and in the other the outsiders meet everyone.
-    So the texts of a large component never meet each other.
+    A summary has the least ``size``, the greatest ``reach``, and the ``first`` text that can be a link's smaller one.
     """
-    counts = aggregate(prefixes, ["shingle", "component"], texts="count(*)")
-    largest = aggregate(counts, ["shingle"], largest="max(struct(texts, component)).component", components="count(*)")
-    contested = lookup_join(prefixes, largest.where("components > 1"), ["shingle"], "inner")
-    return contested.selectExpr(
-        *prefixes.columns,
-        """stack(3, component = largest, TRUE, reach >= size,
-                    TRUE, FALSE, component <> largest,
-                    FALSE, FALSE, TRUE) AS (of_largest, is_left, attends)""",
-    ).where("attends")
+    shares = aggregate(
+        prefixes,
+        ["shingle", "component"],
+        texts="count(*)",
+        size="min(size)",
+        reach="max(reach)",
+        first="min(IF(reach >= size, id, NULL))",
+    )
+    largest = aggregate(shares, ["shingle"], largest="max(struct(texts, component, size, reach, first))")
+    others = lookup_join(shares, largest, ["shingle"], "inner").where("component <> largest.component")
+    summary = "struct(min(size) AS size, max(reach) AS reach, min(first) AS first)"
+    return aggregate(others, ["shingle", "largest"], rest=summary)
+
+
+def _seats(left: str, right: str) -> list[str]:
+    """A text's seat on either side of a meeting between two of a shingle's camps; null where it can have no link."""
+
+    def seat(own: str, across: str, is_left: bool, condition: str) -> str:
+        fits = f"camp = '{own}' AND {across}.size <= reach AND size <= {across}.reach AND {condition}"
+        # The shingles of one passage bring the same texts together, so meetings are merged by their first text.
+        return f"IF({fits}, struct(xxhash64({left}.first, '{left}', '{right}') AS group, {is_left} AS is_left), NULL)"
+
+    return [seat(left, right, True, "reach >= size"), seat(right, left, False, f"{left}.first IS NOT NULL")]
 
 
 def possible_partners(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -133,23 +146,13 @@ def possible_partners(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     ``texts`` has ``id``, ``component`` and ``text``; a link needs ``percent`` on shingles of ``width`` words.
     The result has ``group``, ``is_left``, ``id``, ``component`` and the set's ``size``. It grows in proportion to
-    the texts, since no pair is ever listed.
+    the texts, since no pair is ever listed. A shingle's largest component never meets itself.
     """
-    roles = _roles(materialize(_prefixes(texts, width, percent), "shingle-prefixes"))
-    meeting = ["of_largest", "shingle"]
-    meetings = aggregate(
-        roles,
-        meeting,
-        first="min(id) FILTER (WHERE is_left)",
-        **{
-            name: f"struct(min(IF({side}, size, NULL)) AS size, max(IF({side}, reach, NULL)) AS reach)"
-            for name, side in (("on_left", "is_left"), ("on_right", "NOT is_left"))
-        },
-    )
-    faced = derive(lookup_join(roles, meetings, meeting, "inner"), across="IF(is_left, on_right, on_left)")
-    # The shingles of one passage bring the same texts together, so meetings with the same first text are merged.
+    prefixes = materialize(_prefixes(texts, width, percent), "shingle-prefixes")
+    contested = lookup_join(prefixes, _contests(prefixes), ["shingle"], "inner")
+    seats = _seats("largest", "rest") + _seats("rest", "largest") + _seats("rest", "rest")
     return (
-        faced.where("across.size <= reach AND size <= across.reach")
-        .selectExpr("xxhash64(first, of_largest) AS group", "is_left", "id", "component", "size")
+        derive(contested, camp="IF(component = largest.component, 'largest', 'rest')")
+        .selectExpr(f"inline(array_compact(array({', '.join(seats)})))", "id", "component", "size")
         .distinct()
     )
