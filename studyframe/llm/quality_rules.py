@@ -25,6 +25,7 @@ from studyframe.llm.text_arrays import (
     translate,
     window_numbers,
 )
+from studyframe.llm.training import uniform_sample
 from studyframe.workspace import materialize
 
 MIN_WORDS = 10
@@ -138,8 +139,7 @@ class ForestSettings:
 
 
 def _anomaly_score(passing: DataFrame, settings: ForestSettings) -> Column:
-    drawn = passing.orderBy(F.xxhash64("id", F.lit(settings.seed)), *STATISTICS)
-    rows = drawn.limit(settings.trees * settings.rows_per_tree).selectExpr(*RATIOS).collect()
+    rows = uniform_sample(passing, settings.trees * settings.rows_per_tree, settings.seed).selectExpr(*RATIOS).collect()
     sample = np.array(rows, float).reshape(-1, len(RATIOS))
     forest = share(IsolationForest.grow(sample, settings.trees, settings.rows_per_tree, settings.seed))
 

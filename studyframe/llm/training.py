@@ -49,6 +49,16 @@ class Schedule:
     seed: int = 0
 
 
+def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows of a stored table with the smallest hashes of their ``id``, which are added as ``draw``.
+
+    A filter first lets about twice as many through, so that tasks do not each send on their own best ``size``.
+    """
+    share = min(1, (2 * size + 100) / max(rows.count(), 1))
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1))
+    return drawn.where(F.col("draw") <= share * 2.0**63).orderBy("draw", *rows.columns).limit(size)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -84,17 +94,15 @@ def train_learners(
     Labels other than 0 and 1, null labels and labels without a document are ignored. Of several labels
     for one id the greatest counts. The result does not depend on how the inputs are partitioned.
     """
-    sample = materialize(
+    labelled = materialize(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
-        .join(documents.select(F.col(id_col).alias("id")), "id", "left_semi")
-        .withColumn("draw", F.xxhash64("id", F.lit(schedule.seed)))
-        .orderBy("draw")
-        .limit(schedule.max_rows),
-        "training-sample",
+        .join(documents.select(F.col(id_col).alias("id")), "id", "left_semi"),
+        "labelled-ids",
     )
+    sample = materialize(uniform_sample(labelled, schedule.max_rows, schedule.seed), "training-sample")
     learners = math.ceil(sample.count() / schedule.rows_per_learner)
     if not learners:
         return []

@@ -12,7 +12,7 @@ import pytest
 from studyframe.llm import queries
 from studyframe.llm.quality_classifier import Subwords, score_quality, train_quality_classifier
 from studyframe.llm.toxicity import SCHEDULE, Ftrl, WordGrams, drop_toxic, score_toxicity, train_toxicity_model
-from studyframe.llm.training import Schedule, train_learners
+from studyframe.llm.training import Schedule, train_learners, uniform_sample
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, in_order, labelled, odd_corpus, prose
 from tests.support import frame, rows_of, values_of
 
@@ -107,6 +107,11 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     assert all(number % 4 < 2 and number % 7 for number in seen)
 
 
+def test_a_small_sample_is_the_start_of_the_whole_order(spark):
+    rows = spark.range(5000)
+    assert uniform_sample(rows, 40, seed=3).collect() == uniform_sample(rows, 5000, seed=3).collect()[:40]
+
+
 @pytest.mark.parametrize("label", MODELS)
 def test_odd_rows_are_learned_from_and_scored(spark, label):
     train, score = MODELS[label]
