@@ -89,12 +89,17 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at ``alpha / (beta + root of its squared gradients)``, under L1 and L2 penalties."""
+    """A coordinate learns at ``alpha / (beta + root of its squared gradients)``, under L1 and L2 penalties.
+
+    A learner reports only weights of at least ``min_weight``. Smaller ones are mostly chance, and in a very
+    long text they would add up.
+    """
 
     alpha: float = 4.0
     beta: float = 4.0
     l1: float = 8.0
     l2: float = 0.1
+    min_weight: float = 0.5
 
 
 class _FtrlLearner:
@@ -130,7 +135,9 @@ class _FtrlLearner:
 
     def parameters(self) -> dict[str, np.ndarray]:
         active = np.append(np.flatnonzero(self.pull[:-1] < -self.settings.l1), self.bias)
-        return {"coordinates": active, "weights": self._weights(self.pull[active], np.sqrt(self.squares[active]))}
+        weights = self._weights(self.pull[active], np.sqrt(self.squares[active]))
+        reported = (weights >= self.settings.min_weight) | (active == self.bias)
+        return {"coordinates": active[reported], "weights": weights[reported]}
 
 
 def train_toxicity_model(

@@ -76,7 +76,7 @@ def test_skip_grams_see_what_single_words_and_pairs_cannot(spark):
 
 
 def test_two_ftrl_steps_worked_by_hand(spark):
-    schedule, ftrl = replace(SCHEDULE, passes=2, min_steps=0), Ftrl(alpha=1, beta=1, l1=0.2, l2=0.5)
+    schedule, ftrl = replace(SCHEDULE, passes=2, min_steps=0), Ftrl(alpha=1, beta=1, l1=0.2, l2=0.5, min_weight=0)
     model = train_toxicity_model(corpus(spark, ["bad"]), labelled(spark, "toxic", [1]), ftrl=ftrl, schedule=schedule)
     penalties = np.array([0.2, 0])
     first = (0.5 - penalties) / (1 + 0.5 + 0.5)
