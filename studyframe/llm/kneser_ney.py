@@ -1,4 +1,4 @@
-"""Interpolated Kneser-Ney character models (Chen and Goodman, 1998), estimated on Spark and held in sorted arrays.
+"""Interpolated Kneser-Ney character models (Chen and Goodman, 1998), estimated on Spark and read from sorted arrays.
 
     P(c | context) = discounted(context c) + left_over(context) * P(c | context without its first character)
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,8 @@ from studyframe.workspace import materialize
 
 _SPACE = ord(" ")
 _UNIFORM = 1 / (sys.maxunicode + 1)
-_LEVELS_PER_DOUBLING = 4
+
+ENTRY_COLUMNS = ("model", "gram", "is_context", "probability")
 
 
 def _folded(character: str) -> int:
@@ -47,6 +48,18 @@ def character_grams(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
     return hashes.holding(numbers), characters.values[seen_at[:, None] + np.arange(order)]
 
 
+def spelled(grams: np.ndarray) -> pa.Array:
+    """The rows of a matrix of n-grams as texts."""
+    return pa.array(grams.view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
+def needed_grams(texts: pa.Array, order: int, above: int) -> pa.Array:
+    """The distinct n-grams of more than ``above`` characters that scoring ``texts`` looks up, and their contexts."""
+    longest = spelled(character_grams(texts, order)[1])
+    spans = [(start, stop) for start in range(order - above) for stop in (order - 1, order)]
+    return pa.chunked_array([pc.unique(pc.utf8_slice_codeunits(longest, *span)) for span in spans]).unique()
+
+
 def _keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct hashes of a matrix's rows, and which of them each row has."""
     rows = Ragged(grams.ravel(), np.arange(len(grams) + 1) * grams.shape[1])
@@ -55,21 +68,26 @@ def _keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class HashArray:
-    """Numbers under sorted 64-bit keys."""
+    """Numbers under sorted 64-bit keys. Other keys are looked up in ``rest``."""
 
     keys: np.ndarray
     values: np.ndarray
+    rest: HashArray | None = None
 
-    @classmethod
-    def of_sums(cls, keys: np.ndarray, values: np.ndarray) -> HashArray:
-        """The sum of the values under each key. There must be at least one."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.bincount(places, values))
+    def extended(self, entries: pa.Table) -> HashArray:
+        """These numbers, which are not copied, and the ``probability`` of each ``gram``."""
+        if not len(entries):
+            return self
+        keys, places = np.unique(code_points(entries["gram"].combine_chunks()).row_hashes(), return_inverse=True)
+        return HashArray(keys, np.bincount(places, entries["probability"].to_numpy()), self)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The number under each key, or 0."""
+        otherwise = self.rest.get(keys) if self.rest else np.zeros(len(keys))
+        if not len(self.keys):
+            return otherwise
         places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], 0)
+        return np.where(self.keys[places] == keys, self.values[places], otherwise)
 
 
 @dataclass(frozen=True)
@@ -80,6 +98,19 @@ class CharacterModel:
     spent: HashArray
 
 
+def with_entries(models: Mapping[str, CharacterModel], entries: pa.Table) -> dict[str, CharacterModel]:
+    """The ``models``, each extended by its rows of ``entries``; see ``estimate_entries``."""
+
+    def extended(name: str, model: CharacterModel) -> CharacterModel:
+        own = entries.filter(pc.equal(entries["model"], name))
+        return CharacterModel(
+            discounted=model.discounted.extended(own.filter(pc.invert(own["is_context"]))),
+            spent=model.spent.extended(own.filter(own["is_context"])),
+        )
+
+    return {name: extended(name, model) for name, model in models.items()}
+
+
 def log_probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """For each model and n-gram, the natural log of the last character's probability after the others."""
     probabilities = np.full((len(models), len(grams)), _UNIFORM)
@@ -97,42 +128,35 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     distinct = counts.select("model", endings.alias("gram")).distinct()
     continuations = distinct.groupBy("model", F.expr("substring(gram, 2) AS gram")).count()
     return counts.unionByName(continuations).selectExpr(
-        "*",
-        "length(gram) AS width",
-        "left(gram, length(gram) - 1) AS context",
-        f"floor({_LEVELS_PER_DOUBLING} * log2(count)) AS level",
+        "*", "length(gram) AS width", "left(gram, length(gram) - 1) AS context"
     )
 
 
-def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model for each value of ``model``, from the ``count`` of each ``gram`` of ``order`` characters.
+def estimate_entries(counts: DataFrame, order: int) -> DataFrame:
+    """The table of all models, from each ``model``'s ``count`` of each ``gram`` of ``order`` characters.
 
-    Discounts and totals come from all counts. If the models together have more than ``max_ngrams``
-    n-grams, the rarest are pruned and their probability passes to the next lower order.
+    Every n-gram has a row with its discounted ``probability``. Every context has one that is marked
+    ``is_context``, with the sum for its n-grams. ``width`` is the length of the n-grams in both.
     """
     grams = materialize(_with_lower_orders(materialize(counts, "gram-counts"), order), "character-grams")
-    spectrum = Counter({row[:3]: row[3] for row in grams.groupBy("model", "width", "level").count().collect()})
-    at_level: Counter[int] = Counter()
-    for (_, _, level), number in spectrum.items():
-        at_level[level] += number
-    lowest = 0
-    while sum(number for level, number in at_level.items() if level >= lowest) > max_ngrams:
-        lowest += 1
-    totals = grams.groupBy("model", "context").agg(F.sum("count").alias("total"))
-    kept = grams.where(F.col("level") >= lowest).join(totals, ["model", "context"]).drop("level").toArrow()
-
-    def discount(model: str, width: int) -> float:
-        # Ney's estimate, with one more n-gram of each kind so that it stays between 0 and 1.
-        once, twice = (spectrum[model, width, level] + 1 for level in (0, _LEVELS_PER_DOUBLING))
-        return once / (once + 2 * twice)
-
-    def build(model: str) -> CharacterModel:
-        own = kept.filter(pc.equal(kept["model"], model)).sort_by("gram").combine_chunks().to_batches()[0]
-        discounts = np.array([discount(model, width) for width in range(order + 1)])
-        shares = (own["count"].to_numpy() - discounts[own["width"].to_numpy()]) / own["total"].to_numpy()
-        return CharacterModel(
-            discounted=HashArray.of_sums(code_points(own["gram"]).row_hashes(), shares),
-            spent=HashArray.of_sums(code_points(own["context"]).row_hashes(), shares),
-        )
-
-    return {model: build(model) for model in sorted(kept["model"].unique().to_pylist())}
+    # Ney's estimate, with one more n-gram of each kind so that it stays between 0 and 1.
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    discounts = grams.groupBy("model", "width").agg((once / (once + 2 * twice)).alias("discount"))
+    context = ["model", "width", "context"]
+    totals = grams.groupBy(context).agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    of_grams = grams.join(totals, context).selectExpr(
+        "model", "width", "gram", "FALSE AS is_context", "count", "1L AS kinds", "total"
+    )
+    of_contexts = totals.selectExpr("model", "width", "context", "TRUE", "total AS count", "kinds", "total")
+    entries = of_grams.union(of_contexts).join(materialize(discounts, "discounts"), ["model", "width"])
+    entries = entries.withColumn("probability", F.expr("(count - kinds * discount) / total"))
+    return materialize(entries.select("width", *ENTRY_COLUMNS), "model-entries")
+
+
+def lower_orders(entries: DataFrame, order: int, max_ngrams: int) -> tuple[dict[str, CharacterModel], int]:
+    """Every model of ``entries`` up to the highest order at which together they fit ``max_ngrams``, and that order."""
+    sizes = entries.where("NOT is_context").groupBy("model", "width").count().collect()
+    held = sum(sum(size for _, width, size in sizes if width <= top) <= max_ngrams for top in range(1, order + 1))
+    nothing = HashArray(np.zeros(0, np.uint64), np.zeros(0))
+    models = dict.fromkeys(sorted({row.model for row in sizes}), CharacterModel(nothing, nothing))
+    return with_entries(models, entries.where(F.col("width") <= held).select(*ENTRY_COLUMNS).toArrow()), held

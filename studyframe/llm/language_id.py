@@ -7,16 +7,30 @@ when its cross-entropy is higher than nearly all unseen texts of that language h
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from studyframe.llm.kneser_ney import CharacterModel, character_grams, estimate_models, log_probabilities
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from studyframe.llm.kneser_ney import (
+    ENTRY_COLUMNS,
+    CharacterModel,
+    character_grams,
+    estimate_entries,
+    log_probabilities,
+    lower_orders,
+    needed_grams,
+    spelled,
+    with_entries,
+)
 from studyframe.llm.tasks import over_texts, share, text_slices, whole_text
+from studyframe.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -33,18 +47,33 @@ _LENGTH_CLASS_STARTS = (64, 512)
 class LanguageIdentifier:
     """A model for each language, and the highest accepted cross-entropy by language and length class.
 
-    The class None stands for all lengths. A language without a threshold is never rejected.
+    The class None stands for all lengths. A language without a threshold is never rejected. If the
+    models are too large to broadcast, ``models`` stop at ``held_order`` and ``higher_orders`` has the rest.
     """
 
     order: int
     models: Mapping[str, CharacterModel]
     thresholds: Mapping[tuple[str, int | None], float] = field(default_factory=dict)
+    higher_orders: DataFrame | None = None
+    held_order: int = 0
+
+    @classmethod
+    def of_entries(cls, entries: DataFrame, order: int, max_ngrams: int) -> LanguageIdentifier:
+        """An identifier without thresholds that has at most ``max_ngrams`` n-grams in memory."""
+        models, held = lower_orders(entries, order, max_ngrams)
+        higher = entries.where(F.col("width") > held).select(*ENTRY_COLUMNS) if held < order else None
+        return cls(order, models, higher_orders=higher, held_order=held)
+
+    def _require_whole_models(self) -> None:
+        if self.higher_orders is not None:
+            raise ValueError("part of the models lies in a table; use identify_language")
 
     def _limit(self, language: str, length_class: int) -> float:
         return self.thresholds.get((language, length_class), self.thresholds.get((language, None), np.inf))
 
     def decide(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """The fields of ``decision`` for a batch of texts."""
+        self._require_whole_models()
         languages = list(self.models) or [UNDETERMINED]
         grams, distinct = character_grams(texts, self.order)
         likelihoods = np.zeros((len(languages), len(texts)))
@@ -66,10 +95,56 @@ class LanguageIdentifier:
 
     def decision(self, text: Column | str) -> Column:
         """A struct with the decision on a whole text; see ``identify_language``."""
+        self._require_whole_models()
         identifier = share(self)
         return over_texts(lambda texts: identifier.value.decide(texts), _DECISION, text)
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows with the number of their ``block``, which holds one slice of text."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch[run] for batch in batches for run in text_slices(batch["text"]))
+        for at, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+            yield block.append_column("block", pa.repeat(at, len(block)))
+
+    schema = StructType([*rows.schema, *StructType.fromDDL("block BIGINT")])
+    return materialize(rows.mapInArrow(number, schema), "text-blocks")
+
+
+def _decide_by_join(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """Join each block of texts to the entries that it looks up. An n-gram travels once for a whole block."""
+    order, held = identifier.order, identifier.held_order
+    in_memory = share(replace(identifier, higher_orders=None))
+    fields = StructType.fromDDL(_DECISION)
+    arrow_fields = to_arrow_schema(fields)
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch["block"].unique():
+                grams = needed_grams(batch["text"].filter(pc.equal(batch["block"], block)), order, held)
+                yield pa.record_batch({"block": pa.repeat(block, len(grams)), "gram": grams})
+
+    def decide(block: pa.Table, entries: pa.Table) -> pa.Table:
+        whole = replace(in_memory.value, models=with_entries(in_memory.value.models, entries))
+        decided = pa.table(whole.decide(block["text"].combine_chunks())).cast(arrow_fields)
+        return decided.add_column(0, "id", block["id"])
+
+    blocks = _in_blocks(rows.select("id", whole_text("text").alias("text")))
+    # A block can be read back in several batches, which then ask for the same n-grams.
+    needed = blocks.drop("id").mapInArrow(needs, "block BIGINT, gram STRING").repartition("gram").distinct()
+    found = needed.join(identifier.higher_orders, "gram")
+    paired = blocks.groupBy("block").cogroup(found.groupBy("block"))
+    return paired.applyInArrow(decide, StructType([blocks.schema["id"], *fields]))
+
+
+def _decisions(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The ``id`` of each row with the fields of the decision on its ``text``."""
+    if identifier.higher_orders is not None:
+        return _decide_by_join(rows, identifier)
+    return rows.select("id", identifier.decision("text").alias("decision")).select("id", "decision.*")
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """How often each n-gram occurs in the documents of each model. Tasks add up their own counts first."""
 
@@ -80,8 +155,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                 for rows in text_slices(texts):
                     grams, distinct = character_grams(texts[rows], order)
                     keys = {name: pa.repeat(value, len(distinct)) for name, value in group.items()}
-                    spelled = pa.array(distinct.view(f"<U{order}").ravel(), pa.string())
-                    yield pa.record_batch({**keys, "gram": spelled, "count": np.bincount(grams.values)})
+                    yield pa.record_batch({**keys, "gram": spelled(distinct), "count": np.bincount(grams.values)})
 
     partial = labelled.mapInArrow(count, "language STRING, calibrates BOOLEAN, gram STRING, count BIGINT")
     uses = F.when(F.col("calibrates"), F.lit([_FINAL])).otherwise(F.lit([_FINAL, _TRIAL]))
@@ -93,7 +167,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, rejection_rate: float) -> dict:
-    decisions = unseen.select("language", trial.decision("text").alias("decision")).select("language", "decision.*")
+    decisions = _decisions(unseen.selectExpr("language AS id", "text"), trial).withColumnRenamed("id", "language")
     quantiles = (
         decisions.where("lang_pred = language AND cross_entropy IS NOT NULL")
         .groupingSets([["language", "length_class"], ["language"]], "language", "length_class")
@@ -118,7 +192,8 @@ def train_language_identifier(
 
     One text in ``calibration_folds``, copies together, is also scored by trial models that have not seen it.
     The thresholds reject ``rejection_rate`` of those, and need at least ``1 / rejection_rate`` of them. The
-    final models count every text. ``max_ngrams`` bounds what is collected and broadcast.
+    final models count every text. ``max_ngrams`` bounds what is collected and broadcast at a time. No n-gram
+    is dropped for it: the orders that do not fit stay in a table and are joined to the texts.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -127,24 +202,25 @@ def train_language_identifier(
         (F.pmod(F.xxhash64(text_col), F.lit(calibration_folds)) == 0).alias("calibrates"),
         whole_text(text_col).alias("text"),
     )
-    estimated = estimate_models(_count_grams(labelled, order), order, max_ngrams)
-    final, trial = (
-        {name.removeprefix(use): model for name, model in estimated.items() if name.startswith(use)}
-        for use in (_FINAL, _TRIAL)
-    )
-    thresholds = _calibrate(LanguageIdentifier(order, trial), labelled.where("calibrates"), rejection_rate)
-    return LanguageIdentifier(order, final, thresholds)
+    entries = estimate_entries(_count_grams(labelled, order), order)
+
+    def identifier(use: str) -> LanguageIdentifier:
+        own = entries.where(F.col("model").startswith(use)).withColumn("model", F.substr("model", F.lit(len(use) + 1)))
+        return LanguageIdentifier.of_entries(own, order, max_ngrams)
+
+    thresholds = _calibrate(identifier(_TRIAL), labelled.where("calibrates"), rejection_rate)
+    return replace(identifier(_FINAL), thresholds=thresholds)
 
 
 def identify_language(
     documents: DataFrame, identifier: LanguageIdentifier, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The id of every row with ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, without a shuffle.
+    """The id of every row with ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
     ``lang_pred`` has the lowest ``cross_entropy`` in bits a character, and ties go to the first name.
     ``score`` is its probability among the learned languages. Texts that are null or have no letter are
     ``und``, with score 0, and rejected; so are all texts if nothing was learned. Repeated rows stay
-    repeated, and other columns are not read.
+    repeated, and other columns are not read. Nothing is shuffled if the whole models are broadcast.
     """
-    decided = documents.select(F.col(id_col).alias("id"), identifier.decision(text_col).alias("decision"))
-    return decided.select("id", "decision.*").drop("length_class").withColumnRenamed("id", id_col)
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _decisions(rows, identifier).drop("length_class").withColumnRenamed("id", id_col)

@@ -52,13 +52,35 @@ def test_probabilities_follow_the_interpolated_recursion(spark):
     assert probabilities(trained, grams) == pytest.approx([expected(gram) for gram in grams])
 
 
-def test_a_pruned_model_keeps_to_its_bound_and_still_sums_to_one(spark):
+def test_the_broadcast_part_keeps_to_its_bound_and_still_sums_to_one(spark):
     trained = train_language_identifier(frame(spark, LAYOUT, (prose(0, 3000), "aa")), max_ngrams=400)
     assert 0 < len(trained.models["aa"].discounted.keys) <= 400
     *known, unknown = probabilities(trained, [f" ba{last}" for last in " abcdefghijklmnopqrstuvwxyz研"])
     assert sum(known) + unknown * (sys.maxunicode + 1 - len(known)) == pytest.approx(1)
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    # Made-up languages: a large one, and a small one in which no n-gram is frequent.
+    return frame(spark, LAYOUT, *((prose(seed, 60), "aa") for seed in range(300)), ("коли мануры", "cc"))
+
+
+@pytest.mark.parametrize("max_ngrams", [0, 60, 400])
+def test_the_broadcast_bound_changes_no_decision(spark, skewed, max_ngrams):
+    texts = corpus(spark, ["мануры коли", *(prose(seed, 60) for seed in range(1000, 1040))])
+    documents = odd_corpus(spark).select("doc_id", "text").union(texts.selectExpr("doc_id + 100", "text"))
+    whole = train_language_identifier(skewed, rejection_rate=0.1)
+    bounded = train_language_identifier(skewed, rejection_rate=0.1, max_ngrams=max_ngrams)
+    decisions = identify_language(documents, bounded).collect()
+    assert [row.lang_pred for row in decisions if row.doc_id == 100] == ["cc"]
+    assert in_order(decisions) == in_order(identify_language(documents, whole).collect())
+    assert bounded.thresholds == whole.thresholds != {}
+    assert sum(len(model.discounted.keys) for model in bounded.models.values()) <= max_ngrams
+    assert identify_language(corpus(spark, []), bounded).collect() == []
+    with pytest.raises(ValueError, match="lies in a table"):
+        bounded.decision("text")
+
+
 def test_unseen_texts_are_identified_and_a_foreign_language_is_rejected(spark, identifier):
     foreign = "qwy xoj whe yth".split()
     texts = [prose(seed, 30, parts) for parts in (*LANGUAGES.values(), foreign) for seed in range(1000, 1100)]
