@@ -113,7 +113,7 @@ def _export_sql(tables: StudyTables, args: Namespace) -> None:
 
 def _snapshot(tables: StudyTables, args: Namespace) -> None:
     """Publish a filtered JSON snapshot of one entity."""
-    file_exports.export_snapshot(tables, args.to, args.entity, args.filter)
+    file_exports.export_snapshot(tables, args.to, args.entity, args.filter, args.format)
 
 
 def _daily(tables: StudyTables, args: Namespace) -> DataFrame:
@@ -165,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, per_study=True)
     publish.add_argument("--strict-integers", action="store_true", help="fail on an integer that does not parse")
     files = command("export", _export, per_study=True)
-    files.add_argument("kind", choices=["wide-parquet", "wide-csv", "wide-json", "flat-csv", "raw-csv", "raw-json"])
+    wide_kinds = [f"wide-{name}" for name in file_exports.WIDE_FORMATS]
+    files.add_argument("kind", choices=[*wide_kinds, "flat-csv", "raw-csv", "raw-json"])
     files.add_argument("--typed", action="store_true", help="give columns their dictionary types")
     sql = command("export-sql", _export_sql, per_study=True)
     sql.add_argument("layout", choices=table_exports.LAYOUTS)
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command("snapshot", _snapshot, per_study=True)
     snapshot.add_argument("--entity", choices=entity_names, default="records")
     snapshot.add_argument("--filter", type=_filter, help='JSON, such as {"deleted": false, "site_id": {">": 3}}')
+    snapshot.add_argument("--format", choices=file_exports.JSON_FORMATS, default="json")
     command("daily", _daily).add_argument("--date", type=date.fromisoformat, required=True)
     command("merge", _merge).add_argument("--since", type=date.fromisoformat, help="skip pages landed before this day")
     command("submit", _submit)

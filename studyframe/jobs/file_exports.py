@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from studyframe.entities import entity_named
@@ -18,7 +20,8 @@ from studyframe.sinks.files import write_csv, write_json, write_lines, write_par
 from studyframe.sources.tables import StudyTables
 from studyframe.workspace import materialize
 
-WIDE_FORMATS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
+JSON_FORMATS = {"json": write_json, "json.gz": partial(write_json, gzipped=True)}
+WIDE_FORMATS = {"parquet": write_parquet, "csv": write_csv, **JSON_FORMATS}
 RAW_FORMATS = ("json", "csv")
 PAYLOAD_PREFIX = "record_data."
 
@@ -36,7 +39,8 @@ def export_wide(
     """Write the wide table as Parquet, CSV or JSON lines, headed by variable names or ``labels``.
 
     ``selection`` can narrow it to one study or visit, or to some forms and variables. With
-    ``typed``, columns have their dictionary types instead of text.
+    ``typed``, columns have their dictionary types instead of text. For many records prefer the
+    format ``json.gz`` to ``json``: each line names every variable, filled or not.
     """
     if file_format not in WIDE_FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(WIDE_FORMATS)}")
@@ -82,7 +86,13 @@ def export_raw_records(records: DataFrame, destination: str, file_format: str) -
 
 
 def export_snapshot(
-    tables: StudyTables, destination: str, entity: str = "records", spec: Filter | None = None
+    tables: StudyTables,
+    destination: str,
+    entity: str = "records",
+    spec: Filter | None = None,
+    file_format: str = "json",
 ) -> DataFrame:
-    """Publish the current rows of any entity that pass the filter, as JSON lines."""
-    return write_json(with_iso_timestamps(tables.entity(entity_named(entity), spec)), destination)
+    """Publish the current rows of any entity that pass the filter, as plain or gzipped JSON lines."""
+    if file_format not in JSON_FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {list(JSON_FORMATS)}")
+    return JSON_FORMATS[file_format](with_iso_timestamps(tables.entity(entity_named(entity), spec)), destination)

@@ -65,8 +65,8 @@ def export_wide_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the wide table as JSON lines; report each line's record fields and cell counts."""
-    lines = derive(_export_wide(spark, data_dir, "json"), fields=json_text.parsed("value", "map<string,string>"))
+    """Export the wide table as gzipped JSON lines; report each line's record fields and cell counts."""
+    lines = derive(_export_wide(spark, data_dir, "json.gz"), fields=json_text.parsed("value", "map<string,string>"))
     record_fields = (
         f"{'bigint' if header.endswith('Id') else 'string'}(fields['{header}']) AS {name}"
         for header, name in _PLAIN_NAMES.items()
@@ -171,13 +171,13 @@ def export_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_entity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish JSON snapshots of the live records, subjects and visits changed since July 2024."""
+    """Publish gzipped JSON snapshots of the live records, subjects and visits changed since July 2024."""
     tables = StudyTables(spark, data_dir)
     folder = scratch_folder(spark, "snapshots")
 
     def publish(entity: Entity) -> DataFrame:
         destination = f"{folder}/{entity.name}"
-        file_exports.export_snapshot(tables, destination, entity.name, RECENT_LIVE_ROWS)
+        file_exports.export_snapshot(tables, destination, entity.name, RECENT_LIVE_ROWS, "json.gz")
         layout = f"{entity.id_field} BIGINT, study_key STRING, subject_key STRING, date_modified STRING"
         return spark.read.json(destination, layout).selectExpr(
             f"'{entity.name}' AS entity",

@@ -29,6 +29,9 @@ _CSV_DIALECT = {
     "timestampNTZFormat": _TIMESTAMP_FORMAT,
 }
 
+# A gzip file cannot be split among readers, so a writer starts its next file after this many cells.
+_CELLS_PER_GZIP_FILE = 5_000_000
+
 
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is new or an earlier output, finished or not, as Spark would clear anything."""
@@ -58,9 +61,16 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, positional).toDF(*df.columns)
 
 
-def write_json(df: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per row, nulls included. Returns the written lines as ``value``."""
-    _replacing(df, path).options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT).json(path)
+def write_json(df: DataFrame, path: str, *, gzipped: bool = False) -> DataFrame:
+    """Write one JSON object per row, nulls included. Returns the written lines as ``value``.
+
+    Every line repeats every column name, which is most of a sparse table's text. With ``gzipped``
+    the same lines go to ``.json.gz`` files, where those repeats take almost no room.
+    """
+    writer = _replacing(df, path).options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT)
+    if gzipped:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_CELLS_PER_GZIP_FILE // len(df.columns))
+    writer.json(path)
     return df.sparkSession.read.text(path)
 
 

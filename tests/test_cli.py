@@ -23,6 +23,8 @@ def test_list_describes_every_plan(capsys):
         ("ingest --entities sites users", "users/route=loaded/*.parquet"),
         ("publish", "form_records.parquet/*.parquet"),
         ("export wide-parquet --typed --forms VITALS", "*.parquet"),
+        ("export wide-json.gz", "*.json.gz"),
+        ("snapshot --format json.gz", "*.json.gz"),
         ("export flat-csv", "*.csv"),
         ("export raw-json", "part-*"),
         ("export-sql long --table cells", "cells/*.parquet"),

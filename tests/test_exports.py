@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 import os
 from datetime import date
@@ -17,6 +18,8 @@ from studyframe.jobs import file_exports, table_exports
 from studyframe.operators import frames
 from studyframe.operators.payloads import with_flat_cells
 from studyframe.operators.wide import RECORD_COLUMNS, Selection, filled_cells, wide_table
+from studyframe.plans import exports
+from studyframe.sinks import files
 from studyframe.sinks.databases import CatalogDatabase, JdbcDatabase
 from studyframe.sources.tables import StudyTables
 from tests.support import at, rows_of, table, values_of
@@ -68,6 +71,10 @@ def json_lines(folder: Path) -> list[str]:
     return [line for part in folder.glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def unzipped_parts(folder: Path) -> list[list[str]]:
+    return [gzip.decompress(part.read_bytes()).decode().splitlines() for part in folder.glob("part-*")]
+
+
 def test_wide_table_columns_and_cells(records, variables, caplog):
     wide = wide_table(records, variables)
     assert wide.columns == [*RECORD_COLUMNS, "age", "lab.value", "note"]
@@ -125,6 +132,46 @@ def test_wide_files_are_readable_by_other_tools_and_replace_earlier_ones(records
     assert {tuple(json.loads(line))[7:] for line in json_lines(tmp_path / "json")} == {("age", "lab.value", "note")}
 
 
+def test_a_sparse_json_export_keeps_every_null_in_a_fraction_of_the_space(spark, tmp_path, monkeypatch):
+    names = [f"v{number}" for number in range(150)]
+    payloads = [{names[number % 150]: str(number)} for number in range(600)]
+    variables = table(spark, "form_variables", *({"variable_name": name} for name in names))
+    records = table(spark, "form_records", *({"record_data": payload} for payload in payloads))
+    variables.write.parquet(f"{tmp_path}/form_variables.parquet")
+    records.write.parquet(f"{tmp_path}/form_records.parquet")
+    folder = tmp_path / "out"
+    monkeypatch.setattr(exports, "scratch_folder", lambda *_: str(folder))
+
+    report = exports.export_wide_json(spark, str(tmp_path))
+    assert rows_of(report, "field_count", "filled_count") == [(157, 1)] * 600
+    assert sum(part.stat().st_size for part in folder.glob("part-*")) < 600 * 150, "less than a byte per cell"
+    rows = sorted((json.loads(line) for part in unzipped_parts(folder) for line in part), key=lambda r: r["recordId"])
+    assert [{name: row[name] for name in names} for row in rows] == [dict.fromkeys(names) | p for p in payloads]
+
+
+def test_gzipped_json_has_the_lines_of_the_plain_export_that_it_replaces(records, variables, tmp_path):
+    file_exports.export_wide(records, variables, str(tmp_path), "json")
+    plain = sorted(json_lines(tmp_path))
+    written = file_exports.export_wide(records, variables, str(tmp_path), "json.gz")
+    assert sorted(line for part in unzipped_parts(tmp_path) for line in part) == values_of(written, "value") == plain
+
+
+def test_one_large_partition_is_gzipped_into_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_CELLS_PER_GZIP_FILE", 8)
+    files.write_json(spark.range(10, numPartitions=1).selectExpr("id", "-id"), str(tmp_path), gzipped=True)
+    assert sorted(map(len, unzipped_parts(tmp_path))) == [2, 4, 4]
+
+
+def test_a_snapshot_is_plain_or_gzipped_json(spark, records, tmp_path):
+    records.write.parquet(f"{tmp_path}/form_records.parquet")
+    tables, folder = StudyTables(spark, str(tmp_path)), tmp_path / "out"
+    plain = values_of(file_exports.export_snapshot(tables, str(folder)), "value")
+    file_exports.export_snapshot(tables, str(folder), file_format="json.gz")
+    assert len(plain) == 4 and sorted(line for part in unzipped_parts(folder) for line in part) == plain
+    with pytest.raises(ValueError, match="unknown format"):
+        file_exports.export_snapshot(tables, str(folder), file_format="csv")
+
+
 def test_unknown_formats_entities_layouts_and_modes_are_refused(spark, records, variables, database, tmp_path):
     target = str(tmp_path / "out")
     attempts = [
